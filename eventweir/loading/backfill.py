@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from eventweir.loading.records import LoadOptions, load_batch, merge_sources, write_rollups
+from eventweir.loading.records import LoadOptions, load_batch, write_rollups
 from eventweir.operators.rollups import label_tallies
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
 
 
 def backfill(
-    messages: DataFrame,
-    notices: DataFrame,
-    warehouse: Warehouse,
-    batch: Batch,
-    options: LoadOptions = LoadOptions(),
+    inputs: DataFrame, warehouse: Warehouse, batch: Batch, options: LoadOptions = LoadOptions()
 ) -> None:
     """Load everything as the stream would, but with no record late and no window left open.
 
-    Choose ``options.window_clock`` to count by publish time or by the producer's time. Running the
-    same batch again finishes an interrupted backfill and doubles nothing.
+    ``inputs`` are messages or the result of ``merge_sources``. ``options.window_clock`` decides
+    whether to count by publish time or by the producer's time. Running the same batch again
+    finishes an interrupted backfill and doubles nothing.
     """
 
     def write_tallies(tallies: DataFrame, batch: Batch) -> None:
@@ -28,5 +25,4 @@ def backfill(
         own_batch = Batch(f"{batch.writer}.rollups", batch.number)
         write_rollups(label_tallies(tallies, options.window_seconds), warehouse, own_batch)
 
-    inputs = merge_sources(messages, notices, warehouse, options)
     load_batch(inputs, warehouse, batch, options, write_tallies)

@@ -73,15 +73,24 @@ class LoadOptions:
 def merge_sources(
     messages: DataFrame, notices: DataFrame, warehouse: Warehouse, options: LoadOptions
 ) -> DataFrame:
-    """Live messages and the lines of announced files as one input, batch or streaming."""
+    """Live messages and the lines of announced files as one input, batch or streaming.
+
+    Repeats are kept. Live messages are the rows without a ``file_path``.
+    """
     root = options.bucket_root or warehouse.bucket_root
-    lines = noticed_lines(notices, root, options.strict_notices).drop("file_path")
-    if options.strict_notices:
-        lines = lines.drop("target", "problem")
+    lines = noticed_lines(notices, root, options.strict_notices)
     live = messages.select("message_id", "publish_time", "payload")
     return live.unionByName(lines, allowMissingColumns=True)
 
 
+def set_aside_unusable(inputs: DataFrame, warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """Record the unusable notices among ``inputs``, and return the other rows."""
+    if "problem" not in inputs.columns:
+        return inputs
+    warehouse.unusable_notices.append(inputs.where(F.col("problem").isNotNull()), batch)
+    return inputs.where(F.col("problem").isNull())
+
+
 def load_batch(
     inputs: DataFrame,
     warehouse: Warehouse,
@@ -94,10 +103,8 @@ def load_batch(
     The batch's counts per window go to ``write_tallies``, by default the warehouse's tally log.
     Bad input never raises an error. A write that fails does, the dead letters' included.
     """
-    with cached(_route(inputs, warehouse, options)) as routed:
-        if "problem" in routed.columns:
-            warehouse.unusable_notices.append(routed.where(F.col("problem").isNotNull()), batch)
-            routed = routed.where(F.col("problem").isNull())
+    with cached(_route(inputs, warehouse, options)) as everything:
+        routed = set_aside_unusable(everything, warehouse, batch)
         valid = routed.where(is_valid())
         if RAW in options.outputs:
             warehouse.raw.append(valid.where(F.col("refusal").isNull()).select("row.*"), batch)

@@ -69,18 +69,22 @@ def imported_cells(history: DataFrame) -> DataFrame:
     )
 
 
-def current_cells(versions: DataFrame) -> DataFrame:
-    """Each cell's winning version, with ``versions`` counting all that it stands for.
+def cell_version() -> Column:
+    """A version of a cell as a struct, of which the greatest is the current one.
 
     A write from a message beats any imported version. Otherwise the latest time wins, then the
     greatest message id, then the greatest payload: lines of one file share time and id, and the
     outcome must not depend on the order in which they are read.
     """
     from_message = F.col("message_id").isNotNull().alias("from_message")
-    version = F.struct(from_message, "written_at", "message_id", "payload", "value")
+    return F.struct(from_message, "written_at", "message_id", "payload", "value")
+
+
+def current_cells(versions: DataFrame) -> DataFrame:
+    """Each cell's current version, with ``versions`` counting all that it stands for."""
     return (
         versions.groupBy(*CELL_KEY)
-        .agg(F.max(version).alias("winner"), F.sum("versions").alias("versions"))
+        .agg(F.max(cell_version()).alias("winner"), F.sum("versions").alias("versions"))
         .select(
             *CELL_KEY,
             "winner.value",
@@ -116,9 +120,9 @@ def event_rows(cells: DataFrame, family: str = FAMILY) -> DataFrame:
 
 def change_history(versions: DataFrame) -> DataFrame:
     """One row per run of equal values in a cell, valid from its first write until the next run."""
-    writes = Sequenced.of(versions.select(*CELL_KEY, "value", "written_at"), CELL_KEY, ["written_at"])
     runs = (
-        writes.measure(
+        Sequenced.of(versions.select(*CELL_KEY, "value", "written_at"), CELL_KEY, ["written_at"])
+        .measure(
             before=sequence.previous("value"),
             position=sequence.position(),
             all_writes=sequence.total(F.lit(1)),

@@ -61,7 +61,7 @@ def wrapped_text(record: Column) -> Column:
 
 
 def unwrap(stored: DataFrame, data: str = "failed_data") -> DataFrame:
-    """Open all wrappers of each letter, adding the innermost ``payload`` and the ``wrappers`` count.
+    """Open every wrapper, adding each letter's innermost ``payload`` and its ``wrappers`` count.
 
     A letter that was sent again and failed again is wrapped again, any number of times. The text's
     length bounds that number, so all are opened within the row, in a single pass over the table.

@@ -7,16 +7,24 @@ to its own results in any order; keyed tables rely on that.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum every column that is not a key."""
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, ready to be folded. A column that a part lacks is null in its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def add_up(rows: DataFrame, keys: Sequence[str], sums: Sequence[str] | None = None) -> DataFrame:
+    """Sum the columns ``sums``, by default all but the keys. Others keep their greatest value."""
+    values = [name for name in rows.columns if name not in keys]
+    sums = values if sums is None else sums
     return rows.groupBy(*keys).agg(
-        *(F.sum(name).alias(name) for name in rows.columns if name not in keys)
+        *((F.sum(name) if name in sums else F.max(name)).alias(name) for name in values)
     )
 
 

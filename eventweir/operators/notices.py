@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import lines_of, matches_pattern
-from eventweir.operators.skew import hot_keys, salted_join
+from eventweir.operators.skew import lookup_join, salted_join
 
 FINISHED_UPLOAD = "OBJECT_FINALIZE"
 
@@ -121,7 +121,7 @@ def resolve_notices(notices: DataFrame, files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("file_count"), F.sum("bytes").alias("text_bytes"))
     )
     resolved = distinct.withColumn("target", F.when(usable, F.col("named")))
-    return salted_join(resolved, found, ["target"], hot_keys(resolved, ["target"]), "left").select(
+    return lookup_join(resolved, found, ["target"], "left").select(
         "message_id",
         "deliveries",
         F.col("named").alias("target"),

@@ -26,7 +26,8 @@ def tally(records: DataFrame, time: Column | str, window_seconds: int = MINUTE)
 
 def label_tallies(tallies: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
     """Rollup rows for tallies that are complete, stamped with their window's last second."""
-    return tallies.select("event", "total", last_second("latest", window_seconds).alias("timestamp"))
+    stamp = last_second("latest", window_seconds)
+    return tallies.select("event", "total", stamp.alias("timestamp"))
 
 
 def close_windows(tallies: DataFrame, window_seconds: int, delay_seconds: int) -> DataFrame:

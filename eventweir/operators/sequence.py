@@ -121,9 +121,7 @@ class Sequenced:
         if hot is None:
             return cls(keys, order, rows, None)
         ranges = rows.where(hot).repartitionByRange(parallelism(rows.sparkSession), *keys, *order)
-        # Range bounds differ from one evaluation to the next, so the slices are stored.
-        sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, rows.where(~hot), sliced)
+        return cls(keys, order, rows.where(~hot), ranges.withColumn(_SLICE, F.spark_partition_id()))
 
     def measure(self, **measures: Measure) -> Sequenced:
         """Add one column per measure."""
@@ -146,6 +144,8 @@ class Sequenced:
         return self.ordinary.unionByName(self.sliced.drop(_SLICE))
 
     def _measure_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        # The slices are read twice, and range bounds differ from one evaluation to the next.
+        rows = materialize(rows)
         slice_key = [*self.keys, _SLICE]
         own_rows = Window.partitionBy(*slice_key).orderBy(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.session import parallelism
+from eventweir.session import materialize, parallelism
 
 # A key is hot from this fraction of the rows that one task would get in an even split.
 HOT_FRACTION_OF_TASK = 0.25
 
+BROADCAST_BYTES = 32 << 20
+
 _SALT = "_salt"
 
 
@@ -47,3 +49,18 @@ def salted_join(
         .join(lookup.withColumn(_SALT, F.explode(copies)), [*keys, _SALT], how)
         .drop(_SALT)
     )
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a ``lookup`` of unknown size.
+
+    The lookup is stored and measured first. A small one is broadcast, which leaves ``rows`` where
+    they are; a larger one goes through :func:`salted_join`.
+    """
+    lookup = materialize(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, hot_keys(rows, keys), how)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +24,12 @@ from eventweir.loading.records import (
 from eventweir.operators.cells import CELL_KEY, imported_cells
 from eventweir.operators.dead_letters import wrapped_text
 from eventweir.operators.decode import EVENT_KEY, with_record
+from eventweir.operators.merging import stack
 from eventweir.sinks.table import INITIAL, Batch, Table
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.buckets import write_files
 from eventweir.sources.dataset import read_table, stream_table
-from eventweir.sources.logs import read_log, replay_in_waves
+from eventweir.sources.logs import replay_in_waves
 from eventweir.streaming.ingest import DRAIN, Ingestion, drain
 
 # For runs over retained input: files may be gone by now, and dead letters are stamped with the
@@ -41,6 +42,23 @@ def only(*outputs: str) -> LoadOptions:
     return replace(REPLAY, outputs=frozenset(outputs))
 
 
+def both_sources(
+    warehouse: Warehouse, data_dir: str, read: Callable[[SparkSession, str, str], DataFrame]
+) -> DataFrame:
+    """Lay the uploaded files out in the warehouse, and merge the announced ones with messages."""
+    spark = warehouse.spark
+    write_files(read_table(spark, data_dir, "bucket_files"), warehouse.bucket_root)
+    messages, notices = read(spark, data_dir, "messages"), read(spark, data_dir, "file_notices")
+    return merge_sources(messages, notices, warehouse, REPLAY)
+
+
+def daily_deliveries(warehouse: Warehouse, data_dir: str) -> Iterator[DataFrame]:
+    """The stream of messages as it stands after each day of deliveries."""
+    messages = read_table(warehouse.spark, data_dir, "messages")
+    day = period_number("delivery_time", DAY)
+    return replay_in_waves(messages, day, warehouse.path("deliveries"))
+
+
 def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream live messages and announced files into all four tables, and summarise them.
 
@@ -50,19 +68,18 @@ def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = _stream_both_sources(Warehouse.scratch(spark), data_dir, REPLAY)
 
-    def labels(output: str, rows: DataFrame, label: Column, total: Column | None = None):
-        total = F.lit(None).cast("bigint") if total is None else total
-        return rows.select(F.lit(output).alias("output"), label.alias("label"), total.alias("total"))
+    def labels(output: str, rows: DataFrame, label: Column, *more: str) -> DataFrame:
+        return rows.select(F.lit(output).alias("output"), label.alias("label"), *more)
 
     cells = warehouse.cells.read().select(*CELL_KEY).distinct()
     tables = [
         labels(RAW, warehouse.raw.read(), F.col("event_name")),
         labels(CELLS, cells, F.col("qualifier")),
-        labels(ROLLUPS, warehouse.rollups.read(), F.col("event"), F.col("total")),
+        labels(ROLLUPS, warehouse.rollups.read(), F.col("event"), "total"),
         labels("dead_letters", warehouse.dead_letters.read(), F.concat_ws(":", "stage", "reason")),
     ]
     return (
-        reduce(DataFrame.unionByName, tables)
+        stack(tables)
         .groupBy("output", "label")
         .agg(F.count("*").alias("row_count"), F.sum("total").alias("total_sum"))
     )
@@ -75,14 +92,8 @@ def ingest_events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     events does not show up as a burst at upload time.
     """
     warehouse = Warehouse.scratch(spark)
-    write_files(read_table(spark, data_dir, "bucket_files"), warehouse.bucket_root)
-    backfill(
-        read_table(spark, data_dir, "messages"),
-        read_table(spark, data_dir, "file_notices"),
-        warehouse,
-        Batch("backfill"),
-        replace(REPLAY, window_clock=producer_clock),
-    )
+    inputs = both_sources(warehouse, data_dir, read_table)
+    backfill(inputs, warehouse, Batch("backfill"), replace(REPLAY, window_clock=producer_clock))
     return warehouse.rollups.read()
 
 
@@ -141,10 +152,8 @@ def close_windows_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     reaches the raw and cell tables.
     """
     warehouse = Warehouse.scratch(spark)
-    log = warehouse.path("deliveries")
-    messages = read_table(spark, data_dir, "messages")
-    for _ in replay_in_waves(messages, period_number("delivery_time", DAY), log):
-        Ingestion(warehouse, REPLAY, read_log(spark, log, schemas.MESSAGES)).wait()
+    for stream in daily_deliveries(warehouse, data_dir):
+        Ingestion(warehouse, REPLAY, stream).wait()
     return warehouse.rollups.read()
 
 
@@ -168,9 +177,5 @@ def dead_letter_refused_rollups(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _stream_both_sources(warehouse: Warehouse, data_dir: str, options: LoadOptions) -> Warehouse:
-    spark = warehouse.spark
-    write_files(read_table(spark, data_dir, "bucket_files"), warehouse.bucket_root)
-    messages = stream_table(spark, data_dir, "messages")
-    notices = stream_table(spark, data_dir, "file_notices")
-    Ingestion(warehouse, options, merge_sources(messages, notices, warehouse, options)).wait()
+    Ingestion(warehouse, options, both_sources(warehouse, data_dir, stream_table)).wait()
     return warehouse

@@ -42,6 +42,8 @@ class Batch:
             raise ValueError(f"a writer's name takes letters, digits, '_', '.' and '-': {self}")
 
 
+Merge = Callable[[DataFrame], DataFrame]
+
 # The batch that holds the rows which a table was set up with.
 INITIAL = Batch("initial")
 
@@ -186,7 +188,7 @@ class KeyedTable(Table):
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Merge,
         compact_after: int | None = None,
     ):
         super().__init__(spark, path, schema)

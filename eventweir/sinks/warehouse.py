@@ -74,6 +74,12 @@ class Warehouse:
         """Notices that were incomplete or named no file."""
         return Table(self.spark, self.path("unusable_notices"), schemas.UNUSABLE_NOTICES)
 
+    @cached_property
+    def accounts(self) -> KeyedTable:
+        """One row per user. A change adds likes, advances times and leaves null columns alone."""
+        merge = partial(add_up, keys=["user_uuid"], sums=["likes"])
+        return KeyedTable(self.spark, self.path("accounts"), schemas.ACCOUNTS, merge)
+
     @cached_property
     def tallies(self) -> Table:
         """Each batch's partial counts, on their way to the rollups."""

@@ -72,8 +72,8 @@ def noticed_lines(notices: DataFrame, root: str, strict: bool = True) -> DataFra
     """The lines of all announced files, each with the id and publish time of its notice.
 
     A notice that is ``incomplete``, or ``unmatched`` by any file, fails the job. Without
-    ``strict`` it yields one row instead, which holds that word as ``problem``; rows with a problem
-    are not lines.
+    ``strict`` it yields one row that is not a line instead, and there are two more columns: that
+    word as ``problem``, and the notice's ``target``.
     """
     problem = F.when(F.col("target").isNull(), "incomplete").when(
         F.col("file_path").isNull(), "unmatched"
@@ -82,6 +82,7 @@ def noticed_lines(notices: DataFrame, root: str, strict: bool = True) -> DataFra
     if strict:
         complaint = F.format_string("notice %d is %s: %s", "message_id", "problem", "target")
         files = files.where(F.assert_true(F.col("problem").isNull(), complaint).isNull())
+        files = files.drop("target", "problem")
     return read_lines(files, root)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir import schemas
+from eventweir.filesystem import Location
 from eventweir.sources.logs import read_log
 
 TABLES = {
@@ -15,10 +16,7 @@ TABLES = {
         "event_uuid string, event_name string, user_uuid string, event_time timestamp, "
         "event_metadata map<string,string>"
     ),
-    "app_users": (
-        "user_uuid string, username string, created_at timestamp, last_login_at timestamp, "
-        "updated_at timestamp, gender int, locale string, likes bigint"
-    ),
+    "app_users": schemas.ACCOUNTS,
     "raw_history": (
         "event_uuid string, event_name string, user_uuid string, event_time timestamp, "
         "event_tag string"
@@ -33,13 +31,30 @@ TABLES = {
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string",
 }
 
+# Parsing costs far more per byte than Spark assumes when it cuts files into splits.
+_PAYLOAD_TABLES = ("messages", "bucket_files")
+_BYTES_WORTH_A_TASK = 256 << 10
+_SMALLEST_SPLIT = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Times stored without a zone are taken as UTC."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread_payloads(rows, data_dir, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream, in place."""
     # A stream refuses the path of a single file, but takes a pattern that matches one.
-    return read_log(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
+    rows = read_log(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name])
+    return _spread_payloads(rows, data_dir, name)
+
+
+def _spread_payloads(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Share a table of payloads among the cores if it is too small for its scan to do so."""
+    if name not in _PAYLOAD_TABLES:
+        return rows
+    size = Location(rows.sparkSession, f"{data_dir}/{name}.parquet").size()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT else rows

@@ -13,14 +13,11 @@ from eventweir.filesystem import Location
 _ANY_AGE = "365000d"
 
 
-def watch_folder(
-    spark: SparkSession, path: str, upload_times: DataFrame | None = None
-) -> DataFrame:
-    """Stream ``file_path``, ``publish_time`` and ``payload`` for each line of each new file.
-
-    Lines are timed by their file's modification time. Copying or restoring a file changes that
-    time, so ``upload_times`` may give the true ``modified_at`` of each ``file_path``. A file must
-    appear in one step, and is read once even if it is replaced later.
+def watch_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the lines of each new file as messages that also have a ``file_path``.
+
+    Lines are timed by their file's modification time. A file must appear in one step, and is read
+    once even if it is replaced later.
     """
     folder = Location(spark, path)
     folder.make_folder()
@@ -29,13 +26,9 @@ def watch_folder(
     address = F.regexp_replace("_metadata.file_path", r"^[\w+.-]+:(//[^/]*)?", "")
     full_path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
     prefix = unquote(urlsplit(folder.uri()).path) + "/"
-    lines = lines.select(
-        F.substr(full_path, F.lit(len(prefix) + 1)).alias("file_path"),
+    return lines.select(
+        F.xxhash64("_metadata.file_path").alias("message_id"),
         F.col("_metadata.file_modification_time").alias("publish_time"),
+        F.substr(full_path, F.lit(len(prefix) + 1)).alias("file_path"),
         F.make_valid_utf8("value").alias("payload"),
     )
-    if upload_times is None:
-        return lines
-    return lines.join(upload_times, "file_path", "left").select(
-        "file_path", F.coalesce("modified_at", "publish_time").alias("publish_time"), "payload"
-    )

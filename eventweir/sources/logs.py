@@ -26,11 +26,11 @@ def read_log(
     return reader.parquet(path)
 
 
-def replay_in_waves(rows: DataFrame, wave: Column, path: str) -> Iterator[int]:
+def replay_in_waves(rows: DataFrame, wave: Column, path: str) -> Iterator[DataFrame]:
     """Feed retained rows to the log at ``path`` in the order of the whole number ``wave``.
 
-    Each step of the iterator makes one more wave visible and yields its number, so that a job can
-    be run in between. The rows are read and written once, however many waves there are.
+    Each step of the iterator makes one more wave visible and yields the log as a stream, to run a
+    job on. The rows are read and written once, however many waves there are.
     """
     log = Location(rows.sparkSession, path)
     staged = log.staging()
@@ -38,4 +38,4 @@ def replay_in_waves(rows: DataFrame, wave: Column, path: str) -> Iterator[int]:
     folders = (name for name in staged.names() if name.startswith("wave="))
     for number in sorted(int(name.removeprefix("wave=")) for name in folders):
         (staged / f"wave={number}").move_to(log / f"wave={number}")
-        yield number
+        yield read_log(rows.sparkSession, path, rows.schema)

@@ -11,9 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from eventweir.functions.times import MICROS
 from eventweir.sinks.table import Batch
 
-# How many batches a stream lets pile up in a small keyed table before it compacts them.
-COMPACT_AFTER = 100
-
 
 def start_batches(
     stream: DataFrame,
@@ -38,8 +35,8 @@ def start_batches(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
-def within_span(rows: DataFrame, time: str, before: int = 0, after: int = 0) -> Column:
-    """A condition on ``time`` that covers the times in ``rows``, and some seconds to each side.
+def within_span(rows: DataFrame, time: str, margin: int = 0) -> Column:
+    """A condition on ``time`` that covers the times in ``rows``, and ``margin`` seconds around.
 
     Its bounds are constants, so looking up a batch's keys in a table skips the files of all other
     times by their statistics.
@@ -48,6 +45,6 @@ def within_span(rows: DataFrame, time: str, before: int = 0, after: int = 0) ->
     if first is None:
         return F.lit(False)
     return F.col(time).between(
-        F.timestamp_micros(F.lit(first - before * MICROS)),
-        F.timestamp_micros(F.lit(last + after * MICROS)),
+        F.timestamp_micros(F.lit(first - margin * MICROS)),
+        F.timestamp_micros(F.lit(last + margin * MICROS)),
     )

@@ -137,7 +137,8 @@ def _start_rollups(
     def write(rollups: DataFrame, batch: Batch) -> None:
         write_rollups(rollups, warehouse, batch)
 
-    closed = close_windows(_stream(warehouse.tallies), options.window_seconds, options.delay_seconds)
+    tallies = _stream(warehouse.tallies)
+    closed = close_windows(tallies, options.window_seconds, options.delay_seconds)
     with setting(warehouse.spark, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
         return start_batches(closed, write, warehouse.checkpoint("rollups"), interval)
 
