@@ -1,0 +1,29 @@
+"""Ready-made jobs over a folder of input tables.
+
+Each job is a function ``(spark, data_dir) -> DataFrame`` that wires the library to the tables in
+:mod:`eventweir.sources.dataset`. None writes to that folder: what a job stores goes to a new
+warehouse in the session's shared scratch folder, and its result reads from there.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventweir.plans import drill, files, ingestion, live, monitoring, product, records, upkeep
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def jobs() -> dict[str, Job]:
+    """All jobs by name."""
+    return {
+        name: function
+        for module in (ingestion, drill, records, files, live, upkeep, monitoring, product)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }

@@ -13,7 +13,7 @@ from eventweir.functions.json_values import as_string
 from eventweir.operators.cells import current_cells
 from eventweir.operators.decode import EVENT_KEY, with_record
 from eventweir.operators.merging import add_up, stack
-from eventweir.plans.ingestion import REPLAY
+from eventweir.plans.replay import REPLAY
 from eventweir.sinks.table import Batch, KeyedTable
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.dataset import read_table

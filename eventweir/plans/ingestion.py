@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,54 +9,18 @@ from pyspark.sql import functions as F
 
 from eventweir import schemas
 from eventweir.functions.json_values import as_integer, as_string
-from eventweir.functions.times import DAY, period_number
 from eventweir.loading.backfill import backfill
-from eventweir.loading.records import (
-    CELLS,
-    RAW,
-    ROLLUPS,
-    LoadOptions,
-    merge_sources,
-    producer_clock,
-    publish_clock,
-)
+from eventweir.loading.records import CELLS, RAW, ROLLUPS, LoadOptions, producer_clock
 from eventweir.operators.cells import CELL_KEY, imported_cells
 from eventweir.operators.dead_letters import wrapped_text
 from eventweir.operators.decode import EVENT_KEY, with_record
 from eventweir.operators.merging import stack
+from eventweir.plans.replay import REPLAY, both_sources, daily_deliveries, only
 from eventweir.sinks.table import INITIAL, Batch, Table
 from eventweir.sinks.warehouse import Warehouse
-from eventweir.sources.buckets import write_files
 from eventweir.sources.dataset import read_table, stream_table
-from eventweir.sources.logs import replay_in_waves
 from eventweir.streaming.ingest import DRAIN, Ingestion, drain
 
-# For runs over retained input: files may be gone by now, and dead letters are stamped with the
-# time of their input, so that a run can be repeated exactly.
-REPLAY = LoadOptions(strict_notices=False, failure_clock=publish_clock)
-
-
-def only(*outputs: str) -> LoadOptions:
-    """The replay options for some of the outputs."""
-    return replace(REPLAY, outputs=frozenset(outputs))
-
-
-def both_sources(
-    warehouse: Warehouse, data_dir: str, read: Callable[[SparkSession, str, str], DataFrame]
-) -> DataFrame:
-    """Lay the uploaded files out in the warehouse, and merge the announced ones with messages."""
-    spark = warehouse.spark
-    write_files(read_table(spark, data_dir, "bucket_files"), warehouse.bucket_root)
-    messages, notices = read(spark, data_dir, "messages"), read(spark, data_dir, "file_notices")
-    return merge_sources(messages, notices, warehouse, REPLAY)
-
-
-def daily_deliveries(warehouse: Warehouse, data_dir: str) -> Iterator[DataFrame]:
-    """The stream of messages as it stands after each day of deliveries."""
-    messages = read_table(warehouse.spark, data_dir, "messages")
-    day = period_number("delivery_time", DAY)
-    return replay_in_waves(messages, day, warehouse.path("deliveries"))
-
 
 def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream live messages and announced files into all four tables, and summarise them.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir.plans.ingestion import both_sources, daily_deliveries
+from eventweir.plans.replay import both_sources, daily_deliveries
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.dataset import read_table, stream_table
 from eventweir.streaming.alerts import RejectAlerts

@@ -13,7 +13,7 @@ from eventweir.operators.cells import CELL_KEY, cell_writes, with_row_key
 from eventweir.operators.conform import conform
 from eventweir.operators.decode import route_messages, valid_records
 from eventweir.operators.merging import stack
-from eventweir.plans.ingestion import only
+from eventweir.plans.replay import only
 from eventweir.schemas import RAW_FIELDS
 from eventweir.sinks.publish import publish_messages
 from eventweir.sinks.table import Batch

@@ -13,7 +13,7 @@ from eventweir.loading.merges import add_late_files, insert_unseen_events, updat
 from eventweir.loading.records import RAW
 from eventweir.loading.recovery import recover_letters
 from eventweir.operators.cells import current_cells, event_rows, imported_cells
-from eventweir.plans.ingestion import only
+from eventweir.plans.replay import only
 from eventweir.schemas import DAY, RAW_COLUMNS, WRITER
 from eventweir.sinks.table import INITIAL, Batch
 from eventweir.sinks.warehouse import Warehouse
