@@ -1,0 +1,21 @@
+"""Ingestion and analysis of JSON event streams on Apache Spark."""
+
+from eventweir.loading.backfill import backfill
+from eventweir.loading.records import LoadOptions, merge_sources, producer_clock, publish_clock
+from eventweir.session import build_session
+from eventweir.sinks.table import Batch
+from eventweir.sinks.warehouse import Warehouse
+from eventweir.streaming.ingest import Ingestion, drain
+
+__all__ = [
+    "Batch",
+    "Ingestion",
+    "LoadOptions",
+    "Warehouse",
+    "backfill",
+    "build_session",
+    "drain",
+    "merge_sources",
+    "producer_clock",
+    "publish_clock",
+]

@@ -85,18 +85,20 @@ def payload_patterns(stored: DataFrame) -> DataFrame:
 
     Ids, numbers and quoted values are masked first. Texts with the same punctuation are then
     compared word by word, and a word that is far rarer at its place than the text's other words
-    becomes a wildcard. Payloads that break off inside their JSON share one pattern.
+    becomes a wildcard. Payloads that break off inside their JSON share one pattern. ``reason`` is
+    what decoding finds wrong with the example today, which may be ``none``.
     """
     opened = decode(unwrap(stored))
     wraps_null = is_wrapper(F.col("record")) & ~is_present(F.col("record")[WRAPPER_KEY])
     payload = F.when(~wraps_null, F.col("payload"))
+    reason = F.when(wraps_null, "malformed_json").otherwise(F.coalesce("reason", F.lit("none")))
     forms = materialize(
         opened.where((F.col("wrappers") > 0) | wraps_null)
-        .select("failed_at", payload.alias("payload"))
+        .select("failed_at", payload.alias("payload"), reason.alias("reason"))
         .groupBy(_masked(F.col("payload")).alias("form"))
         .agg(
             F.count("*").alias("letters"),
-            F.min(F.struct("failed_at", "payload")).alias("first"),
+            F.min(F.struct("failed_at", "payload", "reason")).alias("first"),
             F.max("failed_at").alias("last_failed"),
         )
         .withColumn("form_id", F.sha2("form", 256))
@@ -110,6 +112,7 @@ def payload_patterns(stored: DataFrame) -> DataFrame:
             F.sum("letters").alias("letters"),
             F.min("first.failed_at").alias("first_failed"),
             F.max("last_failed").alias("last_failed"),
+            F.min("first")["reason"].alias("reason"),
             F.min("first")["payload"].alias("example"),
         )
     )

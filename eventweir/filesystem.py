@@ -23,8 +23,12 @@ class Location:
         """A fresh place in this folder to prepare something in. Spark's readers do not see it."""
         return self / f"_staging/{uuid.uuid4().hex}"
 
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of the session's default file system if needed."""
+        return self._system.makeQualified(self._native).toString()
+
     def uri(self) -> str:
-        """The absolute address, with the scheme of the session's default file system if needed."""
+        """The qualified path with special characters escaped."""
         return self._system.makeQualified(self._native).toUri().toASCIIString()
 
     def exists(self) -> bool:

@@ -15,7 +15,7 @@ from eventweir.session import materialize
 
 # Producers choose event names, so their number has no bound, while a model's size must have one.
 # This many of the most used names get a coordinate each, and the others share as many by hash.
-_OWN_COORDINATES = 256
+OWN_COORDINATES = 256
 
 _POINTS_PER_TASK = 200_000
 _MOST_ITERATIONS = 300
@@ -48,10 +48,10 @@ def segment_users(raw: DataFrame, segments: int = 4, min_events: int = 10) -> Da
 def _profiles(shares: DataFrame) -> DataFrame:
     """Each user's shares as an array of one fixed length."""
     usage = shares.groupBy("event_name").count().orderBy(F.desc("count"), "event_name")
-    names = [row.event_name for row in usage.take(_OWN_COORDINATES)]
-    width = len(names) if len(names) < _OWN_COORDINATES else 2 * _OWN_COORDINATES
+    names = [row.event_name for row in usage.take(OWN_COORDINATES)]
+    width = len(names) if len(names) < OWN_COORDINATES else 2 * OWN_COORDINATES
     own = F.array_position(F.lit(names).cast("array<string>"), F.col("event_name")) - 1
-    shared = F.pmod(F.hash("event_name"), F.lit(_OWN_COORDINATES)) + _OWN_COORDINATES
+    shared = F.pmod(F.hash("event_name"), F.lit(OWN_COORDINATES)) + OWN_COORDINATES
     share = F.sum("count") / F.col("events")
     return (
         shares.withColumn("coordinate", F.when(own >= 0, own).otherwise(shared))

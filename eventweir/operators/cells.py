@@ -45,7 +45,8 @@ def cell_writes(rows: DataFrame, family: str = FAMILY) -> DataFrame:
         .select(
             "row_key",
             F.lit(family).alias("family"),
-            F.explode("texts").alias("qualifier", "value"),
+            # A plain explode adds filters for empty maps, which compute the texts again.
+            F.explode_outer("texts").alias("qualifier", "value"),
             F.col("publish_time").alias("written_at"),
             "message_id",
             "payload",

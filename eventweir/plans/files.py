@@ -44,7 +44,7 @@ def watch_upload_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     is_older = F.col("modified_at") <= files.agg(F.percentile_approx("modified_at", 0.5)).scalar()
     for wave in (is_older, ~is_older):
         write_files(files.where(wave), warehouse.bucket_root)
-        job.catch_up(watch_folder(spark, warehouse.bucket_root))
+        job.catch_up(watch_folder(spark, warehouse.bucket_root, warehouse.path("hidden_files")))
     return job.result()
 
 

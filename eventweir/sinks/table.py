@@ -28,6 +28,7 @@ from eventweir.functions.text import named
 from eventweir.functions.times import utc_day
 from eventweir.schemas import BATCH, DAY, WRITER
 from eventweir.sinks.retry import with_retries
+from eventweir.sources.logs import read_log
 
 
 @dataclass(frozen=True, order=True)
@@ -175,6 +176,22 @@ class Table:
         staged.move_to(self._declarations / f"{len(self._declarations.names()) + 1:06}.json")
 
 
+class Log(Table):
+    """A table that streams follow. Other programs may add Parquet files anywhere in its folder."""
+
+    def retained(self) -> DataFrame:
+        """All rows, whoever wrote them."""
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(self.location.path, recursiveFileLookup=True)
+
+    def stream(self, max_bytes_per_batch: int | None = None) -> DataFrame:
+        """All rows and all future ones."""
+        return read_log(self.spark, self.location.path, self.schema, max_bytes_per_batch)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], day_of: str | None = None) -> None:
+        raise TypeError("a log cannot be rewritten: its readers would take the rows for new ones")
+
+
 class KeyedTable(Table):
     """A table with one current row per key, kept as changes that are merged when it is read.
 

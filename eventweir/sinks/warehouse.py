@@ -11,7 +11,7 @@ from eventweir.operators.cells import current_cells
 from eventweir.operators.merging import add_up
 from eventweir.operators.rollups import TALLIES
 from eventweir.session import scratch_path
-from eventweir.sinks.table import KeyedTable, Table
+from eventweir.sinks.table import KeyedTable, Log, Table
 
 
 class Warehouse:
@@ -38,14 +38,14 @@ class Warehouse:
         return self.path("buckets")
 
     @cached_property
-    def messages(self) -> Table:
+    def messages(self) -> Log:
         """The log of live messages."""
-        return Table(self.spark, self.path("messages"), schemas.MESSAGES)
+        return Log(self.spark, self.path("messages"), schemas.MESSAGES)
 
     @cached_property
-    def notices(self) -> Table:
+    def notices(self) -> Log:
         """The log of notices about uploaded files."""
-        return Table(self.spark, self.path("notices"), schemas.NOTICES)
+        return Log(self.spark, self.path("notices"), schemas.NOTICES)
 
     @cached_property
     def raw(self) -> Table:
@@ -81,6 +81,6 @@ class Warehouse:
         return KeyedTable(self.spark, self.path("accounts"), schemas.ACCOUNTS, merge)
 
     @cached_property
-    def tallies(self) -> Table:
+    def tallies(self) -> Log:
         """Each batch's partial counts, on their way to the rollups."""
-        return Table(self.spark, self.path("tallies"), TALLIES)
+        return Log(self.spark, self.path("tallies"), TALLIES)

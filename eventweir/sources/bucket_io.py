@@ -24,6 +24,9 @@ GZIP_SUFFIX = ".gz"
 _ROWS_PER_BATCH = 4096
 _LINE_END = re.compile(rb"\r\n?|\n")
 
+# Spark skips a file if this fits its name or that of a folder above it.
+_HIDDEN = re.compile(r"(\A|/)(\.[^/]*|_(?!metadata|common_metadata)[^/=]*|[^/]*\._COPYING_)(/|\Z)")
+
 
 def list_matches(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeat each row for every file that its ``target`` names, adding path and size.
@@ -37,7 +40,7 @@ def list_matches(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
             found = False
             for entry in _expand(system, base, target.split("/")) if _is_safe(target) else ():
                 found = True
-                yield index, entry.path.removeprefix(base).lstrip("/"), entry.size
+                yield index, _relative(entry, base), entry.size
             if not found:
                 yield index, None, None
 
@@ -52,6 +55,25 @@ def list_matches(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
             )
 
 
+def list_hidden(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Path, size and time of the files at or below each ``name`` that Spark's listings skip."""
+    system, base = _open_root(root)
+
+    def walk(entry: fs.FileInfo) -> Iterator[dict]:
+        path = _relative(entry, base)
+        if entry.type == fs.FileType.Directory:
+            for child in system.get_file_info(fs.FileSelector(entry.path)):
+                yield from walk(child)
+        elif entry.is_file and _HIDDEN.search(path):
+            yield {"file_path": path, "file_size": entry.size, "publish_time": entry.mtime}
+
+    for batch in batches:
+        tops = system.get_file_info([f"{base}/{name}" for name in batch["name"].to_pylist()])
+        rows = itertools.chain.from_iterable(map(walk, tops))
+        while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk)
+
+
 def read_pieces(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeat each row for every ``block`` of whole lines in its ``piece`` of a file's ``pieces``.
 
@@ -70,8 +92,9 @@ def read_pieces(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
             with system.open_input_stream(path, compression="gzip") as stream:
                 yield from itertools.islice(_whole_line_blocks(stream), piece, None, pieces)
         else:
+            start, end = size * piece // pieces, size * (piece + 1) // pieces
             with system.open_input_file(path) as stream:
-                yield from _blocks_in(stream, size * piece // pieces, size * (piece + 1) // pieces)
+                yield from blocks_between(stream, start, end)
 
     def with_blocks(batch: pa.RecordBatch, held: list[tuple[int, bytes | None]]) -> pa.RecordBatch:
         indices, data = zip(*held)
@@ -110,6 +133,10 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", root))
 
 
+def _relative(entry: fs.FileInfo, base: str) -> str:
+    return entry.path.removeprefix(base).lstrip("/")
+
+
 def _is_safe(path: str | None) -> bool:
     """Whether a path from the data names something below the root, and in only one way."""
     return path is not None and "\0" not in path and {"", ".", ".."}.isdisjoint(path.split("/"))
@@ -152,7 +179,7 @@ def _whole_line_blocks(stream: pa.NativeFile) -> Iterator[bytes]:
         yield rest
 
 
-def _blocks_in(stream: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+def blocks_between(stream: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
     """The lines that begin at or after byte ``start`` and before byte ``end``."""
     position = max(start - 1, 0)
     stream.seek(position)

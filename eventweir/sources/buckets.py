@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,17 @@ def match_files(targets: DataFrame, root: str) -> DataFrame:
     )
 
 
+def hidden_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files below ``root`` that Spark's own readers skip because of their names."""
+    folder = Location(spark, root)
+    names = F.lit(folder.names()).cast("array<string>")
+    tops = spark.range(1).select(F.explode(names).alias("name"))
+    return tops.repartition(parallelism(spark)).mapInArrow(
+        partial(bucket_io.list_hidden, folder.uri()),
+        "file_path string, file_size bigint, publish_time timestamp",
+    )
+
+
 def read_lines(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One row per row of :func:`match_files` and line of its file, as ``payload``.
 

@@ -2,33 +2,50 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote, urlsplit
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.filesystem import Location
+from eventweir.sinks.table import Batch, Table
+from eventweir.sources.buckets import hidden_files, read_lines
+from eventweir.sources.logs import read_log
 
 # By default, Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "365000d"
 
 
-def watch_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the lines of each new file as messages that also have a ``file_path``.
+def watch_folder(spark: SparkSession, path: str, hidden_log: str | None = None) -> DataFrame:
+    """Stream the lines of each new file below ``path`` as messages that have a ``file_path``.
 
     Lines are timed by their file's modification time. A file must appear in one step, and is read
     once even if it is replaced later.
+
+    Spark takes names that begin with ``_`` or ``.`` for unfinished uploads and skips them. Name a
+    place for a ``hidden_log`` to read those as well; they are looked for on each call.
     """
     folder = Location(spark, path)
     folder.make_folder()
-    lines = spark.readStream.option("maxFileAge", _ANY_AGE).text(path, recursiveFileLookup=True)
-
-    address = F.regexp_replace("_metadata.file_path", r"^[\w+.-]+:(//[^/]*)?", "")
-    full_path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
-    prefix = unquote(urlsplit(folder.uri()).path) + "/"
-    return lines.select(
-        F.xxhash64("_metadata.file_path").alias("message_id"),
-        F.col("_metadata.file_modification_time").alias("publish_time"),
-        F.substr(full_path, F.lit(len(prefix) + 1)).alias("file_path"),
-        F.make_valid_utf8("value").alias("payload"),
+    # This source only lists here: its content is never selected, so it opens no file.
+    listing = spark.readStream.load(
+        path,
+        format="binaryFile",
+        schema="path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+        maxFileAge=_ANY_AGE,
+    )
+    files = listing.select(
+        F.substr("path", F.lit(len(folder.qualified() + "/") + 1)).alias("file_path"),
+        F.col("length").alias("file_size"),
+        F.col("modificationTime").alias("publish_time"),
     )
+    if hidden_log:
+        files = files.unionByName(_hidden_file_stream(spark, path, hidden_log))
+    return read_lines(files.withColumn("message_id", F.xxhash64("file_path")), path)
+
+
+def _hidden_file_stream(spark: SparkSession, path: str, log_path: str) -> DataFrame:
+    found = hidden_files(spark, path)
+    log = Table(spark, log_path, found.schema)
+    unseen = found.join(log.read(), "file_path", "left_anti")
+    log.append(unseen, Batch("search", len(log.batches())))
+    return read_log(spark, log_path, found.schema)

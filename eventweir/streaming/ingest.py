@@ -25,9 +25,8 @@ from eventweir.loading.records import ROLLUPS, LoadOptions, load_batch, merge_so
 from eventweir.operators.decode import accept_repeated_keys
 from eventweir.operators.rollups import close_windows, label_windows
 from eventweir.session import setting
-from eventweir.sinks.table import Batch, Table
+from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
-from eventweir.sources.logs import read_log
 from eventweir.streaming.batches import start_batches
 
 DRAIN = Batch("drain")
@@ -58,8 +57,8 @@ class Ingestion:
             raise RuntimeError(f"{warehouse.root} was drained; its windows cannot be opened again")
         accept_repeated_keys(warehouse.spark)
         if inputs is None:
-            messages = _stream(warehouse.messages, max_bytes_per_batch)
-            notices = _stream(warehouse.notices, max_bytes_per_batch)
+            messages = warehouse.messages.stream(max_bytes_per_batch)
+            notices = warehouse.notices.stream(max_bytes_per_batch)
             inputs = merge_sources(messages, notices, warehouse, options)
         self.warehouse, self.options, self.inputs = warehouse, options, inputs
         self.queries: list[StreamingQuery] = []
@@ -137,15 +136,11 @@ def _start_rollups(
     def write(rollups: DataFrame, batch: Batch) -> None:
         write_rollups(rollups, warehouse, batch)
 
-    tallies = _stream(warehouse.tallies)
+    tallies = warehouse.tallies.stream()
     closed = close_windows(tallies, options.window_seconds, options.delay_seconds)
     with setting(warehouse.spark, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
         return start_batches(closed, write, warehouse.checkpoint("rollups"), interval)
 
 
-def _stream(log: Table, max_bytes_per_batch: int | None = None) -> DataFrame:
-    return read_log(log.spark, log.location.path, log.schema, max_bytes_per_batch)
-
-
 def _drain_mark(warehouse: Warehouse) -> Location:
     return Location(warehouse.spark, warehouse.checkpoint("drained"))

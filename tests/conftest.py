@@ -8,6 +8,8 @@ import pytest
 
 from eventweir.session import build_session
 from eventweir.sinks.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.tables import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -36,3 +38,28 @@ def data_root():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward():
+    return awkward_tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, awkward, tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), awkward)
+
+
+@pytest.fixture(scope="session")
+def typical_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(params=["awkward_dir", "typical_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
