@@ -13,6 +13,7 @@ from eventweir.functions.times import (
     MINUTE,
     micros_between,
     period_number,
+    period_stamp,
     period_start,
 )
 from eventweir.operators import sequence
@@ -39,6 +40,47 @@ def delay_percentiles(messages: DataFrame) -> DataFrame:
     )
 
 
+def backlog(messages: DataFrame) -> DataFrame:
+    """The queue at the end of each minute in which a message is published or first delivered.
+
+    ``waiting`` counts the messages not yet delivered, and ``oldest_waiting`` is the earliest
+    publish time among them: no window after it can be complete yet.
+    """
+    journeys = messages.groupBy("message_id", "publish_time").agg(
+        F.greatest(F.min("delivery_time"), "publish_time").alias("delivery_time")
+    )
+    is_delivery = F.col("step") == 1
+    minutes = materialize(
+        journeys.select(
+            "publish_time",
+            F.posexplode(F.array("publish_time", "delivery_time")).alias("step", "time"),
+        )
+        .groupBy(period_number("time", MINUTE).alias("minute"))
+        .agg(
+            F.count_if(~is_delivery).alias("published"),
+            F.count_if(is_delivery).alias("delivered"),
+            F.min(F.when(is_delivery, F.col("publish_time"))).alias("oldest_delivered"),
+        )
+        .withColumns({"queue": F.lit(0), "age": -F.col("minute")})
+    )
+    # What waits at the end of a minute is what all later minutes take out of the queue.
+    later = (
+        Sequenced.of(minutes, ["queue"], ["age"])
+        .measure(
+            taken=sequence.running_sum(F.col("delivered") - F.col("published")),
+            oldest=sequence.running_min(F.col("oldest_delivered")),
+        )
+        .measure(later=sequence.previous("taken", "oldest"))
+    )
+    return later.rows().select(
+        period_stamp(F.col("minute")).alias("timestamp"),
+        "published",
+        "delivered",
+        F.coalesce("later.taken", F.lit(0)).alias("waiting"),
+        F.when(F.col("later.taken") > 0, F.col("later.oldest")).alias("oldest_waiting"),
+    )
+
+
 def clock_skew(messages: DataFrame) -> DataFrame:
     """Exact order statistics per user of publish time minus producer time, in whole seconds."""
     lag = F.unix_seconds("publish_time") - F.unix_seconds(producer_time())

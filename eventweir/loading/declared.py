@@ -5,13 +5,13 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from eventweir.loading.records import offer_records
 from eventweir.operators.decode import valid_records
-from eventweir.schemas import Field, declare, table_schema
+from eventweir.schemas import Fields, declare, table_schema
 from eventweir.session import cached, collect_at_most
 from eventweir.sinks.table import Batch, Table
 from eventweir.sinks.warehouse import Warehouse
@@ -19,7 +19,7 @@ from eventweir.sinks.warehouse import Warehouse
 MOST_DECLARED_FIELDS = 100_000
 
 
-def read_declarations(declared: DataFrame) -> dict[str, tuple[Field, ...]]:
+def read_declarations(declared: DataFrame) -> dict[str, Fields]:
     """The fields of each table in rows of ``schema_name``, ``field_name`` and ``field_type``."""
     columns = declared.select("schema_name", "field_name", "field_type")
     types: dict[str, dict[str, str]] = defaultdict(dict)
@@ -30,7 +30,7 @@ def read_declarations(declared: DataFrame) -> dict[str, tuple[Field, ...]]:
 
 def load_tables(
     messages: DataFrame,
-    declarations: Mapping[str, Sequence[Field]],
+    declarations: Mapping[str, Fields],
     warehouse: Warehouse,
     batch: Batch,
 ) -> dict[str, Table]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from eventweir.functions.json_values import as_integer, as_scalar_text, as_times
 from eventweir.functions.text import ascii_lower
 from eventweir.operators.conform import undeclared_keys
 from eventweir.operators.decode import valid_records
-from eventweir.schemas import Field
+from eventweir.schemas import Fields
 from eventweir.session import collect_at_most, materialize
 from eventweir.sinks.table import Table
 
@@ -20,7 +18,7 @@ from eventweir.sinks.table import Table
 MOST_NEW_COLUMNS = 10_000
 
 
-def infer_new_fields(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def infer_new_fields(messages: DataFrame, fields: Fields) -> DataFrame:
     """One row per undeclared key with a value, and the narrowest type that all its values fit.
 
     A key is not to be ``added`` if it differs only in ASCII case from a declared or another new

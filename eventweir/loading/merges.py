@@ -21,6 +21,7 @@ from eventweir.operators.decode import (
 )
 from eventweir.operators.merging import keep_first
 from eventweir.operators.notices import file_lines
+from eventweir.operators.skew import absent_from
 from eventweir.schemas import declared_fields
 from eventweir.session import cached
 from eventweir.sinks.table import Batch, KeyedTable, Table
@@ -47,8 +48,8 @@ def insert_unseen_events(messages: DataFrame, warehouse: Warehouse, batch: Batch
     with cached(judged.select(*order, "row", failed.alias("failures"))) as rows:
         warehouse.dead_letters.append(letters(rows, F.current_timestamp()), batch)
         usable = rows.where(F.col("failures").isNull()).select("row.event_uuid", *order, "row")
-        stored = warehouse.raw.read().select("event_uuid").distinct()
-        unseen = keep_first(usable, ["event_uuid"], order).join(stored, "event_uuid", "left_anti")
+        earliest = keep_first(usable, ["event_uuid"], order)
+        unseen = absent_from(earliest, warehouse.raw.read(), ["event_uuid"])
         warehouse.raw.append(unseen.select("row.*"), batch)
 
 
@@ -60,7 +61,7 @@ def add_late_files(files: DataFrame, warehouse: Warehouse, batch: Batch) -> None
     """
     journal = Table(warehouse.spark, warehouse.path("journals/late_files"), _COUNTED_FILES)
     upload = ["file_path", "modified_at"]
-    new_files = files.join(journal.read().select(upload).distinct(), upload, "left_anti")
+    new_files = absent_from(files, journal.read(), upload)
     counts = (
         with_pinned(valid_records(file_lines(new_files)), "happened", producer_time())
         .where(F.col("happened").isNotNull())

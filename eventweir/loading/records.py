@@ -17,7 +17,7 @@ from eventweir.operators.conform import conform
 from eventweir.operators.dead_letters import failures, letters
 from eventweir.operators.decode import EVENT_KEY, decode, is_valid, producer_time, with_record
 from eventweir.operators.rollups import rollup_payload, tally
-from eventweir.schemas import declared_fields
+from eventweir.schemas import ROLLUP_FIELDS, declared_fields
 from eventweir.session import cached
 from eventweir.sinks.table import Batch, Table
 from eventweir.sinks.warehouse import Warehouse
@@ -87,7 +87,8 @@ def set_aside_unusable(inputs: DataFrame, warehouse: Warehouse, batch: Batch) ->
     """Record the unusable notices among ``inputs``, and return the other rows."""
     if "problem" not in inputs.columns:
         return inputs
-    warehouse.unusable_notices.append(inputs.where(F.col("problem").isNotNull()), batch)
+    unusable = inputs.where(F.col("problem").isNotNull())
+    warehouse.unusable_notices.append(unusable.hint("rebalance"), batch)
     return inputs.where(F.col("problem").isNull())
 
 
@@ -165,6 +166,9 @@ def offer_records(
 
 
 def write_rollups(rollups: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Offer rollup rows to the rollup table, which may have been declared differently."""
-    records = with_record(rollups, rollup_payload())
-    offer_records(records, warehouse.rollups, warehouse.dead_letters, "rollup", batch)
+    """Append rollup rows. If their table is declared differently, it may refuse some or all."""
+    if declared_fields(warehouse.rollups.schema) == ROLLUP_FIELDS:
+        warehouse.rollups.append_computing(rollups, batch)
+    else:
+        records = with_record(rollups, rollup_payload())
+        offer_records(records, warehouse.rollups, warehouse.dead_letters, "rollup", batch)

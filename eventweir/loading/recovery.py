@@ -1,15 +1,19 @@
-"""Recovering raw events from stored dead letters."""
+"""Recovering what the ingestion missed: dead letters, late records and unannounced files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.functions.times import MINUTE
 from eventweir.operators.conform import typed_row
 from eventweir.operators.dead_letters import unwrap
 from eventweir.operators.decode import decode, is_valid
+from eventweir.operators.notices import file_loads, upload_attributes
+from eventweir.operators.rollups import label_tallies
 from eventweir.schemas import declared_fields
 from eventweir.session import materialize
+from eventweir.sinks.publish import publish
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
 
@@ -37,3 +41,25 @@ def recover_letters(stored: DataFrame, warehouse: Warehouse, batch: Batch) -> Da
     warehouse.dead_letters.append(judged.where(~recovered).withColumns(letter), batch)
     outcome = F.when(recovered, "recovered").otherwise("still_dead")
     return judged.select("failed_at", "wrappers", outcome.alias("outcome"), "row")
+
+
+def count_late_records(warehouse: Warehouse, batch: Batch, window_seconds: int = MINUTE) -> None:
+    """Add to the rollups the records that reached the ingestion after their window had closed.
+
+    The tally log counts every record, late or not, so no message is read again. Only windows up to
+    the newest written one are corrected, which makes this safe while the ingestion runs.
+    """
+    written = warehouse.rollups.read()
+    tallied = label_tallies(warehouse.tallies.read(), window_seconds)
+    closed = tallied.where(F.col("timestamp") <= written.agg(F.max("timestamp")).scalar())
+    balance = closed.unionByName(written.withColumn("total", -F.col("total")))
+    warehouse.rollups.upsert(warehouse.rollups.merge(balance).where(F.col("total") > 0), batch)
+
+
+def announce_missed_files(
+    files: DataFrame, notices: DataFrame, warehouse: Warehouse, batch: Batch
+) -> None:
+    """Publish a notice for each ``file_path`` that none of the earlier ``notices`` loads."""
+    missed = files.join(file_loads(notices, files), "file_path", "left_anti")
+    attributes = upload_attributes(F.col("file_path")).alias("attributes")
+    publish(missed.select(attributes), warehouse.notices, batch)

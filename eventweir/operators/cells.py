@@ -26,8 +26,12 @@ def with_row_key(records: DataFrame, key_field: str = ROW_KEY_FIELD) -> DataFram
     The key is in the non-null field named ``key_field`` in any letter case; of several, the one
     whose name sorts last. It is null unless that is a non-empty string.
     """
-    any_case = rf"(?i)\A{re.escape(key_field)}\z"
-    spellings = F.map_filter("texts", lambda key, text: key.rlike(any_case) & text.isNotNull())
+
+    def is_spelling(key: Column, text: Column) -> Column:
+        same_length = F.octet_length(key) == len(key_field.encode())
+        return same_length & key.rlike(f"(?i){re.escape(key_field)}") & text.isNotNull()
+
+    spellings = F.map_filter("texts", is_spelling)
     rows = records.withColumn("_spelling", F.array_max(F.map_keys(spellings)))
     spelling = F.col("_spelling")
     row_key = as_identifier(F.col("record")[spelling], F.col("texts")[spelling])

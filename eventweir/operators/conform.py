@@ -6,7 +6,7 @@ write, and can be set aside one by one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventweir import schemas
 from eventweir.functions.json_values import as_integer, as_json, as_scalar_text, as_timestamp
 from eventweir.operators.decode import with_pinned
-from eventweir.schemas import Field
+from eventweir.schemas import Fields
 
 _CONVERSIONS = {
     schemas.STRING: as_scalar_text,
@@ -25,7 +25,9 @@ _CONVERSIONS = {
 }
 
 
-def typed_row(fields: Sequence[Field]) -> Column:
+# Building these expressions takes longer than running a small batch, so each is built only once.
+@cache
+def typed_row(fields: Fields) -> Column:
     """A decoded row as a struct of the table's columns. A value that does not fit gives null."""
     record, texts = F.col("record"), F.col("texts")
     return F.struct(
@@ -36,23 +38,30 @@ def typed_row(fields: Sequence[Field]) -> Column:
     )
 
 
-def undeclared_keys(fields: Sequence[Field]) -> Column:
+@cache
+def undeclared_keys(fields: Fields) -> Column:
     """The keys of a decoded row that have a value but no column, and so would be lost."""
     keys = [field.key for field in fields]
     return F.map_keys(F.map_filter("texts", lambda key, text: ~key.isin(keys) & text.isNotNull()))
 
 
-def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+@cache
+def _first_misfit(fields: Fields) -> Column:
+    row, texts = F.col("row"), F.col("texts")
+    return F.coalesce(
+        *(
+            F.when(row[field.column].isNull() & texts[field.key].isNotNull(), field.key)
+            for field in sorted(fields, key=lambda field: field.key)
+        )
+    )
+
+
+def conform(records: DataFrame, fields: Fields) -> DataFrame:
     """Judge each decoded row against ``fields``; no row is dropped.
 
     Adds ``row``, the typed values; ``refusal``, which is ``unknown_field``, ``type_mismatch`` or
     null if the table takes the record; and ``field``, the first key by code point at fault.
     """
-    row, texts = F.col("row"), F.col("texts")
-    misfits = (
-        F.when(row[field.column].isNull() & texts[field.key].isNotNull(), field.key)
-        for field in sorted(fields, key=lambda field: field.key)
-    )
     unknown, mismatched = F.col("_unknown"), F.col("_mismatched")
     refusal = F.when(unknown.isNotNull(), "unknown_field").when(
         mismatched.isNotNull(), "type_mismatch"
@@ -61,7 +70,7 @@ def conform(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
         {"row": typed_row(fields), "_unknown": F.array_min(undeclared_keys(fields))}
     )
     return (
-        with_pinned(typed, "_mismatched", F.coalesce(*misfits))
+        with_pinned(typed, "_mismatched", _first_misfit(fields))
         .withColumns({"refusal": refusal, "field": F.coalesce(unknown, mismatched)})
         .drop("_unknown", "_mismatched")
     )

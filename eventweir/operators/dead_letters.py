@@ -45,9 +45,9 @@ def failures(refusals: Mapping[str, Column]) -> Column:
 
 def letters(rows: DataFrame, clock: Column) -> DataFrame:
     """One dead letter for each entry in the column ``failures``, stamped by ``clock``."""
-    return rows.select(clock.alias("timestamp"), F.inline("failures")).where(
-        F.col("reason").isNotNull()
-    )
+    failed = rows.select(clock.alias("timestamp"), F.inline("failures"))
+    # Each task has only a few letters; rebalancing keeps them from becoming as many tiny files.
+    return failed.where(F.col("reason").isNotNull()).hint("rebalance")
 
 
 def is_wrapper(record: Column) -> Column:

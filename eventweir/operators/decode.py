@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +87,7 @@ def identifier(key: str) -> Column:
     return as_identifier(F.col("record")[key])
 
 
+@cache
 def producer_time() -> Column:
     """The time on the producer's clock, if a decoded row holds a usable one."""
     return as_timestamp(F.col("record")["Timestamp"])

@@ -64,3 +64,14 @@ def lookup_join(
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, hot_keys(rows, keys), how)
+
+
+def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys do not occur in ``other``, where a key may be repeated at will.
+
+    Spark removes a ``distinct`` from the right side of an anti join, and would so send all repeats
+    of a key to one task. A count stays in the plan.
+    """
+    occurrences = other.groupBy(*keys).agg(F.count("*").alias("_occurrences"))
+    joined = rows.join(occurrences, list(keys), "left")
+    return joined.where(F.col("_occurrences").isNull()).drop("_occurrences")

@@ -11,6 +11,7 @@ from eventweir import schemas
 from eventweir.functions.json_values import as_integer, as_string
 from eventweir.loading.backfill import backfill
 from eventweir.loading.records import CELLS, RAW, ROLLUPS, LoadOptions, producer_clock
+from eventweir.loading.recovery import announce_missed_files, count_late_records
 from eventweir.operators.cells import CELL_KEY, imported_cells
 from eventweir.operators.dead_letters import wrapped_text
 from eventweir.operators.decode import EVENT_KEY, with_record
@@ -18,6 +19,7 @@ from eventweir.operators.merging import stack
 from eventweir.plans.replay import REPLAY, both_sources, daily_deliveries, only
 from eventweir.sinks.table import INITIAL, Batch, Table
 from eventweir.sinks.warehouse import Warehouse
+from eventweir.sources.buckets import write_files
 from eventweir.sources.dataset import read_table, stream_table
 from eventweir.streaming.ingest import DRAIN, Ingestion, drain
 
@@ -120,6 +122,30 @@ def close_windows_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rollups.read()
 
 
+def repair_late_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the rollups once per day of delivery, then add the records that came too late.
+
+    Returns the corrected rollups, with how many ``late`` records each gained.
+    """
+    warehouse, repair = Warehouse.scratch(spark), Batch("repair")
+    for stream in daily_deliveries(warehouse, data_dir):
+        Ingestion(warehouse, only(ROLLUPS), stream).wait()
+    count_late_records(warehouse, repair)
+    late = warehouse.rollups.read_batch(repair).withColumnRenamed("total", "late")
+    return late.join(warehouse.rollups.current(), ["event", "timestamp"])
+
+
+def load_unannounced_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announce the uploads whose notice was lost, ingest them, and return the raw rows gained."""
+    warehouse = Warehouse.scratch(spark)
+    files = read_table(spark, data_dir, "bucket_files")
+    write_files(files, warehouse.bucket_root)
+    notices = read_table(spark, data_dir, "file_notices")
+    announce_missed_files(files, notices, warehouse, Batch("missed"))
+    Ingestion(warehouse, only(RAW)).wait()
+    return warehouse.raw.read()
+
+
 def dead_letter_refused_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run against a rollup table that lacks ``total``, and recover the counts from dead letters."""
     warehouse, options = Warehouse.scratch(spark), only(ROLLUPS)

@@ -72,6 +72,11 @@ def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.delay_percentiles(read_table(spark, data_dir, "messages"))
 
 
+def subscription_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, how many messages wait for delivery, and since when."""
+    return delivery.backlog(read_table(spark, data_dir, "messages"))
+
+
 def publisher_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of over ten minutes per publisher, with the backlog sent in the minute after."""
     return delivery.silences(read_table(spark, data_dir, "messages"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -48,6 +48,8 @@ class Field:
     column: str
 
 
+Fields = tuple[Field, ...]
+
 RAW_FIELDS = (
     Field("event", STRING, "event_tag"),
     Field("Name", STRING, "event_name"),
@@ -63,14 +65,14 @@ ROLLUP_FIELDS = (
 RAW_COLUMNS = tuple(field.column for field in RAW_FIELDS)
 
 
-def declare(types: Mapping[str, str]) -> tuple[Field, ...]:
+def declare(types: Mapping[str, str]) -> Fields:
     """Fields for a key-to-type map. A field of an unknown type accepts nothing but null."""
     return extend(
         (), {key: name if name in DECLARABLE_TYPES else UNSUPPORTED for key, name in types.items()}
     )
 
 
-def extend(fields: Iterable[Field], types: Mapping[str, str]) -> tuple[Field, ...]:
+def extend(fields: Fields, types: Mapping[str, str]) -> Fields:
     """``fields`` and one more for each new key.
 
     JSON keys are case-sensitive and column names are not, so a column is named after its key
@@ -87,7 +89,7 @@ def extend(fields: Iterable[Field], types: Mapping[str, str]) -> tuple[Field, ..
     return tuple(extended)
 
 
-def table_schema(fields: Iterable[Field]) -> StructType:
+def table_schema(fields: Fields) -> StructType:
     """Nullable columns for ``fields``. Each remembers its declaration in its metadata."""
     return StructType(
         [
@@ -101,7 +103,7 @@ def table_schema(fields: Iterable[Field]) -> StructType:
     )
 
 
-def declared_fields(schema: StructType) -> tuple[Field, ...]:
+def declared_fields(schema: StructType) -> Fields:
     """The fields that :func:`table_schema` made ``schema`` from."""
     return tuple(
         Field(column.metadata["key"], column.metadata["type"], column.name) for column in schema

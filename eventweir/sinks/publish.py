@@ -9,19 +9,19 @@ from eventweir.filesystem import Location
 from eventweir.functions.times import utc_day
 from eventweir.functions.wire import event_payload
 from eventweir.operators.notices import upload_attributes
-from eventweir.sinks.table import Batch, Table
+from eventweir.sinks.table import Batch, Log
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.buckets import match_files
 
 UNDATED = "undated"
 
 
-def publish(rows: DataFrame, log: Table, batch: Batch) -> None:
+def publish(rows: DataFrame, log: Log, batch: Batch) -> None:
     """Append rows to a log, giving each the current time and an id above all stored ones.
 
     Tasks number their rows independently, so ids have gaps. A log takes one publisher at a time.
     """
-    last_id = log.read().agg(F.coalesce(F.max("message_id"), F.lit(0))).scalar()
+    last_id = log.retained().agg(F.coalesce(F.max("message_id"), F.lit(0))).scalar()
     stamps = {
         "message_id": last_id + 1 + F.monotonically_increasing_id(),
         "publish_time": F.current_timestamp(),

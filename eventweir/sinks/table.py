@@ -122,6 +122,16 @@ class Table:
 
         with_retries(write)
 
+    def append_computing(self, rows: DataFrame, batch: Batch) -> None:
+        """Like :meth:`append`, but compute ``rows`` even if the table has the batch.
+
+        A stateful stream that replays a batch commits its state only by being computed.
+        """
+        if self.has(batch):
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.append(rows, batch)
+
     def rewrite(self, change: Callable[[DataFrame], DataFrame], day_of: str | None = None) -> None:
         """Replace all rows by ``change(rows)``, from now on split by ``day_of`` if it is named.
 

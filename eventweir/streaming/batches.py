@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.functions.times import MICROS
+from eventweir.session import parallelism, setting
 from eventweir.sinks.table import Batch
 
+# By default, a file source looks up a batch's files with one task each, up to ten thousand.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def start_batches(
     stream: DataFrame,
@@ -32,7 +36,8 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    with setting(stream.sparkSession, _LISTING_TASKS, str(parallelism(stream.sparkSession))):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def within_span(rows: DataFrame, time: str, margin: int = 0) -> Column:

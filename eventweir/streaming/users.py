@@ -12,7 +12,7 @@ from eventweir import vocabulary
 from eventweir.functions.times import MICROS, MINUTE, micros_between, period_number
 from eventweir.operators.decode import user_records
 from eventweir.operators.merging import keep_last
-from eventweir.session import cached, setting
+from eventweir.session import setting
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.streaming.batches import within_span
@@ -65,10 +65,7 @@ class UserSessions(StreamJob):
             return super().start(stream, interval)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            # Counting commits the state even when the table has the batch and skips the write.
-            if rows.count():
-                self.sessions.append(rows, batch)
+        self.sessions.append_computing(rows, batch)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -165,7 +162,7 @@ class LikeAttribution(StreamJob):
         nearby = (
             self.marks.read()
             .where(within_span(new, "publish_time", margin=self.reach_seconds))
-            .join(slots.distinct(), ["user_uuid", "slot"], "left_semi")
+            .join(slots.distinct(), ["user_uuid", "slot"])
         )
         self.likes.upsert(self._match(nearby), batch)
 

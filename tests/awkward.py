@@ -66,9 +66,10 @@ FILE_PATHS = [
     "in/day=1/é🎵.bz2",
     "in/day=2/deep.jsonl",
     "other/plain.jsonl",
+    "other/never announced.gz",
 ]
 TARGETS = [
-    *FILE_PATHS[:-1],
+    *FILE_PATHS[:-2],
     "in/*",
     "in/*.gz",
     "in/*/*",

@@ -2,13 +2,13 @@
 
 import time
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from eventweir import Batch, Ingestion, LoadOptions, Warehouse, backfill, drain, producer_clock
 from eventweir.filesystem import Location
+from eventweir.loading.recovery import count_late_records
 from eventweir.operators.cells import CELL_KEY
 from eventweir.plans.drill import CellOutage
 from eventweir.plans.replay import REPLAY, only
@@ -55,6 +55,10 @@ def test_windows_close_once_and_late_rows_reach_only_the_other_tables(warehouse,
     assert warehouse.raw.read().count() == 7
     assert rows_of(warehouse.cells.current(), "versions") == [(7,)] * 3
 
+    for number in range(2):
+        count_late_records(warehouse, Batch("repair", number))
+        assert rows_of(warehouse.rollups.current()) == [("tick", at(59), 3), ("tick", at(119), 2)]
+
 
 def test_backlog_in_any_batches_equals_the_backfill(warehouse, feed, awkward, backfilled):
     newest_first = sorted(awkward["messages"], key=lambda row: row[1], reverse=True)
@@ -129,7 +133,7 @@ def test_drain_writes_open_windows_once_and_ends_the_job(warehouse, feed):
 def test_job_with_an_interval_follows_new_input_until_stopped(warehouse, feed):
     def await_rollups(count):
         deadline = time.monotonic() + 120
-        while len(list(Path(warehouse.path("rollups")).glob("data-*/*/_batch=*"))) < count:
+        while warehouse.rollups.read().count() < count:
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
