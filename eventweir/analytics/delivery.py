@@ -19,7 +19,7 @@ from eventweir.functions.times import (
 from eventweir.operators import sequence
 from eventweir.operators.decode import producer_time, user_records, valid_records, with_pinned
 from eventweir.operators.sequence import Sequenced
-from eventweir.operators.skew import lookup_join
+from eventweir.operators.skew import hot_keys, lookup_join
 from eventweir.session import materialize
 
 CANDIDATE_DELAY_MINUTES = (0, 2, 10, 60, 360)
@@ -65,7 +65,7 @@ def backlog(messages: DataFrame) -> DataFrame:
     )
     # What waits at the end of a minute is what all later minutes take out of the queue.
     later = (
-        Sequenced.of(minutes, ["queue"], ["age"])
+        Sequenced.of(minutes, ["queue"], ["age"], hot=F.lit(True))
         .measure(
             taken=sequence.running_sum(F.col("delivered") - F.col("published")),
             oldest=sequence.running_min(F.col("oldest_delivered")),
@@ -95,7 +95,7 @@ def clock_skew(messages: DataFrame) -> DataFrame:
         return F.min(F.when(F.col("up_to") * 100 >= F.col("all") * percent, F.col("lag")))
 
     return (
-        Sequenced.of(histogram, ["user_uuid"], ["lag"])
+        Sequenced.of(histogram, ["user_uuid"], ["lag"], hot_keys(histogram, ["user_uuid"]))
         .measure(up_to=sequence.running_sum(F.col("count")), all=sequence.total(F.col("count")))
         .rows()
         .groupBy("user_uuid")

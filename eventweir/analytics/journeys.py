@@ -12,6 +12,7 @@ from eventweir.analytics.activity import attributable, user_events
 from eventweir.functions.times import MICROS, micros_between, period_number, utc_day
 from eventweir.operators import sequence
 from eventweir.operators.sequence import Sequenced
+from eventweir.operators.skew import hot_keys
 from eventweir.vocabulary import SESSION_GAP_SECONDS
 
 # Times are mostly whole seconds, so id and name make the order of a user's events definite.
@@ -123,7 +124,8 @@ def funnel(raw: DataFrame, steps: Sequence[str] = vocabulary.FUNNEL) -> DataFram
         .where(name.isin(*steps))
         .select("user_uuid", utc_day(time).alias("day"), time, name)
     )
-    ordered = Sequenced.of(events.distinct(), ["user_uuid", "day"], ["event_time"], events)
+    visit = ["user_uuid", "day"]
+    ordered = Sequenced.of(events.distinct(), visit, ["event_time"], hot_keys(events, visit))
     takes = [name == steps[0]]
     for number, step in enumerate(steps[1:], start=1):
         reached = f"reached_{number}"
@@ -152,4 +154,5 @@ def funnel(raw: DataFrame, steps: Sequence[str] = vocabulary.FUNNEL) -> DataFram
 
 
 def _in_order(raw: DataFrame) -> Sequenced:
-    return Sequenced.of(user_events(raw), ["user_uuid"], EVENT_ORDER, sized_by=attributable(raw))
+    hot = hot_keys(attributable(raw), ["user_uuid"])
+    return Sequenced.of(user_events(raw), ["user_uuid"], EVENT_ORDER, hot)

@@ -63,12 +63,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """Stream the warehouse's messages and announced files into its tables."""
-    Ingestion(
+    job = Ingestion(
         Warehouse(_session(), arguments.root),
         _load_options(arguments),
         interval=arguments.interval,
         max_bytes_per_batch=arguments.max_bytes_per_batch,
-    ).wait()
+    )
+    try:
+        job.wait()
+    except KeyboardInterrupt:
+        job.stop()
 
 
 def _drain(arguments: argparse.Namespace) -> None:

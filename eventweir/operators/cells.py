@@ -11,6 +11,7 @@ from eventweir.functions.json_values import as_identifier
 from eventweir.operators import sequence
 from eventweir.operators.decode import with_pinned
 from eventweir.operators.sequence import Sequenced
+from eventweir.operators.skew import hot_keys
 
 FAMILY = "events"
 ROW_KEY_FIELD = "uuid"
@@ -125,8 +126,9 @@ def event_rows(cells: DataFrame, family: str = FAMILY) -> DataFrame:
 
 def change_history(versions: DataFrame) -> DataFrame:
     """One row per run of equal values in a cell, valid from its first write until the next run."""
+    writes = versions.select(*CELL_KEY, "value", "written_at")
     runs = (
-        Sequenced.of(versions.select(*CELL_KEY, "value", "written_at"), CELL_KEY, ["written_at"])
+        Sequenced.of(writes, CELL_KEY, ["written_at"], hot_keys(writes, ["row_key"]))
         .measure(
             before=sequence.previous("value"),
             position=sequence.position(),

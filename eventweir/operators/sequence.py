@@ -13,7 +13,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from eventweir.operators.skew import hot_keys
 from eventweir.session import materialize, parallelism
 
 _SLICE = "_slice"
@@ -68,12 +67,12 @@ def running_sum(value: Column) -> Measure:
 
 def running_min(value: Column) -> Measure:
     """The least ``value`` up to and including the row, ignoring nulls."""
-    return Measure(
-        within=lambda rows: F.min(value).over(_up_to(rows, 0)),
-        summary=lambda order: F.min(value),
-        across=lambda least, slices: F.min(least).over(_up_to(slices, -1)),
-        combine=F.least,
-    )
+    return _running_extreme(value, F.min, F.least)
+
+
+def running_max(value: Column) -> Measure:
+    """The greatest ``value`` up to and including the row, ignoring nulls."""
+    return _running_extreme(value, F.max, F.greatest)
 
 
 def position() -> Measure:
@@ -91,6 +90,17 @@ def total(value: Column) -> Measure:
     )
 
 
+def _running_extreme(
+    value: Column, of_rows: Callable[[Column], Column], of_two: Callable[[Column, Column], Column]
+) -> Measure:
+    return Measure(
+        within=lambda rows: of_rows(value).over(_up_to(rows, 0)),
+        summary=lambda order: of_rows(value),
+        across=lambda extremes, slices: of_rows(extremes).over(_up_to(slices, -1)),
+        combine=of_two,
+    )
+
+
 def _up_to(window: WindowSpec, end: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
 
@@ -106,18 +116,10 @@ class Sequenced:
 
     @classmethod
     def of(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        sized_by: DataFrame | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: Column | None
     ) -> Sequenced:
-        """Find the hot keys of ``rows`` and slice them. Keys must not be null.
-
-        ``sized_by`` may name rows with about the same keys that are cheaper to count.
-        """
+        """Slice the keys for which ``hot`` holds, as found by ``hot_keys``. No key may be null."""
         keys, order = tuple(keys), tuple(order)
-        hot = hot_keys(rows if sized_by is None else sized_by, keys)
         if hot is None:
             return cls(keys, order, rows, None)
         ranges = rows.where(hot).repartitionByRange(parallelism(rows.sparkSession), *keys, *order)

@@ -14,7 +14,7 @@ from eventweir.operators.cells import current_cells
 from eventweir.operators.decode import EVENT_KEY, with_record
 from eventweir.operators.merging import add_up, stack
 from eventweir.plans.replay import REPLAY
-from eventweir.sinks.table import Batch, KeyedTable
+from eventweir.sinks.table import KeyedTable
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.dataset import read_table
 from eventweir.sources.logs import replay_in_waves
@@ -25,8 +25,13 @@ _OUTAGE = "the cell table is down for the drill"
 
 
 class _DownTable(KeyedTable):
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        raise RuntimeError(_OUTAGE)
+    """Drops the connection on the first write, which is retried, and then fails for good."""
+
+    attempts = 0
+
+    def _write(self, *arguments: object) -> None:
+        self.attempts += 1
+        raise ConnectionResetError(_OUTAGE) if self.attempts == 1 else RuntimeError(_OUTAGE)
 
 
 class CellOutage(Warehouse):

@@ -81,6 +81,10 @@ class Table:
     def schema(self) -> StructType:
         return StructType.fromJson(self._declaration().schema)
 
+    @property
+    def day_of(self) -> str | None:
+        return self._declaration().day_of
+
     def read(self, *folder_columns: str) -> DataFrame:
         """All stored rows. ``folder_columns`` may add ``_writer``, ``_batch`` and ``day``."""
         declaration = self._declaration()

@@ -55,6 +55,14 @@ def list_matches(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
             )
 
 
+def list_names(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``name`` of each entry of the root itself, once for every batch."""
+    system, base = _open_root(root)
+    for _ in batches:
+        names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(base))]
+        yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+
 def list_hidden(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Path, size and time of the files at or below each ``name`` that Spark's listings skip."""
     system, base = _open_root(root)

@@ -39,11 +39,11 @@ def match_files(targets: DataFrame, root: str) -> DataFrame:
 
 def hidden_files(spark: SparkSession, root: str) -> DataFrame:
     """The files below ``root`` that Spark's own readers skip because of their names."""
-    folder = Location(spark, root)
-    names = F.lit(folder.names()).cast("array<string>")
-    tops = spark.range(1).select(F.explode(names).alias("name"))
+    uri = Location(spark, root).uri()
+    once = spark.range(1, numPartitions=1)
+    tops = once.mapInArrow(partial(bucket_io.list_names, uri), "name string")
     return tops.repartition(parallelism(spark)).mapInArrow(
-        partial(bucket_io.list_hidden, folder.uri()),
+        partial(bucket_io.list_hidden, uri),
         "file_path string, file_size bigint, publish_time timestamp",
     )
 

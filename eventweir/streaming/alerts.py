@@ -13,7 +13,7 @@ from eventweir.operators.merging import add_up, keep_last
 from eventweir.session import cached
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
-from eventweir.streaming.batches import within_span
+from eventweir.streaming.batches import read_around
 from eventweir.streaming.job import StreamJob
 
 WINDOW_SECONDS = 10 * MINUTE
@@ -53,9 +53,9 @@ class RejectAlerts(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(self.counts.merge(rows)) as added:
-            touched = within_span(added, "window_start")
             self.counts.upsert(added, batch)
-        self.verdicts.upsert(self._judge(self.counts.current().where(touched)), batch)
+            touched = self.counts.merge(read_around(self.counts, added, "window_start"))
+        self.verdicts.upsert(self._judge(touched), batch)
 
     def result(self) -> DataFrame:
         return self.verdicts.current().where("alert").drop("alert")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventweir.functions.times import MICROS
+from eventweir.functions.times import MICROS, utc_day
+from eventweir.schemas import DAY
 from eventweir.session import parallelism, setting
-from eventweir.sinks.table import Batch
+from eventweir.sinks.table import Batch, Table
 
 # By default, a file source looks up a batch's files with one task each, up to ten thousand.
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -40,16 +41,17 @@ def start_batches(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def within_span(rows: DataFrame, time: str, margin: int = 0) -> Column:
-    """A condition on ``time`` that covers the times in ``rows``, and ``margin`` seconds around.
+def read_around(table: Table, rows: DataFrame, time: str, margin: int = 0) -> DataFrame:
+    """The stored rows whose ``time`` lies in the span of a batch, or ``margin`` seconds from it.
 
-    Its bounds are constants, so looking up a batch's keys in a table skips the files of all other
-    times by their statistics.
+    The span's ends are fetched first. As constants, they let the scan skip the folders of other
+    days and the row groups of other times, so a lookup reads no more as the table grows.
     """
     first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return F.lit(False)
-    return F.col(time).between(
-        F.timestamp_micros(F.lit(first - margin * MICROS)),
-        F.timestamp_micros(F.lit(last + margin * MICROS)),
-    )
+    start = F.timestamp_micros(F.lit(first).cast("bigint") - margin * MICROS)
+    end = F.timestamp_micros(F.lit(last).cast("bigint") + margin * MICROS)
+    in_span = F.col(time).between(start, end)
+    if table.day_of != time:
+        return table.read().where(in_span)
+    on_days = F.col(DAY).between(utc_day(start), utc_day(end))
+    return table.read(DAY).where(on_days & in_span).drop(DAY)

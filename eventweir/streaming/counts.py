@@ -16,7 +16,7 @@ from eventweir.operators.rollups import tally
 from eventweir.session import cached
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
-from eventweir.streaming.batches import within_span
+from eventweir.streaming.batches import read_around
 from eventweir.streaming.job import StreamJob, UpsertJob
 
 
@@ -132,7 +132,7 @@ class CorrectedRollups(StreamJob):
             F.max("day").alias("batch_day"), F.count("*").alias("added")
         )
         with cached(counts):
-            published = self.totals.current().where(within_span(counts, "timestamp"))
+            published = self.totals.merge(read_around(self.totals, counts, "timestamp"))
             before = published.select(*self._KEY, "revision", "total")
             revised = counts.join(before, list(self._KEY), "left").fillna(0, ["revision", "total"])
             steps = {"revision": F.col("revision") + 1, "total": F.col("total") + F.col("added")}

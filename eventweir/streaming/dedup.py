@@ -13,7 +13,7 @@ from eventweir.operators.merging import keep_first
 from eventweir.session import cached
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
-from eventweir.streaming.batches import within_span
+from eventweir.streaming.batches import read_around
 from eventweir.streaming.job import StreamJob, UpsertJob
 
 
@@ -28,14 +28,15 @@ class UniqueMessages(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.log = self._table("log", "message_id bigint, publish_time timestamp, payload string")
+        schema = "message_id bigint, publish_time timestamp, payload string"
+        self.log = self._table("log", schema, day_of="publish_time")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("message_id", "publish_time", "payload")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         new = rows.distinct()
-        logged = self.log.read().where(within_span(rows, "publish_time"))
+        logged = read_around(self.log, rows, "publish_time")
         same = [new[name].eqNullSafe(logged[name]) for name in new.columns]
         self.log.append(new.join(logged, same, "left_anti"), batch)
 
@@ -51,6 +52,7 @@ class UniqueEvents(UpsertJob):
     """
 
     name = "unique_events"
+    compact_after = None
     schema = (
         "event_uuid string, event_name string, user_uuid string, publish_time timestamp, "
         "from_file boolean, message_id bigint, payload string"

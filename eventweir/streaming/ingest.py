@@ -16,6 +16,7 @@ import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,6 +87,10 @@ class Ingestion:
                 self._run_together([stage], None)
             if interval:
                 self._run_together(stages, interval)
+        except StreamingQueryException:
+            # A batch that is cut short by a stop may fail in any way; the next start repeats it.
+            if not self._stopping:
+                raise
         finally:
             self._stop_queries()
 

@@ -12,15 +12,16 @@ from eventweir.sinks.table import Batch, KeyedTable, Merge, Table
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.streaming.batches import start_batches
 
-# How many batches a job lets pile up in a keyed table before it compacts them.
-COMPACT_AFTER = 100
-
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint and tables lie in the warehouse under its ``name``."""
 
     name: ClassVar[str]
 
+    # How many batches may pile up in the job's keyed tables before it compacts them. Where keys
+    # seldom repeat, compacting would rewrite an ever larger table for little gain: use None.
+    compact_after: ClassVar[int | None] = 100
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
@@ -46,12 +47,13 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, part: str, schema: str) -> Table:
-        return Table(self.warehouse.spark, self.warehouse.path(f"{self.name}/{part}"), schema)
+    def _table(self, part: str, schema: str, day_of: str | None = None) -> Table:
+        path = self.warehouse.path(f"{self.name}/{part}")
+        return Table(self.warehouse.spark, path, schema, day_of)
 
     def _keyed_table(self, part: str, schema: str, merge: Merge) -> KeyedTable:
         path = self.warehouse.path(f"{self.name}/{part}")
-        return KeyedTable(self.warehouse.spark, path, schema, merge, COMPACT_AFTER)
+        return KeyedTable(self.warehouse.spark, path, schema, merge, self.compact_after)
 
 
 class UpsertJob(StreamJob):

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventweir import vocabulary
 from eventweir.functions.times import MICROS, MINUTE, micros_between, period_number
+from eventweir.operators import sequence
 from eventweir.operators.decode import user_records
 from eventweir.operators.merging import keep_last
+from eventweir.operators.sequence import Sequenced
+from eventweir.operators.skew import hot_keys, salted_join
 from eventweir.session import setting
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
-from eventweir.streaming.batches import within_span
+from eventweir.streaming.batches import read_around
 from eventweir.streaming.job import StreamJob, UpsertJob
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -120,6 +123,7 @@ class LikeAttribution(StreamJob):
     """
 
     name = "like_attribution"
+    compact_after = None
 
     def __init__(self, warehouse: Warehouse, reach_seconds: int = 10 * MINUTE):
         super().__init__(warehouse)
@@ -128,6 +132,7 @@ class LikeAttribution(StreamJob):
             "marks",
             "user_uuid string, slot bigint, publish_time timestamp, message_id bigint, "
             "is_like boolean",
+            day_of="publish_time",
         )
         self.likes = self._keyed_table(
             "likes",
@@ -159,30 +164,23 @@ class LikeAttribution(StreamJob):
         new = self.marks.read_batch(batch)
         slot = F.col("slot")
         slots = new.select("user_uuid", F.explode(F.sequence(slot - 1, slot + 1)).alias("slot"))
-        nearby = (
-            self.marks.read()
-            .where(within_span(new, "publish_time", margin=self.reach_seconds))
-            .join(slots.distinct(), ["user_uuid", "slot"])
-        )
-        self.likes.upsert(self._match(nearby), batch)
+        recent = read_around(self.marks, new, "publish_time", margin=self.reach_seconds)
+        hot = hot_keys(recent, ["user_uuid"])
+        nearby = salted_join(recent, slots.distinct(), ["user_uuid", "slot"], hot)
+        # At equal times, a start comes before a like.
+        in_order = Sequenced.of(nearby, ["user_uuid"], ["publish_time", "is_like"], hot)
+        self.likes.upsert(self._match(in_order), batch)
 
     def result(self) -> DataFrame:
         return self.likes.current()
 
-    def _match(self, marks: DataFrame) -> DataFrame:
-        """An as-of match within slots as long as the reach, so no user is sorted as a whole.
-
-        A like's start lies in its own slot, or is the last start of the slot before.
-        """
-        slot_key, is_like = ["user_uuid", "slot"], F.col("is_like")
-        last_starts = keep_last(marks.where(~is_like), slot_key, ["publish_time", "message_id"])
-        carried = last_starts.withColumn("slot", F.col("slot") + 1)
-        so_far = Window.partitionBy(*slot_key).orderBy("publish_time", is_like)
-        start = F.max(F.when(~is_like, F.struct("publish_time", "message_id"))).over(so_far)
+    def _match(self, marks: Sequenced) -> DataFrame:
+        is_like = F.col("is_like")
+        start = F.when(~is_like, F.struct("publish_time", "message_id"))
         age = micros_between("start.publish_time", "publish_time")
         return (
-            marks.unionByName(carried)
-            .withColumn("start", start)
+            marks.measure(start=sequence.running_max(start))
+            .rows()
             .where(is_like)
             .withColumn("start", F.when(age <= self.reach_seconds * MICROS, F.col("start")))
             .select(

@@ -35,6 +35,10 @@ def skewed(spark):
     )
 
 
+def in_order(rows):
+    return Sequenced.of(rows, ["key"], ["time", "id"], skew.hot_keys(rows, ["key"]))
+
+
 def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -55,7 +59,7 @@ def test_sliced_measures_equal_plain_windows(skewed):
             "all": F.sum("id").over(Window.partitionBy("key")),
         }
     )
-    sliced = Sequenced.of(skewed, ["key"], ["time", "id"]).measure(
+    sliced = in_order(skewed).measure(
         before=sequence.previous("value"),
         low=sequence.running_min(F.col("value")),
         place=sequence.position(),
@@ -74,7 +78,7 @@ def test_sliced_measures_equal_plain_windows(skewed):
 
 
 def test_hot_key_is_cut_into_even_slices_despite_tied_times(skewed):
-    sliced = Sequenced.of(skewed, ["key"], ["time", "id"]).sliced
+    sliced = in_order(skewed).sliced
     assert largest_task(sliced) < 2 * sliced.count() / TASKS
 
 

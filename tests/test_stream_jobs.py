@@ -9,10 +9,10 @@ from eventweir.plans import sql
 from eventweir.plans.replay import REPLAY
 from eventweir.sources.buckets import write_files
 from eventweir.sources.dataset import read_table
-from eventweir.streaming import job as stream_job
 from eventweir.streaming.alerts import RejectAlerts
 from eventweir.streaming.counts import CorrectedRollups, HourlyUsers, LocaleRollups, SlidingCounts
 from eventweir.streaming.dedup import UniqueEvents, UniqueMessages
+from eventweir.streaming.job import StreamJob
 from eventweir.streaming.users import LikeAttribution, UserSessions, UserState
 from tests.compare import assert_same_table, rows_of, run_sql, sql_rows
 from tests.tables import Feed, at, event, forget_last_commit, message
@@ -25,7 +25,7 @@ def feed(spark, tmp_path):
 
 @pytest.fixture(autouse=True)
 def compact_early(monkeypatch):
-    monkeypatch.setattr(stream_job, "COMPACT_AFTER", 1)
+    monkeypatch.setattr(StreamJob, "compact_after", 1)
 
 
 def run_in_parts(job, add, parts):
