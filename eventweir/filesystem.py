@@ -34,10 +34,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._native)
 
-    def size(self) -> int:
-        """Bytes in this file, or in all files below this folder."""
-        return self._system.getContentSummary(self._native).getLength()
-
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         if not self.exists():
@@ -64,8 +60,7 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Make this file or folder appear at ``target`` in one step. ``target`` must be free."""
-        if target.exists():
-            raise FileExistsError(target.path)
         self._system.mkdirs(target._native.getParent())
-        if not self._system.rename(self._native, target._native):
-            raise OSError(f"cannot move {self.path} to {target.path}")
+        if target.exists() or not self._system.rename(self._native, target._native):
+            error = FileExistsError if target.exists() else OSError
+            raise error(f"cannot move {self.path} to {target.path}")

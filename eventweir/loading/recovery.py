@@ -59,7 +59,8 @@ def count_late_records(warehouse: Warehouse, batch: Batch, window_seconds: int =
 def announce_missed_files(
     files: DataFrame, notices: DataFrame, warehouse: Warehouse, batch: Batch
 ) -> None:
-    """Publish a notice for each ``file_path`` that none of the earlier ``notices`` loads."""
-    missed = files.join(file_loads(notices, files), "file_path", "left_anti")
+    """Publish a notice for each ``file_path`` in a bucket that none of ``notices`` loads."""
+    in_buckets = files.where(F.col("file_path").contains("/"))
+    missed = in_buckets.join(file_loads(notices, files), "file_path", "left_anti")
     attributes = upload_attributes(F.col("file_path")).alias("attributes")
     publish(missed.select(attributes), warehouse.notices, batch)

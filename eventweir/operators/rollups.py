@@ -36,19 +36,20 @@ def close_windows(tallies: DataFrame, window_seconds: int, delay_seconds: int) -
     A window's rollup rows are emitted once, when a record ``delay_seconds`` past its end has been
     seen. Tallies that reach it afterwards are late and left out.
     """
-    return label_windows(
-        tallies.withWatermark("latest", f"{delay_seconds} seconds")
-        .groupBy(F.window("latest", f"{window_seconds} seconds"), "event")
+    # A watermark starts at the epoch, so earlier windows wait there, each under its own stamp.
+    times = {
+        "timestamp": last_second("latest", window_seconds),
+        "latest": F.greatest("latest", F.timestamp_seconds(F.lit(0))),
+    }
+    return (
+        tallies.withColumns(times)
+        .withWatermark("latest", f"{delay_seconds} seconds")
+        .groupBy(F.window("latest", f"{window_seconds} seconds"), "event", "timestamp")
         .agg(F.sum("total").alias("total"))
+        .drop("window")
     )
 
 
-def label_windows(counts: DataFrame) -> DataFrame:
-    """Rollup rows for counts with a ``window`` struct, stamped with its last whole second."""
-    stamp = F.timestamp_seconds(F.unix_seconds("window.end") - 1)
-    return counts.select("event", "total", stamp.alias("timestamp"))
-
-
 def rollup_payload() -> Column:
     """A rollup row as the JSON record that is offered to the rollup table."""
     return json_object(

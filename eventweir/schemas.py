@@ -13,7 +13,9 @@ MESSAGES = (
 )
 NOTICES = "message_id bigint, publish_time timestamp, attributes map<string,string>"
 FILE_LINES = "message_id bigint, publish_time timestamp, file_path string, payload string"
-UNUSABLE_NOTICES = "message_id bigint, publish_time timestamp, target string, problem string"
+UNUSABLE_NOTICES = (
+    "message_id bigint, publish_time timestamp, target string, file_path string, problem string"
+)
 DEAD_LETTERS = "timestamp timestamp, stage string, reason string, data string"
 CELLS = (
     "row_key string, family string, qualifier string, value string, written_at timestamp, "

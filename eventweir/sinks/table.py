@@ -17,6 +17,7 @@ import json
 import re
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,8 @@ INITIAL = Batch("initial")
 class _Declaration:
     schema: dict
     day_of: str | None
-    data: str = field(default_factory=lambda: f"data-{uuid.uuid4().hex}")
+    version: int = 1
+    data: str = "data-initial"
     # For each writer, the last batch that a rewrite has absorbed.
     absorbed: dict[str, int] = field(default_factory=dict)
 
@@ -75,7 +77,9 @@ class Table:
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             declaration = _Declaration(columns.jsonValue(), day_of)
             (self.location / declaration.data).make_folder()
-            self._declare(declaration)
+            # Another process may be creating the table right now; its declaration then counts.
+            with suppress(FileExistsError):
+                self._declare(declaration)
 
     @property
     def schema(self) -> StructType:
@@ -144,7 +148,8 @@ class Table:
         """
         old, batches = self._declaration(), self.batches()
         absorbed = {**old.absorbed, **{batch.writer: batch.number for batch in batches}}
-        new = _Declaration(old.schema, day_of or old.day_of, absorbed=absorbed)
+        data = f"data-{uuid.uuid4().hex}"
+        new = _Declaration(old.schema, day_of or old.day_of, old.version + 1, data, absorbed)
         rows = change(self.read())
         with_retries(lambda: self._write(rows, new, Batch("rewrite")))
         if self._declaration() != old or self.batches() != batches:
@@ -155,7 +160,8 @@ class Table:
         """Declare further columns. Stored rows are not touched and read as null in them."""
         if schema.fields[: len(self.schema)] != self.schema.fields:
             raise ValueError("a wider schema must begin with the table's present columns")
-        self._declare(replace(self._declaration(), schema=schema.jsonValue()))
+        old = self._declaration()
+        self._declare(replace(old, schema=schema.jsonValue(), version=old.version + 1))
 
     def retired_folders(self) -> list[str]:
         """Folders that rewrites have superseded. Their owner may delete them once no job reads."""
@@ -187,7 +193,7 @@ class Table:
     def _declare(self, declaration: _Declaration) -> None:
         staged = self.location.staging()
         staged.write_text(json.dumps(asdict(declaration), indent=2))
-        staged.move_to(self._declarations / f"{len(self._declarations.names()) + 1:06}.json")
+        staged.move_to(self._declarations / f"{declaration.version:06}.json")
 
 
 class Log(Table):

@@ -71,7 +71,7 @@ class Warehouse:
 
     @cached_property
     def unusable_notices(self) -> Table:
-        """Notices that were incomplete or named no file."""
+        """Notices that were incomplete, or named no file or a damaged one."""
         return Table(self.spark, self.path("unusable_notices"), schemas.UNUSABLE_NOTICES)
 
     @cached_property

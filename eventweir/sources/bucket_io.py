@@ -10,10 +10,13 @@ The module is sent to the executors by value, so it must not import the rest of
 from __future__ import annotations
 
 import errno
+import gzip
 import itertools
 import posixpath
 import re
+import zlib
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -85,7 +88,7 @@ def list_hidden(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 def read_pieces(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeat each row for every ``block`` of whole lines in its ``piece`` of a file's ``pieces``.
 
-    A row without a ``file_path`` is kept once, with a null block.
+    A null block stands for a row without a ``file_path``, or for the rest of a damaged file.
     """
     system, base = _open_root(root)
 
@@ -96,9 +99,8 @@ def read_pieces(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         path = posixpath.join(base, row["file_path"])
         size, piece, pieces = row["file_size"], row["piece"], row["pieces"]
         if path.endswith(GZIP_SUFFIX):
-            # Gzip cannot be entered midway, but unpacking is far cheaper than what follows it.
-            with system.open_input_stream(path, compression="gzip") as stream:
-                yield from itertools.islice(_whole_line_blocks(stream), piece, None, pieces)
+            with system.open_input_stream(path, compression=None, buffer_size=BLOCK_BYTES) as raw:
+                yield from _gzip_blocks(raw, piece, pieces)
         else:
             start, end = size * piece // pieces, size * (piece + 1) // pieces
             with system.open_input_file(path) as stream:
@@ -174,7 +176,7 @@ def _expand(system: fs.FileSystem, folder: str, segments: list[str]) -> Iterator
                 yield entry
 
 
-def _whole_line_blocks(stream: pa.NativeFile) -> Iterator[bytes]:
+def _whole_line_blocks(stream: BinaryIO) -> Iterator[bytes]:
     """Cut a stream after line endings, and never between a CR and its LF."""
     rest = b""
     while chunk := stream.read(max(BLOCK_BYTES, len(rest))):
@@ -187,7 +189,20 @@ def _whole_line_blocks(stream: pa.NativeFile) -> Iterator[bytes]:
         yield rest
 
 
-def blocks_between(stream: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+def _gzip_blocks(packed: BinaryIO, piece: int, pieces: int) -> Iterator[bytes | None]:
+    """Gzip cannot be entered midway, so each piece unpacks it all and keeps its share of blocks.
+
+    That pays because unpacking costs far less than parsing and writing the lines.
+    """
+    try:
+        with gzip.GzipFile(fileobj=packed, mode="rb") as stream:
+            yield from itertools.islice(_whole_line_blocks(stream), piece, None, pieces)
+    except (gzip.BadGzipFile, EOFError, zlib.error):
+        if piece == 0:
+            yield None
+
+
+def blocks_between(stream: BinaryIO, start: int, end: int) -> Iterator[bytes]:
     """The lines that begin at or after byte ``start`` and before byte ``end``."""
     position = max(start - 1, 0)
     stream.seek(position)

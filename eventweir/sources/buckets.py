@@ -52,7 +52,7 @@ def read_lines(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> D
     """One row per row of :func:`match_files` and line of its file, as ``payload``.
 
     Files are spread over all tasks, and a large one is shared by several. Names that end in
-    ``.gz`` are unpacked. A row without a file is kept, with a null payload.
+    ``.gz`` are unpacked. A null payload marks a row without a file, or a damaged file.
     """
     spark = files.sparkSession
     size = F.col("file_size") / piece_bytes
@@ -82,19 +82,21 @@ def read_lines(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> D
 def noticed_lines(notices: DataFrame, root: str, strict: bool = True) -> DataFrame:
     """The lines of all announced files, each with the id and publish time of its notice.
 
-    A notice that is ``incomplete``, or ``unmatched`` by any file, fails the job. Without
-    ``strict`` it yields one row that is not a line instead, and there are two more columns: that
-    word as ``problem``, and the notice's ``target``.
+    A notice fails the job if it is ``incomplete``, is ``unmatched`` by any file, or names a
+    ``damaged`` one. Without ``strict`` it yields a row that is not a line instead, and there are
+    two more columns: that word as ``problem``, and the notice's ``target``.
     """
-    problem = F.when(F.col("target").isNull(), "incomplete").when(
-        F.col("file_path").isNull(), "unmatched"
+    problem = (
+        F.when(F.col("target").isNull(), "incomplete")
+        .when(F.col("file_path").isNull(), "unmatched")
+        .when(F.col("payload").isNull(), "damaged")
     )
-    files = match_files(uploads(notices), root).withColumn("problem", problem)
-    if strict:
-        complaint = F.format_string("notice %d is %s: %s", "message_id", "problem", "target")
-        files = files.where(F.assert_true(F.col("problem").isNull(), complaint).isNull())
-        files = files.drop("target", "problem")
-    return read_lines(files, root)
+    lines = read_lines(match_files(uploads(notices), root), root).withColumn("problem", problem)
+    if not strict:
+        return lines
+    complaint = F.format_string("notice %d is %s: %s", "message_id", "problem", "target")
+    checked = lines.where(F.assert_true(F.col("problem").isNull(), complaint).isNull())
+    return checked.drop("target", "problem")
 
 
 def write_files(files: DataFrame, root: str) -> int:

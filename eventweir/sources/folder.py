@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.filesystem import Location
+from eventweir.session import parallelism
 from eventweir.sinks.table import Batch, Table
 from eventweir.sources.buckets import hidden_files, read_lines
 from eventweir.sources.logs import read_log
@@ -13,6 +14,10 @@ from eventweir.sources.logs import read_log
 # By default, Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "365000d"
 
+# By default, Spark looks up each new file in a task of its own, up to ten thousand. A source reads
+# this from the session for every batch, so it cannot be set for one stream alone.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def watch_folder(spark: SparkSession, path: str, hidden_log: str | None = None) -> DataFrame:
     """Stream the lines of each new file below ``path`` as messages that have a ``file_path``.
@@ -25,6 +30,8 @@ def watch_folder(spark: SparkSession, path: str, hidden_log: str | None = None)
     """
     folder = Location(spark, path)
     folder.make_folder()
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, parallelism(spark))
     # This source only lists here: its content is never selected, so it opens no file.
     listing = spark.readStream.load(
         path,

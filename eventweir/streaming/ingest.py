@@ -23,8 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventweir.filesystem import Location
 from eventweir.loading.records import ROLLUPS, LoadOptions, load_batch, merge_sources, write_rollups
-from eventweir.operators.decode import accept_repeated_keys
-from eventweir.operators.rollups import close_windows, label_windows
+from eventweir.operators.rollups import close_windows
 from eventweir.session import setting
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
@@ -56,7 +55,6 @@ class Ingestion:
     ):
         if _drain_mark(warehouse).exists():
             raise RuntimeError(f"{warehouse.root} was drained; its windows cannot be opened again")
-        accept_repeated_keys(warehouse.spark)
         if inputs is None:
             messages = warehouse.messages.stream(max_bytes_per_batch)
             notices = warehouse.notices.stream(max_bytes_per_batch)
@@ -124,15 +122,14 @@ def drain(warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> None:
 
     They are written as the batch :data:`DRAIN`, so draining again writes nothing.
     """
-    accept_repeated_keys(warehouse.spark)
     _drain_mark(warehouse).make_folder()
     _start_rollups(warehouse, options, None).awaitTermination()
     checkpoint = Location(warehouse.spark, warehouse.checkpoint("rollups"))
     if not (checkpoint / "commits").names():
         return
     state = warehouse.spark.read.format("statestore").load(checkpoint.path)
-    counts = state.select("key.window", "key.event", F.col("value.sum").alias("total"))
-    write_rollups(label_windows(counts), warehouse, DRAIN)
+    still_open = state.select("key.event", "key.timestamp", F.col("value.sum").alias("total"))
+    write_rollups(still_open, warehouse, DRAIN)
 
 
 def _start_rollups(

@@ -15,7 +15,7 @@ from eventweir.plans.replay import REPLAY, only
 from eventweir.schemas import declare, table_schema
 from eventweir.sinks.table import Table
 from tests.compare import rows_of
-from tests.tables import Feed, at, event, forget_last_commit, frame, message
+from tests.tables import DAY, Feed, at, event, forget_last_commit, frame, message
 
 
 def contents(warehouse):
@@ -60,6 +60,14 @@ def test_windows_close_once_and_late_rows_reach_only_the_other_tables(warehouse,
         assert rows_of(warehouse.rollups.current()) == [("tick", at(59), 3), ("tick", at(119), 2)]
 
 
+def test_windows_before_1970_are_not_taken_for_late(warehouse, feed):
+    long_ago = -25_000 * DAY
+    feed.add(ticks(long_ago, long_ago + 60, 0))
+    Ingestion(warehouse, only("rollups")).wait()
+    stamps = rows_of(warehouse.rollups.read(), "timestamp")
+    assert stamps == [(at(long_ago + 59),), (at(long_ago + 119),)]
+
+
 def test_backlog_in_any_batches_equals_the_backfill(warehouse, feed, awkward, backfilled):
     newest_first = sorted(awkward["messages"], key=lambda row: row[1], reverse=True)
     for start in range(0, len(newest_first), 300):

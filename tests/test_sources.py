@@ -12,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
-from eventweir import Ingestion
+from eventweir import Ingestion, Warehouse
 from eventweir.functions.text import lines_of
 from eventweir.sources import bucket_io, kafka
-from eventweir.sources.buckets import match_files, read_lines, write_files
+from eventweir.sources.buckets import match_files, noticed_lines, read_lines, write_files
+from eventweir.sources.dataset import stream_table
 from eventweir.sources.folder import watch_folder
 from eventweir.streaming.files import FileCounts, NoticedFileLog
 from tests.compare import rows_of
@@ -73,6 +74,34 @@ def test_bytes_that_are_not_utf8_are_replaced(spark, warehouse):
     assert rows_of(read_lines(files, warehouse.bucket_root), "payload") == [("caf\ufffd",), ("ok",)]
 
 
+def test_damaged_gzip_files_are_reported_once(spark, warehouse):
+    upload(warehouse, "in/good.gz", "line")
+    whole = Path(warehouse.bucket_root, "in/good.gz").read_bytes()
+    Path(warehouse.bucket_root, "in/twice.gz").write_bytes(whole * 2)
+    Path(warehouse.bucket_root, "in/cut.gz").write_bytes(whole[:-9])
+    Path(warehouse.bucket_root, "in/plain.gz").write_text("never compressed")
+    notices = frame(spark, "file_notices", [notice(1, 0, "in/*")])
+    lines = noticed_lines(notices, warehouse.bucket_root, strict=False)
+    assert rows_of(lines, "file_path", "payload", "problem") == [
+        ("in/cut.gz", None, "damaged"),
+        ("in/good.gz", "line", None),
+        ("in/plain.gz", None, "damaged"),
+        ("in/twice.gz", "lineline", None),
+    ]
+
+
+def test_table_may_be_a_folder_and_paths_may_need_escaping(spark, tmp_path):
+    odd = tmp_path / "a b+é%20"
+    rows = [notice(number, 0, "in/a") for number in range(2)]
+    frame(spark, "file_notices", rows).write.parquet(f"{odd}/file_notices.parquet")
+    warehouse = Warehouse(spark, f"{odd}/warehouse")
+    upload(warehouse, "in/a", event("a"))
+    notices = stream_table(spark, str(odd), "file_notices")
+    assert NoticedFileLog(warehouse).catch_up(notices).count() == 2
+    watched = FileCounts(warehouse).catch_up(watch_folder(spark, warehouse.bucket_root))
+    assert rows_of(watched, "file_path") == [("in/a",)]
+
+
 def test_files_are_never_written_outside_the_root(spark, warehouse):
     with pytest.raises(Exception, match="not a path below the root"):
         write_files(frame(spark, "bucket_files", [("../out", at(0), "x")]), warehouse.bucket_root)

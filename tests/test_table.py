@@ -1,5 +1,6 @@
 """Tables take each batch once, and stay readable whatever happens to a write."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -40,6 +41,17 @@ def test_new_table_is_empty_and_keeps_its_declaration(spark, table):
     assert rows_of(reopened.read(WRITER)) == []
 
 
+def test_table_that_several_threads_create_at_once_loses_nothing(spark, tmp_path, counts):
+    rows = counts(("k", 1))
+
+    def open_and_append(number):
+        Table(spark, str(tmp_path), COUNTS).append(rows, Batch(f"thread-{number}"))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(open_and_append, range(6)))
+    assert Table(spark, str(tmp_path), COUNTS).read().count() == 6
+
+
 def test_each_batch_is_taken_once(table, counts):
     for batch in (Batch("a", 0), Batch("a", 0), Batch("a", 1), Batch("007", 0)):
         table.append(counts(("k", batch.number)), batch)
