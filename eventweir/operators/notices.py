@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.text import lines_of, matches_pattern
-from eventweir.operators.skew import lookup_join, salted_join
+from eventweir.operators.skew import lookup_join
 
 FINISHED_UPLOAD = "OBJECT_FINALIZE"
 
@@ -72,8 +72,7 @@ def match_inventory(targets: DataFrame, files: DataFrame) -> DataFrame:
             F.right(path, F.col("_shape.tail")).alias("_tail"),
         )
     )
-    # Any one pattern may cover a large part of the inventory.
-    pairs = salted_join(candidates, patterns, ["_depth", "_head", "_tail"], hot=F.lit(True))
+    pairs = lookup_join(candidates, patterns, ["_depth", "_head", "_tail"])
     return plain.unionByName(pairs.where(matches_pattern(path, target)).select(*plain.columns))
 
 

@@ -44,11 +44,10 @@ def salted_join(
     # The partition number sends even exact copies of a row to different tasks.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
     copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-    return (
-        rows.withColumn(_SALT, F.when(hot, salt).otherwise(0))
-        .join(lookup.withColumn(_SALT, F.explode(copies)), [*keys, _SALT], how)
-        .drop(_SALT)
-    )
+    # Size estimates overlook the copies, so without the hint Spark might broadcast them.
+    copied = lookup.withColumn(_SALT, F.explode(copies)).hint("merge")
+    salted = rows.withColumn(_SALT, F.when(hot, salt).otherwise(0))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_join(

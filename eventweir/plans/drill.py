@@ -55,10 +55,10 @@ def resume_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
         if index == 1:
             _run_into_outage(warehouse, stream)
         Ingestion(warehouse, REPLAY, stream).wait()
-    return holdings_by_event(warehouse)
+    return _holdings_by_event(warehouse)
 
 
-def holdings_by_event(warehouse: Warehouse) -> DataFrame:
+def _holdings_by_event(warehouse: Warehouse) -> DataFrame:
     """Per event name: its raw rows, cell rows, count in closed windows, and dead letters."""
     one = F.lit(1)
     names = warehouse.cells.current().where(F.col("qualifier") == EVENT_KEY)

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 from eventweir.filesystem import Location
 
+# A wave of time-ordered rows comes from few tasks. Small row groups let many tasks read it.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def read_log(
     spark: SparkSession,
@@ -34,7 +37,8 @@ def replay_in_waves(rows: DataFrame, wave: Column, path: str) -> Iterator[DataFr
     """
     log = Location(rows.sparkSession, path)
     staged = log.staging()
-    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(staged.path)
+    writer = rows.withColumn("wave", wave).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("wave").parquet(staged.path)
     folders = (name for name in staged.names() if name.startswith("wave="))
     for number in sorted(int(name.removeprefix("wave=")) for name in folders):
         (staged / f"wave={number}").move_to(log / f"wave={number}")
