@@ -38,7 +38,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = commands.add_parser("ingest", parents=[root, files], help=_ingest.__doc__)
     ingest.add_argument("--interval", help="keep running, with a batch every '30 seconds' or so")
-    ingest.add_argument("--max-bytes-per-batch", type=int, help="cut a backlog into batches")
+    ingest.add_argument("--max-bytes-per-batch", type=int, help="default: 128 MB per task")
     ingest.set_defaults(command=_ingest)
 
     commands.add_parser("drain", parents=[root], help=_drain.__doc__).set_defaults(command=_drain)

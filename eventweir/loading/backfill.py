@@ -18,6 +18,9 @@ def backfill(
     ``inputs`` are messages or the result of ``merge_sources``. ``options.window_clock`` decides
     whether to count by publish time or by the producer's time. Running the same batch again
     finishes an interrupted backfill and doubles nothing.
+
+    The decoded input is cached for the writes. If it outgrows the executors' disks, load it as
+    numbered batches, such as one per day; their counts add up in ``warehouse.rollups.current()``.
     """
 
     def write_tallies(tallies: DataFrame, batch: Batch) -> None:

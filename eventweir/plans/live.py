@@ -41,7 +41,8 @@ def stream_corrected_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users' sessions that have ended, with their numbers of events and plays."""
-    return _on_messages(UserSessions(Warehouse.scratch(spark)), data_dir)
+    messages = stream_table(spark, data_dir, "messages", cut=False)
+    return UserSessions(Warehouse.scratch(spark)).catch_up(messages)
 
 
 def stream_locale_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

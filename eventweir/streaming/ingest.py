@@ -27,6 +27,7 @@ from eventweir.operators.rollups import close_windows
 from eventweir.session import setting
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
+from eventweir.sources.logs import batch_bytes
 from eventweir.streaming.batches import start_batches
 
 DRAIN = Batch("drain")
@@ -40,9 +41,10 @@ class Ingestion:
     """A running ingestion. Creating one starts it and does not block.
 
     ``inputs`` is a stream of messages, or the result of :func:`merge_sources`; by default the
-    warehouse's own message and notice logs, in batches of at most ``max_bytes_per_batch``. The job
-    first works off the backlog, and closes no window before that is done, so nothing in a backlog
-    is late however it is cut into batches. Then it ends, or goes on at every ``interval``.
+    warehouse's own message and notice logs, in batches of ``max_bytes_per_batch`` or of a size that
+    suits the cluster. The job first works off the backlog, and closes no window before that is
+    done, so nothing in a backlog is late however it is cut into batches. Then it ends, or goes on
+    at every ``interval``.
     """
 
     def __init__(
@@ -56,8 +58,8 @@ class Ingestion:
         if _drain_mark(warehouse).exists():
             raise RuntimeError(f"{warehouse.root} was drained; its windows cannot be opened again")
         if inputs is None:
-            messages = warehouse.messages.stream(max_bytes_per_batch)
-            notices = warehouse.notices.stream(max_bytes_per_batch)
+            limit = max_bytes_per_batch or batch_bytes(warehouse.spark)
+            messages, notices = warehouse.messages.stream(limit), warehouse.notices.stream(limit)
             inputs = merge_sources(messages, notices, warehouse, options)
         self.warehouse, self.options, self.inputs = warehouse, options, inputs
         self.queries: list[StreamingQuery] = []

@@ -11,6 +11,11 @@ from eventweir.sinks.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.tables import write_dataset
 
+# Without Hadoop's native library, the default starts several processes for each local file.
+PLAIN_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +24,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.streaming.checkpointFileManagerClass": PLAIN_CHECKPOINT_FILES,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC and off the hour, so that any dependence on the session's zone shows.
