@@ -92,6 +92,7 @@ def payload_patterns(stored: DataFrame) -> DataFrame:
     wraps_null = is_wrapper(F.col("record")) & ~is_present(F.col("record")[WRAPPER_KEY])
     payload = F.when(~wraps_null, F.col("payload"))
     reason = F.when(wraps_null, "malformed_json").otherwise(F.coalesce("reason", F.lit("none")))
+    gaps = F.split("form", _WORD)
     forms = materialize(
         opened.where((F.col("wrappers") > 0) | wraps_null)
         .select("failed_at", payload.alias("payload"), reason.alias("reason"))
@@ -101,9 +102,8 @@ def payload_patterns(stored: DataFrame) -> DataFrame:
             F.min(F.struct("failed_at", "payload", "reason")).alias("first"),
             F.max("failed_at").alias("last_failed"),
         )
-        .withColumn("form_id", F.sha2("form", 256))
+        .withColumns({"form_id": F.sha2("form", 256), "punctuation": F.xxhash64(gaps)})
     )
-    gaps = F.split("form", _WORD)
     pieces = F.zip_with(gaps, "words", lambda gap, word: F.concat_ws("", gap, word))
     return (
         forms.join(_telling_words(forms), "form_id", "left")
@@ -137,7 +137,7 @@ def _telling_words(forms: DataFrame) -> DataFrame:
     words = forms.select(
         "form_id",
         "letters",
-        F.xxhash64(F.split("form", _WORD)).alias("punctuation"),
+        "punctuation",
         F.posexplode(F.regexp_extract_all("form", F.lit(_WORD), 0)).alias("place", "word"),
     )
     spot = ["punctuation", "place", "word"]

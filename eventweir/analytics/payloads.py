@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.json_values import RECORD, json_type, let
+from eventweir.functions.control import iterate, let
+from eventweir.functions.json_values import RECORD, json_type
 from eventweir.operators.decode import with_pinned, with_record
 
+_CONTAINERS = ["object", "array"]
+
 
 def field_profile(messages: DataFrame) -> DataFrame:
     """Per path and JSON type: how many values and messages have it, and when it was seen.
@@ -15,7 +18,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     A path lists the keys from the top, each after a ``/``, with ``*`` for an array's elements.
     """
     objects = with_record(messages).where(F.col("record").isNotNull())
-    found = with_pinned(objects, "labels", _labels(F.col("record"), F.col("payload")))
+    found = with_pinned(objects, "labels", _labels(F.col("record")))
     # Most messages share a handful of shapes, so they are counted before being taken apart.
     shapes = found.groupBy(F.sort_array("labels").alias("labels")).agg(
         F.count("*").alias("messages"),
@@ -38,24 +41,19 @@ def field_profile(messages: DataFrame) -> DataFrame:
     )
 
 
-def _labels(record: Column, payload: Column) -> Column:
-    """The path and type of every value in a record, found level by level within the row.
-
-    A payload is nested no deeper than it has opening brackets, so that many steps visit it all.
-    """
+def _labels(record: Column) -> Column:
+    """The path and type of every value in a record, found level by level within the row."""
 
-    def descend(walk: Column, _: Column) -> Column:
-        deeper = F.flatten(F.array_compact(F.transform(walk["level"], _children)))
-        seen = F.concat(walk["seen"], deeper["label"])
-        step = F.struct(deeper.alias("level"), seen.alias("seen"))
-        return F.when(F.size(walk["level"]) > 0, step).otherwise(walk)
+    def walk(level: Column, *seen: Column) -> Column:
+        containers = F.filter(level, lambda node: node["label"]["json_type"].isin(_CONTAINERS))
+        return F.struct(containers.alias("open"), F.concat(*seen, level["label"]).alias("seen"))
 
-    def walk_from(top: Column) -> Column:
-        brackets = F.array_repeat(F.lit(0), F.regexp_count(payload, F.lit(r"[\[{]")) - 1)
-        start = F.struct(top.alias("level"), top["label"].alias("seen"))
-        return F.aggregate(brackets, start, descend)["seen"]
+    def descend(state: Column) -> Column:
+        deeper = F.flatten(F.transform(state["open"], _children))
+        return let(deeper, lambda level: walk(level, state["seen"]))
 
-    return let(_members(F.lit(""), record), walk_from)
+    top = let(_members(F.lit(""), record), lambda level: walk(level))
+    return iterate(top, lambda state: F.size(state["open"]) > 0, descend)["seen"]
 
 
 def _node(path: Column, value: Column) -> Column:
@@ -76,6 +74,4 @@ def _children(node: Column) -> Column:
     elements = F.transform(
         value.try_cast("array<variant>"), lambda item: _node(F.concat(path, F.lit("/*")), item)
     )
-    return F.when(kind == "object", _members(path, value.try_cast(RECORD))).when(
-        kind == "array", elements
-    )
+    return F.when(kind == "array", elements).otherwise(_members(path, value.try_cast(RECORD)))

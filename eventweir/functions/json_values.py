@@ -10,11 +10,10 @@ therefore accept it as a second argument, for callers that have it already.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventweir.functions.control import let
 from eventweir.functions.times import MICROS, MINUTE
 
 RECORD = "map<string,variant>"
@@ -43,11 +42,6 @@ _DATE_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d[T ]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?{
 _PLAIN_DECIMAL = "0." + "#" * 325
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def parse_record(text: Column | str) -> Column:
     """The first JSON value of a text as a record; null unless it is a well-formed object.
 

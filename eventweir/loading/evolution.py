@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir import schemas
-from eventweir.functions.json_values import as_integer, as_scalar_text, as_timestamp, is_string
+from eventweir.functions.json_values import (
+    as_integer,
+    as_scalar_text,
+    as_timestamp,
+    is_present,
+    is_string,
+)
 from eventweir.functions.text import ascii_lower
-from eventweir.operators.conform import undeclared_keys
 from eventweir.operators.decode import valid_records
 from eventweir.schemas import Fields
 from eventweir.session import collect_at_most, materialize
@@ -35,8 +40,8 @@ def infer_new_fields(messages: DataFrame, fields: Fields) -> DataFrame:
     declared = [ascii_lower(F.lit(field.key)) for field in fields]
     return (
         valid_records(messages)
-        .withColumn("field_name", F.explode(undeclared_keys(fields)))
-        .withColumn("value", F.col("record")[key])
+        .select("publish_time", F.explode("record").alias("field_name", "value"))
+        .where(~key.isin([field.key for field in fields]) & is_present(value))
         .groupBy(key)
         .agg(
             field_type.alias("field_type"),

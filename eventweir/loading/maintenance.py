@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.text import ascii_lower
 from eventweir.functions.times import utc_day
-from eventweir.operators.cells import FAMILY, cell_version
+from eventweir.operators.cells import current_value
 from eventweir.operators.merging import add_up
 from eventweir.operators.skew import lookup_join
 from eventweir.schemas import DAY
@@ -33,13 +33,12 @@ def purge_unknown_users(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     files remain until the tables' ``retired_folders()`` are deleted.
     """
     user = ascii_lower(F.col("user_uuid"))
-    is_user_cell = (F.col("family") == FAMILY) & (F.col("qualifier") == "UserUUID")
     cell_rows = materialize(
         warehouse.cells.read()
         .groupBy("row_key")
         .agg(
-            F.max(F.when(is_user_cell, cell_version()))["value"].alias("user_uuid"),
-            F.sum("versions").alias("cell_versions"),
+            current_value("UserUUID").alias("user_uuid"),
+            F.sum(F.size(F.array_compact(F.map_values("cells")))).alias("cell_versions"),
         )
         .select("row_key", user.alias("_owner"), "cell_versions")
     )

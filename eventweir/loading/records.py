@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import MINUTE
-from eventweir.operators.cells import FAMILY, ROW_KEY_FIELD, cell_writes, with_row_key
+from eventweir.operators.cells import FAMILY, ROW_KEY_FIELD, cell_updates, with_row_key
 from eventweir.operators.conform import conform
 from eventweir.operators.dead_letters import failures, letters
 from eventweir.operators.decode import EVENT_KEY, decode, is_valid, producer_time, with_record
@@ -110,7 +110,7 @@ def load_batch(
         if RAW in options.outputs:
             warehouse.raw.append(valid.where(F.col("refusal").isNull()).select("row.*"), batch)
         if CELLS in options.outputs:
-            warehouse.cells.upsert(cell_writes(valid, options.family), batch)
+            warehouse.cells.upsert(cell_updates(valid, options.family), batch)
         warehouse.dead_letters.append(letters(routed, F.col("failed_at")), batch)
         if ROLLUPS in options.outputs:
             write = write_tallies or warehouse.tallies.append

@@ -1,4 +1,8 @@
-"""The wide-column view of events: one row per event id, one cell per field."""
+"""The wide-column view of events: one row per event id, one cell per field.
+
+An *update* is what one record writes: a row key and a map of ``cells``. A *version* is a single
+cell of an update.
+"""
 
 from __future__ import annotations
 
@@ -12,11 +16,16 @@ from eventweir.operators import sequence
 from eventweir.operators.decode import with_pinned
 from eventweir.operators.sequence import Sequenced
 from eventweir.operators.skew import hot_keys
+from eventweir.session import materialize
 
 FAMILY = "events"
 ROW_KEY_FIELD = "uuid"
 CELL_KEY = ("row_key", "family", "qualifier")
 
+# An update from a message beats any imported one; beyond that, the greatest in these wins. Lines
+# of one file share time and id, and the outcome must not depend on the order of reading them.
+_PRECEDENCE = ("written_at", "message_id", "payload")
+
 # Qualifiers that get a column of their own in the row view.
 _ROW_COLUMNS = {"Name": "event_name", "UserUUID": "user_uuid", "Timestamp": "timestamp_text"}
 
@@ -39,67 +48,82 @@ def with_row_key(records: DataFrame, key_field: str = ROW_KEY_FIELD) -> DataFram
     return with_pinned(rows, "row_key", row_key).drop("_spelling")
 
 
-def cell_writes(rows: DataFrame, family: str = FAMILY) -> DataFrame:
-    """Unpivot the result of :func:`with_row_key` to one version of a cell per top-level field.
-
-    Nested values stay JSON. Null fields write nothing, which is what lets a partial update keep
-    the older values. Rows without a key yield nothing.
-    """
-    return (
-        rows.where(F.col("row_key").isNotNull())
-        .select(
-            "row_key",
-            F.lit(family).alias("family"),
-            # A plain explode adds filters for empty maps, which compute the texts again.
-            F.explode_outer("texts").alias("qualifier", "value"),
-            F.col("publish_time").alias("written_at"),
-            "message_id",
-            "payload",
-            F.lit(1).cast("bigint").alias("versions"),
-        )
-        .where(F.col("value").isNotNull())
-    )
-
-
-def imported_cells(history: DataFrame) -> DataFrame:
-    """Versions of cells from an export of a wide-column store, which name no message."""
-    return history.select(
+def cell_updates(rows: DataFrame, family: str = FAMILY) -> DataFrame:
+    """One update per row of :func:`with_row_key` that has a key. Nested values stay JSON."""
+    return rows.where(F.col("row_key").isNotNull()).select(
         "row_key",
-        F.col("cell_family").alias("family"),
-        "qualifier",
-        F.col("cell_value").alias("value"),
-        "written_at",
-        F.lit(None).cast("bigint").alias("message_id"),
-        F.lit(None).cast("string").alias("payload"),
-        F.lit(1).cast("bigint").alias("versions"),
+        F.lit(family).alias("family"),
+        F.col("texts").alias("cells"),
+        F.col("publish_time").alias("written_at"),
+        "message_id",
+        "payload",
     )
 
 
-def cell_version() -> Column:
-    """A version of a cell as a struct, of which the greatest is the current one.
+def cell_versions(updates: DataFrame, *carried: str) -> DataFrame:
+    """Unpivot updates to versions, which also get the columns ``carried``.
 
-    A write from a message beats any imported version. Otherwise the latest time wins, then the
-    greatest message id, then the greatest payload: lines of one file share time and id, and the
-    outcome must not depend on the order in which they are read.
+    Null fields write nothing, which is what lets a partial update keep the older values.
     """
-    from_message = F.col("message_id").isNotNull().alias("from_message")
-    return F.struct(from_message, "written_at", "message_id", "payload", "value")
+    # A plain explode adds filters for empty maps, which compute the cells again.
+    cell = F.explode_outer("cells").alias("qualifier", "value")
+    return updates.select("row_key", "family", cell, *carried).where(F.col("value").isNotNull())
+
+
+def imported_versions(history: DataFrame) -> DataFrame:
+    """The versions in an export of a wide-column store."""
+    return history.withColumnsRenamed({"cell_family": "family", "cell_value": "value"})
+
+
+def imported_updates(history: DataFrame) -> DataFrame:
+    """An export of a wide-column store as updates of one cell each, which name no message."""
+    return imported_versions(history).withColumn("cells", F.create_map("qualifier", "value"))
 
 
-def current_cells(versions: DataFrame) -> DataFrame:
-    """Each cell's current version, with ``versions`` counting all that it stands for."""
+def latest_versions(versions: DataFrame, order: str = "written_at") -> DataFrame:
+    """Each cell's last version by ``order``, with the number of its ``versions``."""
     return (
         versions.groupBy(*CELL_KEY)
-        .agg(F.max(cell_version()).alias("winner"), F.sum("versions").alias("versions"))
-        .select(
-            *CELL_KEY,
-            "winner.value",
-            "winner.written_at",
-            "winner.message_id",
-            "winner.payload",
-            "versions",
-        )
+        .agg(F.max(F.struct(order, "value")).alias("last"), F.count("*").alias("versions"))
+        .select(*CELL_KEY, "last.value", f"last.{order}", "versions")
+    )
+
+
+def current_cells(updates: DataFrame) -> DataFrame:
+    """Each cell's ``value`` after all updates, and how many ``versions`` they gave it."""
+    return latest_versions(cell_versions(_with_turn(updates), "turn"), "turn").drop("turn")
+
+
+def current_value(qualifier: str, family: str = FAMILY) -> Column:
+    """Aggregate over the updates of a row that gives the current value of just one cell."""
+    value = F.col("cells")[qualifier]
+    version = F.struct(_from_message(), *_PRECEDENCE, value.alias("value"))
+    return F.max(F.when((F.col("family") == family) & value.isNotNull(), version))["value"]
+
+
+def surviving_updates(updates: DataFrame) -> DataFrame:
+    """The updates without the cells that later ones replaced, and without those left empty."""
+    turns = materialize(_with_turn(updates))
+    survivors = (
+        latest_versions(cell_versions(turns, "turn"), "turn")
+        .groupBy("row_key", "turn")
+        .agg(F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("cells"))
     )
+    return turns.drop("cells").join(survivors, ["row_key", "turn"]).drop("turn")
+
+
+def _from_message() -> Column:
+    return F.col("message_id").isNotNull()
+
+
+def _with_turn(updates: DataFrame) -> DataFrame:
+    """Number each row's updates, so that their cells need not carry the payload to be compared."""
+    # The partition number lets even exact copies of an update be cut into slices.
+    helpers = {"_from_message": _from_message(), "_origin": F.spark_partition_id()}
+    order = ["_from_message", *_PRECEDENCE, "_origin"]
+    hot = hot_keys(updates, ["row_key"])
+    in_order = Sequenced.of(updates.withColumns(helpers), ["row_key"], order, hot)
+    return in_order.measure(turn=sequence.position()).rows().drop(*helpers)
 
 
 def cell_value(qualifier: str) -> Column:

@@ -39,7 +39,7 @@ def typed_row(fields: Fields) -> Column:
 
 
 @cache
-def undeclared_keys(fields: Fields) -> Column:
+def _undeclared_keys(fields: Fields) -> Column:
     """The keys of a decoded row that have a value but no column, and so would be lost."""
     keys = [field.key for field in fields]
     return F.map_keys(F.map_filter("texts", lambda key, text: ~key.isin(keys) & text.isNotNull()))
@@ -67,7 +67,7 @@ def conform(records: DataFrame, fields: Fields) -> DataFrame:
         mismatched.isNotNull(), "type_mismatch"
     )
     typed = records.withColumns(
-        {"row": typed_row(fields), "_unknown": F.array_min(undeclared_keys(fields))}
+        {"row": typed_row(fields), "_unknown": F.array_min(_undeclared_keys(fields))}
     )
     return (
         with_pinned(typed, "_mismatched", _first_misfit(fields))

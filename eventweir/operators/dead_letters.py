@@ -11,14 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.json_values import as_string, let, parse_record
+from eventweir.functions.control import iterate, let
+from eventweir.functions.json_values import as_string, parse_record
 from eventweir.functions.wire import json_object
 from eventweir.operators.decode import accept_repeated_keys, is_valid, with_pinned
 
 WRAPPER_KEY = "json"
 
-_SHORTEST_WRAPPER = len('{"json":""}')
-
 
 def wrap(payload: Column) -> Column:
     """The wrapper that holds a payload verbatim."""
@@ -63,8 +62,9 @@ def wrapped_text(record: Column) -> Column:
 def unwrap(stored: DataFrame, data: str = "failed_data") -> DataFrame:
     """Open every wrapper, adding each letter's innermost ``payload`` and its ``wrappers`` count.
 
-    A letter that was sent again and failed again is wrapped again, any number of times. The text's
-    length bounds that number, so all are opened within the row, in a single pass over the table.
+    A letter that was sent again and failed again is wrapped again, any number of times. All are
+    opened within the row: each wrapper escapes the quotes of all inside it, so no string is long
+    enough to hold more of them than the loop has steps.
     """
     accept_repeated_keys(stored.sparkSession)
 
@@ -72,12 +72,11 @@ def unwrap(stored: DataFrame, data: str = "failed_data") -> DataFrame:
         inner = let(parse_record(text), wrapped_text)
         return F.struct(text.alias("payload"), wrappers.alias("wrappers"), inner.alias("inner"))
 
-    def open_one(outer: Column, _: Column) -> Column:
-        opened = layer(outer["inner"], outer["wrappers"] + 1)
-        return F.when(outer["inner"].isNotNull(), opened).otherwise(outer)
-
-    attempts = F.array_repeat(F.lit(0), (F.length(data) / _SHORTEST_WRAPPER).cast("int"))
-    innermost = F.aggregate(attempts, layer(F.col(data), F.lit(0)), open_one)
+    innermost = iterate(
+        start=layer(F.col(data), F.lit(0)),
+        unfinished=lambda outer: outer["inner"].isNotNull(),
+        step=lambda outer: layer(outer["inner"], outer["wrappers"] + 1),
+    )
     return (
         with_pinned(stored, "_innermost", innermost)
         .select("*", "_innermost.payload", "_innermost.wrappers")

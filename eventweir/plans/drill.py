@@ -8,14 +8,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir import schemas
 from eventweir.functions.json_values import as_string
-from eventweir.operators.cells import current_cells
+from eventweir.operators.cells import current_value
 from eventweir.operators.decode import EVENT_KEY, with_record
 from eventweir.operators.merging import add_up, stack
 from eventweir.plans.replay import REPLAY
-from eventweir.sinks.table import KeyedTable
-from eventweir.sinks.warehouse import Warehouse
+from eventweir.sinks.warehouse import CellTable, Warehouse
 from eventweir.sources.dataset import read_table
 from eventweir.sources.logs import replay_in_waves
 from eventweir.streaming.ingest import Ingestion
@@ -24,7 +22,7 @@ _WAVES = 3
 _OUTAGE = "the cell table is down for the drill"
 
 
-class _DownTable(KeyedTable):
+class _DownTable(CellTable):
     """Drops the connection on the first write, which is retried, and then fails for good."""
 
     attempts = 0
@@ -38,8 +36,8 @@ class CellOutage(Warehouse):
     """A view of a warehouse in which every write to the cell table fails."""
 
     @cached_property
-    def cells(self) -> KeyedTable:
-        return _DownTable(self.spark, self.path("cells"), schemas.CELLS, current_cells)
+    def cells(self) -> CellTable:
+        return _DownTable(self.spark, self.path("cells"))
 
 
 def resume_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +59,12 @@ def resume_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
 def _holdings_by_event(warehouse: Warehouse) -> DataFrame:
     """Per event name: its raw rows, cell rows, count in closed windows, and dead letters."""
     one = F.lit(1)
-    names = warehouse.cells.current().where(F.col("qualifier") == EVENT_KEY)
+    names = warehouse.cells.read().groupBy("row_key").agg(current_value(EVENT_KEY).alias("event"))
     letters = with_record(warehouse.dead_letters.read(), "data")
     letter_name = as_string(F.col("record")[EVENT_KEY])
     tables = [
         warehouse.raw.read().select(F.col("event_name").alias("event"), one.alias("raw_rows")),
-        names.select(F.col("value").alias("event"), one.alias("row_keys")),
+        names.select("event", one.alias("row_keys")),
         warehouse.rollups.read().select("event", F.col("total").alias("rollup_total")),
         letters.select(letter_name.alias("event"), one.alias("dead_letters")),
     ]

@@ -12,7 +12,7 @@ from eventweir.functions.json_values import as_integer, as_string
 from eventweir.loading.backfill import backfill
 from eventweir.loading.records import CELLS, RAW, ROLLUPS, LoadOptions, producer_clock
 from eventweir.loading.recovery import announce_missed_files, count_late_records
-from eventweir.operators.cells import CELL_KEY, imported_cells
+from eventweir.operators.cells import CELL_KEY, cell_versions, imported_updates
 from eventweir.operators.dead_letters import wrapped_text
 from eventweir.operators.decode import EVENT_KEY, with_record
 from eventweir.operators.merging import stack
@@ -36,7 +36,7 @@ def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(output: str, rows: DataFrame, label: Column, *more: str) -> DataFrame:
         return rows.select(F.lit(output).alias("output"), label.alias("label"), *more)
 
-    cells = warehouse.cells.read().select(*CELL_KEY).distinct()
+    cells = cell_versions(warehouse.cells.read()).select(*CELL_KEY).distinct()
     tables = [
         labels(RAW, warehouse.raw.read(), F.col("event_name")),
         labels(CELLS, cells, F.col("qualifier")),
@@ -70,7 +70,7 @@ def ingest_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_event_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both sources into the stored cells, and return each cell's current value."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.cells.upsert(imported_cells(read_table(spark, data_dir, "cell_history")), INITIAL)
+    warehouse.cells.upsert(imported_updates(read_table(spark, data_dir, "cell_history")), INITIAL)
     _stream_both_sources(warehouse, data_dir, only(CELLS))
     return warehouse.cells.current().select(*CELL_KEY, "value")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventweir.analytics import audits, delivery, failures, payloads, traffic
 from eventweir.operators import bloom
-from eventweir.operators.cells import change_history, current_cells, imported_cells
+from eventweir.operators.cells import change_history, imported_versions, latest_versions
 from eventweir.operators.decode import valid_records, with_identifier
 from eventweir.session import scratch_path
 from eventweir.sinks.table import INITIAL, Table
@@ -26,13 +26,13 @@ def repeated_uuid_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_raw_and_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find events that the raw or the cell table lacks, or that the two store differently."""
-    cells = current_cells(imported_cells(read_table(spark, data_dir, "cell_history")))
+    cells = latest_versions(imported_versions(read_table(spark, data_dir, "cell_history")))
     return audits.compare_stores(read_table(spark, data_dir, "raw_history"), cells)
 
 
 def cell_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell log as validity intervals, to read any event as it stood at any time."""
-    return change_history(imported_cells(read_table(spark, data_dir, "cell_history")))
+    return change_history(imported_versions(read_table(spark, data_dir, "cell_history")))
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from eventweir.functions.wire import event_payload
 from eventweir.loading.backfill import backfill
 from eventweir.loading.declared import load_tables, read_declarations
 from eventweir.loading.records import ROLLUPS
-from eventweir.operators.cells import CELL_KEY, cell_writes, with_row_key
+from eventweir.operators.cells import CELL_KEY, cell_updates, cell_versions, with_row_key
 from eventweir.operators.conform import conform
 from eventweir.operators.decode import route_messages, valid_records
 from eventweir.operators.merging import stack
@@ -42,7 +42,8 @@ def conform_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_cell_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed cell write per non-null field of each valid record, for a wide-column bulk load."""
-    writes = cell_writes(with_row_key(valid_records(read_table(spark, data_dir, "messages"))))
+    updates = cell_updates(with_row_key(valid_records(read_table(spark, data_dir, "messages"))))
+    writes = cell_versions(updates, "message_id", "written_at")
     publish_time = F.col("written_at").alias("publish_time")
     return writes.select("message_id", publish_time, *CELL_KEY, "value")
 

@@ -12,20 +12,22 @@ from eventweir.loading.maintenance import compact_raw, purge_unknown_users
 from eventweir.loading.merges import add_late_files, insert_unseen_events, update_accounts
 from eventweir.loading.records import RAW
 from eventweir.loading.recovery import recover_letters
-from eventweir.operators.cells import current_cells, event_rows, imported_cells
+from eventweir.operators import cells
 from eventweir.plans.replay import only
 from eventweir.schemas import DAY, RAW_COLUMNS, WRITER
-from eventweir.sinks.table import INITIAL, Batch
+from eventweir.session import scratch_path
+from eventweir.sinks.table import INITIAL, Batch, Table
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.dataset import read_table
 
 
 def current_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the versioned cells to their current values, and read them as one row per event."""
-    cells = Warehouse.scratch(spark).cells
-    versions = imported_cells(read_table(spark, data_dir, "cell_history"))
-    cells.upsert(current_cells(versions), INITIAL)
-    return event_rows(cells.read())
+    versions = cells.imported_versions(read_table(spark, data_dir, "cell_history"))
+    current = cells.latest_versions(versions)
+    compacted = Table(spark, scratch_path(spark, "current-cells"), current.schema)
+    compacted.append(current, INITIAL)
+    return cells.event_rows(compacted.read())
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +116,8 @@ def update_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def purge_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase deleted accounts' events from the raw and cell tables, and report what each lost."""
     warehouse = _with_raw_history(spark, data_dir)
-    warehouse.cells.upsert(imported_cells(read_table(spark, data_dir, "cell_history")), INITIAL)
+    history = read_table(spark, data_dir, "cell_history")
+    warehouse.cells.upsert(cells.imported_updates(history), INITIAL)
     return purge_unknown_users(warehouse, read_table(spark, data_dir, "app_users"))
 
 

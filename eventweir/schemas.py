@@ -17,9 +17,9 @@ UNUSABLE_NOTICES = (
     "message_id bigint, publish_time timestamp, target string, file_path string, problem string"
 )
 DEAD_LETTERS = "timestamp timestamp, stage string, reason string, data string"
-CELLS = (
-    "row_key string, family string, qualifier string, value string, written_at timestamp, "
-    "message_id bigint, payload string, versions bigint"
+CELL_UPDATES = (
+    "row_key string, family string, cells map<string,string>, written_at timestamp, "
+    "message_id bigint, payload string"
 )
 ACCOUNTS = (
     "user_uuid string, username string, created_at timestamp, last_login_at timestamp, "

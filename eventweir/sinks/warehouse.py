@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from functools import cached_property, partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from eventweir import schemas
-from eventweir.operators.cells import current_cells
+from eventweir.operators.cells import current_cells, surviving_updates
 from eventweir.operators.merging import add_up
 from eventweir.operators.rollups import TALLIES
 from eventweir.session import scratch_path
 from eventweir.sinks.table import KeyedTable, Log, Table
 
 
+class CellTable(KeyedTable):
+    """A wide-column table, stored as one row per update and read as one row per current cell."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, schemas.CELL_UPDATES, surviving_updates)
+
+    def current(self) -> DataFrame:
+        return current_cells(self.read())
+
+
 class Warehouse:
     """Derives every location from ``root``. Tables are created when they are first used."""
 
@@ -53,9 +63,9 @@ class Warehouse:
         return Table(self.spark, self.path("raw"), schemas.table_schema(schemas.RAW_FIELDS))
 
     @cached_property
-    def cells(self) -> KeyedTable:
+    def cells(self) -> CellTable:
         """Every field of every event as text, keyed by event id."""
-        return KeyedTable(self.spark, self.path("cells"), schemas.CELLS, current_cells)
+        return CellTable(self.spark, self.path("cells"))
 
     @cached_property
     def rollups(self) -> KeyedTable:

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from eventweir import Batch, Ingestion, LoadOptions, Warehouse, backfill, drain, producer_clock
 from eventweir.filesystem import Location
 from eventweir.loading.recovery import count_late_records
-from eventweir.operators.cells import CELL_KEY
+from eventweir.operators.cells import CELL_KEY, cell_versions
 from eventweir.plans.drill import CellOutage
 from eventweir.plans.replay import REPLAY, only
 from eventweir.schemas import declare, table_schema
@@ -166,7 +166,7 @@ def test_partial_updates_merge_per_cell_in_any_order(spark, warehouse):
     for number, update in enumerate(updates):
         backfill(frame(spark, "messages", [update]), warehouse, Batch("b", number), only("cells"))
         warehouse.cells.compact()
-    assert dict(rows_of(warehouse.cells.read(), "qualifier", "value")) == {
+    assert dict(rows_of(cell_versions(warehouse.cells.read()), "qualifier", "value")) == {
         "Name": "newest",
         "UUID": "x",
         "UserUUID": "kept",
@@ -174,6 +174,13 @@ def test_partial_updates_merge_per_cell_in_any_order(spark, warehouse):
     }
 
 
+def test_record_with_very_many_fields_costs_no_more_than_its_size(spark, warehouse):
+    wide = event("wide", **{f"field {number}": number for number in range(30_000)})
+    backfill(frame(spark, "messages", [message(1, 0, wide)]), warehouse, Batch("b"), only("cells"))
+    assert warehouse.cells.read().count() == 1
+    assert len(rows_of(warehouse.cells.current())) == 30_003
+
+
 def test_backfill_twice_doubles_nothing_and_keeps_refused_rollups(spark, warehouse):
     Table(spark, warehouse.path("rollups"), table_schema(declare({"event": "STRING"})))
     messages = frame(spark, "messages", [message(1, 0, event("a", Timestamp=0)), message(2, 0, "")])

@@ -8,7 +8,7 @@ from eventweir.loading.declared import load_tables, read_declarations
 from eventweir.loading.maintenance import compact_raw, purge_unknown_users
 from eventweir.loading.merges import add_late_files, insert_unseen_events, update_accounts
 from eventweir.loading.recovery import recover_letters
-from eventweir.operators.cells import imported_cells
+from eventweir.operators.cells import cell_versions, imported_updates
 from eventweir.plans.replay import only
 from eventweir.schemas import DAY
 from eventweir.sinks.table import INITIAL
@@ -105,14 +105,15 @@ def test_purge_removes_whole_rows_of_deleted_users_and_nothing_else(spark, wareh
         ("moved", "events", "UserUUID", "known", at(1)),
         ("other family", "audit", "UserUUID", "gone", at(0)),
     ]
-    warehouse.cells.upsert(imported_cells(frame(spark, "cell_history", cells)), INITIAL)
+    warehouse.cells.upsert(imported_updates(frame(spark, "cell_history", cells)), INITIAL)
     accounts = frame(spark, "app_users", [("Known",)])
 
     report = purge_unknown_users(warehouse, accounts)
     assert rows_of(report) == [("gone", 2, 1, 3), ("known ", 1, 0, 0)]
     assert rows_of(purge_unknown_users(warehouse, accounts)) == []
     assert rows_of(warehouse.raw.read(), "user_uuid") == [(None,), ("",), ("KNOWN",)]
-    assert rows_of(warehouse.cells.read(), "row_key") == [("moved",), ("moved",), ("other family",)]
+    kept = rows_of(cell_versions(warehouse.cells.read()), "row_key")
+    assert kept == [("moved",), ("moved",), ("other family",)]
 
 
 def test_widened_table_takes_new_fields_and_still_refuses_misspellings(spark, warehouse):

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from eventweir.operators.cells import cell_writes, with_row_key
+from eventweir.operators.cells import cell_updates, cell_versions, with_row_key
 from eventweir.operators.conform import conform
 from eventweir.operators.decode import decode, valid_records
 from eventweir.schemas import RAW_FIELDS, declare
@@ -214,7 +214,7 @@ def test_spark_agrees_with_the_plain_rules(spark, texts):
         for number, record in valid.items()
     ]
 
-    cells = cell_writes(with_row_key(valid_records(messages)))
+    cells = cell_versions(cell_updates(with_row_key(valid_records(messages))), "message_id")
     assert rows_of(cells, "message_id", "row_key", "qualifier", "value") == in_order(
         (number, plain_rules.row_key(record), key, plain_rules.cell_text(value))
         for number, record in valid.items()
