@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventweir import schemas
 from eventweir.operators.cells import current_cells, surviving_updates
@@ -23,6 +24,10 @@ class CellTable(KeyedTable):
     def current(self) -> DataFrame:
         return current_cells(self.read())
 
+    def row(self, row_key: str) -> DataFrame:
+        """The current cells of one row, without merging the others."""
+        return current_cells(self.read().where(F.col("row_key") == row_key))
+
 
 class Warehouse:
     """Derives every location from ``root``. Tables are created when they are first used."""

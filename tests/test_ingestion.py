@@ -201,3 +201,4 @@ def test_keys_family_and_window_are_options(warehouse, feed):
     Ingestion(warehouse, options).wait()
     assert rows_of(warehouse.rollups.read()) == [("a", 2, at(3599))]
     assert rows_of(warehouse.cells.current(), *CELL_KEY) == [("x", "f", "ID"), ("x", "f", "kind")]
+    assert [warehouse.cells.row(key).count() for key in ("x", "X")] == [2, 0]

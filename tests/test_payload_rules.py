@@ -7,8 +7,10 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from eventweir.analytics.payloads import field_profile
 from eventweir.operators.cells import cell_updates, cell_versions, with_row_key
 from eventweir.operators.conform import conform
+from eventweir.operators.dead_letters import unwrap
 from eventweir.operators.decode import decode, valid_records
 from eventweir.schemas import RAW_FIELDS, declare
 from tests import plain_rules
@@ -169,6 +171,20 @@ def test_huge_and_deep_payloads_do_not_fail_the_job(spark):
     ]
 
 
+def test_profile_reaches_any_depth(spark):
+    profile = field_profile(numbered(spark, ['{"d":' * 400 + "[1]" + "}" * 400]))
+    found = rows_of(profile, "path", "json_type")
+    assert len(found) == 401 and found[-1] == ("/d" * 400 + "/*", "number")
+
+
+def test_any_number_of_wrappers_is_opened(spark):
+    text = "core"
+    for _ in range(40):
+        text = '{"json":"' + text.replace("\\", "\\u005c").replace('"', "\\u0022") + '"}'
+    opened = unwrap(frame(spark, "dead_letter_history", [(None, text)]))
+    assert rows_of(opened, "payload", "wrappers") == [("core", 40)]
+
+
 def json_objects(values):
     keys = st.sampled_from([*plain_rules.RAW_KEYS, "uuid", "Uuid", "name", "", "é", "a.b"])
     members = st.lists(st.tuples(keys.map(json.dumps), values).map(":".join), max_size=4)
