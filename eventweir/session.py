@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from eventweir.filesystem import Location
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -24,6 +29,7 @@ DEFAULT_SETTINGS = {
 }
 
 _SETTING_LOCK = threading.RLock()
+_SHIPPED_TO: set[str] = set()
 
 
 def build_session(
@@ -77,6 +83,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in tasks, also on executors where it is not installed."""
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED_TO:
+        return
+    package = Path(__file__).parent
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    target = Location(spark, f"{scratch_path(spark, package.name)}.zip")
+    target.write_bytes(packed.getvalue())
+    context.addPyFile(target.qualified())
+    _SHIPPED_TO.add(context.applicationId)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for several writes. Lost blocks are recomputed from their lineage."""
