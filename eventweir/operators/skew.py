@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from eventweir.functions.text import named
 from eventweir.session import materialize, parallelism
 
 # A key is hot from this fraction of the rows that one task would get in an even split.
@@ -16,19 +19,34 @@ BROADCAST_BYTES = 32 << 20
 
 _SALT = "_salt"
 
+# The size of a heavy-hitter sketch, and the largest that Spark allows.
+_COUNTERS_PER_LEADER = 16
+_MOST_COUNTERS = 1_000_000
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the hot keys of ``rows``, or ``None`` if there are none.
 
-    Runs one counting job over the key columns. As a key needs a fixed share of all rows to be hot,
-    there are at most four per task, whatever the size of the data.
+    Reads the key columns once, and each task sends one heavy-hitter sketch instead of its keys.
+    As a key needs a fixed share of all rows to be hot, there are only a few per task, whatever the
+    size of the data. A key right at that share may go either way, which changes only the plan.
     """
-    fingerprint = F.xxhash64(*keys)
-    counts = rows.groupBy(fingerprint.alias("fingerprint")).count()
-    share = HOT_FRACTION_OF_TASK / parallelism(rows.sparkSession)
-    threshold = counts.agg(F.sum("count") * share).scalar()
-    hot = counts.where(F.col("count") > F.greatest(threshold, F.lit(1))).collect()
-    return fingerprint.isin([row.fingerprint for row in hot]) if hot else None
+    tasks = parallelism(rows.sparkSession)
+    share, fingerprint = HOT_FRACTION_OF_TASK / tasks, F.xxhash64(*keys)
+    leaders = math.ceil(2 / share)
+    counters = min(_COUNTERS_PER_LEADER * leaders, _MOST_COUNTERS)
+    top = F.call_function("approx_top_k", fingerprint, F.lit(leaders), F.lit(counters))
+    everything = F.struct(F.lit(None).cast("long").alias("item"), F.count("*").alias("count"))
+    sketches = (
+        rows.withColumn("_task", F.spark_partition_id() % tasks)
+        .groupBy("_task")
+        .agg(F.concat(top, F.array(everything)).alias("top"))
+    )
+    sums = sketches.select(F.inline("top")).groupBy("item").agg(F.sum("count").alias("rows"))
+    counts = dict(sums.orderBy(F.desc("rows"), "item").take(1 + leaders))
+    threshold = max(counts.pop(None, 0) * share, 1)
+    hot = [item for item, count in counts.items() if count > threshold]
+    return fingerprint.isin(hot) if hot else None
 
 
 def salted_join(
@@ -59,7 +77,7 @@ def lookup_join(
     they are; a larger one goes through :func:`salted_join`.
     """
     lookup = materialize(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = lookup.agg(F.sum(sum(map(_bytes_in_memory, lookup.schema)))).first()[0] or 0
     if size <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, hot_keys(rows, keys), how)
@@ -74,3 +92,13 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     occurrences = other.groupBy(*keys).agg(F.count("*").alias("_occurrences"))
     joined = rows.join(occurrences, list(keys), "left")
     return joined.where(F.col("_occurrences").isNull()).drop("_occurrences")
+
+
+def _bytes_in_memory(field: StructField) -> Column:
+    """About what a value takes in a broadcast row: a slot, and its content unless it is fixed."""
+    value, slot = named(field.name), F.lit(16).cast("long")
+    if not isinstance(field.dataType, AtomicType):
+        value = value.cast("string")
+    elif not isinstance(field.dataType, (StringType, BinaryType)):
+        return slot
+    return slot + F.coalesce(F.octet_length(value), F.lit(0))
