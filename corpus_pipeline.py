@@ -46,8 +46,12 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens. A null or empty text is the end token alone."""
-    return pack_sequences(spread(docs), tokenizer_path(TOKENIZER), END_OF_DOCUMENT)
+    """Pack every row into sequences of 2048 tokens, each with the ``doc_ids`` that it draws on.
+
+    A null or empty text is the end token alone.
+    """
+    sequences = pack_sequences(spread(docs), tokenizer_path(TOKENIZER), END_OF_DOCUMENT)
+    return sequences.withColumn("doc_ids", sequences.pieces.doc_id)
 
 
 STAGES = [

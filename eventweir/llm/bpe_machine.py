@@ -54,7 +54,7 @@ def check_supported(definition: str) -> None:
         or splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
-        or any(token.get(option) for token in added for option in ("single_word", "lstrip", "rstrip"))
+        or any(token.get(flag) for token in added for flag in ("single_word", "lstrip", "rstrip"))
         or any(one in other for one in specials for other in specials if one != other)
     ):
         raise ValueError("only plain byte-level BPE tokenizers can be compiled")

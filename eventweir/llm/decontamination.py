@@ -60,7 +60,8 @@ def drop_contaminated(
 
     Each row is judged by its own text, whatever its id.
     """
-    rows = documents.select(F.xxhash64("doc_id", "text").alias("doc_id"), F.struct("*").alias("row"))
+    identity = F.xxhash64("doc_id", "text")
+    rows = documents.select(identity.alias("doc_id"), F.struct("*").alias("row"))
     index = PhraseIndex.build(rows.select("doc_id", "row.text"))
     report = measure_contamination(index, benchmark, window, percent)
     contaminated = report.where("contaminated").select("doc_id").distinct()

@@ -126,11 +126,10 @@ def fit_languages(
     words = materialize(words.repartition(min(parallelism(spark), 4 * len(languages))))
     for _ in range(iterations):
         current = spark.sparkContext.broadcast((vocabulary, piece_logs))
-        expected = (
-            map_batches(words, partial(_expected_uses, current), "piece int, language int, uses double")
-            .groupBy("piece", "language")
-            .agg(F.sum("uses"))
+        by_task = map_batches(
+            words, partial(_expected_uses, current), "piece int, language int, uses double"
         )
+        expected = by_task.groupBy("piece", "language").agg(F.sum("uses"))
         piece, language, uses = (column.to_numpy() for column in expected.toArrow())
         current.destroy()
         counts = np.full(piece_logs.shape, 0.01)
@@ -144,7 +143,7 @@ def fit_languages(
 def _sample(
     labelled: DataFrame, languages: tuple[str, ...], sizes: dict[str, int], most: int
 ) -> DataFrame:
-    """Thin each language out where it is read, so that only a few times ``most`` rows are ranked."""
+    """Thin each language out where it is read, so that little over ``most`` rows are ranked."""
     number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
     rate = F.get(F.lit([1.25 * most / sizes[language] for language in languages]), number)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)

@@ -15,7 +15,7 @@ from eventweir.llm.arrays import bytes_of, offsets_of, owners_of, ranges
 
 
 class Vocabulary:
-    """Byte pieces as a trie. Piece ``b`` is the single byte ``b``, so every word has a segmentation.
+    """Byte pieces as a trie. Piece ``b`` is the single byte ``b``, so every word can be segmented.
 
     A word starts with a space and has no other, so pieces with a later space are left out.
     """
@@ -61,7 +61,8 @@ class Lattice:
         data, offsets = bytes_of(words)
         lengths = np.diff(offsets)
         word = owners_of(lengths)
-        first, last, self.pieces = vocabulary.matches(data, offsets[1:][word] - np.arange(len(data)))
+        room = offsets[1:][word] - np.arange(len(data))
+        first, last, self.pieces = vocabulary.matches(data, room)
         self.words = word[first]
         self._sources, self._targets = first + self.words, last + self.words + 1
         self._depths = ranges(0, lengths + 1)

@@ -84,7 +84,9 @@ class NearDuplicates:
         return self.chunks * (self.chunk_errors + 1) - 1
 
 
-def find_near_duplicates(documents: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
+def find_near_duplicates(
+    documents: DataFrame, rule: NearDuplicates = NearDuplicates()
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id linked to it, for each row.
 
     Words lie between white space, with A to Z lower-cased, and shingles are compared by 64-bit
@@ -124,7 +126,9 @@ def find_near_duplicates(documents: DataFrame, rule: NearDuplicates = NearDuplic
     return copies.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, rule: NearDuplicates = NearDuplicates()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, rule: NearDuplicates = NearDuplicates()
+) -> DataFrame:
     """One row, that with the least id, of each group of near duplicates, with all its columns.
 
     A row without id is known by a hash of its text. Of rows with the same id and text, one stays.
@@ -145,9 +149,8 @@ def hamming_components(signatures: DataFrame, rule: NearDuplicates = NearDuplica
     Returns each connected node, but for the least of its ``component``.
     """
     keys = map_batches(signatures, partial(_index, rule), "key long, spread int, node long")
-    shared = map_batches(
-        keys.repartition("key", "spread").sortWithinPartitions("key"), _shared, "key long, node long"
-    )
+    in_order = keys.repartition("key", "spread").sortWithinPartitions("key")
+    shared = map_batches(in_order, _shared, "key long, node long")
     # Near copies share dozens of keys. Buckets with the same members are one group.
     buckets = with_group_totals(
         store(shared, "buckets"),
@@ -220,7 +223,8 @@ def signatures_of(shingles: np.ndarray, offsets: np.ndarray, rule: NearDuplicate
     minima = np.zeros((len(offsets) - 1, rule.length), np.uint64)
     for part in slices_of(np.diff(offsets)[filled], _SHINGLES_AT_ONCE):
         sets = filled[part]
-        own, starts = values[offsets[sets[0]] : offsets[sets[-1] + 1]], offsets[sets] - offsets[sets[0]]
+        own = values[offsets[sets[0]] : offsets[sets[-1] + 1]]
+        starts = offsets[sets] - offsets[sets[0]]
         minima[sets] = np.transpose([np.minimum.reduceat(own * by, starts) for by in multipliers])
     return (scramble(minima) >> np.uint64(64 - rule.bits)).astype("<u2")
 

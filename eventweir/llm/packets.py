@@ -42,7 +42,8 @@ def unpack(packet: bytes) -> list[np.ndarray]:
     while place < len(packet):
         count, width, size = _HEADER.unpack_from(packet, place)
         place += _HEADER.size + size
-        raw = np.frombuffer(_CODEC.decompress(packet[place - size : place], count * width), np.uint8)
+        data = _CODEC.decompress(packet[place - size : place], count * width)
+        raw = np.frombuffer(data, np.uint8)
         values = raw if width == 8 else np.stack(raw.reshape(width, count), axis=1).ravel()
         columns.append(values.view(f"<u{width}"))
     return columns

@@ -74,7 +74,7 @@ class PhraseIndex:
         return cls(spark.read.schema(INDEX).parquet(path))
 
     def documents(self) -> DataFrame:
-        """``doc_id`` and ``n_words`` of each document, which ``segment`` and ``ordinal`` identify."""
+        """``doc_id`` and ``n_words`` of each document, keyed by ``segment`` and ``ordinal``."""
         rows = self.rows.where(F.col("ordinal").isNotNull())
         return rows.select("segment", "ordinal", "doc_id", "n_words")
 
@@ -231,7 +231,8 @@ def _intersect(terms: np.ndarray, postings: _Postings, slop: int) -> tuple[np.nd
     by_rarity = np.argsort(postings.frequencies[terms], axis=1, kind="stable")
     rarest = terms[np.arange(len(terms)), by_rarity[:, 0]]
     phrase = owners_of(postings.frequencies[rarest])
-    start = ((postings.positions(rarest) - by_rarity[phrase, 0])[:, None] - np.arange(slop + 1)).ravel()
+    latest_start = postings.positions(rarest) - by_rarity[phrase, 0]
+    start = (latest_start[:, None] - np.arange(slop + 1)).ravel()
     phrase, start = np.repeat(phrase, slop + 1)[start >= 0], start[start >= 0]
     for offsets in by_rarity.T[1:]:
         due = start + offsets[phrase]
@@ -239,7 +240,7 @@ def _intersect(terms: np.ndarray, postings: _Postings, slop: int) -> tuple[np.nd
         phrase, start = phrase[near], start[near]
     if not slop:
         return phrase, start, start + terms.shape[1]
-    # Every term is near its place. Walking them in order shows where the occurrence ends, if at all.
+    # Every term is near its place. Walking them in order shows whether and where it all ends.
     stop, limit = start, start + terms.shape[1] + slop
     for codes in terms.T:
         stop = np.minimum(postings.next_position(codes[phrase], stop), limit) + 1

@@ -27,11 +27,10 @@ _BITS_PER_PASS = 12
 class ShardDirectory:
     """``shards`` has ``depth``, ``prefix``, ``documents`` and ``bytes``; every hash has one row.
 
-    A shard exceeds ``limit`` only if no bit can split it: it holds one document, or its repeats.
+    A shard exceeds the limit only if no bit can split it: it holds one document, or its repeats.
     """
 
     shards: DataFrame
-    limit: int
 
     def assign(self, documents: DataFrame) -> DataFrame:
         """Each row as the struct ``document``, with ``n_bytes``, ``shard`` and ``shard_bytes``.
@@ -43,8 +42,9 @@ class ShardDirectory:
         slot_bits = (self.shards.count() - 1).bit_length()
         first = F.expr(f"shiftleft(prefix, {HASH_BITS} - depth)")
         last = first + F.expr(f"shiftleft(1L, {HASH_BITS} - depth)") - 1
+        own_slots = F.sequence(_prefix(first, slot_bits), _prefix(last, slot_bits))
         slots = self.shards.select(
-            F.explode(F.sequence(_prefix(first, slot_bits), _prefix(last, slot_bits))).alias("slot"),
+            F.explode(own_slots).alias("slot"),
             first.alias("first"),
             last.alias("last"),
             F.concat(F.lit("b"), F.lpad(F.bin("prefix"), F.col("depth"), "0")).alias("shard"),
@@ -58,17 +58,12 @@ class ShardDirectory:
     def write(self, documents: DataFrame, path: str) -> DataFrame:
         """Write the rows to a folder per ``shard`` below the new ``path``, and read them back.
 
-        All columns are kept, but for one named ``shard``, which is replaced. One task writes each
-        shard as one file. Only a shard that repeats have pushed over the limit gets several.
+        All columns are kept, but for one named ``shard``, which is replaced.
         """
-        files = F.greatest(F.ceil(F.col("shard_bytes") / self.limit), F.lit(1))
-        columns = [name for name in documents.columns if name.lower() != "shard"]
-        rows = (
-            self.assign(documents)
-            .withColumn("file", F.spark_partition_id() % files)
-            .repartition("shard", "file")
-            .select(*(F.col("document")[name].alias(name) for name in columns), "shard")
-        )
+        kept = (name for name in documents.columns if name.lower() != "shard")
+        columns = [F.col("document")[name].alias(name) for name in kept]
+        # Rebalancing gathers a small shard in one file and splits a large one over several tasks.
+        rows = self.assign(documents).select(*columns, "shard").hint("rebalance", "shard")
         return write_table(rows, path, "shard")
 
 
@@ -97,7 +92,7 @@ def build_directory(documents: DataFrame, limit: int) -> ShardDirectory:
         levels.append(materialize(_split(cells, depth, deepest, splits)))
         depth = deepest
     shards = reduce(DataFrame.unionByName, levels).where(~splits.eqNullSafe(True))
-    return ShardDirectory(materialize(shards.select("depth", "prefix", "documents", "bytes")), limit)
+    return ShardDirectory(materialize(shards.select("depth", "prefix", "documents", "bytes")))
 
 
 def _split(cells: DataFrame, depth: int, deepest: int, splits: Column) -> DataFrame:
@@ -112,10 +107,10 @@ def _split(cells: DataFrame, depth: int, deepest: int, splits: Column) -> DataFr
         parts = (F.when(where, F.col(name)) for name in ("documents", "bytes", "least", "greatest"))
         return _totals(*parts)
 
-    halves = F.array(*(F.struct(F.lit(bit).alias("bit"), *totals(bits % 2 == bit)) for bit in (0, 1)))
+    halves = [F.struct(F.lit(bit).alias("bit"), *totals(bits % 2 == bit)) for bit in (0, 1)]
     return (
         levels.groupBy("depth", F.shiftright(bits, 1).alias("prefix"))
-        .agg(*totals(F.lit(True)), halves.alias("halves"))
+        .agg(*totals(F.lit(True)), F.array(*halves).alias("halves"))
         .where(splits)
         .select("depth", "prefix", F.inline("halves"))
         .withColumns({"depth": F.col("depth") + 1, "prefix": 2 * F.col("prefix") + F.col("bit")})

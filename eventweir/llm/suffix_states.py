@@ -120,8 +120,8 @@ class Counts:
         pairs = codes << 32 | states
         order = np.argsort(pairs)
         starts = run_offsets(pairs[order])[:-1]
-        pairs = pairs[order[starts]]
-        return Counts(distinct[pairs >> 32], pairs & 0xFFFFFFFF, np.add.reduceat(counts[order], starts))
+        pairs, sums = pairs[order[starts]], np.add.reduceat(counts[order], starts)
+        return Counts(distinct[pairs >> 32], pairs & 0xFFFFFFFF, sums)
 
     def columns(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return self.symbols, self.states, self.counts

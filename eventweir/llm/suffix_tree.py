@@ -27,6 +27,7 @@ from eventweir.llm.arrays import owners_of, run_offsets
 from eventweir.llm.frames import Columns, map_batches, map_blocks, store, texts_of
 from eventweir.llm.packets import pack, pack_by, unpack
 from eventweir.llm.suffix_states import NO_COUNTS, ROOT, Contexts, Counts, States, tokens_of
+from eventweir.operators.merging import add_up
 from eventweir.session import parallelism
 
 _PACKETS = "shard long, packet binary"
@@ -175,7 +176,8 @@ def fit_suffix_tree(documents: DataFrame, options: TreeOptions = TreeOptions())
     followers[ROOT] += np.count_nonzero(states.depths == 1)
     tree = Tree(replace(states, totals=totals, followers=followers), options.discount)
     (gains,) = _sum_by_state(shards, partial(_gains, context.broadcast(tree)), size, 1)
-    retained = (totals >= options.min_share * totals[ROOT]) & (gains > options.min_divergence * totals)
+    frequent = totals >= options.min_share * totals[ROOT]
+    retained = frequent & (gains > options.min_divergence * totals)
     return SuffixTreeModel(replace(tree, scoring_state=_longest_suffixes(states, retained)), shards)
 
 
@@ -197,13 +199,14 @@ def _candidates(texts: DataFrame, options: TreeOptions) -> States:
             parents, counts = np.empty_like(keys), np.bincount(codes)
             parents[codes] = shorter
             chosen = counts >= share * len(tokens)
-            found.append((keys[chosen], parents[chosen], np.full(chosen.sum(), depth), counts[chosen]))
+            depths = np.full(chosen.sum(), depth)
+            found.append((keys[chosen], parents[chosen], depths, counts[chosen]))
             contexts.keep(chosen[codes])
         key, parent, depth, count = map(np.concatenate, zip(*found))
         return {"key": key.view(int), "parent": parent.view(int), "depth": depth, "count": count}
 
     reports = map_blocks(texts, frequent, "key long, parent long, depth int, count long")
-    sums = store(reports.groupBy("key", "parent", "depth").agg(F.sum("count").alias("count")), "contexts")
+    sums = store(add_up(reports, ["key", "parent", "depth"]), "contexts")
     tokens = sums.where(F.col("depth") == 0).agg(F.sum("count")).first()[0] or 0
     chosen = sums.where((F.col("depth") > 0) & (F.col("count") >= share * tokens)).toArrow()
     chosen = chosen.sort_by([("count", "descending"), ("key", "ascending")])
@@ -217,7 +220,8 @@ def _transitions(states: Broadcast, block: pa.RecordBatch) -> Columns:
     """Count a block's pairs of longest state and next symbol, and address them to their shards."""
     symbols, longest = states.value.locate(*tokens_of(block["text"]))
     counts = Counts.total([Counts(symbols, longest, np.ones(len(symbols), int))])
-    shards, packets = pack_by(states.value.shards_of(counts.symbols, counts.states), counts.columns())
+    routes = states.value.shards_of(counts.symbols, counts.states)
+    shards, packets = pack_by(routes, counts.columns())
     return {"shard": shards, "packet": packets}
 
 
@@ -230,8 +234,8 @@ def _merged_shards(states: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iter
             if waiting > max(1 << 20, len(parts[0].counts)):
                 parts, waiting = [Counts.total(parts)], 0
         longest = Counts.total(parts)
-        counts = Counts.total(list(states.value.with_suffixes(longest)))
-        yield {"shard": [shard], "packet": [pack(counts.columns())], "tokens": [longest.counts.sum()]}
+        packet = pack(Counts.total(list(states.value.with_suffixes(longest))).columns())
+        yield {"shard": [shard], "packet": [packet], "tokens": [longest.counts.sum()]}
 
 
 def _sum_by_state(shards: DataFrame, measure, size: int, width: int) -> np.ndarray:

@@ -153,8 +153,8 @@ def _symbols(texts: pa.Array, depth: int) -> tuple[list[np.ndarray], np.ndarray]
     stems = replace(words, lengths=np.minimum(words.lengths, _STEM_BYTES))
     symbols = np.stack([~stems.hashes(), words.hashes()], axis=1).ravel()
     places = ranges(0, 2 * words.counts)
-    before = [np.where(places < back, _TEXT_START, np.roll(symbols, back)) for back in range(1, depth)]
-    return [symbols, *before], words.counts
+    history = (np.where(places < by, _TEXT_START, np.roll(symbols, by)) for by in range(1, depth))
+    return [symbols, *history], words.counts
 
 
 def _occurrences(names: list[str], block: pa.RecordBatch) -> Columns:
@@ -206,7 +206,8 @@ def _smoothed(counts: list[pd.DataFrame], discount: float, evidence: float) -> t
         for weight in (share / overall, (1 - share) / (1 - overall)):
             total = np.bincount(context, weight * shared) + unlisted
             probabilities.append(np.append(weight * (shared - discount) / total[context], 0))
-            backoffs.append(np.append((discount * np.bincount(context, weight) + unlisted) / total, 1))
+            withheld = discount * np.bincount(context, weight) + unlisted
+            backoffs.append(np.append(withheld / total, 1))
         expressions = pd.Index(_key(symbols))
         orders.append(
             _Order(expressions, np.array(probabilities), pd.Index(contexts), np.array(backoffs))
@@ -214,7 +215,9 @@ def _smoothed(counts: list[pd.DataFrame], discount: float, evidence: float) -> t
     return tuple(orders)
 
 
-def _calibration(margins: np.ndarray, classes: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+def _calibration(
+    margins: np.ndarray, classes: np.ndarray, weights: np.ndarray
+) -> tuple[float, float]:
     """Platt scaling: a logistic fit by Newton's method, to targets drawn slightly off 0 and 1."""
     ordinary, toxic = np.bincount(classes)
     targets = np.where(classes, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))

@@ -1,4 +1,4 @@
-"""Writing web pages to WARC archives, with each large payload stored once, and reading them back."""
+"""Writing web pages to WARC archives, each large payload only once, and reading them back."""
 
 from __future__ import annotations
 
@@ -70,7 +70,8 @@ def write_archives(
     target = Location(pages.sparkSession, folder)
     target.make_folder()
     write = partial(_write, target.uri().rstrip("/"), archive_bytes, level)
-    return store(map_batches(records, write, "archive string, records long, bytes long"), "archives")
+    archives = map_batches(records, write, "archive string, records long, bytes long")
+    return store(archives, "archives")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:

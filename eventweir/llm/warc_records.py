@@ -49,7 +49,8 @@ def encode_record(page: Mapping[str, Any], level: int) -> bytes:
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     packer = zlib.compressobj(level, wbits=_GZIP_FORMAT)
-    return packer.compress(f"WARC/1.1\r\n{header}\r\n".encode() + block + b"\r\n\r\n") + packer.flush()
+    record = f"WARC/1.1\r\n{header}\r\n".encode() + block + b"\r\n\r\n"
+    return packer.compress(record) + packer.flush()
 
 
 def gzip_members(stream: BinaryIO) -> Iterator[tuple[int, int, bytes]]:

@@ -59,7 +59,7 @@ class Words:
 def split_words(texts: pa.Array, word_bytes: str) -> Words:
     """Lower-case A to Z and find the longest runs of ``word_bytes``. A null text has no words."""
     joined, offsets = bytes_of(texts)
-    # A space before each text keeps words apart; those at the end allow reading eight bytes at once.
+    # A space before each text keeps words apart; the last ones allow reading eight bytes at once.
     pieces = (joined[start:stop] for start, stop in zip(offsets[:-1], offsets[1:]))
     data = b" ".join([b"", *pieces, b" " * 8]).lower()
     table = bytes(bool(re.match(word_bytes, chr(byte))) for byte in range(256))

@@ -39,7 +39,8 @@ def all_pairs_groups(texts):
         return common and 100 * common >= 75 * (len(one) + len(other) - common)
 
     links = (pair for pair in combinations(sets, 2) if similar(*map(sets.get, pair)))
-    return sorted((one, len(sets[one]), least) for one, least in least_reachable(sets, links).items())
+    least = least_reachable(sets, links)
+    return sorted((doc_id, len(own), least[doc_id]) for doc_id, own in sets.items())
 
 
 @pytest.mark.parametrize(("bits", "errors"), [(16, 1), (3, 2)])
@@ -59,7 +60,7 @@ def test_hamming_join_finds_every_close_pair_wherever_the_errors_lie(spark, bits
         for one, other in combinations(nodes, 2)
         if (signatures[one] != signatures[other]).sum() <= rule.max_distance
     ]
-    rows = frame(spark, "node long, signature binary", [(n, signatures[n].tobytes()) for n in nodes])
+    rows = frame(spark, "node long, signature binary", list(enumerate(map(bytes, signatures))))
     expected = [pair for pair in least_reachable(nodes, close).items() if pair[0] != pair[1]]
     assert len(expected) >= 30 and rows_of(hamming_components(rows, rule)) == expected
 
