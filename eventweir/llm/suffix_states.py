@@ -13,8 +13,9 @@ import pyarrow as pa
 from eventweir.llm.arrays import chain, offsets_of, ranges, run_offsets, scramble
 from eventweir.llm.words import BETWEEN_SPACES, split_words
 
-# Follows the last word of a text, and is the context of the first.
-END = np.uint64(1)
+# Follows the last word of a text, and is the context of the first. Like the hash of any word, it
+# lies above the numbers of all states.
+END = np.uint64(2**64 - 1)
 ROOT = 0
 
 
