@@ -31,6 +31,11 @@ def matches_pattern(path: Column | str, pattern: Column | str) -> Column:
     return F.regexp_like(path, expression)
 
 
+def quoted(column: str) -> str:
+    """A column's name for SQL text, even if it contains dots or backticks."""
+    return "`" + column.replace("`", "``") + "`"
+
+
 def named(column: str) -> Column:
-    """The column with exactly this name, even if it contains dots or backticks."""
-    return F.col("`" + column.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(column))

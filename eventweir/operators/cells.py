@@ -15,7 +15,7 @@ from eventweir.functions.json_values import as_identifier
 from eventweir.operators import sequence
 from eventweir.operators.decode import with_pinned
 from eventweir.operators.sequence import Sequenced
-from eventweir.operators.skew import hot_keys
+from eventweir.operators.skew import hot_keys, lookup_join
 from eventweir.session import materialize
 
 FAMILY = "events"
@@ -26,6 +26,9 @@ CELL_KEY = ("row_key", "family", "qualifier")
 # of one file share time and id, and the outcome must not depend on the order of reading them.
 _PRECEDENCE = ("written_at", "message_id", "payload")
 
+# One task sorts so many updates of a row faster than they could be cut into slices.
+_FEW_UPDATES = 10_000
+
 # Qualifiers that get a column of their own in the row view.
 _ROW_COLUMNS = {"Name": "event_name", "UserUUID": "user_uuid", "Timestamp": "timestamp_text"}
 
@@ -89,9 +92,36 @@ def latest_versions(versions: DataFrame, order: str = "written_at") -> DataFrame
     )
 
 
-def current_cells(updates: DataFrame) -> DataFrame:
-    """Each cell's ``value`` after all updates, and how many ``versions`` they gave it."""
-    return latest_versions(cell_versions(_with_turn(updates), "turn"), "turn").drop("turn")
+def leading_versions(updates: DataFrame) -> DataFrame:
+    """Each cell's latest ``value``, its ``written_at`` and the number of its ``versions``.
+
+    One aggregate that reads no payload. Where the latest versions share time and id but differ in
+    value, ``tie`` identifies their updates for :func:`break_ties`.
+    """
+    time, message = F.unix_micros("written_at"), F.col("message_id")
+    greatest = F.max(F.struct(_from_message(), "written_at", message, "value"))
+    least = F.min(F.struct(~_from_message(), -time, F.bitwise_not(message), "value"))
+    disputed = _from_message() & (F.col("value") != F.col("least"))
+    return (
+        cell_versions(updates, "written_at", "message_id")
+        .groupBy(*CELL_KEY)
+        .agg(greatest.alias("last"), least["value"].alias("least"), F.count("*").alias("versions"))
+        .select(*CELL_KEY, "last.value", "last.written_at", "versions", "last.message_id", "least")
+        .withColumn("tie", F.when(disputed, _tie()))
+        .drop("message_id", "least")
+    )
+
+
+def break_ties(leading: DataFrame, updates: DataFrame) -> DataFrame:
+    """The current cells. Payloads are compared only for the updates in a ``tie``, if any."""
+    disputed = leading.where(F.col("tie").isNotNull())
+    if disputed.isEmpty():
+        return leading.drop("tie")
+    ties = disputed.select("tie").distinct()
+    rivals = materialize(lookup_join(updates.withColumn("tie", _tie()), ties, ["tie"], "left_semi"))
+    winners = latest_versions(cell_versions(_with_turn(rivals), "turn"), "turn")
+    settled = disputed.drop("value").join(winners.select(*CELL_KEY, "value"), list(CELL_KEY))
+    return leading.where(F.col("tie").isNull()).unionByName(settled).drop("tie")
 
 
 def current_value(qualifier: str, family: str = FAMILY) -> Column:
@@ -116,12 +146,16 @@ def _from_message() -> Column:
     return F.col("message_id").isNotNull()
 
 
+def _tie() -> Column:
+    return F.xxhash64("row_key", "written_at", "message_id")
+
+
 def _with_turn(updates: DataFrame) -> DataFrame:
     """Number each row's updates, so that their cells need not carry the payload to be compared."""
     # The partition number lets even exact copies of an update be cut into slices.
     helpers = {"_from_message": _from_message(), "_origin": F.spark_partition_id()}
     order = ["_from_message", *_PRECEDENCE, "_origin"]
-    hot = hot_keys(updates, ["row_key"])
+    hot = hot_keys(updates, ["row_key"], more_than=_FEW_UPDATES)
     in_order = Sequenced.of(updates.withColumns(helpers), ["row_key"], order, hot)
     return in_order.measure(turn=sequence.position()).rows().drop(*helpers)
 

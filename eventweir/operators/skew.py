@@ -24,12 +24,13 @@ _COUNTERS_PER_LEADER = 16
 _MOST_COUNTERS = 1_000_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int = 1) -> Column | None:
     """A condition that holds for the hot keys of ``rows``, or ``None`` if there are none.
 
     Reads the key columns once, and each task sends one heavy-hitter sketch instead of its keys.
     As a key needs a fixed share of all rows to be hot, there are only a few per task, whatever the
     size of the data. A key right at that share may go either way, which changes only the plan.
+    A hot key also has ``more_than`` so many rows.
     """
     tasks = parallelism(rows.sparkSession)
     share, fingerprint = HOT_FRACTION_OF_TASK / tasks, F.xxhash64(*keys)
@@ -44,7 +45,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     )
     sums = sketches.select(F.inline("top")).groupBy("item").agg(F.sum("count").alias("rows"))
     counts = dict(sums.orderBy(F.desc("rows"), "item").take(1 + leaders))
-    threshold = max(counts.pop(None, 0) * share, 1)
+    threshold = max(counts.pop(None, 0) * share, more_than)
     hot = [item for item, count in counts.items() if count > threshold]
     return fingerprint.isin(hot) if hot else None
 

@@ -12,7 +12,26 @@ MESSAGES = (
     "payload string"
 )
 NOTICES = "message_id bigint, publish_time timestamp, attributes map<string,string>"
-FILE_LINES = "message_id bigint, publish_time timestamp, file_path string, payload string"
+UPLOADS = (
+    "message_id bigint, publish_time timestamp, root string, target string, is_literal boolean, "
+    "is_finished boolean"
+)
+MATCHED_FILES = (
+    "message_id bigint, publish_time timestamp, root string, target string, file_path string, "
+    "file_size bigint, part_bytes bigint"
+)
+FILE_LINES = (
+    "message_id bigint, publish_time timestamp, file_path string, payload string, "
+    "compression string"
+)
+BROKER_RECORDS = (
+    "partition int, offset bigint, timestamp timestamp, value binary, "
+    "headers array<struct<key: string, value: binary>>"
+)
+PROGRESS = (
+    "topic string, partition_id int, next_offset bigint, last_time timestamp, inputs bigint, "
+    "input_bytes bigint, valid_records bigint"
+)
 UNUSABLE_NOTICES = (
     "message_id bigint, publish_time timestamp, target string, file_path string, problem string"
 )
@@ -36,7 +55,10 @@ UNSUPPORTED = "UNSUPPORTED"
 DECLARABLE_TYPES = (STRING, INTEGER, TIMESTAMP)
 
 # Columns that a table derives from its folders, so that no field may take their names.
-WRITER, BATCH, DAY = "_writer", "_batch", "day"
+WRITER, BATCH, DAY, BUCKET = "_writer", "_batch", "day", "_bucket"
+
+# Holds the later columns of a very wide row on its way to the table.
+REST = "_rest"
 
 _COLUMN_TYPES = {INTEGER: LongType(), TIMESTAMP: TimestampType()}
 
@@ -81,7 +103,7 @@ def extend(fields: Fields, types: Mapping[str, str]) -> Fields:
     with as many underscores appended as it takes to be unique.
     """
     extended = list(fields)
-    taken = {"", WRITER, BATCH, DAY, *(field.column.casefold() for field in extended)}
+    taken = {"", WRITER, BATCH, DAY, BUCKET, REST, *(field.column.casefold() for field in extended)}
     for key, name in types.items():
         column = key
         while column.casefold() in taken:

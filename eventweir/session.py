@@ -83,6 +83,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, as Parquet: for large results that are read column by column."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this package importable in tasks, also on executors where it is not installed."""
     context = spark.sparkContext

@@ -16,25 +16,25 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.filesystem import Location
-from eventweir.functions.text import named
+from eventweir.functions.text import quoted
 from eventweir.functions.times import utc_day
-from eventweir.schemas import BATCH, DAY, WRITER
+from eventweir.schemas import BATCH, BUCKET, DAY, WRITER
 from eventweir.sinks.retry import with_retries
 from eventweir.sources.logs import read_log
 
 
 @dataclass(frozen=True, order=True)
 class Batch:
-    """The identity of a write: who makes it, and the writer's own rising number for it."""
+    """The identity of a write: who makes it, and the writer's own number for it."""
 
     writer: str
     number: int = 0
@@ -43,6 +43,10 @@ class Batch:
         if not re.fullmatch(r"[\w.-]+", self.writer, re.ASCII):
             raise ValueError(f"a writer's name takes letters, digits, '_', '.' and '-': {self}")
 
+    def __truediv__(self, name: str) -> Batch:
+        """The identity of one of several writes that this batch makes to the same table."""
+        return Batch(f"{self.writer}.{name}", self.number)
+
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -56,26 +60,52 @@ class _Declaration:
     day_of: str | None
     version: int = 1
     data: str = "data-initial"
-    # For each writer, the last batch that a rewrite has absorbed.
-    absorbed: dict[str, int] = field(default_factory=dict)
+    # For each writer, the first and last number of each run of batches that rewrites absorbed.
+    absorbed: dict[str, list[list[int]]] = field(default_factory=dict)
+    bucket_by: str | None = None
+    buckets: int = 1
+
+    def bucket_of(self, key: Column | str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def absorbing(self, batches: Iterable[Batch]) -> _Declaration:
+        spans = [(writer, *run) for writer, runs in self.absorbed.items() for run in runs]
+        spans += [(batch.writer, batch.number, batch.number) for batch in batches]
+        absorbed: dict[str, list[list[int]]] = {}
+        for writer, first, last in sorted(spans):
+            runs = absorbed.setdefault(writer, [])
+            if runs and first <= runs[-1][1] + 1:
+                runs[-1][1] = max(runs[-1][1], last)
+            else:
+                runs.append([first, last])
+        return replace(self, absorbed=absorbed)
 
 
 class Table:
     """An append-only table.
 
-    Opening a table that is missing creates it with ``schema``, and split into ``day`` folders by
-    the timestamp column ``day_of`` if one is named. A table that exists keeps its own declaration.
+    Opening a table that is missing creates it with ``schema``. It may be split into ``day``
+    folders by the timestamp column ``day_of``, and into ``buckets`` folders by a hash of the column
+    ``bucket_by``, which also sorts the files. A table that exists keeps its own declaration.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, day_of: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        day_of: str | None = None,
+        bucket_by: str | None = None,
+        buckets: int = 1,
     ):
         self.spark = spark
         self.location = Location(spark, path)
         self._declarations = self.location / "_declarations"
         if not self._declarations.names():
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            declaration = _Declaration(columns.jsonValue(), day_of)
+            declaration = _Declaration(
+                columns.jsonValue(), day_of, bucket_by=bucket_by, buckets=buckets
+            )
             (self.location / declaration.data).make_folder()
             # Another process may be creating the table right now; its declaration then counts.
             with suppress(FileExistsError):
@@ -89,16 +119,22 @@ class Table:
     def day_of(self) -> str | None:
         return self._declaration().day_of
 
+    def bucket_of(self, key: Column | str) -> Column:
+        """The ``_bucket`` that holds the rows with this key."""
+        return self._declaration().bucket_of(key)
+
     def read(self, *folder_columns: str) -> DataFrame:
-        """All stored rows. ``folder_columns`` may add ``_writer``, ``_batch`` and ``day``."""
+        """All rows. ``folder_columns`` may add ``_writer``, ``_batch``, ``day`` and ``_bucket``."""
         declaration = self._declaration()
         schema = StructType.fromJson(declaration.schema)
         columns = [*schema.names, *folder_columns]
         schema.add(WRITER, "string").add(BATCH, "long")
         if declaration.day_of:
             schema.add(DAY, "date")
+        if declaration.bucket_by:
+            schema.add(BUCKET, "integer")
         rows = self.spark.read.schema(schema).parquet(f"{self.location.path}/{declaration.data}")
-        return rows.select(*map(named, columns))
+        return rows.select(*map(quoted, columns))
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows of one of :meth:`batches`."""
@@ -118,7 +154,8 @@ class Table:
     def has(self, batch: Batch) -> bool:
         """Whether the table has taken this batch."""
         declaration = self._declaration()
-        absorbed = batch.number <= declaration.absorbed.get(batch.writer, -1)
+        runs = declaration.absorbed.get(batch.writer, [])
+        absorbed = any(first <= batch.number <= last for first, last in runs)
         return absorbed or self._folder(declaration, batch).exists()
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
@@ -147,9 +184,12 @@ class Table:
         a rewrite that notices a new batch fails and leaves the table as it is.
         """
         old, batches = self._declaration(), self.batches()
-        absorbed = {**old.absorbed, **{batch.writer: batch.number for batch in batches}}
-        data = f"data-{uuid.uuid4().hex}"
-        new = _Declaration(old.schema, day_of or old.day_of, old.version + 1, data, absorbed)
+        new = replace(
+            old.absorbing(batches),
+            day_of=day_of or old.day_of,
+            version=old.version + 1,
+            data=f"data-{uuid.uuid4().hex}",
+        )
         rows = change(self.read())
         with_retries(lambda: self._write(rows, new, Batch("rewrite")))
         if self._declaration() != old or self.batches() != batches:
@@ -170,17 +210,15 @@ class Table:
         return [f"{self.location.path}/{name}" for name in names if name != current]
 
     def _write(self, rows: DataFrame, declaration: _Declaration, batch: Batch) -> None:
-        given = set(rows.columns)
-        columns = []
-        for column in StructType.fromJson(declaration.schema):
-            value = named(column.name) if column.name in given else F.lit(None)
-            columns.append(value.cast(column.dataType).alias(column.name))
-        declared = rows.select(columns)
-        writer = declared.write
+        rows, folders = _as_declared(rows, StructType.fromJson(declaration.schema)), []
         if declaration.day_of:
-            writer = declared.withColumn(DAY, utc_day(declaration.day_of)).write.partitionBy(DAY)
+            rows, folders = rows.withColumn(DAY, utc_day(declaration.day_of)), [DAY]
+        if key := declaration.bucket_by:
+            rows, folders = rows.withColumn(BUCKET, declaration.bucket_of(key)), [*folders, BUCKET]
+            # Rebalancing gathers a small bucket in one file and splits a large or hot one.
+            rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, key)
         staged = self.location.staging()
-        writer.parquet(staged.path)
+        rows.write.partitionBy(*folders).parquet(staged.path)
         staged.move_to(self._folder(declaration, batch))
 
     def _folder(self, declaration: _Declaration, batch: Batch) -> Location:
@@ -196,6 +234,17 @@ class Table:
         staged.move_to(self._declarations / f"{declaration.version:06}.json")
 
 
+def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    given, columns = {column.name: column.dataType for column in rows.schema}, []
+    for column in schema:
+        if given.get(column.name) == column.dataType:
+            columns.append(quoted(column.name))
+        else:
+            value = F.col(quoted(column.name)) if column.name in given else F.lit(None)
+            columns.append(value.cast(column.dataType).alias(column.name))
+    return rows.select(columns)
+
+
 class Log(Table):
     """A table that streams follow. Other programs may add Parquet files anywhere in its folder."""
 
@@ -227,8 +276,10 @@ class KeyedTable(Table):
         schema: StructType | str,
         merge: Merge,
         compact_after: int | None = None,
+        bucket_by: str | None = None,
+        buckets: int = 1,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, bucket_by=bucket_by, buckets=buckets)
         self.merge = merge
         self.compact_after = compact_after
 

@@ -8,25 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir import schemas
-from eventweir.operators.cells import current_cells, surviving_updates
+from eventweir.operators.cells import break_ties, leading_versions, surviving_updates
 from eventweir.operators.merging import add_up
 from eventweir.operators.rollups import TALLIES
-from eventweir.session import scratch_path
+from eventweir.operators.skew import lookup_join
+from eventweir.schemas import BUCKET
+from eventweir.session import materialize, parallelism, scratch_path, stored
 from eventweir.sinks.table import KeyedTable, Log, Table
 
 
 class CellTable(KeyedTable):
-    """A wide-column table, stored as one row per update and read as one row per current cell."""
+    """A wide-column table, stored as one row per update and read as one row per current cell.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.CELL_UPDATES, surviving_updates)
+    Every load is split into ``buckets`` by row key, by default one per task of the cluster that
+    creates the table, and is sorted within them. A read by key opens one bucket's files, and
+    skips in them all pages but those of the key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        layout = {"bucket_by": "row_key", "buckets": buckets or max(parallelism(spark), 8)}
+        super().__init__(spark, path, schemas.CELL_UPDATES, surviving_updates, **layout)
 
     def current(self) -> DataFrame:
-        return current_cells(self.read())
+        """Each cell's ``value``, when it was ``written_at``, and its number of ``versions``."""
+        return self._current(self.read())
 
     def row(self, row_key: str) -> DataFrame:
-        """The current cells of one row, without merging the others."""
-        return current_cells(self.read().where(F.col("row_key") == row_key))
+        """The current cells of one row."""
+        in_bucket = F.col(BUCKET) == self.bucket_of(F.lit(row_key))
+        updates = self.read(BUCKET).where(in_bucket & (F.col("row_key") == row_key))
+        return break_ties(leading_versions(updates), updates)
+
+    def rows(self, keys: DataFrame) -> DataFrame:
+        """The current cells under each ``row_key`` of a table of any size. Repeats count once.
+
+        Only the buckets that hold one of the keys are read. A key without cells gives one row
+        that is otherwise null.
+        """
+        keys = materialize(keys.select("row_key").dropna().distinct())
+        buckets = [row[0] for row in keys.select(self.bucket_of("row_key")).distinct().collect()]
+        candidates = self.read(BUCKET).where(F.col(BUCKET).isin(buckets))
+        found = self._current(lookup_join(candidates, keys, ["row_key"], "left_semi"))
+        return keys.join(found, "row_key", "left")
+
+    def _current(self, updates: DataFrame) -> DataFrame:
+        return break_ties(stored(leading_versions(updates), "cells"), updates)
 
 
 class Warehouse:
@@ -89,6 +115,19 @@ class Warehouse:
         """Notices that were incomplete, or named no file or a damaged one."""
         return Table(self.spark, self.path("unusable_notices"), schemas.UNUSABLE_NOTICES)
 
+    @cached_property
+    def matched_files(self) -> Table:
+        """The files that each batch of notices named when it was first tried."""
+        return Table(self.spark, self.path("matched_files"), schemas.MATCHED_FILES)
+
+    @cached_property
+    def progress(self) -> KeyedTable:
+        """How far each partition of a broker has been ingested, and what it brought."""
+        sums = ["inputs", "input_bytes", "valid_records"]
+        merge = partial(add_up, keys=["topic", "partition_id"], sums=sums)
+        path = self.path("progress")
+        return KeyedTable(self.spark, path, schemas.PROGRESS, merge, compact_after=100)
+
     @cached_property
     def accounts(self) -> KeyedTable:
         """One row per user. A change adds likes, advances times and leaves null columns alone."""
