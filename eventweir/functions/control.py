@@ -20,7 +20,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def iterate(
     start: Column, unfinished: Callable[[Column], Column], step: Callable[[Column], Column]
 ) -> Column:
-    """Apply ``step`` to a state while it is ``unfinished``, for loops of up to 65,536 steps."""
+    """Apply ``step`` to a state while it is ``unfinished``. Over 65,810 steps are an error."""
 
     def take_step(state: Column, _: Column) -> Column:
         return F.when(unfinished(state), step(state)).otherwise(state)
@@ -29,4 +29,8 @@ def iterate(
         after_run = F.aggregate(F.array_repeat(F.lit(0), steps), state, take_step)
         return F.when(unfinished(state), after_run).otherwise(state)
 
-    return F.aggregate(F.lit(_RUNS), start, take_run)
+    def finish(state: Column) -> Column:
+        endless = F.raise_error(f"a loop has not ended after {sum(_RUNS)} steps")
+        return F.when(unfinished(state), endless).otherwise(state)
+
+    return F.aggregate(F.lit(_RUNS), start, take_run, finish)

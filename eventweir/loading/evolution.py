@@ -16,12 +16,9 @@ from eventweir.functions.json_values import (
 from eventweir.functions.text import ascii_lower
 from eventweir.operators.decode import valid_records
 from eventweir.schemas import Fields
-from eventweir.session import collect_at_most, materialize
+from eventweir.session import materialize
 from eventweir.sinks.table import Table
 
-# More new columns than these mean that a producer uses values as keys, which needs a person.
-MOST_NEW_COLUMNS = 10_000
-
 
 def infer_new_fields(messages: DataFrame, fields: Fields) -> DataFrame:
     """One row per undeclared key with a value, and the narrowest type that all its values fit.
@@ -57,7 +54,7 @@ def widen_for(messages: DataFrame, table: Table) -> DataFrame:
     fields = schemas.declared_fields(table.schema)
     report = materialize(infer_new_fields(messages, fields))
     added = report.where("added").select("field_name", "field_type")
-    types = dict(sorted(collect_at_most(added, MOST_NEW_COLUMNS, "new fields")))
+    types = dict(sorted(added.collect()))
     if types:
         table.widen(schemas.table_schema(schemas.extend(fields, types)))
     return report

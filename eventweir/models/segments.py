@@ -5,19 +5,17 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventweir.analytics.activity import user_events
+from eventweir.operators.sequence import numbered
 from eventweir.operators.skew import lookup_join
 from eventweir.session import materialize
 
-# Producers choose event names, so their number has no bound, while a model's size must have one.
-# This many of the most used names get a coordinate each, and the others share as many by hash.
-OWN_COORDINATES = 256
-
-_POINTS_PER_TASK = 200_000
+_POINTS_PER_TASK = 5_000
 _MOST_ITERATIONS = 300
 _MOST_STARTS = 10
 
@@ -29,47 +27,46 @@ def segment_users(raw: DataFrame, segments: int = 4, min_events: int = 10) -> Da
     """Give each user with enough events a ``segment``, and their ``distance`` from its centre.
 
     A user's profile holds each event name's share of their events. A centre is the mean of its
-    members' profiles.
+    members' profiles. Profiles are sparse, so a user costs only as much as the names that they have.
     """
     counts = materialize(user_events(raw).groupBy("user_uuid", "event_name").count())
     totals = counts.groupBy("user_uuid").agg(F.sum("count").alias("events"))
     shares = counts.join(totals.where(F.col("events") >= min_events), "user_uuid").withColumn(
         "share", F.col("count") / F.col("events")
     )
-    profiles = materialize(_profiles(shares))
-    model = _fit(profiles, segments)
+    names = materialize(numbered(counts.select("event_name").distinct(), ["event_name"], "index"))
+    profiles, features = materialize(_profiles(shares, names)), _as_vector(names.count())
+    model = _fit(profiles, features, segments)
     if model is None:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        assigned = model.transform(profiles.withColumn("features", array_to_vector("profile")))
-    return _with_distances(shares, assigned.select("user_uuid", "segment"))
-
-
-def _profiles(shares: DataFrame) -> DataFrame:
-    """Each user's shares as an array of one fixed length."""
-    usage = shares.groupBy("event_name").count().orderBy(F.desc("count"), "event_name")
-    names = [row.event_name for row in usage.take(OWN_COORDINATES)]
-    width = len(names) if len(names) < OWN_COORDINATES else 2 * OWN_COORDINATES
-    own = F.array_position(F.lit(names).cast("array<string>"), F.col("event_name")) - 1
-    shared = F.pmod(F.hash("event_name"), F.lit(OWN_COORDINATES)) + OWN_COORDINATES
-    share = F.sum("count") / F.col("events")
+        assigned = model.transform(profiles.withColumn("features", features))
+    return _with_distances(shares, materialize(assigned.select("user_uuid", "segment")))
+
+
+def _profiles(shares: DataFrame, names: DataFrame) -> DataFrame:
+    """Each user's shares with the ``index`` of their names, in that order."""
     return (
-        shares.withColumn("coordinate", F.when(own >= 0, own).otherwise(shared))
-        .groupBy("user_uuid", "events", "coordinate")
-        .agg(share.alias("share"))
+        lookup_join(shares, names, ["event_name"])
         .groupBy("user_uuid")
-        .agg(F.map_from_entries(F.collect_list(F.struct("coordinate", "share"))).alias("sparse"))
-        .select(
-            "user_uuid",
-            F.transform(
-                F.array_repeat(F.lit(0.0), width),
-                lambda zero, index: F.coalesce(F.col("sparse")[index], zero),
-            ).alias("profile"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("index", "share"))).alias("profile"))
+    )
+
+
+def _as_vector(size: int) -> Column:
+    """The ``profile`` as a sparse vector. Reading JSON is the only built-in way to make one."""
+    profile = F.col("profile")
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        profile["index"].alias("indices"),
+        profile["share"].alias("values"),
     )
+    text = F.to_json(F.struct(sparse.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
 
 
-def _fit(profiles: DataFrame, segments: int) -> KMeansModel | None:
+def _fit(profiles: DataFrame, features: Column, segments: int) -> KMeansModel | None:
     """A converged model that leaves no segment empty; none if there is nothing to tell apart."""
     distinct = profiles.groupBy("profile").count()
     size = distinct.count()
@@ -79,7 +76,7 @@ def _fit(profiles: DataFrame, segments: int) -> KMeansModel | None:
     points = materialize(
         distinct.repartition(math.ceil(size / _POINTS_PER_TASK), "profile")
         .sortWithinPartitions("profile")
-        .select(array_to_vector("profile").alias("features"), "count")
+        .select(features.alias("features"), "count")
     )
     kmeans = KMeans(
         k=min(segments, size), weightCol="count", predictionCol="segment", maxIter=_MOST_ITERATIONS
@@ -97,15 +94,15 @@ def _with_distances(shares: DataFrame, assigned: DataFrame) -> DataFrame:
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("size"))
     sums = members.groupBy("segment", "event_name").agg(F.sum("share").alias("sum"))
     centre = F.col("centre")
-    centres = (
-        sums.join(sizes, "segment")
-        .select("segment", "event_name", (F.col("sum") / F.col("size")).alias("centre"))
-        .withColumn("norm", F.sum(centre**2).over(Window.partitionBy("segment")))
+    centres = sums.join(sizes, "segment").select(
+        "segment", "event_name", (F.col("sum") / F.col("size")).alias("centre")
     )
+    # One row per segment, however many names there are.
+    norms = F.broadcast(centres.groupBy("segment").agg(F.sum(centre**2).alias("norm")))
     # A name that the user lacks adds the square of the centre's share, which the norm has covered.
     squared = F.max("norm") + F.sum((F.col("share") - centre) ** 2 - centre**2)
     return (
-        lookup_join(members, centres, ["segment", "event_name"])
+        lookup_join(members, centres.join(norms, "segment"), ["segment", "event_name"])
         .groupBy("user_uuid", "events", "segment")
         .agg(F.sqrt(F.greatest(F.round(squared, _DIGITS), F.lit(0.0))).alias("distance"))
     )

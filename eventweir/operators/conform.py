@@ -6,15 +6,22 @@ write, and can be set aside one by one.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir import schemas
-from eventweir.functions.json_values import as_integer, as_json, as_scalar_text, as_timestamp
+from eventweir.functions.json_values import (
+    as_integer,
+    as_json,
+    as_scalar_text,
+    as_timestamp,
+    is_present,
+)
 from eventweir.operators.decode import with_pinned
-from eventweir.schemas import Fields
+from eventweir.schemas import REST, Fields, table_schema
 
 _CONVERSIONS = {
     schemas.STRING: as_scalar_text,
@@ -24,18 +31,52 @@ _CONVERSIONS = {
     schemas.UNSUPPORTED: lambda value, text: F.lit(None).cast("string"),
 }
 
+# So many fields get an expression each. Any further ones share a loop over a record's own keys, so
+# that neither the plan nor the cost of a record grows with the width of the table.
+OWN_EXPRESSIONS = 64
+
 
 # Building these expressions takes longer than running a small batch, so each is built only once.
 @cache
 def typed_row(fields: Fields) -> Column:
-    """A decoded row as a struct of the table's columns. A value that does not fit gives null."""
+    """A decoded row as a struct for :func:`table_rows`. A value that does not fit gives null."""
     record, texts = F.col("record"), F.col("texts")
-    return F.struct(
-        *(
-            _CONVERSIONS[field.type](record[field.key], texts[field.key]).alias(field.column)
-            for field in fields
+    columns = [
+        _CONVERSIONS[field.type](record[field.key], texts[field.key]).alias(field.column)
+        for field in fields[:OWN_EXPRESSIONS]
+    ]
+    if rest := fields[OWN_EXPRESSIONS:]:
+        columns.append(F.to_json(_typed_values(rest), {"timeZone": "UTC"}).alias(REST))
+    return F.struct(*columns)
+
+
+def table_rows(judged: DataFrame, fields: Fields) -> DataFrame:
+    """The table's columns, from each typed ``row``."""
+    rows, rest = judged.select("row.*"), fields[OWN_EXPRESSIONS:]
+    if not rest:
+        return rows
+    by_key = table_schema(tuple(replace(field, column=field.key) for field in rest))
+    unpacked = F.inline(F.array(F.parse_json(REST).cast(by_key)))
+    return rows.select("*", unpacked.alias(*(field.column for field in rest)))
+
+
+@cache
+def _typed_values(fields: Fields) -> Column:
+    """A map of the values that a decoded row has for ``fields``, with null for each misfit."""
+    keys = {name: [field.key for field in fields if field.type == name] for name in _CONVERSIONS}
+
+    def convert(key: Column, value: Column) -> Column:
+        return F.coalesce(
+            *(
+                F.when(key.isin(own), _CONVERSIONS[name](value, None).cast("variant"))
+                for name, own in keys.items()
+                if own
+            )
         )
-    )
+
+    declared = [field.key for field in fields]
+    given = F.map_filter("record", lambda key, value: key.isin(declared) & is_present(value))
+    return F.transform_values(given, convert)
 
 
 @cache
@@ -48,12 +89,16 @@ def _undeclared_keys(fields: Fields) -> Column:
 @cache
 def _first_misfit(fields: Fields) -> Column:
     row, texts = F.col("row"), F.col("texts")
-    return F.coalesce(
+    first = F.coalesce(
         *(
             F.when(row[field.column].isNull() & texts[field.key].isNotNull(), field.key)
-            for field in sorted(fields, key=lambda field: field.key)
+            for field in sorted(fields[:OWN_EXPRESSIONS], key=lambda field: field.key)
         )
     )
+    if rest := fields[OWN_EXPRESSIONS:]:
+        misfits = F.map_filter(_typed_values(rest), lambda key, value: value.isNull())
+        return F.least(first, F.array_min(F.map_keys(misfits)))
+    return first
 
 
 def conform(records: DataFrame, fields: Fields) -> DataFrame:

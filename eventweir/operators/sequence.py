@@ -162,3 +162,13 @@ class Sequenced:
             .select(*slice_key, F.struct(*across).alias("_others"))
         )
         return rows.join(others, slice_key).withColumns(combined).drop("_others")
+
+
+def numbered(
+    rows: DataFrame, order: Sequence[str], name: str, weight: Column | None = None
+) -> DataFrame:
+    """Add as ``name`` how many rows precede each in ``order``, or how much ``weight``."""
+    weight = F.lit(1) if weight is None else weight
+    as_one = Sequenced.of(rows.withColumn("_all", F.lit(0)), ["_all"], order, hot=F.lit(True))
+    counted = as_one.measure(**{name: running_sum(weight)}).rows()
+    return counted.withColumn(name, F.col(name) - weight).drop("_all")

@@ -130,9 +130,7 @@ def test_next_event_prefers_own_habits_then_everyones_then_any(spark):
     assert predictions(asked) == {"odd": None, "new": None, "rare": None}
 
 
-@pytest.mark.parametrize("own_coordinates", [256, 12])
-def test_segments_are_converged_and_distances_exact(raw, typical_dir, monkeypatch, own_coordinates):
-    monkeypatch.setattr(segments, "OWN_COORDINATES", own_coordinates)
+def test_segments_are_converged_and_distances_exact(raw, typical_dir):
     events = sql_rows("SELECT user_uuid, event_name FROM user_events", typical_dir)
     counts = pd.DataFrame(events).value_counts().unstack(fill_value=0).sort_index()
     counts = counts[counts.sum(axis=1) >= 10]
@@ -155,6 +153,13 @@ def test_segments_do_not_depend_on_row_order(raw):
     )
 
 
+def test_profiles_that_differ_only_in_their_rarest_names_are_told_apart(spark):
+    common = [f"name {number}" for number in range(600)]
+    events = [(f"u{user}", name, 0) for user in range(4) for name in (*common, f"own {user}")]
+    result = segments.segment_users(history(spark, events))
+    assert rows_of(result, "segment", "distance") == [(segment, 0) for segment in range(4)]
+
+
 @pytest.mark.parametrize("names", ["aa", "aab", "aaaaaabcd"])
 def test_few_distinct_profiles_get_a_segment_each(spark, names):
     events = [(f"u{user}", name, 0) for user, name in enumerate(names) for _ in range(10 + user)]
