@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import (
+    DAY,
     HOUR,
     MICROS,
     MINUTE,
@@ -41,7 +42,7 @@ def delay_percentiles(messages: DataFrame) -> DataFrame:
 
 
 def backlog(messages: DataFrame) -> DataFrame:
-    """The queue at the end of each minute in which a message is published or first delivered.
+    """The queue at the end of each minute in which a message is published, waits or arrives.
 
     ``waiting`` counts the messages not yet delivered, and ``oldest_waiting`` is the earliest
     publish time among them: no window after it can be complete yet.
@@ -70,14 +71,24 @@ def backlog(messages: DataFrame) -> DataFrame:
             taken=sequence.running_sum(F.col("delivered") - F.col("published")),
             oldest=sequence.running_min(F.col("oldest_delivered")),
         )
-        .measure(later=sequence.previous("taken", "oldest"))
+        .measure(later=sequence.previous("taken", "oldest", "minute"))
     )
-    return later.rows().select(
-        period_stamp(F.col("minute")).alias("timestamp"),
-        "published",
-        "delivered",
-        F.coalesce("later.taken", F.lit(0)).alias("waiting"),
-        F.when(F.col("later.taken") > 0, F.col("later.oldest")).alias("oldest_waiting"),
+    minute, waits = F.col("minute"), F.col("later.taken") > 0
+    # The queue stays as it is until the next busy minute. That may be years away, so the quiet
+    # minutes are listed a day at a time.
+    last = F.when(waits, F.col("later.minute") - 1).otherwise(minute)
+    day, is_busy = DAY // MINUTE, F.col("shown") == minute
+    return (
+        later.rows()
+        .withColumn("from", F.explode(F.sequence(minute, last, F.lit(day))))
+        .withColumn("shown", F.explode(F.sequence("from", F.least(F.col("from") + day - 1, last))))
+        .select(
+            period_stamp(F.col("shown")).alias("timestamp"),
+            F.when(is_busy, F.col("published")).otherwise(0).alias("published"),
+            F.when(is_busy, F.col("delivered")).otherwise(0).alias("delivered"),
+            F.coalesce("later.taken", F.lit(0)).alias("waiting"),
+            F.when(waits, F.col("later.oldest")).alias("oldest_waiting"),
+        )
     )
 
 
@@ -114,13 +125,11 @@ def late_losses(
 ) -> DataFrame:
     """For each candidate delay, the records and minute rollups that closing windows would harm.
 
-    The arrivals are never sorted. Each minute gets one closing instant per delay instead, and a
-    record is late if it was delivered after that.
+    The arrivals are neither sorted nor stored. A first pass gives each minute one closing instant
+    per delay, and a second counts the records that were delivered after it.
     """
-    arrivals = materialize(
-        valid_records(messages).select(
-            "event", period_number("publish_time", MINUTE).alias("minute"), "delivery_time"
-        )
+    arrivals = valid_records(messages).select(
+        "event", period_number("publish_time", MINUTE).alias("minute"), "delivery_time"
     )
     late = (
         F.count_if(F.col("delivery_time") > F.col("closed_at")[delay]).alias(f"late_{delay}")
@@ -148,11 +157,8 @@ def late_losses(
 
 def _closing_times(arrivals: DataFrame, delay_minutes: Sequence[int]) -> DataFrame:
     """Per minute, a map from each delay to the first delivery that is new enough to close it."""
-    firsts = (
-        arrivals.groupBy("minute")
-        .agg(F.min("delivery_time").alias("delivered"))
-        .withColumn("delay", F.explode(F.lit(list(delay_minutes))))
-    )
+    minutes = materialize(arrivals.groupBy("minute").agg(F.min("delivery_time").alias("delivered")))
+    firsts = minutes.withColumn("delay", F.explode(F.lit(list(delay_minutes))))
     closers = firsts.withColumn("minute", F.col("minute") - F.col("delay") - 1)
     newest_first = Window.partitionBy("delay").orderBy(F.desc("minute"))
     return (

@@ -81,20 +81,24 @@ def stratified_sample(stored: DataFrame, size: int = 20, seed: int = 0) -> DataF
 
 
 def payload_patterns(stored: DataFrame) -> DataFrame:
-    """Group the payloads that could not be decoded into patterns, with counts and an example.
+    """Group the letters that cannot be decoded into patterns, with counts and an example.
+
+    These are the letters whose innermost text fails decoding today, whether it is wrapped or is
+    itself cut off. Rollup records, which have no name and never were payloads, are left out.
 
     Ids, numbers and quoted values are masked first. Texts with the same punctuation are then
     compared word by word, and a word that is far rarer at its place than the text's other words
     becomes a wildcard. Payloads that break off inside their JSON share one pattern. ``reason`` is
-    what decoding finds wrong with the example today, which may be ``none``.
+    what decoding finds wrong with the example.
     """
     opened = decode(unwrap(stored))
     wraps_null = is_wrapper(F.col("record")) & ~is_present(F.col("record")[WRAPPER_KEY])
     payload = F.when(~wraps_null, F.col("payload"))
-    reason = F.when(wraps_null, "malformed_json").otherwise(F.coalesce("reason", F.lit("none")))
+    reason = F.when(wraps_null, "malformed_json").otherwise(F.col("reason"))
+    is_rollup = (F.col("wrappers") == 0) & F.col("record")["total"].isNotNull()
     gaps = F.split("form", _WORD)
     forms = materialize(
-        opened.where((F.col("wrappers") > 0) | wraps_null)
+        opened.where(~is_valid() & ~is_rollup)
         .select("failed_at", payload.alias("payload"), reason.alias("reason"))
         .groupBy(_masked(F.col("payload")).alias("form"))
         .agg(

@@ -12,6 +12,7 @@ from eventweir.analytics.activity import attributable, user_events
 from eventweir.functions.times import MICROS, micros_between, period_number, utc_day
 from eventweir.operators import sequence
 from eventweir.operators.sequence import Sequenced
+from eventweir.operators.sessions import with_session_number
 from eventweir.operators.skew import hot_keys
 from eventweir.vocabulary import SESSION_GAP_SECONDS
 
@@ -22,26 +23,18 @@ EVENT_ORDER = ("event_time", "event_uuid", "event_name")
 def sessions(raw: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Cut each user's events wherever more than ``gap_seconds`` pass, and describe each session.
 
-    No session can end inside a time slot as long as the gap. So only slots are put in order and
-    numbered, and a user's cost there depends on the calendar, not on their number of events.
+    No session can end inside a time slot as long as the gap. So only one row per slot and name is
+    put in order, and a user's cost there depends on the calendar, not on their number of events.
     """
-    slot_key = ["user_uuid", "slot"]
-    slot = period_number("event_time", gap_seconds)
-    slots = Window.partitionBy("user_uuid").orderBy("slot")
-    continues = micros_between(F.lag("last").over(slots), "first") <= gap_seconds * MICROS
-    numbers = (
-        attributable(raw)
-        .groupBy("user_uuid", slot.alias("slot"))
-        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        .withColumn("starts", F.when(continues, 0).otherwise(1))
-        .select(*slot_key, F.sum("starts").over(slots).alias("session_number"))
-    )
-    event = F.struct(*EVENT_ORDER)
-    return (
+    event, slot = F.struct(*EVENT_ORDER), period_number("event_time", gap_seconds)
+    stretches = (
         user_events(raw)
-        .groupBy("user_uuid", slot.alias("slot"), "event_name")
+        .groupBy("user_uuid", slot, "event_name")
         .agg(F.count("*").alias("events"), F.min(event).alias("first"), F.max(event).alias("last"))
-        .join(numbers, slot_key)
+        .withColumns({"from": F.col("first.event_time"), "to": F.col("last.event_time")})
+    )
+    return (
+        with_session_number(stretches, F.col("from"), F.col("to"), gap_seconds)
         .groupBy("user_uuid", "session_number")
         .agg(
             F.min("first.event_time").alias("started_at"),

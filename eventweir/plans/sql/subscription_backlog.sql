@@ -4,12 +4,12 @@ WITH journeys AS (
     FROM messages
     GROUP BY message_id, publish_time
 ), moments AS (
-    SELECT came AS moment FROM journeys UNION SELECT went FROM journeys
+    SELECT *, unnest(generate_series(came, went, INTERVAL 1 MINUTE)) AS moment FROM journeys
 )
 SELECT moment + INTERVAL 59 SECOND AS "timestamp",
        count(*) FILTER (came = moment) AS published,
        count(*) FILTER (went = moment) AS delivered,
        count(*) FILTER (went > moment) AS waiting,
        min(publish_time) FILTER (went > moment) AS oldest_waiting
-FROM moments JOIN journeys ON moment BETWEEN came AND went
+FROM moments
 GROUP BY moment

@@ -5,12 +5,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from eventweir.analytics import activity, failures, traffic
+from eventweir.analytics import activity, delivery, failures, traffic
 from eventweir.operators import bloom
 from eventweir.plans import live, monitoring, product
 from eventweir.sources.dataset import read_table
+from tests import plain_rules
 from tests.compare import rows_of, sql_rows
-from tests.tables import START, at, event, frame, wrapped
+from tests.tables import DAY, START, at, event, frame, message, wrapped
 
 
 def is_close(estimate, exact):
@@ -158,13 +159,14 @@ def test_each_faulty_producer_gets_one_pattern(spark):
     payloads += [event("a")[:end] for end in range(1, 30)]
     payloads += [event(7, user=host) for host in hosts] + [None, "", " \n"]
     letters = [(at(n), wrapped(payload, 1 + n % 3)) for n, payload in enumerate(payloads)]
-    letters.append((at(0), event("a refused record, which is no wrapper")))
+    decodable = [event("refused"), wrapped(event("passes today"), 2), '{"event":"a","total":1}']
+    letters += [(at(0), data) for data in (*decodable, wrapped("a letter that is cut off")[:-4])]
     patterns = failures.payload_patterns(frame(spark, "dead_letter_history", letters)).toArrow()
     assert dict(rows_of(patterns, "pattern", "letters")) == {
         "relay <*> gave up after <number> ms": 12,
         "disk <*> is almost full at night": 6,
         '{"Name": <number>, "UUID": "<text>", "UserUUID": "<text>"}': 6,
-        "(JSON that breaks off)": 29,
+        "(JSON that breaks off)": 30,
         "(blank)": 2,
         "(null)": 1,
     }
@@ -172,9 +174,26 @@ def test_each_faulty_producer_gets_one_pattern(spark):
 
 
 def test_patterns_are_few_and_cover_every_undecodable_letter(spark, large_dir):
-    undecodable = """
-        SELECT count(*) FROM dead_letter_history JOIN judged_objects ON payload = failed_data
-        WHERE is_wrapper"""
-    counts = monitoring.cluster_bad_payloads(spark, large_dir).toArrow()["letters"].to_pylist()
-    assert [(sum(counts),)] == sql_rows(undecodable, large_dir)
+    def is_undecodable(text, wrapped=False):
+        record = plain_rules.parse(text)
+        if record and record.keys() == {"json"} and isinstance(record["json"], str):
+            return is_undecodable(record["json"], True)
+        is_rollup = not wrapped and "total" in (record or {})
+        return plain_rules.decode_failure(record) is not None and not is_rollup
+
+    stored = rows_of(read_table(spark, large_dir, "dead_letter_history"), "failed_data")
+    patterns = rows_of(monitoring.cluster_bad_payloads(spark, large_dir), "letters", "reason")
+    counts, reasons = zip(*patterns)
+    assert sum(counts) == sum(is_undecodable(text) for (text,) in stored)
+    assert set(reasons) == {"malformed_json", "missing_key", "invalid_key"}
     assert len(counts) < sum(counts) / 50
+
+
+def test_message_that_waits_for_days_shows_in_every_minute(spark):
+    rows = [message(1, 30, None, delay=2 * DAY), message(2, 3 * DAY, None)]
+    waiting = [(at(60 * minute + 59), int(minute == 0), 0, 1, at(30)) for minute in range(2880)]
+    assert rows_of(delivery.backlog(frame(spark, "messages", rows))) == [
+        *waiting,
+        (at(2 * DAY + 59), 0, 1, 0, None),
+        (at(3 * DAY + 59), 1, 1, 0, None),
+    ]
