@@ -3,19 +3,30 @@
 from __future__ import annotations
 
 import argparse
+import hashlib
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from eventweir import plans
+from eventweir.filesystem import Location
 from eventweir.loading.backfill import backfill
 from eventweir.loading.maintenance import compact_raw
-from eventweir.loading.records import LoadOptions, merge_sources, producer_clock, publish_clock
+from eventweir.loading.records import (
+    PROGRESS,
+    LoadOptions,
+    merge_sources,
+    producer_clock,
+    publish_clock,
+)
 from eventweir.session import build_session
+from eventweir.sinks.publish import publish_messages
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
+from eventweir.sources.folder import WatchedFolder
 from eventweir.streaming.ingest import Ingestion, drain
+from eventweir.transport import open_transport
 
 CLOCKS = {"publish": publish_clock, "producer": producer_clock}
 
@@ -35,22 +46,34 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--bucket-root", help="where announced files lie (default: with the logs)")
     files.add_argument("--skip-unusable-notices", action="store_true", help="record them and go on")
+    broker = argparse.ArgumentParser(add_help=False)
+    broker.add_argument("--broker", help="kafka://<servers> or a folder of records (default: logs)")
+    load = argparse.ArgumentParser(add_help=False)
+    load.add_argument("--source", required=True, help="the folder to read")
+    load.add_argument("--batch", type=int, default=0, help="a new number loads the source anew")
 
-    ingest = commands.add_parser("ingest", parents=[root, files], help=_ingest.__doc__)
+    publish = commands.add_parser("publish", parents=[root, load, broker], help=_publish.__doc__)
+    publish.set_defaults(command=_publish)
+
+    ingest = commands.add_parser("ingest", parents=[root, files, broker], help=_ingest.__doc__)
+    ingest.add_argument("--watch", help="read the files that land in this folder instead")
     ingest.add_argument("--interval", help="keep running, with a batch every '30 seconds' or so")
     ingest.add_argument("--max-bytes-per-batch", type=int, help="default: 128 MB per task")
     ingest.set_defaults(command=_ingest)
 
     commands.add_parser("drain", parents=[root], help=_drain.__doc__).set_defaults(command=_drain)
 
-    rebuild = commands.add_parser("backfill", parents=[root, files], help=_backfill.__doc__)
-    rebuild.add_argument("--source", required=True, help="the warehouse whose logs to read")
+    rebuild = commands.add_parser("backfill", parents=[root, load, files], help=_backfill.__doc__)
     rebuild.add_argument("--clock", choices=CLOCKS, default="producer", help="the rollups' time")
     rebuild.set_defaults(command=_backfill)
 
     compact = commands.add_parser("compact", parents=[root], help=_compact.__doc__)
     compact.set_defaults(command=_compact)
 
+    lookup = commands.add_parser("lookup", parents=[root], help=_lookup.__doc__)
+    lookup.add_argument("row_key", help="the event's id")
+    lookup.set_defaults(command=_lookup)
+
     commands.add_parser("jobs", help=_jobs.__doc__).set_defaults(command=_jobs)
 
     run = commands.add_parser("run", help=_run.__doc__)
@@ -61,13 +84,27 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    """Publish the typed events of a Parquet table as live messages."""
+    warehouse = Warehouse(_session(), arguments.root)
+    events = warehouse.spark.read.parquet(arguments.source)
+    transport = open_transport(warehouse, arguments.broker)
+    publish_messages(events, warehouse, _batch("publish", arguments), transport)
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
-    """Stream the warehouse's messages and announced files into its tables."""
+    """Stream messages and announced files into the warehouse's tables."""
+    warehouse, options = Warehouse(_session(), arguments.root), _load_options(arguments)
+    if arguments.broker:
+        options = replace(options, outputs=options.outputs | {PROGRESS})
+    watched = arguments.watch
     job = Ingestion(
-        Warehouse(_session(), arguments.root),
-        _load_options(arguments),
+        warehouse,
+        options,
+        inputs=watched and WatchedFolder(warehouse.spark, watched, warehouse.path("uploads")),
         interval=arguments.interval,
         max_bytes_per_batch=arguments.max_bytes_per_batch,
+        transport=open_transport(warehouse, arguments.broker),
     )
     try:
         job.wait()
@@ -86,7 +123,9 @@ def _backfill(arguments: argparse.Namespace) -> None:
     source = Warehouse(spark, arguments.source)
     options = replace(_load_options(arguments), window_clock=CLOCKS[arguments.clock])
     inputs = merge_sources(source.messages.retained(), source.notices.retained(), source, options)
-    backfill(inputs, Warehouse(spark, arguments.root), Batch("backfill"), options)
+    target = Warehouse(spark, arguments.root)
+    if not backfill(inputs, target, _batch("backfill", arguments), options):
+        print(f"skipped: {source.root} was already loaded as batch {arguments.batch}")
 
 
 def _compact(arguments: argparse.Namespace) -> None:
@@ -97,6 +136,13 @@ def _compact(arguments: argparse.Namespace) -> None:
     print(*warehouse.raw.retired_folders(), *warehouse.cells.retired_folders(), sep="\n")
 
 
+def _lookup(arguments: argparse.Namespace) -> None:
+    """Print the current cells of one event."""
+    cells = Warehouse(_session(), arguments.root).cells.row(arguments.row_key)
+    for cell in sorted(cells.collect()):
+        print(f"{cell.family}:{cell.qualifier}\t{cell.value}")
+
+
 def _jobs(arguments: argparse.Namespace) -> None:
     """List the ready-made jobs."""
     for name, job in plans.jobs().items():
@@ -112,6 +158,12 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _batch(command: str, arguments: argparse.Namespace) -> Batch:
+    """Each source is a writer of its own, so that one is never taken for a repeat of another."""
+    source = Location(_session(), arguments.source).qualified()
+    return Batch(f"{command}-{hashlib.sha256(source.encode()).hexdigest()[:16]}", arguments.batch)
+
+
 def _load_options(arguments: argparse.Namespace) -> LoadOptions:
     strict = not arguments.skip_unusable_notices
     return LoadOptions(strict_notices=strict, bucket_root=arguments.bucket_root)

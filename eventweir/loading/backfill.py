@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from eventweir.loading.records import LoadOptions, load_batch, write_rollups
+from eventweir.loading.parts import read_uploads, split_rows, work_folder
+from eventweir.loading.records import LoadOptions, load_parts, write_rollups
 from eventweir.operators.rollups import label_tallies
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
@@ -12,20 +13,30 @@ from eventweir.sinks.warehouse import Warehouse
 
 def backfill(
     inputs: DataFrame, warehouse: Warehouse, batch: Batch, options: LoadOptions = LoadOptions()
-) -> None:
+) -> bool:
     """Load everything as the stream would, but with no record late and no window left open.
 
     ``inputs`` are messages or the result of ``merge_sources``. ``options.window_clock`` decides
-    whether to count by publish time or by the producer's time. Running the same batch again
-    finishes an interrupted backfill and doubles nothing.
+    whether to count by publish time or by the producer's time. Input of any size is loaded in
+    parts of ``options.part_bytes``. Running the same batch again finishes an interrupted backfill
+    and doubles nothing, so other input needs another batch. Batches may come in any order, and
+    their counts add up in ``warehouse.rollups.current()``.
 
-    The decoded input is cached for the writes. If it outgrows the executors' disks, load it as
-    numbered batches, such as one per day; their counts add up in ``warehouse.rollups.current()``.
+    Returns ``False`` if an earlier run had already finished this batch.
     """
 
     def write_tallies(tallies: DataFrame, batch: Batch) -> None:
         # Refused rollups need a batch of their own in the dead-letter table.
-        own_batch = Batch(f"{batch.writer}.rollups", batch.number)
-        write_rollups(label_tallies(tallies, options.window_seconds), warehouse, own_batch)
-
-    load_batch(inputs, warehouse, batch, options, write_tallies)
+        write_rollups(label_tallies(tallies, options.window_seconds), warehouse, batch / "rollups")
+
+    strict, limit = options.strict_notices, options.part_bytes
+    parts = [
+        part
+        for rows, own_batch in split_rows(inputs, warehouse, batch, limit)
+        for part in read_uploads(rows, warehouse, own_batch, strict, limit)
+    ]
+    load_parts(parts, warehouse, batch, options, write_tallies)
+    mark = work_folder(warehouse, batch) / "finished"
+    is_new = not mark.exists()
+    mark.make_folder()
+    return is_new

@@ -9,21 +9,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from eventweir.loading.parts import split_rows
 from eventweir.loading.records import offer_records
 from eventweir.operators.decode import valid_records
 from eventweir.schemas import Fields, declare, table_schema
-from eventweir.session import cached, collect_at_most
+from eventweir.session import cached
 from eventweir.sinks.table import Batch, Table
 from eventweir.sinks.warehouse import Warehouse
 
-MOST_DECLARED_FIELDS = 100_000
-
 
 def read_declarations(declared: DataFrame) -> dict[str, Fields]:
     """The fields of each table in rows of ``schema_name``, ``field_name`` and ``field_type``."""
     columns = declared.select("schema_name", "field_name", "field_type")
     types: dict[str, dict[str, str]] = defaultdict(dict)
-    for name, key, field_type in sorted(collect_at_most(columns, MOST_DECLARED_FIELDS, "fields")):
+    for name, key, field_type in sorted(columns.collect()):
         types[name][key] = field_type
     return {name: declare(fields) for name, fields in types.items()}
 
@@ -36,17 +35,18 @@ def load_tables(
 ) -> dict[str, Table]:
     """Offer every valid record to every declared table, creating those that are missing.
 
-    Messages are parsed once for all tables. What a table refuses becomes a dead letter whose stage
-    is the table's name.
+    Messages are parsed once for all tables, a part of bounded size at a time. What a table refuses
+    becomes a dead letter whose stage is the table's name.
     """
-    tables = {}
-    with cached(valid_records(messages).select("record", "texts")) as records:
-        for name, fields in declarations.items():
-            folder = _folder_name(name)
-            table = Table(warehouse.spark, warehouse.path(f"tables/{folder}"), table_schema(fields))
-            own_batch = Batch(f"{batch.writer}.{folder}", batch.number)
-            offer_records(records, table, warehouse.dead_letters, name, own_batch)
-            tables[name] = table
+    spark, folders = warehouse.spark, {name: _folder_name(name) for name in declarations}
+    tables = {
+        name: Table(spark, warehouse.path(f"tables/{folders[name]}"), table_schema(fields))
+        for name, fields in declarations.items()
+    }
+    for rows, part in split_rows(messages, warehouse, batch):
+        with cached(valid_records(rows).select("record", "texts")) as records:
+            for name, table in tables.items():
+                offer_records(records, table, warehouse.dead_letters, name, part / folders[name])
     return tables
 
 

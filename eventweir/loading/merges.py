@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventweir import vocabulary
 from eventweir.functions.times import last_second
-from eventweir.operators.conform import conform
+from eventweir.operators.conform import conform, table_rows
 from eventweir.operators.dead_letters import failures, letters
 from eventweir.operators.decode import (
     decode,
@@ -23,7 +23,7 @@ from eventweir.operators.merging import keep_first
 from eventweir.operators.notices import file_lines
 from eventweir.operators.skew import absent_from
 from eventweir.schemas import declared_fields
-from eventweir.session import cached
+from eventweir.session import stored
 from eventweir.sinks.table import Batch, KeyedTable, Table
 from eventweir.sinks.warehouse import Warehouse
 
@@ -44,13 +44,15 @@ def insert_unseen_events(messages: DataFrame, warehouse: Warehouse, batch: Batch
     lacks_id = refusal.isNull() & (F.coalesce("row.event_uuid", F.lit("")) == "")
     failed = failures({"raw": refusal, "merge": F.when(lacks_id, "missing_uuid")})
     order = ["publish_time", "message_id", "payload"]
-    judged = conform(decode(messages), declared_fields(warehouse.raw.schema))
-    with cached(judged.select(*order, "row", failed.alias("failures"))) as rows:
-        warehouse.dead_letters.append(letters(rows, F.current_timestamp()), batch)
-        usable = rows.where(F.col("failures").isNull()).select("row.event_uuid", *order, "row")
-        earliest = keep_first(usable, ["event_uuid"], order)
-        unseen = absent_from(earliest, warehouse.raw.read(), ["event_uuid"])
-        warehouse.raw.append(unseen.select("row.*"), batch)
+    fields = declared_fields(warehouse.raw.schema)
+    judged = conform(decode(messages), fields).select(*order, "row", failed.alias("failures"))
+    # The earliest record is sought among all, so the input is stored and not cached in parts.
+    rows = stored(judged, "judged")
+    warehouse.dead_letters.append(letters(rows, F.current_timestamp()), batch)
+    usable = rows.where(F.col("failures").isNull()).select("row.event_uuid", *order, "row")
+    earliest = keep_first(usable, ["event_uuid"], order)
+    unseen = absent_from(earliest, warehouse.raw.read(), ["event_uuid"])
+    warehouse.raw.append(table_rows(unseen, fields), batch)
 
 
 def add_late_files(files: DataFrame, warehouse: Warehouse, batch: Batch) -> None:

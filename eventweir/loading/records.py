@@ -5,25 +5,27 @@ The streaming ingestion and the backfill both come through here, so they cannot
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import MINUTE
+from eventweir.loading.parts import Part, read_uploads, work_folder
 from eventweir.operators.cells import FAMILY, ROW_KEY_FIELD, cell_updates, with_row_key
-from eventweir.operators.conform import conform
+from eventweir.operators.conform import conform, table_rows
 from eventweir.operators.dead_letters import failures, letters
 from eventweir.operators.decode import EVENT_KEY, decode, is_valid, producer_time, with_record
-from eventweir.operators.rollups import rollup_payload, tally
+from eventweir.operators.rollups import TALLIES, rollup_payload, tally
 from eventweir.schemas import ROLLUP_FIELDS, declared_fields
 from eventweir.session import cached
 from eventweir.sinks.table import Batch, Table
 from eventweir.sinks.warehouse import Warehouse
-from eventweir.sources.buckets import noticed_lines
+from eventweir.sources import kafka
+from eventweir.sources.buckets import announced
 
-RAW, CELLS, ROLLUPS = "raw", "cells", "rollups"
+RAW, CELLS, ROLLUPS, PROGRESS = "raw", "cells", "rollups", "progress"
 
 
 def publish_clock() -> Column:
@@ -42,7 +44,8 @@ class LoadOptions:
 
     Attributes:
         outputs: Which of ``raw``, ``cells`` and ``rollups`` to maintain. They are independent:
-            a record that one refuses still reaches the others.
+            a record that one refuses still reaches the others. With a broker as the transport,
+            ``progress`` may be added.
         event_key: The field that every record needs, and that rollups count by.
         row_key_field: The field, in any letter case, that keys the cell table.
         family: The column family of the cells.
@@ -52,6 +55,10 @@ class LoadOptions:
         failure_clock: The time that stamps the dead letters of an input row.
         strict_notices: Whether an unusable notice fails the job or is recorded.
         bucket_root: Where announced files lie, if not in the warehouse.
+        part_bytes: How much of a batch's files, or of a backfill's input, is loaded at a time.
+            By default 128 MB for every task.
+        state_partitions: Over how many tasks a new stream spreads its open windows. By default
+            an eighth of the cluster, as each costs a commit in every batch.
     """
 
     outputs: frozenset[str] = frozenset({RAW, CELLS, ROLLUPS})
@@ -64,23 +71,24 @@ class LoadOptions:
     failure_clock: Callable[[], Column] = F.current_timestamp
     strict_notices: bool = True
     bucket_root: str | None = None
+    part_bytes: int | None = None
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
-        if unknown := self.outputs - {RAW, CELLS, ROLLUPS}:
+        if unknown := self.outputs - {RAW, CELLS, ROLLUPS, PROGRESS}:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
 
 
 def merge_sources(
     messages: DataFrame, notices: DataFrame, warehouse: Warehouse, options: LoadOptions
 ) -> DataFrame:
-    """Live messages and the lines of announced files as one input, batch or streaming.
+    """Live messages and announced uploads as one input, batch or streaming. Repeats are kept.
 
-    Repeats are kept. Live messages are the rows without a ``file_path``.
+    The files are not read yet; :func:`~eventweir.loading.parts.read_uploads` does that for a batch.
     """
-    root = options.bucket_root or warehouse.bucket_root
-    lines = noticed_lines(notices, root, options.strict_notices)
+    uploads = announced(notices, options.bucket_root or warehouse.bucket_root)
     live = messages.select("message_id", "publish_time", "payload")
-    return live.unionByName(lines, allowMissingColumns=True)
+    return live.unionByName(uploads, allowMissingColumns=True)
 
 
 def set_aside_unusable(inputs: DataFrame, warehouse: Warehouse, batch: Batch) -> DataFrame:
@@ -92,29 +100,65 @@ def set_aside_unusable(inputs: DataFrame, warehouse: Warehouse, batch: Batch) ->
     return inputs.where(F.col("problem").isNull())
 
 
-def load_batch(
-    inputs: DataFrame,
+def load_batch(inputs: DataFrame, warehouse: Warehouse, batch: Batch, options: LoadOptions) -> None:
+    """Load one batch of a stream, and add its counts to the warehouse's tally log."""
+    parts = read_uploads(inputs, warehouse, batch, options.strict_notices, options.part_bytes)
+    load_parts(parts, warehouse, batch, options, warehouse.tallies.append)
+    if PROGRESS in options.outputs:
+        warehouse.progress.upsert(kafka.positions(inputs, _holds("root", inputs)), batch / "ends")
+
+
+def load_parts(
+    parts: Sequence[Part],
     warehouse: Warehouse,
     batch: Batch,
     options: LoadOptions,
-    write_tallies: Callable[[DataFrame, Batch], None] | None = None,
+    write_tallies: Callable[[DataFrame, Batch], None],
 ) -> None:
-    """Decode ``inputs`` once and write them to each output, skipping tables that have the batch.
+    """Decode each part once and write it to each output, skipping the tables that have it.
 
-    The batch's counts per window go to ``write_tallies``, by default the warehouse's tally log.
-    Bad input never raises an error. A write that fails does, the dead letters' included.
+    The counts per window go to ``write_tallies`` for all parts together, so that no part makes
+    another late. Bad input never raises an error. A write that fails does, the dead letters' too.
     """
+    if len(parts) == 1:
+        _load_part(*parts[0], warehouse, options, lambda counts, _: write_tallies(counts, batch))
+        return
+    held = Table(warehouse.spark, (work_folder(warehouse, batch) / "tallies").path, TALLIES)
+    for part in parts:
+        _load_part(*part, warehouse, options, held.append)
+    if ROLLUPS in options.outputs:
+        write_tallies(tally(held.read(), "latest", options.window_seconds, "total"), batch)
+
+
+def _load_part(
+    inputs: DataFrame,
+    batch: Batch,
+    warehouse: Warehouse,
+    options: LoadOptions,
+    write_tallies: Callable[[DataFrame, Batch], None],
+) -> None:
     with cached(_route(inputs, warehouse, options)) as everything:
         routed = set_aside_unusable(everything, warehouse, batch)
         valid = routed.where(is_valid())
         if RAW in options.outputs:
-            warehouse.raw.append(valid.where(F.col("refusal").isNull()).select("row.*"), batch)
+            fitting = valid.where(F.col("refusal").isNull())
+            warehouse.raw.append(table_rows(fitting, declared_fields(warehouse.raw.schema)), batch)
         if CELLS in options.outputs:
             warehouse.cells.upsert(cell_updates(valid, options.family), batch)
         warehouse.dead_letters.append(letters(routed, F.col("failed_at")), batch)
         if ROLLUPS in options.outputs:
-            write = write_tallies or warehouse.tallies.append
-            write(tally(valid, "window_time", options.window_seconds), batch)
+            write_tallies(tally(valid, "window_time", options.window_seconds), batch)
+        if PROGRESS in options.outputs:
+            volumes = routed.groupBy(*kafka.partition_key(F.col("from_file"))).agg(
+                F.count("*").alias("inputs"),
+                F.sum("input_bytes").alias("input_bytes"),
+                F.count_if(is_valid()).alias("valid_records"),
+            )
+            warehouse.progress.upsert(volumes, batch)
+
+
+def _holds(column: str, rows: DataFrame) -> Column:
+    return F.col(column).isNotNull() if column in rows.columns else F.lit(False)
 
 
 def _route(inputs: DataFrame, warehouse: Warehouse, options: LoadOptions) -> DataFrame:
@@ -122,7 +166,7 @@ def _route(inputs: DataFrame, warehouse: Warehouse, options: LoadOptions) -> Dat
     rows = decode(inputs, options.event_key)
     kept = ["event", options.failure_clock().alias("failed_at")]
     refusals = {}
-    if "problem" in inputs.columns or CELLS in options.outputs:
+    if "problem" in inputs.columns or options.outputs & {CELLS, PROGRESS}:
         kept += ["message_id", "publish_time"]
     if "problem" in inputs.columns:
         kept += ["target", "problem"]
@@ -136,6 +180,9 @@ def _route(inputs: DataFrame, warehouse: Warehouse, options: LoadOptions) -> Dat
         refusals[CELLS] = F.when(F.col("row_key").isNull(), "invalid_row_key")
     if ROLLUPS in options.outputs:
         kept.append(options.window_clock().alias("window_time"))
+    if PROGRESS in options.outputs:
+        kept.append(_holds("file_path", inputs).alias("from_file"))
+        kept.append(F.octet_length("payload").alias("input_bytes"))
     return rows.select(*kept, failures(refusals).alias("failures"))
 
 
@@ -147,14 +194,14 @@ def offer_records(
     Every row of ``records`` is computed even if both tables have the batch already, as a stateful
     stream needs in order to commit its state.
     """
-    refused = F.col("refusal").isNotNull()
-    judged = conform(records, declared_fields(table.schema)).select(
+    refused, fields = F.col("refusal").isNotNull(), declared_fields(table.schema)
+    judged = conform(records, fields).select(
         "row", "refusal", F.when(refused, F.to_json("record")).alias("data")
     )
     with cached(judged):
         offered, refusals = judged.agg(F.count("*"), F.count("refusal")).first()
         if refusals < offered:
-            table.append(judged.where(~refused).select("row.*"), batch)
+            table.append(table_rows(judged.where(~refused), fields), batch)
         if refusals:
             rejects = judged.where(refused).select(
                 F.current_timestamp().alias("timestamp"),

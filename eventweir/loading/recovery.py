@@ -1,21 +1,26 @@
-"""Recovering what the ingestion missed: dead letters, late records and unannounced files."""
+"""Recovering what the ingestion missed: dead letters, late records, files and cells."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.times import MINUTE
-from eventweir.operators.conform import typed_row
+from eventweir.functions.text import named
+from eventweir.functions.times import MICROS, MINUTE
+from eventweir.operators.cells import CELL_KEY, FAMILY, cell_versions, imported_updates
+from eventweir.operators.conform import table_rows, typed_row
 from eventweir.operators.dead_letters import unwrap
 from eventweir.operators.decode import decode, is_valid
+from eventweir.operators.merging import keep_last
 from eventweir.operators.notices import file_loads, upload_attributes
 from eventweir.operators.rollups import label_tallies
-from eventweir.schemas import declared_fields
+from eventweir.operators.skew import absent_from
+from eventweir.schemas import TIMESTAMP, Field, declared_fields
 from eventweir.session import materialize
-from eventweir.sinks.publish import publish
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
+from eventweir.streaming.batches import committed_watermark
+from eventweir.transport import Logs, Transport
 
 
 def recover_letters(stored: DataFrame, warehouse: Warehouse, batch: Batch) -> DataFrame:
@@ -36,7 +41,7 @@ def recover_letters(stored: DataFrame, warehouse: Warehouse, batch: Batch) -> Da
         )
     )
     recovered = F.col("reason").isNull()
-    warehouse.raw.append(judged.where(recovered).select("row.*"), batch)
+    warehouse.raw.append(table_rows(judged.where(recovered), fields), batch)
     letter = {"timestamp": F.col("failed_at"), "stage": F.lit("replay")}
     warehouse.dead_letters.append(judged.where(~recovered).withColumns(letter), batch)
     outcome = F.when(recovered, "recovered").otherwise("still_dead")
@@ -46,21 +51,60 @@ def recover_letters(stored: DataFrame, warehouse: Warehouse, batch: Batch) -> Da
 def count_late_records(warehouse: Warehouse, batch: Batch, window_seconds: int = MINUTE) -> None:
     """Add to the rollups the records that reached the ingestion after their window had closed.
 
-    The tally log counts every record, late or not, so no message is read again. Only windows up to
-    the newest written one are corrected, which makes this safe while the ingestion runs.
+    The tally log counts every record, late or not, so no message is read again. Only the windows
+    behind the committed watermark are corrected, which makes this safe while the ingestion runs.
     """
+    watermark = committed_watermark(warehouse.spark, warehouse.checkpoint("rollups"))
     written = warehouse.rollups.read()
     tallied = label_tallies(warehouse.tallies.read(), window_seconds)
-    closed = tallied.where(F.col("timestamp") <= written.agg(F.max("timestamp")).scalar())
+    # Windows before 1970 close together with the first one after it.
+    window_end = F.greatest(F.unix_seconds("timestamp") + 1, F.lit(window_seconds))
+    closed = tallied.where(F.timestamp_seconds(window_end) <= watermark)
     balance = closed.unionByName(written.withColumn("total", -F.col("total")))
     warehouse.rollups.upsert(warehouse.rollups.merge(balance).where(F.col("total") > 0), batch)
 
 
 def announce_missed_files(
-    files: DataFrame, notices: DataFrame, warehouse: Warehouse, batch: Batch
+    files: DataFrame,
+    notices: DataFrame,
+    warehouse: Warehouse,
+    batch: Batch,
+    transport: Transport | None = None,
 ) -> None:
     """Publish a notice for each ``file_path`` in a bucket that none of ``notices`` loads."""
     in_buckets = files.where(F.col("file_path").contains("/"))
     missed = in_buckets.join(file_loads(notices, files), "file_path", "left_anti")
     attributes = upload_attributes(F.col("file_path")).alias("attributes")
-    publish(missed.select(attributes), warehouse.notices, batch)
+    (transport or Logs(warehouse)).send_notices(missed.select(attributes), batch)
+
+
+def restore_cells(warehouse: Warehouse, batch: Batch, family: str = FAMILY) -> None:
+    """Insert the cells that the raw table can supply and of which the cell table has no version.
+
+    Of several raw rows with one event id, the latest gives the value, then the greatest value
+    wins. Stored cells never change, and any later message replaces a restored one.
+    """
+    fields = declared_fields(warehouse.raw.schema)
+    cells = F.create_map(*(part for own in fields for part in (F.lit(own.key), _cell_text(own))))
+    offers = (
+        warehouse.raw.read()
+        .where(F.col("event_uuid") != "")
+        .select(
+            F.col("event_uuid").alias("row_key"),
+            F.lit(family).alias("family"),
+            cells.alias("cells"),
+            F.col("event_time").alias("written_at"),
+        )
+    )
+    winners = keep_last(cell_versions(offers, "written_at"), CELL_KEY, ["written_at", "value"])
+    missing = absent_from(winners, cell_versions(warehouse.cells.read()), CELL_KEY)
+    warehouse.cells.upsert(imported_updates(missing), batch)
+
+
+def _cell_text(field: Field) -> Column:
+    """A raw column as a producer would have sent it: a time is epoch seconds, such as ``17.25``."""
+    value = named(field.column)
+    if field.type != TIMESTAMP:
+        return value.cast("string")
+    seconds = (F.unix_micros(value).cast("decimal(20,0)") / MICROS).cast("decimal(20,6)")
+    return F.regexp_replace(seconds.cast("string"), r"\.?0+\z", "")

@@ -10,6 +10,9 @@ from eventweir.operators.skew import lookup_join
 
 FINISHED_UPLOAD = "OBJECT_FINALIZE"
 
+# Marks a notice whose object is one file's name, even if that contains a ``*``.
+LITERAL = "objectIdIsLiteral"
+
 
 def is_finished_upload() -> Column:
     """Whether a notice announces a finished upload. Notices of any other kind are ignored."""
@@ -22,20 +25,29 @@ def notice_target() -> Column:
     return F.concat(attributes["bucketId"], F.lit("/"), attributes["objectId"])
 
 
-def upload_attributes(file_path: Column) -> Column:
-    """The attributes of the notice that announces ``bucket/object`` as finished."""
-    parts = F.split(file_path, "/", 2)
+def is_literal() -> Column:
+    """Whether a notice's target is to be taken as it is, and never as a pattern."""
+    return F.col("attributes")[LITERAL].eqNullSafe("true")
+
+
+def upload_attributes(target: Column, literal: bool = True) -> Column:
+    """The attributes of the notice that announces ``bucket/object``, or a pattern, as finished."""
+    parts = F.split(target, "/", 2)
     return F.map_from_arrays(
-        F.lit(["eventType", "bucketId", "objectId"]),
-        F.array(F.lit(FINISHED_UPLOAD), parts[0], parts[1]),
+        F.lit(["eventType", "bucketId", "objectId", LITERAL]),
+        F.array(F.lit(FINISHED_UPLOAD), parts[0], parts[1], F.lit(literal).cast("string")),
     )
 
 
+def upload_columns() -> list[Column | str]:
+    """A notice's ``message_id``, ``publish_time``, ``target`` and ``is_literal``."""
+    target, literal = notice_target().alias("target"), is_literal().alias("is_literal")
+    return ["message_id", "publish_time", target, literal]
+
+
 def uploads(notices: DataFrame) -> DataFrame:
-    """``message_id``, ``publish_time`` and ``target`` of each notice of a finished upload."""
-    return notices.where(is_finished_upload()).select(
-        "message_id", "publish_time", notice_target().alias("target")
-    )
+    """The :func:`upload_columns` of each notice of a finished upload."""
+    return notices.where(is_finished_upload()).select(*upload_columns())
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -51,7 +63,7 @@ def match_inventory(targets: DataFrame, files: DataFrame) -> DataFrame:
     files that share all three are tested.
     """
     target, path = F.col("target"), F.col("file_path")
-    is_pattern = target.contains("*")
+    is_pattern = target.contains("*") & ~F.col("is_literal")
     plain = targets.where(~is_pattern).join(files, target == path)
 
     head, tail = F.substring_index(target, "*", 1), F.substring_index(target, "*", -1)
@@ -88,14 +100,14 @@ def file_loads(notices: DataFrame, files: DataFrame, *groups: Column) -> DataFra
     """
     announced = (
         uploads(notices)
-        .groupBy("target", *groups)
+        .groupBy("target", "is_literal", *groups)
         .agg(
             F.count("*").alias("loads"),
             F.min("publish_time").alias("first_load"),
             F.max("publish_time").alias("last_load"),
         )
     )
-    group_names = announced.columns[1 : 1 + len(groups)]
+    group_names = announced.columns[2 : 2 + len(groups)]
     return (
         match_inventory(announced, files.select("file_path"))
         .groupBy("file_path", *group_names)
@@ -110,17 +122,20 @@ def file_loads(notices: DataFrame, files: DataFrame, *groups: Column) -> DataFra
 def resolve_notices(notices: DataFrame, files: DataFrame) -> DataFrame:
     """Tell for each distinct notice what a load would do with it, without loading anything."""
     distinct = notices.groupBy(
-        "message_id", notice_target().alias("named"), is_finished_upload().alias("finished")
+        "message_id",
+        notice_target().alias("named"),
+        is_literal().alias("is_literal"),
+        is_finished_upload().alias("finished"),
     ).agg(F.count("*").alias("deliveries"))
     usable = F.col("finished") & F.col("named").isNotNull()
     sizes = files.select("file_path", F.octet_length("file_text").alias("bytes"))
     found = (
-        match_inventory(uploads(notices).select("target").distinct(), sizes)
-        .groupBy("target")
+        match_inventory(uploads(notices).select("target", "is_literal").distinct(), sizes)
+        .groupBy("target", "is_literal")
         .agg(F.count("*").alias("file_count"), F.sum("bytes").alias("text_bytes"))
     )
     resolved = distinct.withColumn("target", F.when(usable, F.col("named")))
-    return lookup_join(resolved, found, ["target"], "left").select(
+    return lookup_join(resolved, found, ["target", "is_literal"], "left").select(
         "message_id",
         "deliveries",
         F.col("named").alias("target"),

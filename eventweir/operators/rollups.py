@@ -11,15 +11,18 @@ from eventweir.functions.wire import json_object
 TALLIES = "event string, latest timestamp, total bigint"
 
 
-def tally(records: DataFrame, time: Column | str, window_seconds: int = MINUTE) -> DataFrame:
+def tally(
+    records: DataFrame, time: Column | str, window_seconds: int = MINUTE, weight: str | None = None
+) -> DataFrame:
     """Count records per ``event`` and window, keeping the ``latest`` time among them.
 
     A tally stands in for its records in a stream: it lies in the same window and moves the
-    watermark just as far.
+    watermark just as far. A record counts once, or as often as its column ``weight`` says.
     """
+    total = F.sum(weight) if weight else F.count("*")
     return (
         records.groupBy("event", period_number(time, window_seconds).alias("window"))
-        .agg(F.max(time).alias("latest"), F.count("*").alias("total"))
+        .agg(F.max(time).alias("latest"), total.alias("total"))
         .drop("window")
     )
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.json_values import as_string
 from eventweir.operators.cells import current_value
 from eventweir.operators.decode import EVENT_KEY, with_record
 from eventweir.operators.merging import add_up, stack
+from eventweir.operators.sequence import numbered
 from eventweir.plans.replay import REPLAY
 from eventweir.sinks.warehouse import CellTable, Warehouse
 from eventweir.sources.dataset import read_table
@@ -49,7 +50,10 @@ def resume_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     log = warehouse.path("deliveries")
     messages = read_table(spark, data_dir, "messages")
-    for index, stream in enumerate(replay_in_waves(messages, _publish_order_wave(messages), log)):
+    # Waves of equal size in publish order, also where times tie, so that no message is late.
+    in_order = numbered(messages, ["publish_time", "message_id"], "place")
+    wave = F.floor(F.col("place") * _WAVES / max(messages.count(), 1))
+    for index, stream in enumerate(replay_in_waves(in_order, wave, log)):
         if index == 1:
             _run_into_outage(warehouse, stream)
         Ingestion(warehouse, REPLAY, stream).wait()
@@ -71,14 +75,6 @@ def _holdings_by_event(warehouse: Warehouse) -> DataFrame:
     return add_up(stack(tables), ["event"]).fillna(0)
 
 
-def _publish_order_wave(messages: DataFrame) -> Column:
-    """Cuts the messages into waves of about equal size, so that none is late in its wave."""
-    time = F.unix_micros("publish_time")
-    shares = [number / _WAVES for number in range(1, _WAVES)]
-    cuts = messages.agg(F.percentile_approx(time, shares)).first()[0] or []
-    return sum(((time > cut).cast("int") for cut in cuts), F.lit(0))
-
-
 def _run_into_outage(warehouse: Warehouse, stream: DataFrame) -> None:
     try:
         Ingestion(CellOutage(warehouse.spark, warehouse.root), REPLAY, stream).wait()

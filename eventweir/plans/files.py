@@ -12,8 +12,8 @@ from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.buckets import noticed_lines, write_files
 from eventweir.sources.dataset import read_table, stream_table
-from eventweir.sources.folder import watch_folder
-from eventweir.streaming.files import FileCounts, NoticedFileLog
+from eventweir.sources.folder import WatchedFolder
+from eventweir.streaming.files import FileCounts, FileLog
 
 
 def read_noticed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def read_noticed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     write_files(read_table(spark, data_dir, "bucket_files"), warehouse.bucket_root)
     notices = stream_table(spark, data_dir, "file_notices")
-    return NoticedFileLog(warehouse, strict=False).catch_up(notices)
+    return FileLog(warehouse, strict=False).catch_up(notices).drop("compression")
 
 
 def resolve_file_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,10 +41,11 @@ def watch_upload_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     files = read_table(spark, data_dir, "bucket_files")
     job = FileCounts(warehouse, upload_times=files.select("file_path", "modified_at"))
+    folder = WatchedFolder(spark, warehouse.bucket_root, warehouse.path("uploads"))
     is_older = F.col("modified_at") <= files.agg(F.percentile_approx("modified_at", 0.5)).scalar()
     for wave in (is_older, ~is_older):
         write_files(files.where(wave), warehouse.bucket_root)
-        job.catch_up(watch_folder(spark, warehouse.bucket_root, warehouse.path("hidden_files")))
+        job.catch_up(folder.stream())
     return job.result()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventweir import schemas
 from eventweir.functions.json_values import as_integer, as_string
 from eventweir.loading.backfill import backfill
-from eventweir.loading.records import CELLS, RAW, ROLLUPS, LoadOptions, producer_clock
+from eventweir.loading.records import CELLS, PROGRESS, RAW, ROLLUPS, LoadOptions, producer_clock
 from eventweir.loading.recovery import announce_missed_files, count_late_records
 from eventweir.operators.cells import CELL_KEY, cell_versions, imported_updates
 from eventweir.operators.dead_letters import wrapped_text
@@ -22,6 +22,7 @@ from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.buckets import write_files
 from eventweir.sources.dataset import read_table, stream_table
 from eventweir.streaming.ingest import DRAIN, Ingestion, drain
+from eventweir.transport import StoredBroker
 
 
 def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,20 @@ def ingest_events_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rollups.read()
 
 
+def ingest_broker_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish messages and notices to a partitioned broker, and run the ingestion from there.
+
+    Returns for each partition how far it was consumed, and the inputs that it brought.
+    """
+    warehouse = Warehouse.scratch(spark)
+    write_files(read_table(spark, data_dir, "bucket_files"), warehouse.bucket_root)
+    broker = StoredBroker(spark, warehouse.path("broker"))
+    broker.send_messages(read_table(spark, data_dir, "messages"), INITIAL)
+    broker.send_notices(read_table(spark, data_dir, "file_notices"), INITIAL)
+    Ingestion(warehouse, only(RAW, CELLS, ROLLUPS, PROGRESS), transport=broker).wait()
+    return warehouse.progress.current().fillna(0)
+
+
 def ingest_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both sources into the raw table: one typed row per valid record that fits it."""
     return _stream_both_sources(Warehouse.scratch(spark), data_dir, only(RAW)).raw.read()

@@ -3,4 +3,5 @@ FROM (
     SELECT event, stamp AS "timestamp", count(*) AS total FROM valid_messages GROUP BY ALL
 ) AS sent
 LEFT JOIN daily_rollups USING (event, "timestamp")
-WHERE late > 0 AND "timestamp" <= (SELECT max("timestamp") FROM daily_rollups)
+WHERE late > 0
+  AND "timestamp" + INTERVAL 121 SECOND <= (SELECT max(publish_time) FROM valid_messages)

@@ -11,8 +11,10 @@ from eventweir.loading.evolution import widen_for
 from eventweir.loading.maintenance import compact_raw, purge_unknown_users
 from eventweir.loading.merges import add_late_files, insert_unseen_events, update_accounts
 from eventweir.loading.records import RAW
-from eventweir.loading.recovery import recover_letters
+from eventweir.loading.recovery import recover_letters, restore_cells
 from eventweir.operators import cells
+from eventweir.operators.decode import valid_records
+from eventweir.operators.merging import keep_last
 from eventweir.plans.replay import only
 from eventweir.schemas import DAY, RAW_COLUMNS, WRITER
 from eventweir.session import scratch_path
@@ -30,6 +32,34 @@ def current_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.event_rows(compacted.read())
 
 
+def lookup_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch from the cell table what it holds now of each event that was dead-lettered.
+
+    The table is filled in two loads, and a cell's latest version counts whichever brought it. An
+    event without cells gives one row that is null but for its key.
+    """
+    warehouse = Warehouse.scratch(spark)
+    history = cells.imported_updates(read_table(spark, data_dir, "cell_history"))
+    load = F.pmod(F.unix_seconds("written_at"), F.lit(2))
+    for number in range(2):
+        warehouse.cells.upsert(history.where(load == number), Batch("history", number))
+    letters = read_table(spark, data_dir, "dead_letter_history")
+    refused = cells.with_row_key(valid_records(letters.withColumnRenamed("failed_data", "payload")))
+    return warehouse.cells.rows(refused).select(*cells.CELL_KEY, "value", "written_at")
+
+
+def restore_lost_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild missing cells from the raw table, and return all cells with their ``origin``."""
+    warehouse = _with_raw_history(spark, data_dir)
+    history = read_table(spark, data_dir, "cell_history")
+    warehouse.cells.upsert(cells.imported_updates(history), INITIAL)
+    restore_cells(warehouse, Batch("restore"))
+    versions = cells.cell_versions(warehouse.cells.read(WRITER), "written_at", WRITER)
+    origin = F.when(_was_stored(), "stored").otherwise("restored")
+    current = keep_last(versions, cells.CELL_KEY, ["written_at"])
+    return current.select(*cells.CELL_KEY, "value", origin.alias("origin"))
+
+
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover raw events from the stored dead letters, and return the outcome for each letter."""
     stored = read_table(spark, data_dir, "dead_letter_history")

@@ -9,33 +9,29 @@ from eventweir.filesystem import Location
 from eventweir.functions.times import utc_day
 from eventweir.functions.wire import event_payload
 from eventweir.operators.notices import upload_attributes
-from eventweir.sinks.table import Batch, Log
+from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
-from eventweir.sources.buckets import match_files
+from eventweir.sources.buckets import list_files
+from eventweir.transport import Logs, Transport
 
 UNDATED = "undated"
 
 
-def publish(rows: DataFrame, log: Log, batch: Batch) -> None:
-    """Append rows to a log, giving each the current time and an id above all stored ones.
-
-    Tasks number their rows independently, so ids have gaps. A log takes one publisher at a time.
-    """
-    last_id = log.retained().agg(F.coalesce(F.max("message_id"), F.lit(0))).scalar()
-    stamps = {
-        "message_id": last_id + 1 + F.monotonically_increasing_id(),
-        "publish_time": F.current_timestamp(),
-        "delivery_time": F.current_timestamp(),
-    }
-    log.append(rows.withColumns(stamps), batch)
-
-
-def publish_messages(events: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Publish one live message per typed event."""
-    publish(events.select(event_payload().alias("payload")), warehouse.messages, batch)
+def publish_messages(
+    events: DataFrame, warehouse: Warehouse, batch: Batch, transport: Transport | None = None
+) -> None:
+    """Publish one live message per typed event, by default to the warehouse's log."""
+    messages = events.select(event_payload().alias("payload"))
+    (transport or Logs(warehouse)).send_messages(messages, batch)
 
 
-def export_files(events: DataFrame, warehouse: Warehouse, bucket: str, batch: Batch) -> None:
+def export_files(
+    events: DataFrame,
+    warehouse: Warehouse,
+    bucket: str,
+    batch: Batch,
+    transport: Transport | None = None,
+) -> None:
     """Upload typed events as JSON-lines files, then publish a notice for each file.
 
     Files lie in ``<bucket>/<writer>-<number>/<day>/``, where the day is that of ``event_time`` or
@@ -50,10 +46,10 @@ def export_files(events: DataFrame, warehouse: Warehouse, bucket: str, batch: Ba
         _write_day_folders(events, staged)
         staged.move_to(export)
 
-    targets = spark.range(1).select(F.lit(f"{prefix}/*/part-*").alias("target"))
-    files = match_files(targets, warehouse.bucket_root).where(F.col("file_path").isNotNull())
-    notices = files.select(upload_attributes(F.col("file_path")).alias("attributes"))
-    publish(notices, warehouse.notices, batch)
+    files = list_files(spark, export.path).where(F.col("path").contains("/part-"))
+    target = F.concat(F.lit(f"{prefix}/"), "path")
+    notices = files.select(upload_attributes(target).alias("attributes"))
+    (transport or Logs(warehouse)).send_notices(notices, batch)
 
 
 def _write_day_folders(events: DataFrame, folder: Location) -> None:

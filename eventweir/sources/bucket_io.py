@@ -12,43 +12,57 @@ from __future__ import annotations
 import errno
 import gzip
 import itertools
+import math
 import posixpath
 import re
+import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 
 BLOCK_BYTES = 1 << 20
-GZIP_SUFFIX = ".gz"
+
+# Each compression with the endings of the names that claim it, and the bytes that it begins with.
+COMPRESSIONS = {
+    "gzip": ((".gz",), rb"\x1f\x8b"),
+    "bzip2": ((".bz2",), rb"BZh[1-9](1AY&SY|\x17rE8P\x90)"),
+    "zstd": ((".zst", ".zstd"), rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18"),
+    "deflate": ((".deflate", ".zlib"), rb"[\x08\x18\x28\x38\x48\x58\x68\x78](?s:.{7})"),
+    "zip": ((".zip",), rb"PK(\x03\x04|\x05\x06)"),
+}
+UNCOMPRESSED = "none"
 
 _ROWS_PER_BATCH = 4096
+_HEAD_BYTES = 256
 _LINE_END = re.compile(rb"\r\n?|\n")
 
-# Spark skips a file if this fits its name or that of a folder above it.
-_HIDDEN = re.compile(r"(\A|/)(\.[^/]*|_(?!metadata|common_metadata)[^/=]*|[^/]*\._COPYING_)(/|\Z)")
+# Arrow raises the same error for damaged content as for a failing store; only the message differs.
+_DAMAGE = re.compile("decompress failed|inflate failed|Truncated compressed")
 
 
-def list_matches(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeat each row for every file that its ``target`` names, adding path and size.
+def list_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeat each row for every file below its ``root`` that its ``target`` names.
 
-    A row that names no file is kept once, with nulls.
+    Adds the file's path and size. A row that names no file is kept once, with nulls.
     """
-    system, base = _open_root(root)
-
-    def matches(targets: list[str | None]) -> Iterator[tuple[int, str | None, int | None]]:
-        for index, target in enumerate(targets):
-            found = False
-            for entry in _expand(system, base, target.split("/")) if _is_safe(target) else ():
-                found = True
-                yield index, _relative(entry, base), entry.size
+    open_once = cache(open_uri)
+
+    def matches(uploads: list[dict]) -> Iterator[tuple[int, str | None, int | None]]:
+        for index, upload in enumerate(uploads):
+            (system, base), found = open_once(upload["root"]), False
+            if _is_safe(target := upload["target"]):
+                for entry in _expand(system, base, target.split("/"), upload["is_literal"]):
+                    found = True
+                    yield index, _relative(entry, base), entry.size
             if not found:
                 yield index, None, None
 
     for batch in batches:
-        rows = matches(batch["target"].to_pylist())
+        rows = matches(batch.select(["root", "target", "is_literal"]).to_pylist())
         while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
             indices, paths, sizes = zip(*chunk)
             yield (
@@ -58,64 +72,60 @@ def list_matches(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
             )
 
 
-def list_names(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``name`` of each entry of the root itself, once for every batch."""
-    system, base = _open_root(root)
-    for _ in batches:
-        names = [entry.base_name for entry in system.get_file_info(fs.FileSelector(base))]
-        yield pa.record_batch({"name": pa.array(names, pa.string())})
-
-
-def list_hidden(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Path, size and time of the files at or below each ``name`` that Spark's listings skip."""
-    system, base = _open_root(root)
-
-    def walk(entry: fs.FileInfo) -> Iterator[dict]:
-        path = _relative(entry, base)
-        if entry.type == fs.FileType.Directory:
-            for child in system.get_file_info(fs.FileSelector(entry.path)):
-                yield from walk(child)
-        elif entry.is_file and _HIDDEN.search(path):
-            yield {"file_path": path, "file_size": entry.size, "publish_time": entry.mtime}
-
-    for batch in batches:
-        tops = system.get_file_info([f"{base}/{name}" for name in batch["name"].to_pylist()])
-        rows = itertools.chain.from_iterable(map(walk, tops))
-        while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk)
-
-
-def read_pieces(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``path``, ``is_file`` and ``modified_at`` of everything right inside each ``path``."""
+    system, base = open_uri(root)
+    rows = (
+        {"path": _relative(entry, base), "is_file": entry.is_file, "modified_at": entry.mtime}
+        for batch in batches
+        for folder in batch["path"].to_pylist()
+        for entry in system.get_file_info(
+            fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True)
+        )
+        if entry.is_file or entry.type == fs.FileType.Directory
+    )
+    types = {"path": pa.string(), "is_file": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")}
+    while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(chunk, pa.schema(types))
+
+
+def read_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeat each row for every ``block`` of whole lines in its ``piece`` of a file's ``pieces``.
 
-    A null block stands for a row without a ``file_path``, or for the rest of a damaged file.
+    Also adds the file's ``compression``. A null block stands for a row without a ``file_path``, or
+    for the rest of a damaged file.
     """
-    system, base = _open_root(root)
+    open_once = cache(open_uri)
 
-    def blocks(row: dict) -> Iterator[bytes | None]:
+    def blocks(row: dict) -> Iterator[tuple[str | None, bytes | None]]:
         if row["file_path"] is None:
-            yield None
+            yield None, None
             return
-        path = posixpath.join(base, row["file_path"])
+        system, base = open_once(row["root"])
         size, piece, pieces = row["file_size"], row["piece"], row["pieces"]
-        if path.endswith(GZIP_SUFFIX):
-            with system.open_input_stream(path, compression=None, buffer_size=BLOCK_BYTES) as raw:
-                yield from _gzip_blocks(raw, piece, pieces)
-        else:
-            start, end = size * piece // pieces, size * (piece + 1) // pieces
-            with system.open_input_file(path) as stream:
-                yield from blocks_between(stream, start, end)
-
-    def with_blocks(batch: pa.RecordBatch, held: list[tuple[int, bytes | None]]) -> pa.RecordBatch:
-        indices, data = zip(*held)
-        return batch.take(list(indices)).append_column("block", pa.array(data, pa.binary()))
+        end = size * (piece + 1) // pieces if piece + 1 < pieces else math.inf
+        with system.open_input_file(posixpath.join(base, row["file_path"])) as stream:
+            compression = compression_of(row["file_path"], stream)
+            if compression == UNCOMPRESSED:
+                found = blocks_between(stream, size * piece // pieces, end)
+            else:
+                found = _unpacked_blocks(stream, compression)
+            yield from zip(itertools.repeat(compression), found)
+
+    def with_blocks(batch: pa.RecordBatch, held: list[tuple]) -> pa.RecordBatch:
+        indices, compressions, data = zip(*held)
+        return (
+            batch.take(list(indices))
+            .append_column("compression", pa.array(compressions, pa.string()))
+            .append_column("block", pa.array(data, pa.binary()))
+        )
 
     for batch in batches:
         held, held_bytes = [], 0
-        rows = batch.select(["file_path", "file_size", "piece", "pieces"]).to_pylist()
+        rows = batch.select(["root", "file_path", "file_size", "piece", "pieces"]).to_pylist()
         for index, row in enumerate(rows):
-            for block in blocks(row):
-                held.append((index, block))
+            for compression, block in blocks(row):
+                held.append((index, compression, block))
                 held_bytes += len(block or b"")
                 if held_bytes >= BLOCK_BYTES:
                     yield with_blocks(batch, held)
@@ -126,21 +136,43 @@ def read_pieces(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def write_texts(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each ``file_text`` to its ``file_path``, and return the paths."""
-    system, base = _open_root(root)
+    system, base = open_uri(root)
     for batch in batches:
+        is_text = batch["file_text"].type in (pa.string(), pa.large_string())
         for name, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
             if not _is_safe(name):
                 raise ValueError(f"not a path below the root: {name!r}")
             path = posixpath.join(base, name)
             system.create_dir(posixpath.dirname(path))
-            compression = "gzip" if name.endswith(GZIP_SUFFIX) else None
+            compression = "gzip" if is_text and name.endswith(".gz") else None
             with system.open_output_stream(path, compression=compression) as stream:
                 stream.write(text.as_buffer())
         yield batch.select(["file_path"])
 
 
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", root))
+def open_uri(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for one of Spark's addresses, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+
+
+def compression_of(name: str, stream: BinaryIO) -> str:
+    """The compression that a file's name claims, provided that its first bytes bear it out."""
+    for compression, (endings, magic) in COMPRESSIONS.items():
+        if name.lower().endswith(endings):
+            head = stream.read(_HEAD_BYTES)
+            stream.seek(0)
+            if re.match(magic, head) and (compression != "deflate" or _inflates(head)):
+                return compression
+    return UNCOMPRESSED
+
+
+def _inflates(head: bytes) -> bool:
+    """Text can begin with the header of a deflate stream by chance, but does not go on like one."""
+    try:
+        zlib.decompressobj().decompress(head)
+    except zlib.error:
+        return False
+    return True
 
 
 def _relative(entry: fs.FileInfo, base: str) -> str:
@@ -152,9 +184,11 @@ def _is_safe(path: str | None) -> bool:
     return path is not None and "\0" not in path and {"", ".", ".."}.isdisjoint(path.split("/"))
 
 
-def _expand(system: fs.FileSystem, folder: str, segments: list[str]) -> Iterator[fs.FileInfo]:
+def _expand(
+    system: fs.FileSystem, folder: str, segments: list[str], is_literal: bool = False
+) -> Iterator[fs.FileInfo]:
     """The files below ``folder`` that fit ``segments``. Only folders under a ``*`` are listed."""
-    literal = list(itertools.takewhile(lambda segment: "*" not in segment, segments))
+    literal = list(itertools.takewhile(lambda segment: is_literal or "*" not in segment, segments))
     try:
         reached = system.get_file_info(posixpath.join(folder, *literal))
     except OSError as error:
@@ -176,38 +210,52 @@ def _expand(system: fs.FileSystem, folder: str, segments: list[str]) -> Iterator
                 yield entry
 
 
-def _whole_line_blocks(stream: BinaryIO) -> Iterator[bytes]:
-    """Cut a stream after line endings, and never between a CR and its LF."""
+def _whole_line_blocks(streams: Iterable[BinaryIO]) -> Iterator[bytes]:
+    """Read streams as one text, and cut it after line endings, never between a CR and its LF."""
     rest = b""
-    while chunk := stream.read(max(BLOCK_BYTES, len(rest))):
-        data = rest + chunk
-        cut = max(data.rfind(b"\n"), data.rfind(b"\r", 0, -1)) + 1
-        rest = data[cut:]
-        if cut:
-            yield data[:cut]
+    for stream in streams:
+        while chunk := stream.read(max(BLOCK_BYTES, len(rest))):
+            data = rest + chunk
+            cut = max(data.rfind(b"\n"), data.rfind(b"\r", 0, -1)) + 1
+            rest = data[cut:]
+            if cut:
+                yield data[:cut]
     if rest:
         yield rest
 
 
-def _gzip_blocks(packed: BinaryIO, piece: int, pieces: int) -> Iterator[bytes | None]:
-    """Gzip cannot be entered midway, so each piece unpacks it all and keeps its share of blocks.
-
-    That pays because unpacking costs far less than parsing and writing the lines.
-    """
+def _unpacked_blocks(packed: BinaryIO, compression: str) -> Iterator[bytes | None]:
     try:
-        with gzip.GzipFile(fileobj=packed, mode="rb") as stream:
-            yield from itertools.islice(_whole_line_blocks(stream), piece, None, pieces)
-    except (gzip.BadGzipFile, EOFError, zlib.error):
-        if piece == 0:
-            yield None
-
-
-def blocks_between(stream: BinaryIO, start: int, end: int) -> Iterator[bytes]:
+        yield from _whole_line_blocks(_members(packed, compression))
+    except (gzip.BadGzipFile, zipfile.BadZipFile, EOFError, zlib.error, NotImplementedError):
+        yield None
+    except OSError as error:
+        if not _DAMAGE.search(str(error)):
+            raise
+        yield None
+
+
+def _members(packed: BinaryIO, compression: str) -> Iterator[BinaryIO]:
+    if compression == "zip":
+        archive = zipfile.ZipFile(packed)
+        if any(member.flag_bits & 1 for member in archive.infolist()):
+            raise zipfile.BadZipFile("the archive is encrypted")
+        yield from map(archive.open, archive.infolist())
+    elif compression == "gzip":
+        yield gzip.GzipFile(fileobj=packed, mode="rb")
+    else:
+        # Arrow's gzip codec also reads the deflate streams of RFC 1950.
+        codec = {"bzip2": "bz2", "zstd": "zstd", "deflate": "gzip"}[compression]
+        yield pa.CompressedInputStream(packed, codec)
+
+
+def blocks_between(stream: BinaryIO, start: int, end: float) -> Iterator[bytes]:
     """The lines that begin at or after byte ``start`` and before byte ``end``."""
     position = max(start - 1, 0)
     stream.seek(position)
-    for block in _whole_line_blocks(stream):
-        yield block[_next_line(block, start - position) : _next_line(block, end - position)]
+    for block in _whole_line_blocks([stream]):
+        stop = min(end - position, len(block))
+        yield block[_next_line(block, start - position) : _next_line(block, stop)]
         position += len(block)
         if position >= end:
             return

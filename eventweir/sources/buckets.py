@@ -1,106 +1,135 @@
-"""Reading the files that upload notices announce. Works alike on batch and streaming notices."""
+"""Matching uploads to files and reading their lines, all inside tasks."""
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventweir.filesystem import Location
 from eventweir.functions.text import lines_of
-from eventweir.operators.notices import uploads
-from eventweir.session import parallelism
+from eventweir.operators.merging import stack
+from eventweir.operators.notices import is_finished_upload, upload_columns
+from eventweir.session import materialize, parallelism
 from eventweir.sources import bucket_io
 
 cloudpickle.register_pickle_by_value(bucket_io)
 
 PIECE_BYTES = 16 << 20
 
-# Each task that shares a gzip file unpacks all of it, so more than these would gain nothing.
-_MOST_GZIP_PIECES = 16
-_GZIP_RATIO = 4
+# A compressed file's true size is not known before it is read. It counts as so many times its own.
+COMPRESSION_RATIO = 5
 
+_PACKED_ENDINGS = [ending for endings, _ in bucket_io.COMPRESSIONS.values() for ending in endings]
 
-def match_files(targets: DataFrame, root: str) -> DataFrame:
-    """One row per row and file below ``root`` that its ``target`` names.
+
+def announced(notices: DataFrame, root: str) -> DataFrame:
+    """Batch or streaming notices as ``schemas.UPLOADS``, whose files lie below ``root``."""
+    uri = Location(notices.sparkSession, root).uri()
+    finished = is_finished_upload().alias("is_finished")
+    return notices.select(*upload_columns(), F.lit(uri).alias("root"), finished)
+
+
+def match_files(uploads: DataFrame) -> DataFrame:
+    """One row per finished upload and file that its ``target`` names.
 
     Adds ``file_path`` and ``file_size``, which are null in the one row of a target that names
-    nothing. In a target, ``*`` stands for any run of characters without ``/``.
+    nothing. Unless a target ``is_literal``, ``*`` stands for any run of characters without ``/``.
     """
-    spark = targets.sparkSession
-    return targets.repartition(parallelism(spark)).mapInArrow(
-        partial(bucket_io.list_matches, Location(spark, root).uri()),
-        _with_columns(targets, "file_path string, file_size bigint"),
-    )
+    finished = uploads.where("is_finished").repartition(parallelism(uploads.sparkSession))
+    schema = _with_columns(uploads, "file_path string, file_size bigint")
+    return finished.mapInArrow(bucket_io.list_matches, schema).drop("is_literal", "is_finished")
 
 
-def hidden_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` that Spark's own readers skip because of their names."""
-    uri = Location(spark, root).uri()
-    once = spark.range(1, numPartitions=1)
-    tops = once.mapInArrow(partial(bucket_io.list_names, uri), "name string")
-    return tops.repartition(parallelism(spark)).mapInArrow(
-        partial(bucket_io.list_hidden, uri),
-        "file_path string, file_size bigint, publish_time timestamp",
-    )
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``modified_at`` of all files below ``root``. Tasks share each level's folders."""
+    list_folders = partial(bucket_io.list_folders, Location(spark, root).uri())
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
+    while not folders.isEmpty():
+        entries = folders.repartition(parallelism(spark)).mapInArrow(
+            list_folders, "path string, is_file boolean, modified_at timestamp"
+        )
+        levels.append(materialize(entries))
+        folders = levels[-1].where(~F.col("is_file")).select("path")
+    return stack(levels).where("is_file").drop("is_file")
 
 
-def read_lines(files: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """One row per row of :func:`match_files` and line of its file, as ``payload``.
+def cut_files(files: DataFrame, piece_bytes: int | Column = PIECE_BYTES) -> DataFrame:
+    """One row per ``piece`` of each matched file, with the ``text_bytes`` expected of it.
 
-    Files are spread over all tasks, and a large one is shared by several. Names that end in
-    ``.gz`` are unpacked. A null payload marks a row without a file, or a damaged file.
+    A compressed file cannot be entered midway, so it is one piece however large it is.
     """
-    spark = files.sparkSession
-    size = F.col("file_size") / piece_bytes
-    pieces = F.when(
-        F.col("file_path").endswith(bucket_io.GZIP_SUFFIX),
-        F.least(size * _GZIP_RATIO, F.lit(_MOST_GZIP_PIECES)),
-    ).otherwise(size)
-    shares = (
-        files.withColumn("pieces", F.greatest(F.ceil(pieces), F.lit(1)))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .withColumn("origin", F.spark_partition_id())
-        .repartition(parallelism(spark), "file_path", "piece", "origin")
-    )
-    blocks = shares.mapInArrow(
-        partial(bucket_io.read_pieces, Location(spark, root).uri()),
-        _with_columns(shares, "block binary"),
-    )
-    block = F.col("block")
+    size = F.coalesce("file_size", F.lit(0))
+    packed = F.col("file_path").rlike(rf"(?i)({'|'.join(map(re.escape, _PACKED_ENDINGS))})\z")
+    pieces = F.when(packed, 1).otherwise(F.greatest(F.ceil(size / piece_bytes), F.lit(1)))
+    text_bytes = F.when(packed, size * COMPRESSION_RATIO).otherwise(F.ceil(size / pieces))
+    cut = files.withColumns({"pieces": pieces, "text_bytes": text_bytes})
+    return cut.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+
+
+def read_lines(pieces: DataFrame, spread_above: int | None = PIECE_BYTES) -> DataFrame:
+    """One row per row of :func:`cut_files` and line, as ``payload`` with the file's ``compression``.
+
+    Every piece is fetched and unpacked once. The text of those of more than ``spread_above`` bytes
+    is then dealt to all tasks. A null payload marks a row without a file, or a damaged file.
+    """
+    tasks, block = parallelism(pieces.sparkSession), F.col("block")
+
+    def blocks_of(chosen: DataFrame) -> DataFrame:
+        # The partition number spreads a file that is announced again and again.
+        origins = chosen.withColumn("origin", F.spark_partition_id())
+        dealt = origins.repartition(tasks, "file_path", "piece", "origin").drop("origin")
+        schema = _with_columns(chosen, "compression string, block binary")
+        return dealt.mapInArrow(bucket_io.read_pieces, schema)
+
+    if spread_above is None:
+        blocks = blocks_of(pieces)
+    else:
+        large = F.col("text_bytes") > spread_above
+        spread = blocks_of(pieces.where(large)).repartition(tasks, block)
+        blocks = blocks_of(pieces.where(~large)).union(spread)
     lines = lines_of(F.make_valid_utf8(block.cast("string")))
     return (
         blocks.where(block.isNull() | (F.length(block) > 0))
-        .select(*files.columns, F.explode_outer(lines).alias("payload"))
-        .drop("file_size")
+        .withColumn("payload", F.explode_outer(lines))
+        .drop("root", "file_size", "pieces", "piece", "text_bytes", "block")
     )
 
 
+def with_problems(rows: DataFrame, strict: bool) -> DataFrame:
+    """Judge matched files or their lines.
+
+    An upload is unusable if it is ``incomplete``, is ``unmatched`` by any file, or names a
+    ``damaged`` one. If ``strict``, that fails the job. Otherwise its row, which is not a line,
+    has that word as ``problem``.
+    """
+    problem = F.when(F.col("target").isNull(), "incomplete")
+    problem = problem.when(F.col("file_path").isNull(), "unmatched")
+    if "payload" in rows.columns:
+        problem = problem.when(F.col("payload").isNull(), "damaged")
+    if not strict:
+        return rows.withColumn("problem", problem)
+    complaint = F.format_string("notice %d is %s: %s", "message_id", problem, "target")
+    return rows.where(F.assert_true(problem.isNull(), complaint).isNull())
+
+
 def noticed_lines(notices: DataFrame, root: str, strict: bool = True) -> DataFrame:
     """The lines of all announced files, each with the id and publish time of its notice.
 
-    A notice fails the job if it is ``incomplete``, is ``unmatched`` by any file, or names a
-    ``damaged`` one. Without ``strict`` it yields a row that is not a line instead, and there are
-    two more columns: that word as ``problem``, and the notice's ``target``.
+    This reads them in one plan. Jobs that write tables use :mod:`eventweir.loading.parts`.
     """
-    problem = (
-        F.when(F.col("target").isNull(), "incomplete")
-        .when(F.col("file_path").isNull(), "unmatched")
-        .when(F.col("payload").isNull(), "damaged")
-    )
-    lines = read_lines(match_files(uploads(notices), root), root).withColumn("problem", problem)
-    if not strict:
-        return lines
-    complaint = F.format_string("notice %d is %s: %s", "message_id", "problem", "target")
-    checked = lines.where(F.assert_true(F.col("problem").isNull(), complaint).isNull())
-    return checked.drop("target", "problem")
+    return with_problems(read_lines(cut_files(match_files(announced(notices, root)))), strict)
 
 
 def write_files(files: DataFrame, root: str) -> int:
-    """Lay rows of ``file_path`` and ``file_text`` out as files below ``root``, and count them."""
+    """Lay rows of ``file_path`` and ``file_text`` out as files below ``root``, and count them.
+
+    Text is compressed if its name ends in ``.gz``; binary content is written as it is.
+    """
     write = partial(bucket_io.write_texts, Location(files.sparkSession, root).uri())
     return files.select("file_path", "file_text").mapInArrow(write, "file_path string").count()
 

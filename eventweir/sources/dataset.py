@@ -36,8 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, cut: bool = True) -> DataFrame:
-    """Read a table as a stream, in place: ``cut`` into batches that suit the cluster, or whole."""
-    limit = batch_bytes(spark) if cut else None
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table as a stream, in place, cut into batches that suit the cluster."""
     # A stream refuses the path of a single file, but takes a pattern that matches one.
-    return read_log(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], limit)
+    return read_log(spark, f"{data_dir}/{{{name}.parquet}}", TABLES[name], batch_bytes(spark))

@@ -2,57 +2,65 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from eventweir import schemas
 from eventweir.filesystem import Location
-from eventweir.session import parallelism
-from eventweir.sinks.table import Batch, Table
-from eventweir.sources.buckets import hidden_files, read_lines
-from eventweir.sources.logs import read_log
+from eventweir.session import materialize, scratch_path
+from eventweir.sinks.table import Batch, Log
+from eventweir.sources.buckets import list_files
+from eventweir.sources.logs import batch_bytes
 
-# By default, Spark ignores a file that is a week older than the newest one it has seen.
-_ANY_AGE = "365000d"
+# What Hadoop's tools call files and folders that they are still writing.
+_UNFINISHED = r"(\A|/)[._]|\._COPYING_\z"
 
-# By default, Spark looks up each new file in a task of its own, up to ten thousand. A source reads
-# this from the session for every batch, so it cannot be set for one stream alone.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+class WatchedFolder:
+    """Logs each file that appears below ``path`` as an upload, timed by its modification time.
 
-def watch_folder(spark: SparkSession, path: str, hidden_log: str | None = None) -> DataFrame:
-    """Stream the lines of each new file below ``path`` as messages that have a ``file_path``.
+    A file must appear in one step, and is logged once even if it is replaced later. Any name
+    counts, unless ``skip_unfinished`` leaves out those that begin with ``_`` or ``.``. Tasks list
+    the folder and compare it with the log at ``log_path``, so no process has to know all files.
+    """
 
-    Lines are timed by their file's modification time. A file must appear in one step, and is read
-    once even if it is replaced later.
+    def __init__(
+        self, spark: SparkSession, path: str, log_path: str, skip_unfinished: bool = False
+    ):
+        self.spark, self.folder = spark, Location(spark, path)
+        self.skip_unfinished = skip_unfinished
+        self.log = Log(spark, log_path, schemas.UPLOADS)
 
-    Spark takes names that begin with ``_`` or ``.`` for unfinished uploads and skips them. Name a
-    place for a ``hidden_log`` to read those as well; they are looked for on each call.
-    """
-    folder = Location(spark, path)
-    folder.make_folder()
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, parallelism(spark))
-    # This source only lists here: its content is never selected, so it opens no file.
-    listing = spark.readStream.load(
-        path,
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        maxFileAge=_ANY_AGE,
-    )
-    files = listing.select(
-        F.substr("path", F.lit(len(folder.qualified() + "/") + 1)).alias("file_path"),
-        F.col("length").alias("file_size"),
-        F.col("modificationTime").alias("publish_time"),
-    )
-    if hidden_log:
-        files = files.unionByName(_hidden_file_stream(spark, path, hidden_log))
-    return read_lines(files.withColumn("message_id", F.xxhash64("file_path")), path)
-
-
-def _hidden_file_stream(spark: SparkSession, path: str, log_path: str) -> DataFrame:
-    found = hidden_files(spark, path)
-    log = Table(spark, log_path, found.schema)
-    unseen = found.join(log.read(), "file_path", "left_anti")
-    log.append(unseen, Batch("search", len(log.batches())))
-    return read_log(spark, log_path, found.schema)
+    def stream(self) -> DataFrame:
+        """Look for new files now, and return all uploads as the input of a job."""
+        self.scan()
+        return self.log.stream(batch_bytes(self.spark))
+
+    def follow(self, interval: str) -> StreamingQuery:
+        """Keep looking at every ``interval``, beside the job that reads :meth:`stream`."""
+        ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return (
+            ticks.writeStream.foreachBatch(lambda rows, number: self.scan())
+            .trigger(processingTime=interval)
+            .start(checkpointLocation=scratch_path(self.spark, "ticks"))
+        )
+
+    def scan(self) -> None:
+        """Log the files that are new. A folder takes one watcher at a time."""
+        files = list_files(self.spark, self.folder.path).withColumnRenamed("path", "target")
+        if self.skip_unfinished:
+            files = files.where(~F.col("target").rlike(_UNFINISHED))
+        new = materialize(files.join(self.log.read(), "target", "left_anti"))
+        if new.isEmpty():
+            return
+        upload = {
+            "message_id": F.xxhash64("target"),
+            "publish_time": F.col("modified_at"),
+            "root": F.lit(self.folder.uri()),
+            "is_literal": F.lit(True),
+            "is_finished": F.lit(True),
+        }
+        self.log.append(new.withColumns(upload).hint("rebalance"), Batch(uuid.uuid4().hex))

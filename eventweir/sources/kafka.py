@@ -1,19 +1,26 @@
-"""Kafka topics as the transport for messages and notices. Needs Spark's Kafka connector."""
+"""Messages and notices as the records of a partitioned broker, in the columns of Kafka."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LIVE, NOTICES = "live", "notices"
+
 # A message id holds the offset in its low bits and the partition above them.
 _OFFSET_BITS = 48
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Stream a topic's records, with headers, from its earliest offsets."""
-    defaults = {"includeHeaders": "true", "startingOffsets": "earliest"}
-    source = {"kafka.bootstrap.servers": servers, "subscribe": topic}
-    return spark.readStream.format("kafka").options(**{**defaults, **options, **source}).load()
+def from_messages(messages: DataFrame) -> DataFrame:
+    """Replace each ``payload`` by a record's ``value``."""
+    return messages.withColumn("value", F.col("payload").cast("binary")).drop("payload")
+
+
+def from_notices(notices: DataFrame) -> DataFrame:
+    """Replace the ``attributes`` by a record's ``headers``, and give it no ``value``."""
+    headers = F.map_entries("attributes").cast("array<struct<key: string, value: binary>>")
+    record = {"headers": headers, "value": F.lit(None).cast("binary")}
+    return notices.withColumns(record).drop("attributes")
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -33,6 +40,21 @@ def as_notices(records: DataFrame) -> DataFrame:
     return records.select(*_envelope(), attributes.alias("attributes"))
 
 
+def partition_key(is_notice: Column) -> list[Column]:
+    """The ``topic`` and ``partition_id`` of the record that a row's ``message_id`` stands for."""
+    topic = F.when(is_notice, NOTICES).otherwise(LIVE)
+    partition = F.shiftright("message_id", _OFFSET_BITS).cast("int")
+    return [topic.alias("topic"), partition.alias("partition_id")]
+
+
+def positions(consumed: DataFrame, is_notice: Column) -> DataFrame:
+    """The ``next_offset`` and ``last_time`` of each partition after these messages and notices."""
+    offset = F.col("message_id").bitwiseAND((1 << _OFFSET_BITS) - 1)
+    return consumed.groupBy(*partition_key(is_notice)).agg(
+        (F.max(offset) + 1).alias("next_offset"), F.max("publish_time").alias("last_time")
+    )
+
+
 def _envelope() -> list[Column]:
     message_id = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS) + F.col("offset")
     return [message_id.alias("message_id"), F.col("timestamp").alias("publish_time")]

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from eventweir.filesystem import Location
 from eventweir.session import parallelism
 
-_SPLIT_BYTES = 128 << 20
+SPLIT_BYTES = 128 << 20
 
 # A wave of time-ordered rows comes from few tasks. Small row groups let many tasks read it.
 _ROW_GROUP_BYTES = 4 << 20
@@ -18,7 +18,7 @@ _ROW_GROUP_BYTES = 4 << 20
 
 def batch_bytes(spark: SparkSession) -> int:
     """A batch size that gives every task one full split, and that the executors can cache."""
-    return parallelism(spark) * _SPLIT_BYTES
+    return parallelism(spark) * SPLIT_BYTES
 
 
 def read_log(

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventweir.filesystem import Location
 from eventweir.functions.times import MICROS, utc_day
+from eventweir.operators.decode import accept_repeated_keys
 from eventweir.schemas import DAY
 from eventweir.sinks.table import Batch, Table
 
+# A first and a last instant, in epoch microseconds.
+Span = tuple[int, int]
+
+# Beyond so many, the spans closest to each other are joined. That only makes a lookup read more.
+_MOST_SPANS = 32
+
 
 def start_batches(
     stream: DataFrame,
@@ -31,22 +42,50 @@ def start_batches(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(rows, Batch(query_id, number))
 
+    # A batch runs in a copy of the session, and tables that it reads belong to the original.
+    accept_repeated_keys(stream.sparkSession)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def committed_watermark(spark: SparkSession, checkpoint: str) -> Column:
+    """The watermark of a stream's last finished batch. All windows up to it have been written."""
+    folder, millis = Location(spark, checkpoint), 0
+    if finished := [int(name) for name in (folder / "commits").names() if name.isdigit()]:
+        metadata = (folder / f"offsets/{max(finished)}").read_text().splitlines()[1]
+        millis = json.loads(metadata)["batchWatermarkMs"]
+    return F.timestamp_millis(F.lit(millis))
+
+
+def spans_of(rows: DataFrame, time: str) -> list[Span]:
+    """A few spans, in order, that cover each ``time`` in ``rows`` and leave out the other days."""
+    ends = F.unix_micros(F.min(time)), F.unix_micros(F.max(time))
+    days = sorted(row[1:] for row in rows.groupBy(utc_day(time)).agg(*ends).dropna().collect())
+    widest = sorted(range(1, len(days)), key=lambda day: days[day - 1][1] - days[day][0])
+    cuts = [0, *sorted(widest[: _MOST_SPANS - 1]), len(days)] if days else []
+    return [(days[start][0], days[stop - 1][1]) for start, stop in zip(cuts, cuts[1:])]
+
+
+def near_any(spans: Sequence[Span], margin: int, test: Callable[[Column, Column], Column]) -> Column:
+    """Whether ``test(start, end)`` holds for one of the spans, widened by ``margin`` seconds."""
+    reach = margin * MICROS
+    tests = (
+        test(F.timestamp_micros(F.lit(first - reach)), F.timestamp_micros(F.lit(last + reach)))
+        for first, last in spans
+    )
+    return reduce(operator.or_, tests, F.lit(False))
+
+
 def read_around(table: Table, rows: DataFrame, time: str, margin: int = 0) -> DataFrame:
-    """The stored rows whose ``time`` lies in the span of a batch, or ``margin`` seconds from it.
+    """The stored rows whose ``time`` lies in the spans of a batch, or ``margin`` seconds off.
 
-    The span's ends are fetched first. As constants, they let the scan skip the folders of other
-    days and the row groups of other times, so a lookup reads no more as the table grows.
+    The spans are fetched first. As constants, they let the scan skip the folders of other days and
+    the row groups of other times, so one very old row costs its own day and not all since.
     """
-    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    start = F.timestamp_micros(F.lit(first).cast("bigint") - margin * MICROS)
-    end = F.timestamp_micros(F.lit(last).cast("bigint") + margin * MICROS)
-    in_span = F.col(time).between(start, end)
+    spans = spans_of(rows, time)
+    in_spans = near_any(spans, margin, F.col(time).between)
     if table.day_of != time:
-        return table.read().where(in_span)
-    on_days = F.col(DAY).between(utc_day(start), utc_day(end))
-    return table.read(DAY).where(on_days & in_span).drop(DAY)
+        return table.read().where(in_spans)
+    on_days = near_any(spans, margin, lambda *ends: F.col(DAY).between(*map(utc_day, ends)))
+    return table.read(DAY).where(on_days & in_spans).drop(DAY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.json_values import as_string
+from eventweir.loading.parts import read_uploads
 from eventweir.loading.records import set_aside_unusable
 from eventweir.operators.dead_letters import failures, letters
 from eventweir.operators.decode import decode, identifier, with_pinned
@@ -21,34 +22,36 @@ class UniqueMessages(StreamJob):
     """Logs each message once, however long after the first delivery it comes again.
 
     The log itself is the memory. A redelivery keeps its publish time, so a batch is compared only
-    with the part of the log that was published in the same span.
+    with the parts of the log that were published at its own times. Payloads are compared by their
+    SHA-256 digests, so the logged ones are neither read nor shuffled.
     """
 
     name = "unique_messages"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        schema = "message_id bigint, publish_time timestamp, payload string"
+        schema = "message_id bigint, publish_time timestamp, payload string, digest binary"
         self.log = self._table("log", schema, day_of="publish_time")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("message_id", "publish_time", "payload")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        new = rows.distinct()
-        logged = read_around(self.log, rows, "publish_time")
-        same = [new[name].eqNullSafe(logged[name]) for name in new.columns]
+        new = rows.distinct().withColumn("digest", F.unhex(F.sha2("payload", 256)))
+        logged = read_around(self.log, rows, "publish_time").drop("payload")
+        same = [new[name].eqNullSafe(logged[name]) for name in logged.columns]
         self.log.append(new.join(logged, same, "left_anti"), batch)
 
     def result(self) -> DataFrame:
-        return self.log.read()
+        return self.log.read().drop("digest")
 
 
 class UniqueEvents(UpsertJob):
     """Keeps the earliest record of each event id in the merged sources.
 
     A record that arrives late but was published earlier replaces the stored one. At equal times a
-    live message beats a file's line. Bad and id-less inputs become dead letters.
+    live message beats a file's line. Bad and id-less inputs become dead letters. An unusable
+    notice stops the job if it is ``strict``, and is recorded otherwise.
     """
 
     name = "unique_events"
@@ -58,11 +61,18 @@ class UniqueEvents(UpsertJob):
         "from_file boolean, message_id bigint, payload string"
     )
 
+    def __init__(self, warehouse: Warehouse, strict: bool = False, part_bytes: int | None = None):
+        super().__init__(warehouse)
+        self.strict, self.part_bytes = strict, part_bytes
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        rows = with_pinned(decode(stream), "event_uuid", identifier("UUID"))
+        return stream
+
+    def _judge(self, inputs: DataFrame) -> DataFrame:
+        rows = with_pinned(decode(inputs), "event_uuid", identifier("UUID"))
         missing_id = F.when(F.col("event_uuid").isNull(), "missing_uuid")
         return rows.select(
-            *stream.columns,
+            *inputs.columns,
             "event_uuid",
             F.col("event").alias("event_name"),
             as_string(F.col("record")["UserUUID"]).alias("user_uuid"),
@@ -75,11 +85,12 @@ class UniqueEvents(UpsertJob):
         return keep_first(rows, ["event_uuid"], order)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            inputs = set_aside_unusable(rows, self.warehouse, batch)
-            self.warehouse.dead_letters.append(letters(inputs, F.current_timestamp()), batch)
-            usable = inputs.where(F.col("failures").isNull())
-            super().write(usable.select(self.table.schema.names), batch)
+        for lines, part in read_uploads(rows, self.warehouse, batch, self.strict, self.part_bytes):
+            with cached(self._judge(lines)) as judged:
+                inputs = set_aside_unusable(judged, self.warehouse, part)
+                self.warehouse.dead_letters.append(letters(inputs, F.current_timestamp()), part)
+                usable = inputs.where(F.col("failures").isNull())
+                super().write(usable.select(self.table.schema.names), part)
 
     def result(self) -> DataFrame:
         source = F.when(F.col("from_file"), "file").otherwise("live")

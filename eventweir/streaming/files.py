@@ -2,46 +2,78 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir import schemas
 from eventweir.functions.times import last_second
+from eventweir.loading.parts import read_uploads
 from eventweir.loading.records import set_aside_unusable
 from eventweir.operators.dead_letters import failures, letters
 from eventweir.operators.decode import decode, is_valid
+from eventweir.operators.merging import add_up
 from eventweir.session import cached
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
-from eventweir.sources.buckets import noticed_lines
+from eventweir.sources.buckets import announced
 from eventweir.streaming.job import StreamJob
 
 
-class NoticedFileLog(StreamJob):
-    """Turns a stream of notices into a message log of the announced files' lines.
+class FileJob(StreamJob):
+    """Reads the files of a watched folder's stream, or those that a stream of notices announces.
 
-    An unusable notice stops the job if it is ``strict``, and is recorded otherwise.
+    Announced files lie below ``bucket_root``. About ``part_bytes`` are read at a time. An unusable
+    upload stops the job if it is ``strict``, and is recorded otherwise.
     """
 
-    name = "noticed_files"
-
-    def __init__(self, warehouse: Warehouse, bucket_root: str | None = None, strict: bool = True):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        bucket_root: str | None = None,
+        strict: bool = True,
+        part_bytes: int | None = None,
+    ):
         super().__init__(warehouse)
-        self.bucket_root, self.strict = bucket_root or warehouse.bucket_root, strict
-        self.log = self._table("log", schemas.FILE_LINES)
+        self.bucket_root = bucket_root or warehouse.bucket_root
+        self.strict, self.part_bytes = strict, part_bytes
+
+    def reduce_lines(self, lines: DataFrame) -> DataFrame:
+        """Keep of each line what :meth:`write_lines` needs. The result is cached."""
+        return lines
+
+    @abstractmethod
+    def write_lines(self, lines: DataFrame, part: Batch) -> None:
+        """Store one part of a batch."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return noticed_lines(stream, self.bucket_root, self.strict)
+        return announced(stream, self.bucket_root) if "attributes" in stream.columns else stream
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            self.log.append(set_aside_unusable(rows, self.warehouse, batch), batch)
+        for lines, part in read_uploads(rows, self.warehouse, batch, self.strict, self.part_bytes):
+            with cached(self.reduce_lines(lines)) as reduced:
+                self.write_lines(set_aside_unusable(reduced, self.warehouse, part), part)
+
+
+class FileLog(FileJob):
+    """Keeps a message log of the files' lines, each with the id and time of its upload."""
+
+    name = "file_log"
+
+    def __init__(self, warehouse: Warehouse, **options):
+        super().__init__(warehouse, **options)
+        self.log = self._table("log", schemas.FILE_LINES)
+
+    def write_lines(self, lines: DataFrame, part: Batch) -> None:
+        self.log.append(lines, part)
 
     def result(self) -> DataFrame:
         return self.log.read()
 
 
-class FileCounts(StreamJob):
+class FileCounts(FileJob):
     """Counts the valid lines of each file by event name, and dead-letters the others.
 
     Counts are stamped with the minute of their file's upload. Copying or restoring a file changes
@@ -49,31 +81,34 @@ class FileCounts(StreamJob):
     """
 
     name = "file_counts"
+    compact_after = None
 
-    def __init__(self, warehouse: Warehouse, upload_times: DataFrame | None = None):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, upload_times: DataFrame | None = None, **options):
+        super().__init__(warehouse, **options)
         self.upload_times = upload_times
-        self.counts = self._table(
-            "counts", "file_path string, event string, total bigint, timestamp timestamp"
+        # A large file is counted in several parts.
+        self.counts = self._keyed_table(
+            "counts",
+            "file_path string, event string, total bigint, timestamp timestamp",
+            partial(add_up, keys=["file_path", "event", "timestamp"]),
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        failed = failures({}).alias("failures")
-        return decode(stream).select("file_path", "publish_time", "event", failed)
+    def reduce_lines(self, lines: DataFrame) -> DataFrame:
+        kept = (name for name in lines.columns if name != "payload")
+        return decode(lines).select(*kept, "event", failures({}).alias("failures"))
 
-    def write(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            self.warehouse.dead_letters.append(letters(rows, F.current_timestamp()), batch)
-            counts = (
-                rows.where(is_valid())
-                .groupBy("file_path", "publish_time", "event")
-                .agg(F.count("*").alias("total"))
-            )
-            uploaded = F.col("publish_time")
-            if self.upload_times is not None:
-                counts = counts.join(self.upload_times, "file_path", "left")
-                uploaded = F.coalesce("modified_at", uploaded)
-            self.counts.append(counts.withColumn("timestamp", last_second(uploaded)), batch)
+    def write_lines(self, lines: DataFrame, part: Batch) -> None:
+        self.warehouse.dead_letters.append(letters(lines, F.current_timestamp()), part)
+        counts = (
+            lines.where(is_valid())
+            .groupBy("file_path", "publish_time", "event")
+            .agg(F.count("*").alias("total"))
+        )
+        uploaded = F.col("publish_time")
+        if self.upload_times is not None:
+            counts = counts.join(self.upload_times, "file_path", "left")
+            uploaded = F.coalesce("modified_at", uploaded)
+        self.counts.upsert(counts.withColumn("timestamp", last_second(uploaded)), part)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.current().select(self.counts.schema.names)

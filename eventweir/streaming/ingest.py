@@ -15,6 +15,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -24,42 +25,49 @@ from pyspark.sql.streaming import StreamingQuery
 from eventweir.filesystem import Location
 from eventweir.loading.records import ROLLUPS, LoadOptions, load_batch, merge_sources, write_rollups
 from eventweir.operators.rollups import close_windows
-from eventweir.session import setting
+from eventweir.session import parallelism, setting
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
+from eventweir.sources.folder import WatchedFolder
 from eventweir.sources.logs import batch_bytes
 from eventweir.streaming.batches import start_batches
+from eventweir.transport import Logs, Transport
 
 DRAIN = Batch("drain")
 
-# The open windows are few, and each partition of state costs a commit in every batch.
-_STATE_PARTITIONS = 4
 _POLL_SECONDS = 1
 
 
 class Ingestion:
     """A running ingestion. Creating one starts it and does not block.
 
-    ``inputs`` is a stream of messages, or the result of :func:`merge_sources`; by default the
-    warehouse's own message and notice logs, in batches of ``max_bytes_per_batch`` or of a size that
-    suits the cluster. The job first works off the backlog, and closes no window before that is
-    done, so nothing in a backlog is late however it is cut into batches. Then it ends, or goes on
-    at every ``interval``.
+    ``inputs`` is a watched folder, a stream of messages or the result of :func:`merge_sources`. By
+    default they are the messages and notices of ``transport``, and that is by default the
+    warehouse's own logs. ``max_bytes_per_batch`` bounds both the messages and the files that are
+    loaded at a time; its default suits the cluster.
+
+    The job first works off the backlog, and closes no window before that is done, so nothing in a
+    backlog is late however it is cut into batches. Then it ends, or goes on at every ``interval``.
     """
 
     def __init__(
         self,
         warehouse: Warehouse,
         options: LoadOptions = LoadOptions(),
-        inputs: DataFrame | None = None,
+        inputs: DataFrame | WatchedFolder | None = None,
         interval: str | None = None,
         max_bytes_per_batch: int | None = None,
+        transport: Transport | None = None,
     ):
         if _drain_mark(warehouse).exists():
             raise RuntimeError(f"{warehouse.root} was drained; its windows cannot be opened again")
-        if inputs is None:
-            limit = max_bytes_per_batch or batch_bytes(warehouse.spark)
-            messages, notices = warehouse.messages.stream(limit), warehouse.notices.stream(limit)
+        limit = max_bytes_per_batch or batch_bytes(warehouse.spark)
+        options = replace(options, part_bytes=options.part_bytes or limit)
+        self._watchers = []
+        if isinstance(inputs, WatchedFolder):
+            self._watchers, inputs = [inputs.follow], inputs.stream()
+        elif inputs is None:
+            messages, notices = (transport or Logs(warehouse)).streams(limit)
             inputs = merge_sources(messages, notices, warehouse, options)
         self.warehouse, self.options, self.inputs = warehouse, options, inputs
         self.queries: list[StreamingQuery] = []
@@ -86,7 +94,7 @@ class Ingestion:
             for stage in stages:
                 self._run_together([stage], None)
             if interval:
-                self._run_together(stages, interval)
+                self._run_together([*self._watchers, *stages], interval)
         except StreamingQueryException:
             # A batch that is cut short by a stop may fail in any way; the next start repeats it.
             if not self._stopping:
@@ -142,7 +150,8 @@ def _start_rollups(
 
     tallies = warehouse.tallies.stream()
     closed = close_windows(tallies, options.window_seconds, options.delay_seconds)
-    with setting(warehouse.spark, "spark.sql.shuffle.partitions", str(_STATE_PARTITIONS)):
+    partitions = options.state_partitions or max(parallelism(warehouse.spark) // 8, 4)
+    with setting(warehouse.spark, "spark.sql.shuffle.partitions", str(partitions)):
         return start_batches(closed, write, warehouse.checkpoint("rollups"), interval)
 
 

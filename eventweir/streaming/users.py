@@ -6,32 +6,32 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from eventweir import vocabulary
 from eventweir.functions.times import MICROS, MINUTE, micros_between, period_number
 from eventweir.operators import sequence
 from eventweir.operators.decode import user_records
-from eventweir.operators.merging import keep_last
+from eventweir.operators.merging import add_up, keep_last
 from eventweir.operators.sequence import Sequenced
+from eventweir.operators.sessions import with_session_number
 from eventweir.operators.skew import hot_keys, salted_join
-from eventweir.session import setting
+from eventweir.session import materialize
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
-from eventweir.streaming.batches import read_around
+from eventweir.streaming.batches import near_any, read_around, spans_of
 from eventweir.streaming.job import StreamJob, UpsertJob
 
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 class UserSessions(StreamJob):
-    """Writes each session once, when the stream has moved ``delay_seconds`` past its gap.
+    """Keeps each user's sessions. One has ended when the stream is ``delay_seconds`` past its gap.
 
-    Open sessions are the query's state. Feed it a stream without a rate limit: a batch then takes
-    the whole backlog, and the watermark cannot overtake messages that are still waiting.
+    No row is ever late: it may extend, join or reopen sessions that were already written. A batch
+    is merged with the stored sessions near its own times and with the open ones. It then makes one
+    write, which adds the new sessions with ``sign`` 1 and cancels the outdated ones with -1.
     """
 
     name = "user_sessions"
+    compact_after = None
 
     def __init__(
         self,
@@ -41,37 +41,63 @@ class UserSessions(StreamJob):
     ):
         super().__init__(warehouse)
         self.gap_seconds, self.delay_seconds = gap_seconds, delay_seconds
-        self.sessions = self._table(
+        self.sessions = self._keyed_table(
             "sessions",
             "user_uuid string, started_at timestamp, ended_at timestamp, events bigint, "
-            "plays bigint",
+            "plays bigint, has_ended boolean, sign bigint",
+            self._cancel,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        is_play = F.col("event") == vocabulary.TRACK_START
-        return (
-            user_records(stream)
-            .select("user_uuid", "publish_time", is_play.alias("is_play"))
-            .withWatermark("publish_time", f"{self.delay_seconds} seconds")
-            .groupBy("user_uuid", F.session_window("publish_time", f"{self.gap_seconds} seconds"))
-            .agg(
-                F.min("publish_time").alias("started_at"),
-                F.max("publish_time").alias("ended_at"),
-                F.count("*").alias("events"),
-                F.count_if("is_play").alias("plays"),
-            )
+        return user_records(stream).select(
+            "user_uuid",
+            F.col("publish_time").alias("started_at"),
+            F.col("publish_time").alias("ended_at"),
+            F.lit(1).alias("events"),
+            (F.col("event") == vocabulary.TRACK_START).cast("int").alias("plays"),
         )
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # Each task then sends a busy user's few partial sessions, instead of all their events.
-        with setting(self.warehouse.spark, _MERGE_BEFORE_SHUFFLE, "true"):
-            return super().start(stream, interval)
-
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self.sessions.append_computing(rows, batch)
+        started, ended, is_open = F.col("started_at"), F.col("ended_at"), ~F.col("has_ended")
+        # No session ends inside a slot as long as the gap, so even a busy user has few rows here.
+        slot = period_number(started, self.gap_seconds)
+        new = materialize(self._combine(rows.withColumn("slot", slot), "slot"))
+        spans = spans_of(new.select(F.explode(F.array(started, ended)).alias("time")), "time")
+        if not spans:
+            return
+        near = near_any(spans, self.gap_seconds, lambda low, top: (ended >= low) & (started <= top))
+        old = materialize(self._cancel(self.sessions.read().where(near | is_open)))
+
+        # The session with the newest row is always open, so it is among the old ones.
+        newest = F.greatest(old.agg(F.max(ended)).scalar(), F.timestamp_micros(F.lit(spans[-1][1])))
+        waited = micros_between(ended, newest) >= (self.gap_seconds + self.delay_seconds) * MICROS
+        stretches = new.unionByName(old.select(new.columns))
+        in_order = with_session_number(stretches, started, ended, self.gap_seconds)
+        merged = self._combine(in_order, "session_number")
+        added = merged.withColumns({"has_ended": waited, "sign": F.lit(1)})
+        changes = self._cancel(added.unionByName(old.withColumn("sign", F.lit(-1))))
+        self.sessions.upsert(changes, batch)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        """The sessions that have ended."""
+        return self.sessions.current().where("has_ended").drop("has_ended", "sign")
+
+    @staticmethod
+    def _combine(stretches: DataFrame, group: str) -> DataFrame:
+        return (
+            stretches.groupBy("user_uuid", group)
+            .agg(
+                F.min("started_at").alias("started_at"),
+                F.max("ended_at").alias("ended_at"),
+                F.sum("events").alias("events"),
+                F.sum("plays").alias("plays"),
+            )
+            .drop(group)
+        )
+
+    @staticmethod
+    def _cancel(changes: DataFrame) -> DataFrame:
+        return add_up(changes, changes.drop("sign").columns).where(F.col("sign") != 0)
 
 
 class UserState(UpsertJob):

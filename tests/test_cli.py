@@ -9,7 +9,7 @@ from eventweir import Warehouse, plans
 from eventweir.cli import main
 from eventweir.session import scratch_path, shared_folder
 from tests.compare import rows_of
-from tests.tables import Feed, at, event, message, notice
+from tests.tables import Feed, at, event, frame, message, notice
 
 
 def test_jobs_are_listed_with_what_they_do(capsys):
@@ -40,6 +40,27 @@ def test_life_of_a_warehouse(spark, warehouse, tmp_path, capsys):
     assert rows_of(rebuilt.rollups.read()) == [("a", 2, at(-1))]
 
 
+def test_backfills_of_two_sources_both_count_and_a_repeat_is_reported(
+    spark, warehouse, tmp_path, capsys
+):
+    for name in ("a", "b"):
+        Feed(spark, tmp_path / name / "messages").add([message(1, 0, event(name))])
+    for name in ("a", "b", "a"):
+        main(["backfill", warehouse.root, "--source", str(tmp_path / name)])
+    assert rows_of(warehouse.raw.read(), "event_name") == [("a",), ("b",)]
+    assert capsys.readouterr().out == f"skipped: {tmp_path}/a was already loaded as batch 0\n"
+
+
+def test_events_travel_through_a_broker_and_can_be_looked_up(spark, warehouse, tmp_path, capsys):
+    outbox, broker = str(tmp_path / "outbox"), ["--broker", str(tmp_path / "broker")]
+    frame(spark, "outbox_events", [("e", "a")]).write.parquet(outbox)
+    main(["publish", warehouse.root, "--source", outbox, *broker])
+    main(["ingest", warehouse.root, *broker])
+    main(["lookup", warehouse.root, "e"])
+    assert capsys.readouterr().out == "events:Name\ta\nevents:UUID\te\n"
+    assert rows_of(warehouse.progress.current(), "topic", "next_offset") == [("live", 1)]
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert scratch_path(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

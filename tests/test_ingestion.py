@@ -1,21 +1,37 @@
 """The ingestion over time: closing windows, restarts, crashes and draining."""
 
+import re
 import time
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from eventweir import Batch, Ingestion, LoadOptions, Warehouse, backfill, drain, producer_clock
 from eventweir.filesystem import Location
 from eventweir.loading.recovery import count_late_records
 from eventweir.operators.cells import CELL_KEY, cell_versions
+from eventweir.plans import drill
 from eventweir.plans.drill import CellOutage
+from eventweir.plans.ingestion import load_unannounced_files
 from eventweir.plans.replay import REPLAY, only
 from eventweir.schemas import declare, table_schema
 from eventweir.sinks.table import Table
+from eventweir.sources.buckets import write_files
 from tests.compare import rows_of
-from tests.tables import DAY, Feed, at, event, forget_last_commit, frame, message
+from tests.tables import (
+    DAY,
+    Feed,
+    at,
+    event,
+    forget_last_commit,
+    frame,
+    message,
+    notice,
+    write_dataset,
+)
 
 
 def contents(warehouse):
@@ -60,6 +76,15 @@ def test_windows_close_once_and_late_rows_reach_only_the_other_tables(warehouse,
         assert rows_of(warehouse.rollups.current()) == [("tick", at(59), 3), ("tick", at(119), 2)]
 
 
+def test_late_row_after_the_newest_written_window_is_repaired(warehouse, feed):
+    for hours in ([10, 12], [11, 12]):
+        feed.add(ticks(*(3600 * hour for hour in hours)))
+        Ingestion(warehouse, only("rollups")).wait()
+    count_late_records(warehouse, Batch("repair"))
+    totals = rows_of(warehouse.rollups.current(), "timestamp", "total")
+    assert totals == [(at(36_059), 1), (at(39_659), 1)]
+
+
 def test_windows_before_1970_are_not_taken_for_late(warehouse, feed):
     long_ago = -25_000 * DAY
     feed.add(ticks(long_ago, long_ago + 60, 0))
@@ -89,6 +114,69 @@ def test_crash_between_two_writes_is_repaired_by_a_restart(warehouse, feed, awkw
     assert contents(warehouse) == backfilled
 
 
+def test_files_of_ten_times_the_limit_are_loaded_in_parts_across_a_crash(
+    spark, warehouse, feed, monkeypatch
+):
+    lines = [event("line", f"e{number:03}") for number in range(200)]
+    texts = {"in/large": lines[20:], "in/small.gz": lines[:20]}
+    files = [(path, at(0), "\n".join(own)) for path, own in texts.items()]
+    write_files(frame(spark, "bucket_files", files), warehouse.bucket_root)
+    Feed(spark, warehouse.path("notices"), "file_notices").add([notice(1, 0, "in/*")])
+    feed.add(ticks(400))
+    options, append = only("raw", "rollups"), warehouse.dead_letters.append
+
+    def fail_in_the_third_part(rows, batch):
+        if len(warehouse.raw.batches()) == 3:
+            raise PermissionError("no room for letters")
+        append(rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="no room"):
+        patch.setattr(warehouse.dead_letters, "append", fail_in_the_third_part)
+        Ingestion(warehouse, options, max_bytes_per_batch=1000).wait()
+    # Neither a file that has come since nor another limit changes the batch that is resumed.
+    Path(warehouse.bucket_root, "in/later").write_text(event("unannounced"))
+    Ingestion(warehouse, options).wait()
+
+    stored = warehouse.raw.read("_writer").where("event_name != 'tick'")
+    assert rows_of(stored, "event_uuid") == [(f"e{number:03}",) for number in range(200)]
+    sizes = rows_of(stored.groupBy("_writer").count(), "count")
+    assert len(sizes) >= 9 and max(sizes) <= (40,)
+    assert rows_of(warehouse.rollups.read()) == [("line", 200, at(59))]
+
+
+def test_large_backfill_is_loaded_in_parts(spark, warehouse, awkward_dir, backfilled):
+    source = Path(awkward_dir, "messages.parquet")
+    messages = spark.read.parquet(str(source))
+    in_parts = replace(REPLAY, part_bytes=source.stat().st_size // 2)
+    assert backfill(messages, warehouse, Batch("all"), in_parts)
+    assert not backfill(messages, warehouse, Batch("all"), REPLAY)
+    assert len(warehouse.raw.batches()) > 1 and contents(warehouse) == backfilled
+
+
+def test_earlier_batch_after_a_compaction_reaches_every_table(spark, warehouse):
+    for day in (5, 3, 5):
+        rows = [message(day, day * DAY, event("a", f"e{day}")), message(0, day * DAY, "")]
+        backfill(frame(spark, "messages", rows), warehouse, Batch("days", day), REPLAY)
+        warehouse.raw.rewrite(lambda rows: rows)
+        warehouse.cells.compact()
+    sizes = {name: len(rows) for name, rows in contents(warehouse).items()}
+    assert sizes == {"raw": 2, "cells": 6, "rollups": 2, "dead_letters": 2}
+
+
+def test_drill_crashes_even_if_all_times_tie(spark, tmp_path, monkeypatch):
+    outages, run_into_outage = [], drill._run_into_outage
+    monkeypatch.setattr(drill, "_run_into_outage", lambda *at: outages.append(run_into_outage(*at)))
+    result = drill.resume_after_crash(spark, write_dataset(tmp_path, {"messages": ticks(*[0] * 4)}))
+    assert len(outages) == 1 and rows_of(result) == [("tick", 4, 1, 0, 0)]
+
+
+def test_missed_file_with_a_star_in_its_name_is_no_pattern(spark, tmp_path):
+    files = [(f"b/{name}.json", at(0), event(name)) for name in ("x*", "x1", "x2")]
+    tables = {"bucket_files": files, "file_notices": [notice(1, 0, "b/x1.json")]}
+    loaded = load_unannounced_files(spark, write_dataset(tmp_path, tables))
+    assert rows_of(loaded, "event_name") == [("x*",), ("x2",)]
+
+
 def test_batches_that_were_written_but_not_committed_double_nothing(warehouse, feed):
     feed.add(ticks(0, 1, 200))
     Ingestion(warehouse).wait()
@@ -174,6 +262,34 @@ def test_partial_updates_merge_per_cell_in_any_order(spark, warehouse):
     }
 
 
+def test_row_is_read_from_its_own_bucket_of_every_load(spark, warehouse):
+    for load in range(2):
+        rows = [message(key, -load, event(f"load {load}", f"e{key}")) for key in range(50)]
+        backfill(frame(spark, "messages", rows), warehouse, Batch("b", load), only("cells"))
+    [(bucket,)] = rows_of(spark.range(1).select(warehouse.cells.bucket_of(F.lit("e7"))))
+    files = list(Path(warehouse.path("cells")).rglob("*.parquet"))
+    others = [file for file in files if file.parent.name != f"_bucket={bucket}"]
+    assert len(files) - len(others) == 2 < len(others)
+    for file in others:
+        file.write_text("spoilt for the test: reading this file would fail")
+
+    cells = [("e7", "Name", "load 0"), ("e7", "UUID", "e7"), ("e7", "UserUUID", "u")]
+    keys = frame(spark, "row_key string", [("e7",), ("e7",), (None,)])
+    for found in (warehouse.cells.row("e7"), warehouse.cells.rows(keys)):
+        assert rows_of(found, "row_key", "qualifier", "value") == cells
+
+
+def test_payloads_are_read_only_for_ties_and_compaction_leaves_none(spark, warehouse, capsys):
+    tied = [message(1, 0, '{"A":1,"Name":"z","UUID":"x"}'), message(1, 0, event("wins", "x"))]
+    backfill(frame(spark, "messages", tied), warehouse, Batch("b"), only("cells"))
+    before = rows_of(warehouse.cells.row("x"), "qualifier", "value")
+    warehouse.cells.compact()
+    compacted = warehouse.cells.row("x")
+    compacted.explain("formatted")
+    assert "payload" not in re.findall(r"(\w+)[#:]", capsys.readouterr().out)
+    assert ("Name", "wins") in before and rows_of(compacted, "qualifier", "value") == before
+
+
 def test_record_with_very_many_fields_costs_no_more_than_its_size(spark, warehouse):
     wide = event("wide", **{f"field {number}": number for number in range(30_000)})
     backfill(frame(spark, "messages", [message(1, 0, wide)]), warehouse, Batch("b"), only("cells"))

@@ -1,5 +1,7 @@
 """What the batch jobs leave in the tables, and that running them again changes nothing."""
 
+from datetime import datetime, timezone
+
 import pytest
 
 from eventweir import Batch, backfill
@@ -7,7 +9,7 @@ from eventweir.loading import evolution
 from eventweir.loading.declared import load_tables, read_declarations
 from eventweir.loading.maintenance import compact_raw, purge_unknown_users
 from eventweir.loading.merges import add_late_files, insert_unseen_events, update_accounts
-from eventweir.loading.recovery import recover_letters
+from eventweir.loading.recovery import recover_letters, restore_cells
 from eventweir.operators.cells import cell_versions, imported_updates
 from eventweir.plans.replay import only
 from eventweir.schemas import DAY
@@ -135,11 +137,39 @@ def test_widened_table_takes_new_fields_and_still_refuses_misspellings(spark, wa
     assert rows_of(warehouse.dead_letters.read(), "reason") == [("unknown_field",)]
 
 
-def test_flood_of_new_fields_leaves_the_table_alone(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(evolution, "MOST_NEW_COLUMNS", 1)
-    with pytest.raises(ValueError, match="new fields"):
-        evolution.widen_for(messages(spark, event("a", b=1, c=2)), warehouse.raw)
-    assert len(warehouse.raw.schema) == 5
+def test_flood_of_new_fields_is_reported_and_loaded(spark, warehouse):
+    flood = {f"f{number:05}": number for number in range(9_998)}
+    last = {"when.`": "0001-01-01T00:00:00.5", "x": "a\"b", "y": [1]}
+    new = messages(spark, event("wide", **flood, **last), event("plain"))
+    assert evolution.widen_for(new, warehouse.raw).where("added").count() == 10_001
+    misfit = messages(spark, event("refused", f09997="text"))
+    backfill(new.union(misfit).coalesce(1), warehouse, Batch("load"), only("raw"))
+    stored = warehouse.raw.read().select("event_name", "f00000", "f09997", "`when.```", "x", "y")
+    assert rows_of(stored) == [
+        ("plain", None, None, None, None, None),
+        ("wide", 0, 9997, datetime(1, 1, 1, 0, 0, 0, 500_000, timezone.utc), 'a"b', "[1]"),
+    ]
+    assert rows_of(warehouse.dead_letters.read(), "reason") == [("type_mismatch",)]
+
+
+def test_lost_cells_are_restored_once_and_stored_ones_stay(spark, warehouse):
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 500_000, timezone.utc)
+    rows = [("e", "z", "undated", None), ("e", "a", None, at(0.25)), ("e", "b", None, at(0.25))]
+    store_raw(warehouse, *rows, ("old", "new name", "", before_1970), ("", "no key"))
+    history = frame(spark, "cell_history", [("old", "events", "Name", "stored", at(-9))])
+    warehouse.cells.upsert(imported_updates(history), INITIAL)
+    for batch in REPEATS:
+        restore_cells(warehouse, batch)
+    assert rows_of(warehouse.cells.current(), "row_key", "qualifier", "value", "versions") == [
+        ("e", "Name", "b", 1),
+        ("e", "Timestamp", "1740960000.25", 1),
+        ("e", "UUID", "e", 1),
+        ("e", "UserUUID", "undated", 1),
+        ("old", "Name", "stored", 1),
+        ("old", "Timestamp", "-0.5", 1),
+        ("old", "UUID", "old", 1),
+        ("old", "UserUUID", "", 1),
+    ]
 
 
 def test_declared_table_is_created_then_appended_to(spark, warehouse):

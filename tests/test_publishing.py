@@ -4,17 +4,20 @@ import json
 from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
-from eventweir import Batch, Ingestion
+from eventweir import Batch, Ingestion, open_transport, schemas
 from eventweir.plans.files import export_event_files
 from eventweir.plans.records import publish_events
 from eventweir.plans.replay import only
 from eventweir.sinks.publish import export_files, publish_messages
+from eventweir.transport import StoredBroker
 from tests.compare import in_order, rows_of
 from tests.plain_rules import EPOCH
-from tests.tables import at, frame
+from tests.tables import at, event, forget_last_commit, frame, message, notice
 
 
 def outbox(data_dir):
@@ -68,3 +71,52 @@ def test_ingestion_reads_what_was_published_and_exported(spark, warehouse):
 
     Ingestion(warehouse, only("raw")).wait()
     assert rows_of(warehouse.raw.read()) == [(None, "two\nlines", "e", None, at(1))] * 4
+
+
+def test_publisher_reads_no_batch_but_the_one_before(spark, warehouse):
+    events, ids = frame(spark, "outbox_events", [("e", "a")] * 2), []
+    for number in range(3):
+        if number == 2:
+            for file in Path(warehouse.path("messages")).rglob("_batch=0/*.parquet"):
+                file.write_text("spoilt for the test: reading this file would fail")
+        publish_messages(events, warehouse, Batch("app", number))
+        ids += rows_of(warehouse.messages.read_batch(Batch("app", number)), "message_id")
+    assert len(ids) == 6 and ids == sorted(set(ids))
+
+
+def test_broker_offsets_count_on_and_a_replayed_batch_doubles_nothing(spark, warehouse, tmp_path):
+    broker, options = StoredBroker(spark, str(tmp_path / "broker"), 2), only("raw", "progress")
+    rows = [message(-1, 0.0019, event("a")), message(1, 0, None), message(2, 0, "é")]
+    broker.send_notices(frame(spark, "file_notices", [notice(0, 5, "in/a", "DELETE")]), Batch("n"))
+    for number in range(2):
+        for _ in range(2):
+            broker.send_messages(frame(spark, "messages", rows), Batch("app", number))
+        Ingestion(warehouse, options, transport=broker).wait()
+        forget_last_commit(warehouse.checkpoint("records"))
+
+    offsets = rows_of(broker.topic("live").read(), "partition", "offset")
+    assert offsets == [(0, 0), (0, 1), (1, 0), (1, 1), (1, 2), (1, 3)]
+    assert warehouse.raw.read().count() == 2
+    assert rows_of(warehouse.progress.current().fillna(0)) == [
+        ("live", 0, 2, at(0), 2, 4, 0),
+        ("live", 1, 4, at(0.001), 4, 2 * len(event("a")), 2),
+        ("notices", 0, 1, at(5), 0, 0, 0),
+    ]
+
+
+def test_what_goes_to_the_kafka_connector_comes_back_as_it_was(spark, warehouse):
+    broker = open_transport(warehouse, "kafka://broker.example.test:9092")
+    sent, written = frame(spark, "file_notices", [notice(0, 0, "in/é")]), {}
+
+    def save(writer, **options):
+        written.update(options, records=writer._df)
+
+    with mock.patch.object(DataFrameWriter, "save", save):
+        broker.send_notices(sent, Batch("app"))
+    assert written["kafka.bootstrap.servers"] == "broker.example.test:9092"
+    [(value, headers)] = rows_of(written["records"], "value", "headers")
+    stored = frame(spark, schemas.BROKER_RECORDS, [(0, 0, at(0), value, headers)])
+    with mock.patch.object(type(spark.readStream), "load", return_value=stored) as load:
+        _, notices = broker.streams(1 << 20)
+    assert load.call_args.kwargs["subscribe"] == written["topic"] == "notices"
+    assert notices.collect() == sent.collect()

@@ -1,34 +1,76 @@
 """Announced files, watched folders and Kafka records. All file contents are made up."""
 
+import bz2
 import gzip
 import io
 import os
 import re
+import time
+import zipfile
+import zlib
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 
-from eventweir import Ingestion, Warehouse
+from eventweir import Ingestion, Warehouse, WatchedFolder
 from eventweir.functions.text import lines_of
+from eventweir.plans.replay import only
 from eventweir.sources import bucket_io, kafka
-from eventweir.sources.buckets import match_files, noticed_lines, read_lines, write_files
+from eventweir.sources.buckets import (
+    announced,
+    cut_files,
+    match_files,
+    noticed_lines,
+    read_lines,
+    write_files,
+)
 from eventweir.sources.dataset import stream_table
-from eventweir.sources.folder import watch_folder
-from eventweir.streaming.files import FileCounts, NoticedFileLog
+from eventweir.streaming.files import FileCounts, FileLog
 from tests.compare import rows_of
 from tests.tables import DAY, Feed, at, event, frame, notice
 
 
-def upload(warehouse, path, text, seconds=0):
-    file = Path(warehouse.bucket_root, path)
+def upload(warehouse, path, content, seconds=0):
+    """Make a file appear in one step. Bytes are written as they are; text by its name."""
+    file, unfinished = Path(warehouse.bucket_root, path), Path(warehouse.root, "unfinished")
     file.parent.mkdir(parents=True, exist_ok=True)
-    data = text if isinstance(text, bytes) else text.encode()
-    file.write_bytes(gzip.compress(data) if path.endswith(".gz") else data)
-    os.utime(file, (at(seconds).timestamp(),) * 2)
+    if isinstance(content, str):
+        content = gzip.compress(content.encode()) if path.endswith(".gz") else content.encode()
+    unfinished.write_bytes(content)
+    os.utime(unfinished, (at(seconds).timestamp(),) * 2)
+    unfinished.rename(file)
+
+
+def zipped(*members):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, member in zip("za", members):
+            archive.writestr(name, member)
+    return packed.getvalue()
+
+
+# For each ending: its compression, and how to pack some members in it.
+PACKERS = {
+    "gz": ("gzip", lambda *members: b"".join(map(gzip.compress, members))),
+    "bz2": ("bzip2", lambda *members: b"".join(map(bz2.compress, members))),
+    "zst": ("zstd", lambda *members: b"".join(pa.compress(own, "zstd") for own in members)),
+    "deflate": ("deflate", lambda *members: zlib.compress(b"".join(members))),
+    "ZIP": ("zip", zipped),
+}
+
+
+def lines_in(warehouse, target):
+    notices = frame(warehouse.spark, "file_notices", [notice(1, 0, target)])
+    return noticed_lines(notices, warehouse.bucket_root, strict=False)
+
+
+def watched(warehouse, **options):
+    return WatchedFolder(warehouse.spark, warehouse.bucket_root, warehouse.path("seen"), **options)
 
 
 def test_lines_end_only_at_lf_crlf_and_cr(spark):
@@ -61,33 +103,47 @@ def test_pieces_of_a_file_hold_each_line_once(text, pieces, block_bytes):
 def test_large_file_is_shared_by_several_tasks(spark, warehouse, path):
     lines = [f"{number:099}" for number in range(40_000)]
     upload(warehouse, path, "\r\n".join(lines))
-    files = match_files(frame(spark, "target string", [(path,)]), warehouse.bucket_root)
-    read = read_lines(files, warehouse.bucket_root, piece_bytes=30_000)
+    uploads = announced(frame(spark, "file_notices", [notice(1, 0, path)]), warehouse.bucket_root)
+    pieces = cut_files(match_files(uploads), piece_bytes=30_000)
+    assert (pieces.count() == 1) == path.endswith(".gz")
+    read = read_lines(pieces, spread_above=30_000)
     found = read.selectExpr("payload", "spark_partition_id() AS task").toArrow()
     assert sorted(found["payload"].to_pylist()) == lines
     assert len(found["task"].unique()) >= min(2, spark.sparkContext.defaultParallelism)
 
 
-def test_bytes_that_are_not_utf8_are_replaced(spark, warehouse):
+def test_compressed_file_is_opened_once(warehouse, monkeypatch):
+    upload(warehouse, "in/large.gz", "line\n" * 1_000_000)
+    system, base = bucket_io.open_uri(warehouse.bucket_root)
+    watching = mock.Mock(wraps=system)
+    monkeypatch.setattr(bucket_io, "open_uri", lambda uri: (watching, base))
+    piece = {"root": "", "file_path": "in/large.gz", "file_size": 1, "piece": 0, "pieces": 1}
+    read = pa.Table.from_batches(bucket_io.read_pieces([pa.RecordBatch.from_pylist([piece])]))
+    assert len(read) > 1 and b"".join(read["block"].to_pylist()) == b"line\n" * 1_000_000
+    assert len(watching.mock_calls) == 1
+
+
+def test_bytes_that_are_not_utf8_are_replaced(warehouse):
     upload(warehouse, "in/latin", b"caf\xe9\nok")
-    files = match_files(frame(spark, "target string", [("in/latin",)]), warehouse.bucket_root)
-    assert rows_of(read_lines(files, warehouse.bucket_root), "payload") == [("caf\ufffd",), ("ok",)]
-
-
-def test_damaged_gzip_files_are_reported_once(spark, warehouse):
-    upload(warehouse, "in/good.gz", "line")
-    whole = Path(warehouse.bucket_root, "in/good.gz").read_bytes()
-    Path(warehouse.bucket_root, "in/twice.gz").write_bytes(whole * 2)
-    Path(warehouse.bucket_root, "in/cut.gz").write_bytes(whole[:-9])
-    Path(warehouse.bucket_root, "in/plain.gz").write_text("never compressed")
-    notices = frame(spark, "file_notices", [notice(1, 0, "in/*")])
-    lines = noticed_lines(notices, warehouse.bucket_root, strict=False)
-    assert rows_of(lines, "file_path", "payload", "problem") == [
-        ("in/cut.gz", None, "damaged"),
-        ("in/good.gz", "line", None),
-        ("in/plain.gz", None, "damaged"),
-        ("in/twice.gz", "lineline", None),
-    ]
+    assert rows_of(lines_in(warehouse, "in/latin"), "payload") == [("caf\ufffd",), ("ok",)]
+
+
+def test_each_compression_whole_damaged_and_only_in_name(warehouse):
+    expected = []
+    for ending, (compression, pack) in PACKERS.items():
+        # The members part inside a character.
+        upload(warehouse, f"in/whole.{ending}", pack(b"one\r\nd\xc3", b"\xa9j\xc3\xa0"))
+        upload(warehouse, f"in/cut.{ending}", pack(b"a line that the cut destroys")[:-9])
+        upload(warehouse, f"in/plain.{ending}", b"x^ is plain text")
+        upload(warehouse, f"in/empty.{ending}", pack(b""))
+        expected += [
+            (f"in/whole.{ending}", compression, "one", None),
+            (f"in/whole.{ending}", compression, "déjà", None),
+            (f"in/cut.{ending}", compression, None, "damaged"),
+            (f"in/plain.{ending}", "none", "x^ is plain text", None),
+        ]
+    lines = lines_in(warehouse, "in/*")
+    assert rows_of(lines, "file_path", "compression", "payload", "problem") == sorted(expected)
 
 
 def test_table_may_be_a_folder_and_paths_may_need_escaping(spark, tmp_path):
@@ -97,9 +153,9 @@ def test_table_may_be_a_folder_and_paths_may_need_escaping(spark, tmp_path):
     warehouse = Warehouse(spark, f"{odd}/warehouse")
     upload(warehouse, "in/a", event("a"))
     notices = stream_table(spark, str(odd), "file_notices")
-    assert NoticedFileLog(warehouse).catch_up(notices).count() == 2
-    watched = FileCounts(warehouse).catch_up(watch_folder(spark, warehouse.bucket_root))
-    assert rows_of(watched, "file_path") == [("in/a",)]
+    assert FileLog(warehouse).catch_up(notices).count() == 2
+    counts = FileCounts(warehouse).catch_up(watched(warehouse).stream())
+    assert rows_of(counts, "file_path") == [("in/a",)]
 
 
 def test_files_are_never_written_outside_the_root(spark, warehouse):
@@ -112,10 +168,10 @@ def test_unusable_notice_stops_the_job_until_it_is_told_to_record_it(spark, ware
     incomplete = (3, at(0), {"eventType": "OBJECT_FINALIZE"})
     feed = Feed(spark, tmp_path / "notices", "file_notices")
     with pytest.raises(StreamingQueryException, match=re.escape("notice 2 is unmatched: in/b*")):
-        NoticedFileLog(warehouse).catch_up(feed.add([notice(1, 0, "in/a"), notice(2, 0, "in/b*")]))
+        FileLog(warehouse).catch_up(feed.add([notice(1, 0, "in/a"), notice(2, 0, "in/b*")]))
 
-    lines = NoticedFileLog(warehouse, strict=False).catch_up(feed.add([incomplete]))
-    assert rows_of(lines) == [(1, at(0), "in/a", "line")]
+    lines = FileLog(warehouse, strict=False).catch_up(feed.add([incomplete]))
+    assert rows_of(lines) == [(1, at(0), "in/a", "line", "none")]
     recorded = rows_of(warehouse.unusable_notices.read(), "message_id", "target", "problem")
     assert recorded == [(2, "in/b*", "unmatched"), (3, None, "incomplete")]
 
@@ -124,14 +180,13 @@ def test_restart_reads_only_new_notices_and_sees_a_replaced_file(spark, warehous
     feed = Feed(spark, tmp_path / "notices", "file_notices")
     for number, text in enumerate(["old", "new"]):
         upload(warehouse, "in/a.gz", text)
-        lines = NoticedFileLog(warehouse).catch_up(feed.add([notice(number, number, "in/a.gz")]))
+        lines = FileLog(warehouse).catch_up(feed.add([notice(number, number, "in/a.gz")]))
     assert rows_of(lines, "publish_time", "payload") == [(at(0), "old"), (at(1), "new")]
 
 
 def test_watcher_reads_each_file_once_whatever_its_name_and_age(spark, warehouse):
     def catch_up():
-        stream = watch_folder(spark, warehouse.bucket_root, warehouse.path("hidden"))
-        return FileCounts(warehouse).catch_up(stream)
+        return FileCounts(warehouse).catch_up(watched(warehouse).stream())
 
     upload(warehouse, "in/new", event("a") + "\nprose")
     upload(warehouse, "_in/hidden", event("b"), 60)
@@ -152,10 +207,24 @@ def test_watcher_reads_each_file_once_whatever_its_name_and_age(spark, warehouse
 def test_watched_folder_feeds_the_whole_ingestion(spark, warehouse):
     upload(warehouse, "in/done", event("a"))
     upload(warehouse, "in/_unfinished", event("b"))
-    Ingestion(warehouse, inputs=watch_folder(spark, warehouse.bucket_root)).wait()
+    Ingestion(warehouse, inputs=watched(warehouse, skip_unfinished=True)).wait()
     assert rows_of(warehouse.raw.read(), "event_name") == [("a",)]
 
 
+def test_running_watcher_reads_a_hidden_name_that_lands_later(warehouse):
+    job = Ingestion(warehouse, only("raw"), watched(warehouse), interval="200 milliseconds")
+    try:
+        for count, name in enumerate(["first.json", "late.json", "_late.json"], 1):
+            upload(warehouse, name, event(name))
+            deadline = time.monotonic() + 60
+            while warehouse.raw.read().count() < count:
+                assert time.monotonic() < deadline
+                time.sleep(0.2)
+    finally:
+        job.stop()
+    assert warehouse.raw.read().count() == 3 and not warehouse.spark.streams.active
+
+
 def test_kafka_records_become_messages_and_notices(spark):
     schema = (
         "value binary, partition int, offset bigint, timestamp timestamp, "

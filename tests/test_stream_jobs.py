@@ -15,7 +15,7 @@ from eventweir.streaming.dedup import UniqueEvents, UniqueMessages
 from eventweir.streaming.job import StreamJob
 from eventweir.streaming.users import LikeAttribution, UserSessions, UserState
 from tests.compare import assert_same_table, rows_of, run_sql, sql_rows
-from tests.tables import Feed, at, event, forget_last_commit, message
+from tests.tables import DAY, Feed, at, event, forget_last_commit, message
 
 
 @pytest.fixture
@@ -47,6 +47,7 @@ def thirds(rows):
         (UniqueMessages, "stream_drop_redeliveries"),
         (SlidingCounts, "stream_sliding_counts"),
         (LikeAttribution, "stream_likes_after_start"),
+        (UserSessions, "stream_user_sessions"),
         (UserState, "stream_user_state"),
         (RejectAlerts, "stream_reject_alerts"),
     ],
@@ -114,6 +115,19 @@ def test_session_spans_exactly_the_gap_and_ends_exactly_after_the_wait(warehouse
     assert rows_of(ended) == [("u", at(0), at(1800), 2, 1)]
 
 
+@pytest.mark.parametrize("origin", [0, -25_000 * DAY])
+def test_later_rows_join_and_reopen_written_sessions(warehouse, feed, origin):
+    def ended_after(*rows):
+        arriving = [message(1, origin + second, event("a", user=user)) for user, second in rows]
+        result = UserSessions(warehouse).catch_up(feed.add(arriving))
+        return [events for _, events in rows_of(result, "started_at", "events")]
+
+    assert ended_after(("u", 0), ("u", 3000.0002), ("v", 4920.0004)) == [1, 1]
+    assert ended_after(("u", 1500)) == [3]
+    assert ended_after(("u", 3000.0006)) == []
+    assert ended_after(("v", 4920.0006)) == [4]
+
+
 def test_late_start_takes_over_a_like(warehouse, feed):
     def start_of_like(*row):
         return rows_of(LikeAttribution(warehouse).catch_up(feed.add([message(*row)])), "start_id")

@@ -15,6 +15,7 @@ from eventweir.operators.merging import add_up
 from eventweir.schemas import DAY, WRITER, declare, declared_fields, table_schema
 from eventweir.sinks.retry import is_transient, with_retries
 from eventweir.sinks.table import Batch, KeyedTable, Table
+from eventweir.streaming.batches import read_around
 from tests.compare import rows_of
 from tests.tables import at, frame
 
@@ -101,8 +102,9 @@ def test_rewrite_remembers_the_batches_it_absorbed(table, counts):
     table.rewrite(lambda rows: rows.distinct())
     table.rewrite(lambda rows: rows)
     table.append(counts(("again", 1)), Batch("a", 10))
-    table.append(counts(("new", 1)), Batch("a", 11))
-    assert rows_of(table.read()) == [("k", 1), ("new", 1)]
+    for number in (3, 11):
+        table.append(counts(("new", number)), Batch("a", number))
+    assert rows_of(table.read()) == [("k", 1), ("new", 3), ("new", 11)]
     assert [Path(folder).is_dir() for folder in table.retired_folders()] == [True, True]
 
 
@@ -134,6 +136,17 @@ def test_one_day_of_a_split_table_is_read_alone(spark, tmp_path):
     assert rows_of(one_day, "time") == [(at(0),)]
 
 
+def test_one_very_old_row_makes_a_lookup_read_only_its_own_day(spark, tmp_path):
+    def days(*numbers):
+        return frame(spark, "time timestamp", [(at(86_400 * day + 100),) for day in numbers])
+
+    table = Table(spark, str(tmp_path), "time timestamp", day_of="time")
+    table.append(days(0, 1, 2, 3), Batch("a"))
+    for between in tmp_path.rglob("day=2025-03-0[45]/*.parquet"):
+        between.write_text("spoilt for the test: reading this file would fail")
+    assert rows_of(read_around(table, days(0, 3), "time", margin=60)) == rows_of(days(0, 3))
+
+
 def test_widening_keeps_old_rows_and_refuses_other_changes(spark, table, counts):
     table.append(counts(("old", 1)), Batch("a"))
     wider = f"{COUNTS}, note string"
