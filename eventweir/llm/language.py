@@ -23,7 +23,7 @@ from eventweir.llm.arrays import offsets_of, owners_of, slices_of
 from eventweir.llm.frames import Columns, map_batches, map_blocks, text_function
 from eventweir.llm.lattice import Lattice, Vocabulary
 from eventweir.llm.words import BETWEEN_SPACES, split_words
-from eventweir.session import collect_at_most, materialize, parallelism
+from eventweir.session import materialize, parallelism
 
 UNDETERMINED = "und"
 PREDICTION = "lang_pred string, score double"
@@ -111,7 +111,9 @@ def fit_languages(
     spark = documents.sparkSession
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     labelled = documents.select(F.col("lang").cast("string"), text).where(F.col("lang").isNotNull())
-    sizes = dict(collect_at_most(labelled.groupBy("lang").count(), MOST_LANGUAGES, "languages"))
+    sizes = dict(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"a model of more than {MOST_LANGUAGES} languages cannot be broadcast")
     languages = tuple(sorted(sizes))
     piece_logs = np.full((len(vocabulary), len(languages)), -np.log(len(vocabulary)))
     if not languages:

@@ -8,7 +8,6 @@ from functools import partial
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from eventweir.filesystem import Location
 from eventweir.llm.frames import Columns, map_batches, store, with_group_totals
 from eventweir.llm.warc_records import decode_record, encode_record, gzip_members
 from eventweir.session import parallelism
+from eventweir.sources.bucket_io import open_uri
 
 CAPTURES = (
     "url_key string, date string, archive string, offset long, length long, page_id long, "
@@ -94,7 +94,7 @@ def captures_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Inside a task: stream the captures of the named archives. A damaged record is an error."""
     for batch in batches:
         for archive in batch["archive"].to_pylist():
-            files, path = FileSystem.from_uri(archive)
+            files, path = open_uri(archive)
             with files.open_input_stream(path, None, _BUFFER_BYTES) as stream:
                 for offset, length, record in gzip_members(stream):
                     if capture := decode_record(record):
@@ -113,7 +113,7 @@ def _write(
     record = next(records, None)
     while record:
         archive = f"{folder}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
-        files, path = FileSystem.from_uri(archive)
+        files, path = open_uri(archive)
         count = size = 0
         with files.open_output_stream(path, None, _BUFFER_BYTES) as stream:
             while record and size < archive_bytes:
