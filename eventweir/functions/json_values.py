@@ -97,7 +97,8 @@ def as_scalar_text(value: Column, text: Column | None = None) -> Column:
     text, sql_type = _text_of(value, text), F.schema_of_variant(value)
     plain_number = F.call_function("format_number", text.try_cast("double"), F.lit(_PLAIN_DECIMAL))
     is_container = sql_type.endswith(">")
-    return F.when(sql_type == "DOUBLE", plain_number).when(~is_container, text)
+    is_spelled_as_double = (sql_type == "DOUBLE") & (text.contains("E") | text.endswith(".0"))
+    return F.when(is_spelled_as_double, plain_number).when(~is_container, text)
 
 
 def as_integer(value: Column, text: Column | None = None) -> Column:

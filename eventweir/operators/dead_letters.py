@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.control import iterate, let
+from eventweir.functions.exact_json import exact_json
 from eventweir.functions.json_values import as_string, parse_record
 from eventweir.functions.wire import json_object
 from eventweir.operators.decode import accept_repeated_keys, is_valid, with_pinned
@@ -38,7 +39,11 @@ def failures(refusals: Mapping[str, Column]) -> Column:
     found = F.when(~is_valid(), F.array(failure("decode", F.col("reason"), wrap(F.col("payload")))))
     if not refusals:
         return found
-    refused = (failure(stage, reason, F.to_json("record")) for stage, reason in refusals.items())
+    data = exact_json(F.col("payload"), F.col("record"))
+    refused = (
+        failure(stage, reason, F.when(reason.isNotNull(), data))
+        for stage, reason in refusals.items()
+    )
     return found.when(F.coalesce(*refusals.values()).isNotNull(), F.array(*refused))
 
 

@@ -7,13 +7,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.json_values import (
-    as_identifier,
-    as_string,
-    as_texts,
-    as_timestamp,
-    parse_record,
-)
+from eventweir.functions.exact_json import exact_texts
+from eventweir.functions.json_values import as_identifier, as_string, as_timestamp, parse_record
 
 EVENT_KEY = "Name"
 
@@ -38,8 +33,9 @@ def with_record(rows: DataFrame, text: Column | str = "payload") -> DataFrame:
     Both are null if the text holds no object. ``texts`` is computed only if a plan uses it.
     """
     accept_repeated_keys(rows.sparkSession)
+    text = F.col(text) if isinstance(text, str) else text
     parsed = with_pinned(rows, "record", parse_record(text))
-    return parsed.withColumn("texts", as_texts(F.col("record")))
+    return parsed.withColumn("texts", exact_texts(text, F.col("record")))
 
 
 def decode_failure(record: Column, event_key: str = EVENT_KEY) -> Column:
