@@ -6,6 +6,7 @@ write, and can be set aside one by one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import cache
 
@@ -13,13 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir import schemas
-from eventweir.functions.json_values import (
-    as_integer,
-    as_json,
-    as_scalar_text,
-    as_timestamp,
-    is_present,
-)
+from eventweir.functions.json_values import as_integer, as_json, as_scalar_text, as_timestamp
 from eventweir.operators.decode import with_pinned
 from eventweir.schemas import REST, Fields, table_schema
 
@@ -63,27 +58,28 @@ def table_rows(judged: DataFrame, fields: Fields) -> DataFrame:
 @cache
 def _typed_values(fields: Fields) -> Column:
     """A map of the values that a decoded row has for ``fields``, with null for each misfit."""
-    keys = {name: [field.key for field in fields if field.type == name] for name in _CONVERSIONS}
-
-    def convert(key: Column, value: Column) -> Column:
-        return F.coalesce(
-            *(
-                F.when(key.isin(own), _CONVERSIONS[name](value, None).cast("variant"))
-                for name, own in keys.items()
-                if own
-            )
+
+    def of_type(name: str) -> Column:
+        declared = _is_key_of([field for field in fields if field.type == name])
+        given = f"map_filter(record, (key, value) -> {declared} AND NOT is_variant_null(value))"
+        return F.transform_values(
+            F.expr(given), lambda key, value: _CONVERSIONS[name](value, None).cast("variant")
         )
 
-    declared = [field.key for field in fields]
-    given = F.map_filter("record", lambda key, value: key.isin(declared) & is_present(value))
-    return F.transform_values(given, convert)
+    return F.map_concat(*map(of_type, sorted({field.type for field in fields})))
+
+
+def _is_key_of(fields: Sequence[Field]) -> str:
+    """SQL text, which reaches the JVM in one call where literals would take several each."""
+    keys = ", ".join(f"string(X'{field.key.encode().hex()}')" for field in fields)
+    return f"key IN ({keys})"
 
 
 @cache
 def _undeclared_keys(fields: Fields) -> Column:
     """The keys of a decoded row that have a value but no column, and so would be lost."""
-    keys = [field.key for field in fields]
-    return F.map_keys(F.map_filter("texts", lambda key, text: ~key.isin(keys) & text.isNotNull()))
+    lost = f"NOT {_is_key_of(fields)} AND text IS NOT NULL"
+    return F.map_keys(F.expr(f"map_filter(texts, (key, text) -> {lost})"))
 
 
 @cache

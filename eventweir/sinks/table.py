@@ -134,7 +134,7 @@ class Table:
         if declaration.bucket_by:
             schema.add(BUCKET, "integer")
         rows = self.spark.read.schema(schema).parquet(f"{self.location.path}/{declaration.data}")
-        return rows.select(*map(quoted, columns))
+        return rows.selectExpr(*map(quoted, columns))
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows of one of :meth:`batches`."""
@@ -237,12 +237,12 @@ class Table:
 def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
     given, columns = {column.name: column.dataType for column in rows.schema}, []
     for column in schema:
-        if given.get(column.name) == column.dataType:
-            columns.append(quoted(column.name))
-        else:
-            value = F.col(quoted(column.name)) if column.name in given else F.lit(None)
-            columns.append(value.cast(column.dataType).alias(column.name))
-    return rows.select(columns)
+        name = value = quoted(column.name)
+        if given.get(column.name) != column.dataType:
+            source = name if column.name in given else "NULL"
+            value = f"CAST({source} AS {column.dataType.simpleString()}) AS {name}"
+        columns.append(value)
+    return rows.selectExpr(*columns)
 
 
 class Log(Table):
