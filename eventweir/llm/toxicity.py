@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from eventweir.llm.arrays import chain, owners_of, ranges
 from eventweir.llm.frames import Columns, map_blocks, store, text_function, texts_of
 from eventweir.llm.words import BETWEEN_PUNCTUATION, split_words
+from eventweir.operators.merging import add_up
 from eventweir.session import materialize, parallelism
 
 SCORES = "toxic_log_likelihood double, ordinary_log_likelihood double, score double"
@@ -170,11 +171,12 @@ def _continuation_counts(longest: DataFrame, names: list[str], most: int) -> pd.
     ``context_total`` also covers the expressions that are not among the ``most`` returned.
     """
     expression, context = names[:-1], names[1:-1]
+    extensions = longest.select(*names, "seen", "toxic")
+    if extensions.columns != longest.columns:
+        extensions = add_up(extensions, names)
     counts = (
-        longest.groupBy(*names)
-        .agg((F.sum("toxic") / F.sum("seen")).alias("toxic"))
-        .groupBy(*expression)
-        .agg(F.count("*").alias("shared"), F.sum("toxic").alias("toxic"))
+        extensions.groupBy(*expression)
+        .agg(F.count("*").alias("shared"), F.sum(F.col("toxic") / F.col("seen")).alias("toxic"))
         .withColumn("context", F.xxhash64(F.lit(0), *context))
     )
     counts = store(counts, "expressions")
