@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
@@ -43,6 +44,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batch for batch in batches if batch.num_rows):
             yield record_batch(columns, fields)
+        _release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -68,11 +70,13 @@ def text_function(
     fields = arrow_schema(schema)
 
     @F.arrow_udf(schema)
-    def apply(texts: pa.Array) -> pa.Array:
-        blocks = blocks_of([pa.record_batch({"text": texts})], block_bytes)
-        results = [record_batch(kernel(block["text"]), fields) for block in blocks]
-        structs = [result.to_struct_array() for result in results]
-        return pa.chunked_array(structs, pa.struct(fields)).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            blocks = blocks_of([pa.record_batch({"text": texts})], block_bytes)
+            results = [record_batch(kernel(block["text"]), fields) for block in blocks]
+            structs = [result.to_struct_array() for result in results]
+            yield pa.chunked_array(structs, pa.struct(fields)).combine_chunks()
+        _release_memory()
 
     return lambda text: apply(text.cast("string"))
 
@@ -132,3 +136,10 @@ def with_group_totals(
     )
     whole = {name: total(name).over(group) for name, (total, _) in totals.items()}
     return shared.join(subtotals.withColumns(whole), [*keys, "_share"]).drop("_share")
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would otherwise each hold on to their greatest need."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)

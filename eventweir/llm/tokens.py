@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.llm.bpe_machine import check_supported
 from eventweir.llm.frames import text_function, texts_of
-from eventweir.llm.transducer import Transducer, compiled
+from eventweir.llm.transducer import TokenizerSource, Transducer
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -21,10 +23,8 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 def share_tokenizer(spark: SparkSession, path: str) -> Callable[[], Transducer]:
     """Send a tokenizer's JSON file to the executors. Tasks call the result for its transducer."""
-    definition = Path(path).read_text(encoding="utf-8")
-    check_supported(definition)
-    shared = spark.sparkContext.broadcast(definition)
-    return lambda: compiled(shared.value)
+    shared = _broadcast(spark.sparkContext, Path(path).read_text(encoding="utf-8"))
+    return lambda: shared.value.transducer
 
 
 def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -47,3 +47,10 @@ def count_tokens(documents: DataFrame, tokenizer: str) -> DataFrame:
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         count(F.make_valid_utf8("text"))["n_tokens"].alias("n_tokens"),
     )
+
+
+@lru_cache(maxsize=1)
+def _broadcast(context: SparkContext, definition: str) -> Broadcast:
+    """Jobs that tokenize one after the other share a broadcast, and so its compiled table."""
+    check_supported(definition)
+    return context.broadcast(TokenizerSource(definition))

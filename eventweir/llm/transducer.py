@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,19 @@ TABLE_ROWS = 1 << 20
 _LOOK_BACK = 16
 
 
-@lru_cache(maxsize=1)
-def compiled(definition: str) -> Transducer:
-    """This process's transducer for a tokenizer. Later tasks reuse what earlier ones compiled."""
-    return Transducer(BpeMachine(definition))
+@dataclass
+class TokenizerSource:
+    """A tokenizer's JSON ``definition``, to be broadcast.
+
+    A worker keeps a broadcast value for as long as its tasks use it. So later tasks of a job find
+    what earlier ones compiled, and the table is freed when the worker turns to other work.
+    """
+
+    definition: str
+
+    @cached_property
+    def transducer(self) -> Transducer:
+        return Transducer(BpeMachine(self.definition))
 
 
 class _TableFull(Exception):

@@ -24,6 +24,11 @@ def definition():
     return Path(tokenizer_path(jobs.TOKENIZER)).read_text(encoding="utf-8")
 
 
+@pytest.fixture(scope="module")
+def compiled():
+    return transducer.TokenizerSource(definition()).transducer
+
+
 def assert_same_tokens(compiled, texts):
     expected = [token_ids(text) for text in texts]
     ids, offsets = compiled.encode(pa.array(texts, pa.string()))
@@ -33,14 +38,14 @@ def assert_same_tokens(compiled, texts):
 
 @settings(max_examples=150, derandomize=True, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=150).map("".join), min_size=1))
-def test_any_mix_of_awkward_fragments(texts):
-    assert_same_tokens(transducer.compiled(definition()), texts)
+def test_any_mix_of_awkward_fragments(compiled, texts):
+    assert_same_tokens(compiled, texts)
 
 
 @pytest.mark.parametrize("unit", ["a", " ", "-", "0", "ab", "\n", "数", "'s", "<|endoftext|>"])
-def test_periodic_text_whose_tokens_depend_on_a_distant_start(unit):
+def test_periodic_text_whose_tokens_depend_on_a_distant_start(compiled, unit):
     texts = [start + unit * 3001 for start in ("", "x", " x", "xyz ")]
-    assert_same_tokens(transducer.compiled(definition()), texts)
+    assert_same_tokens(compiled, texts)
 
 
 def test_state_is_carried_across_windows_and_a_full_table(monkeypatch):
