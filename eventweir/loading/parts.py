@@ -2,7 +2,7 @@
 
 A few notices can name terabytes, and a backfill can be given anything. How a batch is cut is
 stored before its first part is written. A run that resumes it therefore makes the same parts,
-whatever has changed in the buckets, the options or the cluster, and the tables skip those they have.
+whatever has changed in the buckets, the options or the cluster. Tables skip the parts they have.
 """
 
 from __future__ import annotations

@@ -27,7 +27,7 @@ def segment_users(raw: DataFrame, segments: int = 4, min_events: int = 10) -> Da
     """Give each user with enough events a ``segment``, and their ``distance`` from its centre.
 
     A user's profile holds each event name's share of their events. A centre is the mean of its
-    members' profiles. Profiles are sparse, so a user costs only as much as the names that they have.
+    members' profiles. Profiles are sparse, so a user costs only as much as their own names.
     """
     counts = materialize(user_events(raw).groupBy("user_uuid", "event_name").count())
     totals = counts.groupBy("user_uuid").agg(F.sum("count").alias("events"))

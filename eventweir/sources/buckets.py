@@ -46,7 +46,7 @@ def match_files(uploads: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """``path`` and ``modified_at`` of all files below ``root``. Tasks share each level's folders."""
+    """``path`` and ``modified_at`` of all files below ``root``. Tasks list it level by level."""
     list_folders = partial(bucket_io.list_folders, Location(spark, root).uri())
     folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
     while not folders.isEmpty():
@@ -72,7 +72,7 @@ def cut_files(files: DataFrame, piece_bytes: int | Column = PIECE_BYTES) -> Data
 
 
 def read_lines(pieces: DataFrame, spread_above: int | None = PIECE_BYTES) -> DataFrame:
-    """One row per row of :func:`cut_files` and line, as ``payload`` with the file's ``compression``.
+    """One row per row of :func:`cut_files` and line, as ``payload`` with its ``compression``.
 
     Every piece is fetched and unpacked once. The text of those of more than ``spread_above`` bytes
     is then dealt to all tasks. A null payload marks a row without a file, or a damaged file.

@@ -67,7 +67,9 @@ def spans_of(rows: DataFrame, time: str) -> list[Span]:
     return [(days[start][0], days[stop - 1][1]) for start, stop in zip(cuts, cuts[1:])]
 
 
-def near_any(spans: Sequence[Span], margin: int, test: Callable[[Column, Column], Column]) -> Column:
+def near_any(
+    spans: Sequence[Span], margin: int, test: Callable[[Column, Column], Column]
+) -> Column:
     """Whether ``test(start, end)`` holds for one of the spans, widened by ``margin`` seconds."""
     reach = margin * MICROS
     tests = (

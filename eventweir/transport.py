@@ -123,7 +123,8 @@ class KafkaBroker(Broker):
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": max(max_bytes_per_batch // _RECORD_BYTES, 1),
         }
-        return self.spark.readStream.load(format="kafka", subscribe=topic, **defaults | self.options)
+        options = defaults | self.options
+        return self.spark.readStream.load(format="kafka", subscribe=topic, **options)
 
 
 class StoredBroker(Broker):
