@@ -45,15 +45,24 @@ def exact_texts(payload: Column, record: Column) -> Column:
     beyond_ascii = (F.octet_length(payload) > F.length(payload)) | payload.contains("\\u")
     may_be_missorted = beyond_ascii & payload.rlike(_MISPLACED_CHARACTER)
     is_rare = record.isNotNull() & (payload.rlike(_LONG_NUMBER) | may_be_missorted)
-    return F.when(is_rare, F.from_json(texts, "map<string,string>")).otherwise(as_texts(record))
+    # Even in a branch that no row takes, ``from_json`` would rule out whole-stage code generation.
+    exact = F.try_parse_json(texts).try_cast("map<string,string>")
+    return F.when(is_rare, exact).otherwise(as_texts(record))
+
+
+def may_lose_digits(payload: Column) -> Column:
+    """Whether a payload may hold a number that its record has rounded."""
+    return payload.rlike(f"{_LONG_NUMBER}|{_EXPONENT}")
 
 
 def exact_json(payload: Column, record: Column) -> Column:
-    """The payload's ``record`` as JSON in which every number has the value that was sent."""
+    """The payload's ``record`` as JSON in which every number has the value that was sent.
+
+    The payload is needed only if it :func:`may_lose_digits`, and may otherwise be null.
+    """
     marked = F.to_json(parse_record(_quote_numbers(payload, r"(-?\d)([-+.\deE]*+)")))
     verbatim = F.regexp_replace(marked, f'"{_MARKED_NUMBER}"', "$1")
-    is_rare = payload.rlike(f"{_LONG_NUMBER}|{_EXPONENT}")
-    return F.when(is_rare, verbatim).otherwise(F.to_json(record))
+    return F.when(may_lose_digits(payload), verbatim).otherwise(F.to_json(record))
 
 
 def _quote_numbers(payload: Column, number: str, skipping: str = "(?!)") -> Column:

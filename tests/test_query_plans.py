@@ -25,12 +25,18 @@ def plan_of(capsys):
 def test_each_payload_is_parsed_once_in_the_jvm(spark, awkward_dir, plan_of, job):
     plan = plan_of(plans.jobs()[job](spark, awkward_dir))
     # Only a payload with a very long number, or the like, enters the branch with a second parse.
-    ordinary, rare = re.subn(r"THEN from_json\(.*? ELSE", "", plan)
+    ordinary, rare = re.subn(r"THEN \S*parseJson\(regexp_replace\(.*? ELSE", "", plan)
     assert ordinary.count("parseJson") == 1 and rare <= 1
     assert ordinary.count("as map<string,string>") <= 1
     assert "Python" not in plan
 
 
+def test_values_become_text_in_generated_code(spark, awkward_dir, plan_of):
+    plan = plan_of(plans.jobs()["record_cell_writes"](spark, awkward_dir))
+    [step] = (line for line in plan.splitlines() if "as map<string,string>" in line)
+    assert re.search(r"\*\(\d+\) Project", step)
+
+
 def test_counting_shuffles_once_and_only_partial_counts(spark, awkward_dir, plan_of):
     plan = plan_of(minute_counts(read_table(spark, awkward_dir, "messages")))
     assert plan.count("Exchange") == 1 and "partial_count" in plan
