@@ -8,7 +8,9 @@ from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from eventweir.functions.exact_json import may_lose_digits
 from eventweir.loading.parts import split_rows
 from eventweir.loading.records import offer_records
 from eventweir.operators.decode import valid_records
@@ -43,8 +45,10 @@ def load_tables(
         name: Table(spark, warehouse.path(f"tables/{folders[name]}"), table_schema(fields))
         for name, fields in declarations.items()
     }
+    # Only the few payloads that a dead letter could need are cached beside their records.
+    payload = F.when(may_lose_digits(F.col("payload")), F.col("payload")).alias("payload")
     for rows, part in split_rows(messages, warehouse, batch):
-        with cached(valid_records(rows).select("record", "texts")) as records:
+        with cached(valid_records(rows).select("record", "texts", payload)) as records:
             for name, table in tables.items():
                 offer_records(records, table, warehouse.dead_letters, name, part / folders[name])
     return tables

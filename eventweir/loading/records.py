@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.functions.exact_json import exact_json
 from eventweir.functions.times import MINUTE
 from eventweir.loading.parts import Part, read_uploads, work_folder
 from eventweir.operators.cells import FAMILY, ROW_KEY_FIELD, cell_updates, with_row_key
@@ -191,13 +192,12 @@ def offer_records(
 ) -> None:
     """Append each ``record`` that fits the table's declaration, and dead-letter the others.
 
-    Every row of ``records`` is computed even if both tables have the batch already, as a stateful
-    stream needs in order to commit its state.
+    ``records`` also has the ``texts`` and the ``payload`` of each. Every row is computed even if
+    both tables have the batch already, as a stateful stream needs in order to commit its state.
     """
     refused, fields = F.col("refusal").isNotNull(), declared_fields(table.schema)
-    judged = conform(records, fields).select(
-        "row", "refusal", F.when(refused, F.to_json("record")).alias("data")
-    )
+    data = F.when(refused, exact_json(F.col("payload"), F.col("record")))
+    judged = conform(records, fields).select("row", "refusal", data.alias("data"))
     with cached(judged):
         offered, refusals = judged.agg(F.count("*"), F.count("refusal")).first()
         if refusals < offered:
@@ -217,5 +217,5 @@ def write_rollups(rollups: DataFrame, warehouse: Warehouse, batch: Batch) -> Non
     if declared_fields(warehouse.rollups.schema) == ROLLUP_FIELDS:
         warehouse.rollups.append_computing(rollups, batch)
     else:
-        records = with_record(rollups, rollup_payload())
+        records = with_record(rollups.select(rollup_payload().alias("payload")))
         offer_records(records, warehouse.rollups, warehouse.dead_letters, "rollup", batch)

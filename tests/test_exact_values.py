@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from eventweir import Batch, backfill
 from eventweir.functions.control import iterate
+from eventweir.loading.declared import load_tables
 from eventweir.plans.replay import only
+from eventweir.schemas import declare
 from tests import plain_rules
 from tests.compare import rows_of
 from tests.tables import frame, message
@@ -42,6 +44,14 @@ def test_long_numbers_and_the_order_of_nested_keys(spark, warehouse):
     assert [plain_rules.parse(data) for (data,) in letters] == refused
 
 
+def test_letters_of_a_declared_table_keep_extreme_numbers(spark, warehouse):
+    payloads = [f'{{"Name":"a","n":{LONG}}}', '{"Name":"b","n":[1e400]}', '{"Name":"c","n":7}']
+    messages = frame(spark, "messages", [message(1, 0, payload) for payload in payloads])
+    load_tables(messages, {"names": declare({"Name": "STRING"})}, warehouse, Batch("b"))
+    letters = rows_of(warehouse.dead_letters.read(), "data")
+    assert [data for (data,) in letters] == payloads
+
+
 def test_loop_that_does_not_end_is_an_error(spark):
     endless = iterate(F.col("id"), lambda state: state >= 0, lambda state: state + 1)
     with pytest.raises(Exception, match="has not ended"):
