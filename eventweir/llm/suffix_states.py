@@ -1,4 +1,4 @@
-"""The nodes of a probabilistic suffix tree, and one shard of their next-word counts."""
+"""The common nodes of a probabilistic suffix tree, and one shard of their next-word counts."""
 
 from __future__ import annotations
 
@@ -25,6 +25,21 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), offsets_of(words.counts)[1:], END), words.counts + 1
 
 
+def discounted(
+    seen: np.ndarray,
+    totals: np.ndarray,
+    followers: np.ndarray,
+    shorter: np.ndarray,
+    discount: float,
+    left_out: int = 0,
+) -> np.ndarray:
+    """The probabilities of pairs ``seen`` so often, from those in their ``shorter`` contexts."""
+    seen, totals = seen - left_out, totals - left_out
+    followers = followers - left_out * (seen == 0)
+    mass = np.maximum(seen - discount, 0) + discount * followers * shorter
+    return np.divide(mass, totals, out=shorter.copy(), where=totals > 0)
+
+
 class Contexts:
     """The contexts of a block's tokens, grown backwards by one token at a time."""
 

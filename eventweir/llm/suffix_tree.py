@@ -1,11 +1,12 @@
 """Scoring texts with a probabilistic suffix tree of words.
 
 The method is from Ron, Singer and Tishby, "The Power of Amnesia" (1996). A context is a candidate
-if it precedes a minimum share of all tokens, and is retained if its next-word distribution diverges
-from that of its suffix. Each token is scored in the longest retained suffix of its history.
+if it was seen at least twice, and is retained if its next-word distribution diverges from that of
+its suffix. Each token is scored in the longest retained suffix of its history.
 
-Only the tree's nodes are broadcast; the minimum share bounds their number. The vocabulary and the
-next-word counts grow with the corpus. They stay in a table of shards, and tokens travel to them.
+Only the common contexts, the *states*, are broadcast. The vocabulary, the next-word counts and all
+other contexts, the *branches*, grow with the corpus. They stay in tables of shards, and tokens
+travel to them. A token's log probability is that in its state plus what its branch changes.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -23,41 +24,89 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.llm.arrays import owners_of, run_offsets
+from eventweir.llm.arrays import owners_of, ranges, run_offsets
 from eventweir.llm.frames import Columns, map_batches, map_blocks, store, texts_of
 from eventweir.llm.packets import pack, pack_by, unpack
-from eventweir.llm.suffix_states import NO_COUNTS, ROOT, Contexts, Counts, States, tokens_of
+from eventweir.llm.suffix_branches import (
+    Branches,
+    Histories,
+    branch_shards,
+    grow_branches,
+    numbered,
+)
+from eventweir.llm.suffix_states import (
+    NO_COUNTS,
+    ROOT,
+    Contexts,
+    Counts,
+    States,
+    discounted,
+    tokens_of,
+)
 from eventweir.operators.merging import add_up
-from eventweir.session import parallelism
+from eventweir.session import parallelism, setting
 
 _PACKETS = "shard long, packet binary"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class TreeOptions:
     """How a tree is grown.
 
-    A context has at most ``max_depth`` tokens and precedes at least ``min_share`` of all tokens.
+    A context has at most ``max_depth`` tokens and was seen at least ``min_count`` times. The
+    default excludes nothing, as a context that was seen once cannot diverge. Contexts that precede
+    ``broadcast_share`` of all tokens are broadcast, which has no bearing on the scores.
     ``min_divergence`` is in nats per token. ``discount`` is taken off every count in favour of the
     shorter context. The counts are kept in one shard per ``shard_tokens`` training tokens, and in
-    at least ``min_shards``; a task holds one shard at a time.
+    at least ``min_shards``; a task holds one shard at a time. Branches are grown and looked up in
+    ``waves``, each of which reads all texts: more waves take more time and less disk.
     """
 
     max_depth: int = 3
-    min_share: float = 2e-5
+    broadcast_share: float = 2e-5
     min_divergence: float = 0.02
     discount: float = 0.9
     shard_tokens: int = 4_000_000
     min_shards: int = 32
+    min_count: int = 2
+    waves: int = 3
 
 
 @dataclass(frozen=True)
 class Tree:
-    """The nodes of a model. ``scoring_state`` is each state's longest retained suffix."""
+    """The broadcast part of a model.
+
+    ``scoring_state`` is each state's longest retained suffix, and ``branching`` says whether a
+    retained branch extends the state.
+    """
 
     states: States
     discount: float
+    max_depth: int
+    waves: int
     scoring_state: np.ndarray | None = None
+    branching: np.ndarray | None = None
+
+    def histories(
+        self, tokens: np.ndarray, lengths: np.ndarray, wave: int
+    ) -> tuple[np.ndarray, np.ndarray, Histories]:
+        """The places, shards and histories of the tokens that may lie in a branch of ``wave``."""
+        symbols, longest = self.states.locate(tokens, lengths)
+        depths = self.states.depths[longest]
+        before = np.arange(len(symbols)) - depths - 1
+        left = np.minimum(ranges(1, lengths), self.max_depth) - depths
+        shards = branch_shards(self.states, longest, symbols.take(before, mode="wrap"))
+        wanted = (left > 0) & (shards % self.waves == wave)
+        if self.branching is not None:
+            wanted &= self.branching[longest]
+        places = np.flatnonzero(wanted)
+        before, left = before[places], left[places]
+        older = [
+            symbols.take(before - back, mode="wrap") * (back < left)
+            for back in range(max(self.max_depth, 1))
+        ]
+        return places, shards[places], Histories(symbols[places], longest[places], older)
 
     def word_counts(self, shard: Counts, symbols: np.ndarray) -> np.ndarray:
         rare = np.flatnonzero(symbols >= len(self.states.keys))
@@ -88,19 +137,18 @@ class Tree:
             shorter = self.probabilities(
                 shard, symbols, nodes.parents[states], at_root[deeper], left_out
             )
-            seen, total = shard.of(symbols, states) - left_out, nodes.totals[states] - left_out
-            followers = nodes.followers[states] - left_out * (seen == 0)
-            mass = np.maximum(seen - self.discount, 0) + self.discount * followers * shorter
-            result[deeper] = np.divide(mass, total, out=shorter, where=total > 0)
+            counts = shard.of(symbols, states), nodes.totals[states], nodes.followers[states]
+            result[deeper] = discounted(*counts, shorter, self.discount, left_out)
         return result
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree, and the stored table of its counts with one ``packet`` per ``shard``."""
+    """A tree, with tables of one ``packet`` per ``shard``: its counts, and each wave's branches."""
 
     tree: Tree
     shards: DataFrame
+    branches: tuple[DataFrame, ...]
 
     @property
     def train_tokens(self) -> int:
@@ -112,7 +160,8 @@ class SuffixTreeModel:
         ``score`` is the text's log10 probability, ``root_score`` the same without any context.
         Texts of any length are scored whole; a null or empty one is the end token alone. Rows
         with the same id, or with none, are parts of one document and their figures add up. An
-        empty table gives an empty result, and other columns are ignored.
+        empty table gives an empty result, and other columns are ignored. ``documents`` is read
+        several times, and the branches are looked up before this returns.
         """
         spark = documents.sparkSession
         copies = self._copies(parallelism(spark))
@@ -133,17 +182,24 @@ class SuffixTreeModel:
         counts = self.shards.select(
             F.explode(F.sequence(F.lit(0), last_copy)).alias("copy"), "shard", "packet"
         )
-        meeting = (
-            counts.withColumn("is_request", F.lit(False))
-            .unionByName(requests.withColumn("is_request", F.lit(True)))
-            .repartition("shard", "copy")
-            .sortWithinPartitions("shard", "is_request")
-        )
         figures = {"n_tokens": "long", "n_known": "long", "root_score": "double", "score": "double"}
         schema = ", ".join(["doc_id long", *(f"{name} {kind}" for name, kind in figures.items())])
-        partial_sums = map_batches(meeting, partial(_answers, tree), schema)
+        in_states = map_batches(_meeting(counts, requests, "copy"), partial(_answers, tree), schema)
+        waves = (self._changes(documents, tree, wave) for wave in range(self.tree.waves))
+        changes = reduce(lambda done, more: done.union(more), waves)
+        partial_sums = in_states.unionByName(changes, allowMissingColumns=True)
         return partial_sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in figures))
 
+    def _changes(self, documents: DataFrame, tree: Broadcast, wave: int) -> DataFrame:
+        """What the branches of one wave add to the ``score`` of each ``doc_id``."""
+        requests = map_blocks(texts_of(documents), partial(_branch_requests, tree, wave), _PACKETS)
+        changes = map_batches(
+            _meeting(self.branches[wave], requests),
+            partial(_branch_answers, self.tree.discount),
+            "doc_id long, score double",
+        )
+        return _store_step(add_up(changes, ["doc_id"]), "suffix-scores")
+
     def _copies(self, tasks: int) -> dict[int, int]:
         """The shards, fewer than ``tasks``, that draw more than one task's share of the tokens."""
         wanted = F.round(F.col("tokens") * tasks / max(self.train_tokens, 1)).cast("int")
@@ -163,7 +219,7 @@ def fit_suffix_tree(documents: DataFrame, options: TreeOptions = TreeOptions())
     states = _candidates(texts, options)
     shared = context.broadcast(states)
     packets = map_blocks(texts, partial(_transitions, shared), _PACKETS)
-    shards = store(
+    shards = _store_step(
         map_batches(
             packets.repartition("shard").sortWithinPartitions("shard"),
             partial(_merged_shards, shared),
@@ -174,20 +230,30 @@ def fit_suffix_tree(documents: DataFrame, options: TreeOptions = TreeOptions())
     size = len(states.keys)
     totals, followers = _sum_by_state(shards, partial(_state_sizes, size), size, 2)
     followers[ROOT] += np.count_nonzero(states.depths == 1)
-    tree = Tree(replace(states, totals=totals, followers=followers), options.discount)
-    (gains,) = _sum_by_state(shards, partial(_gains, context.broadcast(tree)), size, 1)
-    frequent = totals >= options.min_share * totals[ROOT]
-    retained = frequent & (gains > options.min_divergence * totals)
-    return SuffixTreeModel(replace(tree, scoring_state=_longest_suffixes(states, retained)), shards)
+    states = replace(states, totals=totals, followers=followers)
+    tree = Tree(states, options.discount, options.max_depth, options.waves)
+    counted = context.broadcast(tree)
+    (gains,) = _sum_by_state(shards, partial(_gains, counted), size, 1)
+    retained = (totals >= options.min_count) & (gains > options.min_divergence * totals)
+
+    branches, branching = [], np.zeros(size, bool)
+    for wave in range(options.waves):
+        grown = _branches(texts, counted, shards, options, wave)
+        (extended,) = grown.select(F.explode("states")).distinct().toArrow()
+        branching[extended.to_numpy()] = True
+        branches.append(grown.drop("states"))
+    scoring_state = _longest_suffixes(states, retained | branching)
+    tree = replace(tree, scoring_state=scoring_state, branching=branching)
+    return SuffixTreeModel(tree, shards, tuple(branches))
 
 
 def _candidates(texts: DataFrame, options: TreeOptions) -> States:
-    """All contexts with ``min_share``, among at most ``2 * max_depth / min_share`` states.
+    """All common contexts, among at most ``2 * max_depth / broadcast_share`` states.
 
     Each block reports the contexts that have half that share in it. The counts withheld from one
     context add up to less than half the share overall, so the reports carry the other half.
     """
-    share = options.min_share / 2
+    share = options.broadcast_share / 2
 
     def frequent(block: pa.RecordBatch) -> Columns:
         tokens, lengths = tokens_of(block["text"])
@@ -206,7 +272,7 @@ def _candidates(texts: DataFrame, options: TreeOptions) -> States:
         return {"key": key.view(int), "parent": parent.view(int), "depth": depth, "count": count}
 
     reports = map_blocks(texts, frequent, "key long, parent long, depth int, count long")
-    sums = store(add_up(reports, ["key", "parent", "depth"]), "contexts")
+    sums = _store_step(add_up(reports, ["key", "parent", "depth"]), "contexts")
     tokens = sums.where(F.col("depth") == 0).agg(F.sum("count")).first()[0] or 0
     chosen = sums.where((F.col("depth") > 0) & (F.col("count") >= share * tokens)).toArrow()
     chosen = chosen.sort_by([("count", "descending"), ("key", "ascending")])
@@ -279,6 +345,83 @@ def _gains(tree: Broadcast, shard: Counts) -> list[np.ndarray]:
     return [gains]
 
 
+def _branches(
+    texts: DataFrame, tree: Broadcast, shards: DataFrame, options: TreeOptions, wave: int
+) -> DataFrame:
+    """Gather each branch in a shard, fetch the counts that it backs off to, and test it there."""
+    packets = map_blocks(texts, partial(_histories, tree, wave), _PACKETS)
+    admitted = map_batches(
+        packets.repartition("shard").sortWithinPartitions("shard"),
+        partial(_admitted, options.min_count),
+        _PACKETS,
+    ).repartition("shard")
+    needs = map_batches(admitted, partial(_needed_pairs, tree), f"{_PACKETS}, sender long")
+    counts = map_batches(
+        _meeting(shards.drop("tokens"), needs), partial(_needed_counts, tree), _PACKETS
+    )
+
+    def grow(seen: pa.Table, fetched: pa.Table) -> pa.Table:
+        return _grown(tree.value, options.min_divergence, seen, fetched)
+
+    together = admitted.groupBy("shard").cogroup(counts.groupBy("shard"))
+    grown = together.applyInArrow(grow, f"{_PACKETS}, states array<int>")
+    return _store_step(grown, "suffix-branches")
+
+
+def _histories(tree: Broadcast, wave: int, block: pa.RecordBatch) -> Columns:
+    """Address the tokens whose history goes beyond their state to the shards of their branches."""
+    _, routes, seen = tree.value.histories(*tokens_of(block["text"]), wave)
+    shards, packets = pack_by(routes, seen.columns())
+    return {"shard": shards, "packet": packets}
+
+
+def _admitted(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for shard, rows in groupby(_rows(batches), lambda row: row["shard"]):
+        seen = Histories.unpacked(row["packet"] for row in rows).admitted(min_count)
+        if len(seen.symbols):
+            yield {"shard": [shard], "packet": [pack(seen.columns())]}
+
+
+def _needed_pairs(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Ask for the counts of the distinct pairs of state and symbol in each shard of branches."""
+    for row in _rows(batches):
+        seen = Histories.unpacked([row["packet"]])
+        _, examples = numbered(seen.states, seen.symbols)
+        pairs = seen.symbols[examples].astype(np.uint64), seen.states[examples]
+        shards, packets = pack_by(tree.value.states.shards_of(*pairs), pairs)
+        yield {"shard": shards, "packet": packets, "sender": [row["shard"]] * len(shards)}
+
+
+def _needed_counts(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Send back the counts of the pairs asked for, in their states and in all suffixes of these."""
+    shard = NO_COUNTS
+    for row in _rows(batches):
+        if not row["is_request"]:
+            shard = Counts(*unpack(row["packet"]))
+            continue
+        symbols, states = unpack(row["packet"])
+        asked = Counts(symbols, states, np.zeros(len(symbols), int))
+        symbols, states, _ = Counts.total(list(tree.value.states.with_suffixes(asked))).columns()
+        packet = pack([symbols, states, shard.of(symbols, states).astype(np.int64)])
+        yield {"shard": [row["sender"]], "packet": [packet]}
+
+
+def _grown(model: Tree, min_divergence: float, admitted: pa.Table, fetched: pa.Table) -> pa.Table:
+    """One shard's retained branches, and the ``states`` that they extend."""
+    counts = Counts.total([Counts(*unpack(packet)) for packet in fetched["packet"].to_pylist()])
+    seen = Histories.unpacked(admitted["packet"].to_pylist())
+    pairs, examples = numbered(seen.states, seen.symbols)
+    symbols, states = seen.symbols[examples], seen.states[examples].astype(np.intp)
+    word_counts, chances = model.word_counts(counts, symbols), np.empty((2, len(pairs)))
+    for out in (0, 1):
+        at_root = model.root_probabilities(word_counts, out)
+        chances[out] = model.probabilities(counts, symbols, states, at_root, out)[pairs]
+    packet, extended = grow_branches(seen, chances, model.discount, min_divergence)
+    return pa.table(
+        {"shard": admitted["shard"], "packet": [packet], "states": [extended.astype(np.int32)]}
+    )
+
+
 def _longest_suffixes(states: States, retained: np.ndarray) -> np.ndarray:
     """Keep the retained states and their suffixes; map every other to its longest kept suffix."""
     kept, longest = retained.copy(), np.arange(len(retained))
@@ -294,12 +437,9 @@ def _requests(tree: Broadcast, copies: dict[int, int], block: pa.RecordBatch) ->
     model = tree.value
     tokens, lengths = tokens_of(block["text"])
     symbols, longest = model.states.locate(tokens, lengths)
-    owners = owners_of(lengths)
-    ids = block["doc_id"].fill_null(0).to_numpy().view(np.uint64)
-    unnamed = block["doc_id"].is_null().to_numpy(zero_copy_only=False).view(np.uint8)
     shards, packets = pack_by(
         model.states.shards_of(symbols, longest),
-        [symbols, model.scoring_state[longest], ids[owners], unnamed[owners]],
+        [symbols, model.scoring_state[longest], *_id_columns(block, owners_of(lengths))],
     )
     task = TaskContext.get().partitionId()
     return {
@@ -332,6 +472,56 @@ def _answers(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         }
 
 
+def _branch_requests(tree: Broadcast, wave: int, block: pa.RecordBatch) -> Columns:
+    """Address each token that may lie in a retained branch, with its document, to that shard."""
+    tokens, lengths = tokens_of(block["text"])
+    places, routes, asked = tree.value.histories(tokens, lengths, wave)
+    ids = _id_columns(block, owners_of(lengths)[places])
+    shards, packets = pack_by(routes, [*ids, *asked.columns()])
+    return {"shard": shards, "packet": packets}
+
+
+def _branch_answers(discount: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Load each shard of branches, and sum up by document what it changes for its requests."""
+    loaded = {}
+    for row in _rows(batches):
+        if not row["is_request"]:
+            loaded = {row["shard"]: Branches(row["packet"], discount)}
+        elif row["shard"] in loaded:
+            ids, unnamed, symbols, states, *older = unpack(row["packet"])
+            changes = loaded[row["shard"]].changes(Histories(symbols, states, older))
+            starts = run_offsets(ids, unnamed)[:-1]
+            sums = np.add.reduceat(changes, starts)
+            starts = starts[sums != 0]
+            yield {
+                "doc_id": pa.array(ids[starts].astype(np.int64), mask=unnamed[starts] > 0),
+                "score": sums[sums != 0],
+            }
+
+
+def _id_columns(block: pa.RecordBatch, owners: np.ndarray) -> list[np.ndarray]:
+    """The ``doc_id`` of each of the rows ``owners``, and whether it is null."""
+    ids = block["doc_id"].fill_null(0).to_numpy().view(np.uint64)
+    unnamed = block["doc_id"].is_null().to_numpy(zero_copy_only=False).view(np.uint8)
+    return [ids[owners], unnamed[owners]]
+
+
+def _meeting(held: DataFrame, requests: DataFrame, *spread_by: str) -> DataFrame:
+    """Bring each shard's packets into one task, those ``held`` before the ``requests``."""
+    return (
+        held.withColumn("is_request", F.lit(False))
+        .unionByName(requests.withColumn("is_request", F.lit(True)), allowMissingColumns=True)
+        .repartition("shard", *spread_by)
+        .sortWithinPartitions("shard", "is_request")
+    )
+
+
+def _store_step(rows: DataFrame, label: str) -> DataFrame:
+    """Store ``rows``, and have Spark release their shuffles before the next step needs the disk."""
+    with setting(rows.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return store(rows, label)
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows one by one, so that only one large packet at a time becomes a Python object."""
     for batch in batches:

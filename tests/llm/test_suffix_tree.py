@@ -33,7 +33,7 @@ class PlainTree:
 
     def diverges(self, context):
         total = self.totals[context]
-        if total < self.options.min_share * self.totals[()]:
+        if total < self.options.min_count:
             return False
         gain = sum(
             count * math.log(self.chance(word, context, 1) / self.chance(word, context[1:], 1))
@@ -77,7 +77,7 @@ def assert_close(actual, expected):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_scores_equal_the_plain_tree_however_the_rows_are_partitioned(spark, partitions):
-    options = TreeOptions(min_share=0.002, min_shards=5)
+    options = TreeOptions(broadcast_share=0.002, min_shards=5)
     rows = [(seed, patterned(seed)) for seed in range(400)]
     plain = PlainTree([text for _, text in rows[:300]], options)
     assert ("red", "x", "y") in plain.states and ("7", "8") not in plain.states
@@ -91,8 +91,29 @@ def test_scores_equal_the_plain_tree_however_the_rows_are_partitioned(spark, par
     assert_close(scores, [(doc_id, *plain.figures(text)) for doc_id, text in rows])
 
 
+def test_rare_contexts_are_retained_however_large_the_corpus(spark):
+    phrases = [(1, "red x y apple"), (2, "blue x y sea")]
+    rows = [*phrases * 3, (3, "filler " * 400_000)]
+    plain = PlainTree([text for _, text in rows], TreeOptions())
+    model = fit_suffix_tree(documents(spark, rows))
+    asked = [*phrases, (4, "red x y sea")]
+    scores = rows_of(model.score(documents(spark, asked)))
+    assert scores[0][-1] > scores[2][-1] + 0.5
+    assert_close(scores, [(doc_id, *plain.figures(text)) for doc_id, text in asked])
+
+
+@pytest.mark.parametrize("share", [1e-9, 1.0])
+def test_only_divergence_decides_whether_all_contexts_are_broadcast_or_none(spark, share):
+    rows = [(seed, patterned(seed)) for seed in range(200)]
+    plain = PlainTree([text for _, text in rows[:150]], TreeOptions(min_count=1))
+    options = TreeOptions(broadcast_share=share, min_shards=3)
+    model = fit_suffix_tree(documents(spark, rows[:150]), options)
+    scores = rows_of(model.score(documents(spark, rows)))
+    assert_close(scores, [(doc_id, *plain.figures(text)) for doc_id, text in rows])
+
+
 def test_odd_rows(spark):
-    options = TreeOptions(min_share=0.01)
+    options = TreeOptions(broadcast_share=0.01)
     plain = PlainTree([text for _, text in ODD_ROWS], options)
     model = fit_suffix_tree(documents(spark, ODD_ROWS), options)
     expected = (
