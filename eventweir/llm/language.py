@@ -26,7 +26,7 @@ from eventweir.llm.words import BETWEEN_SPACES, split_words
 from eventweir.session import materialize, parallelism
 
 UNDETERMINED = "und"
-PREDICTION = "lang_pred string, score double"
+PREDICTION = "lang_pred string, score double, share double"
 
 # The model has one number per piece and language, and is broadcast. More labels are a mistake.
 MOST_LANGUAGES = 1000
@@ -62,37 +62,48 @@ class LanguageModel:
         empty table gives an empty result. Other columns are ignored.
         """
         found = self.predictor(documents.sparkSession)(F.col("text"))
-        return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+        identified = documents.select("doc_id", found.alias("found"))
+        return identified.select("doc_id", "found.lang_pred", "found.score")
 
     def keep_identified(self, documents: DataFrame, min_score: float = 0.65) -> DataFrame:
-        """The rows whose language is determined with at least ``min_score``, unchanged."""
+        """The rows that are clearly in one language, unchanged.
+
+        Both the language's probability and its share of the words' votes must reach ``min_score``.
+        The probability alone is near 1 for almost any long text, even one in two languages.
+        """
         found = self.predictor(documents.sparkSession)(F.col("text"))
-        return documents.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+        clear = F.least(found["score"], found["share"]) >= min_score
+        return documents.where((found["lang_pred"] != UNDETERMINED) & clear)
 
     def predictions(self, texts: pa.Array) -> Columns:
         if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
-        joint = self.log_likelihoods(texts) + self.priors
+            zeros = np.zeros(len(texts))
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": zeros, "share": zeros}
+        log_likelihoods, votes = self.evidence(texts)
+        joint = log_likelihoods + self.priors
         score = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(self.languages).take(joint.argmax(axis=1))
+        best, cast = joint.argmax(axis=1), votes.sum(axis=1)
+        share = votes[np.arange(len(texts)), best] / np.where(cast > 0, cast, 1)
         lettered = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
         return {
-            "lang_pred": pc.if_else(lettered, best, UNDETERMINED),
+            "lang_pred": pc.if_else(lettered, pa.array(self.languages).take(best), UNDETERMINED),
             "score": pc.if_else(lettered, score, 0.0),
+            "share": share,
         }
 
-    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """One row per text, one column per language."""
+    def evidence(self, texts: pa.Array) -> list[np.ndarray]:
+        """Log-likelihoods and the words' votes, each with a row per text, a column per language."""
         words, codes, counts = _distinct_words(texts)
         word_logs = np.empty((len(words), len(self.languages)))
         for part, lattice in _lattices(words, self.vocabulary):
             word_logs[part] = lattice.log_probabilities(self.piece_logs)
-        totals = np.zeros((len(texts), len(self.languages)))
+        by_word = np.hstack([word_logs, _votes(words, word_logs)])
+        totals = np.zeros((len(texts), by_word.shape[1]))
         filled, offsets = np.flatnonzero(counts), offsets_of(counts[counts > 0])
-        for part in slices_of(counts[filled], _TERMS_AT_ONCE // len(self.languages)):
-            terms = word_logs.take(codes[offsets[part.start] : offsets[part.stop]], axis=0)
+        for part in slices_of(counts[filled], _TERMS_AT_ONCE // by_word.shape[1]):
+            terms = by_word.take(codes[offsets[part.start] : offsets[part.stop]], axis=0)
             totals[filled[part]] = np.add.reduceat(terms, offsets[part] - offsets[part.start])
-        return totals
+        return np.hsplit(totals, 2)
 
 
 def fit_languages(
@@ -163,6 +174,20 @@ def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return pc.binary_join_element_wise(" ", lowered, ""), codes, words.counts
 
 
+def _votes(words: pa.Array, word_logs: np.ndarray) -> np.ndarray:
+    """Each word votes for its likeliest language, by that one's lead in probability over the next.
+
+    So a word that languages share counts for little. One without a letter does not count.
+    """
+    relative = np.exp(word_logs - word_logs.max(axis=1, keepdims=True))
+    totals, best = relative.sum(axis=1), (np.arange(len(words)), word_logs.argmax(axis=1))
+    relative[best] = 0
+    lettered = pc.match_substring_regex(words, r"\p{L}").to_numpy(zero_copy_only=False)
+    votes = np.zeros_like(word_logs)
+    votes[best] = lettered * (1 - relative.max(axis=1)) / totals
+    return votes
+
+
 def _word_counts(block: pa.RecordBatch) -> Columns:
     words, codes, counts = _distinct_words(block["text"])
     languages = block["language"].to_numpy()[owners_of(counts)]

@@ -75,6 +75,16 @@ def test_identified_rows_are_kept_unchanged(spark, model):
     assert rows_of(remaining) == rows_of(documents(spark, kept))
 
 
+def test_texts_between_two_languages_go_and_a_foreign_quotation_stays(spark, model):
+    rows = [
+        (foreign, f"{prose(1, 200 - foreign)} {prose(2, foreign, letters=OTHER_LETTERS)}")
+        for foreign in (0, 20, 90, 100, 110, 180, 200)
+    ]
+    rows.append((1, f"{prose(3, 50, letters=OTHER_LETTERS)} {'404 ' * 50}"))
+    kept = rows_of(model.keep_identified(documents(spark, rows)), "doc_id")
+    assert kept == [(0,), (1,), (20,), (180,), (200,)]
+
+
 def test_tied_languages_and_no_language(spark):
     asked = documents(spark, [(1, "abab")])
     twins = fit_languages(documents(spark, [(1, "ab ba", "zz"), (2, "ab ba", "yy")]), VOCABULARY)
