@@ -122,7 +122,11 @@ def fit_languages(
     spark = documents.sparkSession
     text = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     labelled = documents.select(F.col("lang").cast("string"), text).where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1))
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    by_language = labelled.groupBy("lang").agg(F.count("*"), F.count_distinct(text_hash))
+    counted = by_language.take(MOST_LANGUAGES + 1)
+    sizes = {language: rows for language, rows, _ in counted}
+    distinct_texts = {language: texts for language, _, texts in counted}
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"a model of more than {MOST_LANGUAGES} languages cannot be broadcast")
     languages = tuple(sorted(sizes))
@@ -131,7 +135,7 @@ def fit_languages(
         return LanguageModel(vocabulary, (), np.empty(0), piece_logs)
 
     words = map_blocks(
-        _sample(labelled, languages, sizes, sample_per_language),
+        _sample(labelled, languages, distinct_texts, sample_per_language),
         _word_counts,
         "language int, word string, count long",
     )
@@ -154,11 +158,13 @@ def fit_languages(
 
 
 def _sample(
-    labelled: DataFrame, languages: tuple[str, ...], sizes: dict[str, int], most: int
+    labelled: DataFrame, languages: tuple[str, ...], distinct_texts: dict[str, int], most: int
 ) -> DataFrame:
     """Thin each language out where it is read, so that little over ``most`` rows are ranked."""
     number = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
-    rate = F.get(F.lit([1.25 * most / sizes[language] for language in languages]), number)
+    # Copies share one draw, so the rate is per distinct text.
+    rates = [1.25 * most / max(distinct_texts[language], 1) for language in languages]
+    rate = F.get(F.lit(rates), number)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52)
     drawn = labelled.where(F.col("text").isNotNull() & (draw < rate))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(draw))

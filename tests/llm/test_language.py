@@ -95,6 +95,17 @@ def test_tied_languages_and_no_language(spark):
     assert rows_of(untrained.identify(asked)) == [(1, "und", 0.0)]
 
 
+def test_copies_and_null_texts_weigh_in_the_priors_and_not_in_the_sample(spark):
+    rows = [(seed, prose(seed, 40), "aa") for seed in range(20)]
+    rows += [(seed, prose(seed, 40, letters=OTHER_LETTERS), "mm") for seed in range(20)]
+    plain, skewed = (
+        fit_languages(documents(spark, given), VOCABULARY, sample_per_language=20, iterations=1)
+        for given in (rows, rows + [rows[0], (None, None, "aa")] * 480)
+    )
+    assert skewed.piece_logs == pytest.approx(plain.piece_logs)
+    assert np.exp(skewed.priors) == pytest.approx([0.98, 0.02])
+
+
 def test_job_is_accurate_on_held_out_documents(spark, typical_dir):
     found = jobs.document_languages(spark, typical_dir).where("held_out")
     labelled = found.join(jobs.read_table(spark, typical_dir, "documents"), "doc_id")
