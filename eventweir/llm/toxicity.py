@@ -93,14 +93,13 @@ def fit_toxicity(
     order: int = 2,
     discount: float = 0.9,
     evidence: float = 20.0,
-    expressions_per_order: int = 200_000,
 ) -> ToxicityModel:
     """Learn from the ``documents`` that ``labels`` marks with ``toxic`` 1 or 0.
 
     At most ``sample_per_class`` labels of each class are used, chosen by a hash of the id, and the
     calibration weights them back. ``evidence`` is the value that the test statistic must exceed.
-    The model holds the ``expressions_per_order`` most used expressions of each length, and the
-    counts of all others go to the backoff; that bounds what is fetched and broadcast.
+    The model holds every expression that follows at least two distinct symbols in the sample, and
+    the counts of the others go to the backoff. What is fetched and broadcast grows with the sample.
 
     Null labels and ids are skipped, and repeated rows count once. Unless there are words of both
     classes, the model gives every text with words the class it saw, or 0 if it saw none.
@@ -117,10 +116,7 @@ def fit_toxicity(
         occurrences.groupBy(*names).agg(F.count("*").alias("seen"), F.sum("toxic").alias("toxic")),
         "expressions",
     )
-    counts = [
-        _continuation_counts(longest, names[: length + 1], expressions_per_order)
-        for length in range(1, order + 1)
-    ]
+    counts = [_continuation_counts(longest, names[: length + 1]) for length in range(1, order + 1)]
     model = ToxicityModel(_smoothed(counts, discount, evidence))
 
     scores = model.scorer(documents.sparkSession)(F.col("text"))
@@ -164,11 +160,11 @@ def _occurrences(names: list[str], block: pa.RecordBatch) -> Columns:
     return {**columns, "toxic": np.repeat(block["toxic"].to_numpy(), 2 * words)}
 
 
-def _continuation_counts(longest: DataFrame, names: list[str], most: int) -> pd.DataFrame:
+def _continuation_counts(longest: DataFrame, names: list[str]) -> pd.DataFrame:
     """Count expressions by their distinct extensions to the left, which ``names`` spell.
 
     Each extension counts 1 as ``shared``, of which ``toxic`` gets the part seen in toxic texts.
-    ``context_total`` also covers the expressions that are not among the ``most`` returned.
+    ``context_total`` also covers the expressions with a single extension, which are not returned.
     """
     expression, context = names[:-1], names[1:-1]
     extensions = longest.select(*names, "seen", "toxic")
@@ -181,8 +177,8 @@ def _continuation_counts(longest: DataFrame, names: list[str], most: int) -> pd.
     )
     counts = store(counts, "expressions")
     totals = counts.groupBy("context").agg(F.sum("shared").alias("context_total"))
-    top = counts.where(F.col("shared") > 1).orderBy(F.desc("shared"), *expression).limit(most)
-    return totals.join(F.broadcast(top), "context").toArrow().to_pandas()
+    repeated = counts.where(F.col("shared") > 1)
+    return totals.join(F.broadcast(repeated), "context").toArrow().to_pandas()
 
 
 def _smoothed(counts: list[pd.DataFrame], discount: float, evidence: float) -> tuple[_Order, ...]:

@@ -54,6 +54,13 @@ def test_each_context_of_each_class_gives_out_all_its_probability(model):
         assert given == pytest.approx([len(order.contexts)] * 2)
 
 
+def test_every_repeated_expression_of_long_texts_is_learned(spark):
+    words = [f"{number:06}" for number in range(210_000)]
+    rows = [(0, " ".join(words)), (1, " ".join(reversed(words)))]
+    model = fit_toxicity(documents(spark, rows), frame(spark, LABELS, [(0, 0), (1, 1)]))
+    assert [len(order.expressions) for order in model.orders] == [len(words)] * 2
+
+
 def test_odd_rows(spark, model):
     found = rows_of(model.score(documents(spark, ODD_ROWS)), "doc_id", "score")
     assert [doc_id for doc_id, _ in found] == [None, -5, 1, 2, 3, 4, 6, 7, 7]
