@@ -3,6 +3,8 @@
 A few notices can name terabytes, and a backfill can be given anything. How a batch is cut is
 stored before its first part is written. A run that resumes it therefore makes the same parts,
 whatever has changed in the buckets, the options or the cluster. Tables skip the parts they have.
+
+Within a part, each task's share is bounded too, as every write reads that share from the cache.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.buckets import PIECE_BYTES, cut_files, match_files, read_lines, with_problems
 from eventweir.sources.logs import SPLIT_BYTES, batch_bytes
 
+# The most text that a task may be left to decode, and what a row counts beside its payload.
+TASK_TEXT_BYTES = 64 << 20
+_ROW_BYTES = 32
+
 
 class Part(NamedTuple):
     rows: DataFrame
@@ -51,6 +57,21 @@ def split_rows(
     ] or [Part(rows, batch)]
 
 
+def spread_payloads(messages: DataFrame) -> DataFrame:
+    """The same rows, with no more than ``TASK_TEXT_BYTES`` of ``payload`` in a task.
+
+    They are measured first, and shuffled only if their source hands out larger shares, as a broker
+    does, or a file with large row groups.
+    """
+    size = F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long") + _ROW_BYTES
+    sizes = messages.select(F.spark_partition_id().alias("task"), size.alias("size"))
+    shares = sizes.groupBy("task").agg(F.sum("size").alias("size"))
+    total, largest = shares.agg(F.sum("size"), F.max("size")).first()
+    if not total or largest <= TASK_TEXT_BYTES:
+        return messages
+    return messages.repartition(math.ceil(2 * total / TASK_TEXT_BYTES))
+
+
 def read_uploads(
     inputs: DataFrame,
     warehouse: Warehouse,
@@ -64,7 +85,7 @@ def read_uploads(
     A part exceeds the limit by less than one piece of a file.
     """
     if "root" not in inputs.columns:
-        return [Part(inputs, batch)]
+        return [Part(spread_payloads(inputs), batch)]
     is_upload = F.col("root").isNotNull()
     matched = with_problems(match_files(inputs.where(is_upload).drop("payload")), strict)
     limit = F.lit(part_bytes or batch_bytes(warehouse.spark))
@@ -74,7 +95,7 @@ def read_uploads(
     first, *others = (with_problems(lines, strict) for lines in _lines_in_parts(files))
     if "payload" in inputs.columns:
         live = inputs.where(~is_upload).select("message_id", "publish_time", "payload")
-        first = live.unionByName(first, allowMissingColumns=True)
+        first = spread_payloads(live).unionByName(first, allowMissingColumns=True)
     later = (Part(lines, batch / f"files{number}") for number, lines in enumerate(others, 1))
     return [Part(first, batch), *later]
 
@@ -90,7 +111,8 @@ def _lines_in_parts(files: DataFrame) -> list[DataFrame]:
         numbers = sorted(row.part for row in placed.select("part").distinct().collect())
         parts = [placed.where(F.col("part") == number).drop("before", "part") for number in numbers]
     spread_above = PIECE_BYTES if total and largest > PIECE_BYTES else None
-    return [read_lines(part.drop("part_bytes"), spread_above) for part in parts]
+    text_bytes = min(total, limit + largest) if total else 0
+    return [read_lines(part.drop("part_bytes"), spread_above, text_bytes) for part in parts]
 
 
 def _lay_out(rows: DataFrame, limit: int, folder: Location) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from functools import partial
 
@@ -71,13 +72,17 @@ def cut_files(files: DataFrame, piece_bytes: int | Column = PIECE_BYTES) -> Data
     return cut.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
 
 
-def read_lines(pieces: DataFrame, spread_above: int | None = PIECE_BYTES) -> DataFrame:
+def read_lines(
+    pieces: DataFrame, spread_above: int | None = PIECE_BYTES, text_bytes: int = 0
+) -> DataFrame:
     """One row per row of :func:`cut_files` and line, as ``payload`` with its ``compression``.
 
     Every piece is fetched and unpacked once. The text of those of more than ``spread_above`` bytes
     is then dealt to all tasks. A null payload marks a row without a file, or a damaged file.
+    Given the ``text_bytes`` of all pieces, more text makes more tasks instead of larger ones.
     """
-    tasks, block = parallelism(pieces.sparkSession), F.col("block")
+    tasks = max(parallelism(pieces.sparkSession), math.ceil(text_bytes / PIECE_BYTES))
+    block = F.col("block")
 
     def blocks_of(chosen: DataFrame) -> DataFrame:
         # The partition number spreads a file that is announced again and again.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,8 +13,13 @@ from eventweir.session import parallelism
 
 SPLIT_BYTES = 128 << 20
 
-# A wave of time-ordered rows comes from few tasks. Small row groups let many tasks read it.
-_ROW_GROUP_BYTES = 4 << 20
+# Decoded and cached, messages take some fifteen times the size of their files.
+SMALL_SPLIT_BYTES = 8 << 20
+
+# A row group is read by one task. Small ones let many tasks read what few have written.
+ROW_GROUP_BYTES = 4 << 20
+
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -21,6 +27,24 @@ def batch_bytes(spark: SparkSession) -> int:
     return parallelism(spark) * SPLIT_BYTES
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the session read files in splits that stay small when decoded, for one block.
+
+    A stream of files looks the size up for every batch, so the block must last as long as it runs.
+    Blocks may overlap and do not wait for each other: only the one that lowered the size resets it.
+    """
+    before = spark.conf.get(_SPLIT_SETTING)
+    if spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(before) <= SMALL_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, SMALL_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, before)
+
+
 def read_log(
     spark: SparkSession,
     path: str,
@@ -45,7 +69,7 @@ def replay_in_waves(rows: DataFrame, wave: Column, path: str) -> Iterator[DataFr
     """
     log = Location(rows.sparkSession, path)
     staged = log.staging()
-    writer = rows.withColumn("wave", wave).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer = rows.withColumn("wave", wave).write.option("parquet.block.size", ROW_GROUP_BYTES)
     writer.partitionBy("wave").parquet(staged.path)
     folders = (name for name in staged.names() if name.startswith("wave="))
     for number in sorted(int(name.removeprefix("wave=")) for name in folders):

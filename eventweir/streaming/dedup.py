@@ -14,6 +14,7 @@ from eventweir.operators.merging import keep_first
 from eventweir.session import cached
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
+from eventweir.sources.logs import small_splits
 from eventweir.streaming.batches import read_around
 from eventweir.streaming.job import StreamJob, UpsertJob
 
@@ -65,6 +66,10 @@ class UniqueEvents(UpsertJob):
         super().__init__(warehouse)
         self.strict, self.part_bytes = strict, part_bytes
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        with small_splits(stream.sparkSession):
+            return super().catch_up(stream)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream
 

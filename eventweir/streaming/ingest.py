@@ -29,7 +29,7 @@ from eventweir.session import parallelism, setting
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.folder import WatchedFolder
-from eventweir.sources.logs import batch_bytes
+from eventweir.sources.logs import batch_bytes, small_splits
 from eventweir.streaming.batches import start_batches
 from eventweir.transport import Logs, Transport
 
@@ -91,8 +91,9 @@ class Ingestion:
         if ROLLUPS in self.options.outputs:
             stages.append(lambda interval: _start_rollups(self.warehouse, self.options, interval))
         try:
-            for stage in stages:
-                self._run_together([stage], None)
+            with small_splits(self.inputs.sparkSession):
+                for stage in stages:
+                    self._run_together([stage], None)
             if interval:
                 self._run_together([*self._watchers, *stages], interval)
         except StreamingQueryException:
