@@ -9,6 +9,7 @@ from eventweir.loading.records import LoadOptions, load_parts, write_rollups
 from eventweir.operators.rollups import label_tallies
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
+from eventweir.sources.logs import small_splits
 
 
 def backfill(
@@ -30,12 +31,13 @@ def backfill(
         write_rollups(label_tallies(tallies, options.window_seconds), warehouse, batch / "rollups")
 
     strict, limit = options.strict_notices, options.part_bytes
-    parts = [
-        part
-        for rows, own_batch in split_rows(inputs, warehouse, batch, limit)
-        for part in read_uploads(rows, warehouse, own_batch, strict, limit)
-    ]
-    load_parts(parts, warehouse, batch, options, write_tallies)
+    with small_splits(inputs.sparkSession):
+        parts = [
+            part
+            for rows, own_batch in split_rows(inputs, warehouse, batch, limit)
+            for part in read_uploads(rows, warehouse, own_batch, strict, limit)
+        ]
+        load_parts(parts, warehouse, batch, options, write_tallies)
     mark = work_folder(warehouse, batch) / "finished"
     is_new = not mark.exists()
     mark.make_folder()

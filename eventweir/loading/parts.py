@@ -21,7 +21,7 @@ from eventweir.session import stored
 from eventweir.sinks.table import Batch
 from eventweir.sinks.warehouse import Warehouse
 from eventweir.sources.buckets import PIECE_BYTES, cut_files, match_files, read_lines, with_problems
-from eventweir.sources.logs import SPLIT_BYTES, batch_bytes
+from eventweir.sources.logs import ROW_GROUP_BYTES, SPLIT_BYTES, batch_bytes
 
 # The most text that a task may be left to decode, and what a row counts beside its payload.
 TASK_TEXT_BYTES = 64 << 20
@@ -128,5 +128,6 @@ def _lay_out(rows: DataFrame, limit: int, folder: Location) -> None:
     each = math.ceil(parts / splits)
     part = (F.spark_partition_id() * each + F.monotonically_increasing_id() % each) % parts
     staged = Location(rows.sparkSession, folder.path.rpartition("/")[0]).staging()
-    rows.withColumn("rows", part).write.partitionBy("rows").parquet(staged.path)
+    writer = rows.withColumn("rows", part).write.option("parquet.block.size", ROW_GROUP_BYTES)
+    writer.partitionBy("rows").parquet(staged.path)
     return staged.move_to(folder)

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import functions as F
 
-from eventweir import Ingestion
+from eventweir import Batch, Ingestion, backfill
 from eventweir.loading import declared, parts, records
 from eventweir.plans import ingestion
 from eventweir.plans.replay import only
@@ -55,3 +55,16 @@ def test_backlog_is_read_in_small_splits(spark, warehouse, many_files, shares):
     Ingestion(warehouse, only("raw"), many_files.stream()).wait()
     assert sum(shares) == 6 * parallelism(spark) and max(shares) <= 2
     assert spark.conf.get(SPLIT_SETTING) == before
+
+
+def test_backfill_spreads_a_large_row_group(spark, tmp_path, shares):
+    rollups = ingestion.ingest_events_backfill(spark, write_dataset(tmp_path, {"messages": TICKS}))
+    assert rows_of(rollups, "total") == [(60,)] * 10
+    assert sum(shares) == 600 and max(shares) <= 250
+
+
+def test_backfill_reads_small_splits(spark, warehouse, many_files, shares):
+    before = spark.conf.get(SPLIT_SETTING)
+    backfill(spark.read.parquet(str(many_files.folder)), warehouse, Batch("load"), only("raw"))
+    assert sum(shares) == 6 * parallelism(spark) and max(shares) <= 2
+    assert spark.conf.get(SPLIT_SETTING) == before
