@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.exact_json import may_lose_digits
-from eventweir.loading.parts import split_rows
+from eventweir.loading.parts import split_rows, spread_payloads
 from eventweir.loading.records import offer_records
 from eventweir.operators.decode import valid_records
 from eventweir.schemas import Fields, declare, table_schema
 from eventweir.session import cached
 from eventweir.sinks.table import Batch, Table
 from eventweir.sinks.warehouse import Warehouse
+from eventweir.sources.logs import small_splits
 
 
 def read_declarations(declared: DataFrame) -> dict[str, Fields]:
@@ -47,10 +48,13 @@ def load_tables(
     }
     # Only the few payloads that a dead letter could need are cached beside their records.
     payload = F.when(may_lose_digits(F.col("payload")), F.col("payload")).alias("payload")
-    for rows, part in split_rows(messages, warehouse, batch):
-        with cached(valid_records(rows).select("record", "texts", payload)) as records:
-            for name, table in tables.items():
-                offer_records(records, table, warehouse.dead_letters, name, part / folders[name])
+    with small_splits(messages.sparkSession):
+        for rows, part in split_rows(messages, warehouse, batch):
+            records = valid_records(spread_payloads(rows)).select("record", "texts", payload)
+            with cached(records):
+                for name, table in tables.items():
+                    own_batch = part / folders[name]
+                    offer_records(records, table, warehouse.dead_letters, name, own_batch)
     return tables
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventweir import Batch, Ingestion, backfill
 from eventweir.loading import declared, parts, records
 from eventweir.plans import ingestion
+from eventweir.plans.records import load_declared_tables
 from eventweir.plans.replay import only
 from eventweir.session import cached, parallelism
 from tests.compare import rows_of
@@ -68,3 +69,11 @@ def test_backfill_reads_small_splits(spark, warehouse, many_files, shares):
     backfill(spark.read.parquet(str(many_files.folder)), warehouse, Batch("load"), only("raw"))
     assert sum(shares) == 6 * parallelism(spark) and max(shares) <= 2
     assert spark.conf.get(SPLIT_SETTING) == before
+
+
+def test_declared_tables_are_loaded_from_small_shares(spark, tmp_path, shares):
+    fields = [("wide", name, "STRING") for name in ("Name", "UUID", "UserUUID")]
+    tables = {"messages": TICKS, "sink_schemas": [*fields, ("narrow", "Name", "STRING")]}
+    outcomes = load_declared_tables(spark, write_dataset(tmp_path, tables))
+    assert rows_of(outcomes) == [("narrow", "unknown_field", 600), ("wide", "stored", 600)]
+    assert max(shares) <= 250
