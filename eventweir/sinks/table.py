@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from eventweir.functions.text import quoted
 from eventweir.functions.times import utc_day
 from eventweir.schemas import BATCH, BUCKET, DAY, WRITER
 from eventweir.sinks.retry import with_retries
-from eventweir.sources.logs import read_log
+from eventweir.sources.logs import ROW_GROUP_BYTES, read_log
 
 
 @dataclass(frozen=True, order=True)
@@ -89,6 +90,8 @@ class Table:
     ``bucket_by``, which also sorts the files. A table that exists keeps its own declaration.
     """
 
+    _file_options: ClassVar[dict[str, int]] = {}
+
     def __init__(
         self,
         spark: SparkSession,
@@ -218,7 +221,7 @@ class Table:
             # Rebalancing gathers a small bucket in one file and splits a large or hot one.
             rows = rows.hint("rebalance", *folders).sortWithinPartitions(*folders, key)
         staged = self.location.staging()
-        rows.write.partitionBy(*folders).parquet(staged.path)
+        rows.write.options(**self._file_options).partitionBy(*folders).parquet(staged.path)
         staged.move_to(self._folder(declaration, batch))
 
     def _folder(self, declaration: _Declaration, batch: Batch) -> Location:
@@ -248,6 +251,8 @@ def _as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
 class Log(Table):
     """A table that streams follow. Other programs may add Parquet files anywhere in its folder."""
 
+    _file_options = {"parquet.block.size": ROW_GROUP_BYTES}
+
     def retained(self) -> DataFrame:
         """All rows, whoever wrote them."""
         reader = self.spark.read.schema(self.schema)

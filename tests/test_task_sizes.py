@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from eventweir.plans import ingestion
 from eventweir.plans.records import load_declared_tables
 from eventweir.plans.replay import only
 from eventweir.session import cached, parallelism
+from eventweir.transport import StoredBroker
 from tests.compare import rows_of
 from tests.tables import Feed, event, message, write_dataset
 
@@ -77,3 +79,12 @@ def test_declared_tables_are_loaded_from_small_shares(spark, tmp_path, shares):
     outcomes = load_declared_tables(spark, write_dataset(tmp_path, tables))
     assert rows_of(outcomes) == [("narrow", "unknown_field", 600), ("wide", "stored", 600)]
     assert max(shares) <= 250
+
+
+def test_broker_records_of_one_task_can_be_read_by_many(spark, tmp_path):
+    value = F.sha2(F.col("id").cast("string"), 512).cast("binary").alias("value")
+    sent = spark.range(100_000, numPartitions=1).select(value)
+    StoredBroker(spark, str(tmp_path)).topic("live").append(sent, Batch("sent"))
+    [file] = (pq.read_metadata(path) for path in tmp_path.rglob("*.parquet"))
+    sizes = [file.row_group(number).total_byte_size for number in range(file.num_row_groups)]
+    assert file.num_rows == 100_000 and max(sizes) < 8 << 20
