@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.text import named
 from eventweir.functions.times import MICROS, MINUTE
-from eventweir.operators.cells import CELL_KEY, FAMILY, cell_versions, imported_updates
+from eventweir.operators.cells import FAMILY, cell_versions
 from eventweir.operators.conform import table_rows, typed_row
 from eventweir.operators.dead_letters import unwrap
 from eventweir.operators.decode import decode, is_valid
-from eventweir.operators.merging import keep_last
 from eventweir.operators.notices import file_loads, upload_attributes
 from eventweir.operators.rollups import label_tallies
-from eventweir.operators.skew import absent_from
 from eventweir.schemas import TIMESTAMP, Field, declared_fields
 from eventweir.session import materialize
 from eventweir.sinks.table import Batch
@@ -82,23 +80,43 @@ def restore_cells(warehouse: Warehouse, batch: Batch, family: str = FAMILY) -> N
     """Insert the cells that the raw table can supply and of which the cell table has no version.
 
     Of several raw rows with one event id, the latest gives the value, then the greatest value
-    wins. Stored cells never change, and any later message replaces a restored one.
+    wins. Stored cells never change, and any later message replaces a restored one. The cells of an
+    event that have the same time are written as one update.
     """
     fields = declared_fields(warehouse.raw.schema)
-    cells = F.create_map(*(part for own in fields for part in (F.lit(own.key), _cell_text(own))))
-    offers = (
-        warehouse.raw.read()
-        .where(F.col("event_uuid") != "")
-        .select(
-            F.col("event_uuid").alias("row_key"),
-            F.lit(family).alias("family"),
-            cells.alias("cells"),
-            F.col("event_time").alias("written_at"),
-        )
+    events = warehouse.raw.read().where(F.col("event_uuid") != "")
+    winners = events.groupBy(F.col("event_uuid").alias("row_key")).agg(
+        F.array(*map(_winning_offer, fields)).alias("offers")
+    )
+    # Both sides are folded to one row per event before they are shuffled, not to one per cell.
+    held = (
+        cell_versions(warehouse.cells.read())
+        .where((F.col("family") == family) & F.col("qualifier").isin([own.key for own in fields]))
+        .groupBy("row_key")
+        .agg(F.collect_set("qualifier").alias("held"))
+    )
+
+    def is_missing(offer: Column) -> Column:
+        is_held = F.coalesce(F.array_contains("held", offer["qualifier"]), F.lit(False))
+        return offer["value"].isNotNull() & ~is_held
+
+    times = F.array_distinct(F.col("offers.written_at"))
+    together = F.filter("offers", lambda offer: offer["written_at"].eqNullSafe(F.col("written_at")))
+    cells = F.map_from_arrays(together["qualifier"], together["value"])
+    updates = (
+        winners.join(held, "row_key", "left")
+        .select("row_key", F.filter("offers", is_missing).alias("offers"))
+        .withColumn("written_at", F.explode(times))
+        .select("row_key", F.lit(family).alias("family"), cells.alias("cells"), "written_at")
     )
-    winners = keep_last(cell_versions(offers, "written_at"), CELL_KEY, ["written_at", "value"])
-    missing = absent_from(winners, cell_versions(warehouse.cells.read()), CELL_KEY)
-    warehouse.cells.upsert(imported_updates(missing), batch)
+    warehouse.cells.upsert(updates, batch)
+
+
+def _winning_offer(field: Field) -> Column:
+    """Aggregate over an event's raw rows that gives one cell's latest, then greatest, value."""
+    offer = F.struct(F.col("event_time").alias("written_at"), _cell_text(field).alias("value"))
+    winner = F.max(F.when(named(field.column).isNotNull(), offer))
+    return winner.withField("qualifier", F.lit(field.key))
 
 
 def _cell_text(field: Field) -> Column:

@@ -7,6 +7,7 @@ cell of an update.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +84,18 @@ def imported_updates(history: DataFrame) -> DataFrame:
     return imported_versions(history).withColumn("cells", F.create_map("qualifier", "value"))
 
 
+def fold_by_row(updates: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``fold``, which unpivots updates and aggregates within row keys, with a small shuffle.
+
+    Updates travel whole, so that key and time are not repeated for each cell. Those of hot rows
+    stay where they are, for ``fold`` to reduce in every task.
+    """
+    hot = hot_keys(updates, ["row_key"], more_than=_FEW_UPDATES)
+    if hot is None:
+        return fold(updates.repartition("row_key"))
+    return fold(updates.where(~hot).repartition("row_key")).unionByName(fold(updates.where(hot)))
+
+
 def latest_versions(versions: DataFrame, order: str = "written_at") -> DataFrame:
     """Each cell's last version by ``order``, with the number of its ``versions``."""
     return (

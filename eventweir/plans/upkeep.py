@@ -54,9 +54,13 @@ def restore_lost_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, "cell_history")
     warehouse.cells.upsert(cells.imported_updates(history), INITIAL)
     restore_cells(warehouse, Batch("restore"))
-    versions = cells.cell_versions(warehouse.cells.read(WRITER), "written_at", WRITER)
+
+    def latest(updates: DataFrame) -> DataFrame:
+        versions = cells.cell_versions(updates, "written_at", WRITER)
+        return keep_last(versions, cells.CELL_KEY, ["written_at"])
+
     origin = F.when(_was_stored(), "stored").otherwise("restored")
-    current = keep_last(versions, cells.CELL_KEY, ["written_at"])
+    current = cells.fold_by_row(warehouse.cells.read(WRITER), latest)
     return current.select(*cells.CELL_KEY, "value", origin.alias("origin"))
 
 

@@ -10,7 +10,7 @@ from eventweir.loading.declared import load_tables, read_declarations
 from eventweir.loading.maintenance import compact_raw, purge_unknown_users
 from eventweir.loading.merges import add_late_files, insert_unseen_events, update_accounts
 from eventweir.loading.recovery import recover_letters, restore_cells
-from eventweir.operators.cells import cell_versions, imported_updates
+from eventweir.operators.cells import cell_versions, fold_by_row, imported_updates, latest_versions
 from eventweir.plans.replay import only
 from eventweir.schemas import DAY
 from eventweir.sinks.table import INITIAL
@@ -172,6 +172,28 @@ def test_lost_cells_are_restored_once_and_stored_ones_stay(spark, warehouse):
     ]
 
 
+def test_restored_cells_of_one_time_are_one_update(spark, warehouse):
+    store_raw(warehouse, ("e", "first", "u", at(0), "tag"), ("e", "second", None, at(1)))
+    restore_cells(warehouse, Batch("restore"))
+    assert rows_of(warehouse.cells.read(), "written_at") == [(at(0),), (at(1),)]
+    assert rows_of(warehouse.cells.current(), "qualifier", "value", "written_at") == [
+        ("Name", "second", at(1)),
+        ("Timestamp", "1740960001", at(1)),
+        ("UUID", "e", at(1)),
+        ("UserUUID", "u", at(0)),
+        ("event", "tag", at(0)),
+    ]
+
+
+def test_hot_and_ordinary_rows_are_folded_alike(spark):
+    hot = [("hot", "events", "Name", str(second), at(second)) for second in range(12_000)]
+    history = frame(spark, "cell_history", [*hot, ("cold", "events", "Name", "a", at(0))])
+    latest = fold_by_row(
+        imported_updates(history), lambda own: latest_versions(cell_versions(own, "written_at"))
+    )
+    assert rows_of(latest, "value", "versions") == [("11999", 12_000), ("a", 1)]
+
+
 def test_declared_table_is_created_then_appended_to(spark, warehouse):
     fields = [("t", "Name", "STRING"), ("t", "At", "TIMESTAMP"), ("t", "Size", "INTEGER")]
     declarations = read_declarations(frame(spark, "sink_schemas", fields))
