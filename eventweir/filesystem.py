@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,16 @@ class Location:
         """A fresh place in this folder to prepare something in. Spark's readers do not see it."""
         return self / f"_staging/{uuid.uuid4().hex}"
 
+    @contextmanager
+    def temporary(self) -> Iterator[Location]:
+        """Make a new folder in this one, and remove just that folder when the block ends."""
+        made = self / f"temporary-{uuid.uuid4().hex}"
+        made.make_folder()
+        try:
+            yield made
+        finally:
+            self._system.delete(made._native, True)
+
     def qualified(self) -> str:
         """The absolute path, with the scheme of the session's default file system if needed."""
         return self._system.makeQualified(self._native).toString()

@@ -26,6 +26,34 @@ def chain(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return scramble(hashes * _GOLDEN_RATIO + following)
 
 
+def pair_keys(numbers: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Keys that tell pairs apart as well as :func:`chain` does, but are not evenly spread."""
+    keys = numbers.astype(np.uint64)
+    keys *= _GOLDEN_RATIO
+    keys += symbols.astype(np.uint64, copy=False)
+    return keys
+
+
+def sorted_pairs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two columns of non-negative 64-bit integers, in order of the first and then the second.
+
+    Pairs that fit into one integer are sorted as such, several times faster than by ``argsort``.
+    """
+    bits = bits_of(values)
+    if bits_of(keys) + bits > 63:
+        order = np.lexsort((values, keys))
+        return keys[order], values[order]
+    both = keys << bits
+    both |= values
+    both.sort()
+    return both >> bits, np.bitwise_and(both, (1 << bits) - 1, out=both)
+
+
+def bits_of(values: np.ndarray) -> int:
+    """How many bits the greatest of some non-negative integers takes."""
+    return int(values.max(initial=0)).bit_length()
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive stretches starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

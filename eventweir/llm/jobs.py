@@ -77,7 +77,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its log probability under a model of six sevenths of them."""
     documents = _documents(spark, data_dir)
-    model = fit_suffix_tree(documents.where(~held_out(7)))
+    model = fit_suffix_tree(documents, learn_from=~held_out(7))
     return model.score(documents).select(
         "doc_id",
         held_out(7),

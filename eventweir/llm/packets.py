@@ -7,55 +7,92 @@ corpus. In a packet, a token costs about four bytes.
 from __future__ import annotations
 
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from eventweir.llm.arrays import run_offsets
 
-# Before each column: its number of values, their width, and its compressed size.
+# Before each array: its number of values, their width, and its compressed size.
 _HEADER = struct.Struct("<IBI")
 _CODEC = pa.Codec("zstd", 1)
 
+# A column with hashes is stored as two arrays: those, and its small numbers with 0 for each hash.
+_LEAST_HASH = np.uint64(2**32 - 1)
+
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Pack columns of non-negative integers."""
-    return b"".join(_packed(_narrowed(column)) for column in columns)
+    return b"".join(_stretches(_narrowed(column), [0, len(column)])[0] for column in columns)
 
 
 def pack_by(routes: np.ndarray, columns: Sequence[np.ndarray]) -> tuple[np.ndarray, list[bytes]]:
     """The routes that occur, and for each a packet of its rows in their order."""
-    order = np.argsort(_narrowed(routes), kind="stable")
-    routes, columns = routes[order], [_narrowed(column)[order] for column in columns]
-    offsets = run_offsets(routes)
-    packets = [
-        b"".join(_packed(column[start:stop]) for column in columns)
-        for start, stop in zip(offsets, offsets[1:])
-    ]
-    return routes[offsets[:-1]], packets
+    narrow = _narrowed(routes)
+    order = np.argsort(narrow, kind="stable")
+    offsets = run_offsets(narrow.take(order))
+    pieces = [_stretches(_narrowed(column).take(order), offsets.tolist()) for column in columns]
+    return routes[order[offsets[:-1]]], [b"".join(own) for own in zip(*pieces)]
 
 
-def unpack(packet: bytes) -> list[np.ndarray]:
+def unpack(packet: bytes) -> Iterator[np.ndarray]:
     """The columns of a packet, each as unsigned integers of the least width that holds it."""
-    columns, place = [], 0
-    while place < len(packet):
-        count, width, size = _HEADER.unpack_from(packet, place)
-        place += _HEADER.size + size
-        data = _CODEC.decompress(packet[place - size : place], count * width)
-        raw = np.frombuffer(data, np.uint8)
-        values = raw if width == 8 else np.stack(raw.reshape(width, count), axis=1).ravel()
-        columns.append(values.view(f"<u{width}"))
-    return columns
+    arrays = _arrays(memoryview(packet))
+    for values in arrays:
+        if values.itemsize == 8:
+            hashes, small = values, next(arrays)
+            values = np.subtract(small, 1, dtype=np.uint64)
+            values[(small == 0).nonzero()[0]] = hashes
+        yield values
+
+
+def unpack_all(packets: Iterable[bytes]) -> list[np.ndarray]:
+    """The columns of like packets, joined."""
+    return [np.concatenate(pieces) for pieces in zip(*map(unpack, packets))]
+
+
+def length_of(packet: bytes) -> int:
+    """How many values the first column of a packet has."""
+    count, width, size = _HEADER.unpack_from(packet)
+    return count if width < 8 else _HEADER.unpack_from(packet, _HEADER.size + size)[0]
 
 
 def _narrowed(column: np.ndarray) -> np.ndarray:
     return column.astype(np.min_scalar_type(column.max(initial=0)).newbyteorder("<"), copy=False)
 
 
-def _packed(column: np.ndarray) -> bytes:
+def _stretches(column: np.ndarray, offsets: Sequence[int]) -> list[bytes]:
+    """Each stretch of a column between ``offsets``, packed."""
+    if column.itemsize < 8:
+        return _packed(column, offsets)
+    places = np.flatnonzero(column >= _LEAST_HASH)
+    small = column.astype(np.uint32) + np.uint32(1)
+    small[places] = 0
+    hashes = _packed(column.take(places), np.searchsorted(places, offsets).tolist())
+    return [b"".join(both) for both in zip(hashes, _packed(_narrowed(small), offsets))]
+
+
+def _packed(values: np.ndarray, offsets: Sequence[int]) -> list[bytes]:
     # Small numbers compress best byte plane by byte plane, hashes as whole values that repeat.
-    width, raw = column.itemsize, column.view(np.uint8)
-    planes = raw if width == 8 else raw.reshape(-1, width).T
-    data = _CODEC.compress(np.ascontiguousarray(planes).ravel(), asbytes=True)
-    return _HEADER.pack(len(column), width, len(data)) + data
+    width, pieces = values.itemsize, []
+    raw = values.view(np.uint8).reshape(-1, width)
+    for start, stop in zip(offsets, offsets[1:]):
+        planes = raw[start:stop] if width == 8 else raw[start:stop].T
+        data = _CODEC.compress(planes.ravel(), asbytes=True)
+        pieces.append(_HEADER.pack(stop - start, width, len(data)) + data)
+    return pieces
+
+
+def _arrays(packet: memoryview) -> Iterator[np.ndarray]:
+    place = 0
+    while place < len(packet):
+        count, width, size = _HEADER.unpack_from(packet, place)
+        place += _HEADER.size + size
+        data = _CODEC.decompress(packet[place - size : place], count * width, asbytes=True)
+        values = raw = np.frombuffer(data, np.uint8)
+        if 1 < width < 8:
+            values = np.empty_like(raw)
+            for plane in range(width):
+                values[plane::width] = raw[plane * count : (plane + 1) * count]
+        yield values.view(f"<u{width}")

@@ -7,13 +7,21 @@ count, test and score it alone. Inside a shard, contexts are numbered level by l
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from eventweir.llm.arrays import chain
+from eventweir.llm.arrays import (
+    bits_of,
+    offsets_of,
+    owners_of,
+    pair_keys,
+    run_offsets,
+    scramble,
+    sorted_pairs,
+)
 from eventweir.llm.packets import pack, unpack
 from eventweir.llm.suffix_states import States, discounted
 
@@ -22,129 +30,183 @@ _SHARDS_PER_COUNT_SHARD = 4
 
 
 class Histories(NamedTuple):
-    """Tokens with their longest state, and a column for each symbol before it, or 0 for none."""
+    """Tokens with their longest state, and a column for each symbol before it, or 0 for none.
+
+    ``tags`` are columns about each token's text. In training, the first is 1 if it is learned from.
+    """
 
     symbols: np.ndarray
     states: np.ndarray
     older: Sequence[np.ndarray]
+    tags: Sequence[np.ndarray]
 
     @staticmethod
-    def unpacked(packets: Iterable[bytes]) -> Histories:
-        symbols, states, *older = map(np.concatenate, zip(*map(unpack, packets)))
-        return Histories(symbols, states, older)
+    def of(columns: Sequence[np.ndarray], depth: int) -> Histories:
+        symbols, states, *rest = columns
+        return Histories(symbols, states, rest[:depth], rest[depth:])
 
     def columns(self) -> list[np.ndarray]:
-        return [self.symbols, self.states, *self.older]
-
-    def at(self, places: np.ndarray) -> Histories:
-        symbols, states, *older = (column[places] for column in self.columns())
-        return Histories(symbols, states, older)
+        return [self.symbols, self.states, *self.older, *self.tags]
 
     def admitted(self, min_count: int) -> Histories:
-        """Whole branches, with each history shortened to what was seen ``min_count`` times."""
-        places, nodes, older = np.arange(len(self.symbols)), self.states, []
-        for column in self.older:
-            nodes, _ = numbered(nodes, column[places])
-            often = (np.bincount(nodes)[nodes] >= min_count) & (column[places] > 0)
-            places, nodes = places[often], nodes[often]
-            older.append(np.zeros_like(column))
-            older[-1][places] = column[places]
-        left = np.flatnonzero(older[0])
+        """Whole branches, with each history shortened to what was learned ``min_count`` times."""
+        nodes, often = _extended(self.states, self.older[0], self.tags[0], min_count)
         # Sorted by branch, the columns compress far better.
-        order = np.lexsort((older[0][left], self.states[left]))
-        return self._replace(older=older).at(left[order])
+        nodes, left = sorted_pairs(nodes, often)
+        places, older = np.arange(len(left)), [self.older[0][left]]
+        tags = [column[left] for column in self.tags]
+        for column in self.older[1:]:
+            oldest = column[left[places]]
+            nodes, often = _extended(nodes, oldest, tags[0][places], min_count)
+            places = places[often]
+            older.append(np.zeros(len(left), column.dtype))
+            older[-1][places] = oldest[often]
+        return Histories(self.symbols[left], self.states[left], older, tags)
 
 
 def branch_shards(tree: States, states: np.ndarray, before: np.ndarray) -> np.ndarray:
     """The shard of each branch that extends one of ``states`` by the symbol ``before`` it."""
-    fraction = _keys(states, before) >> np.uint64(32)
+    fraction = scramble(pair_keys(states, before)) >> np.uint64(32)
     return fraction.view(np.int64) * (tree.shards * _SHARDS_PER_COUNT_SHARD) >> 32
 
 
 class _Level(NamedTuple):
     """Contexts that add an ``oldest`` symbol to their ``parents``, and the pairs seen in them.
 
-    A pair is a context among ``owners`` and the symbol after it. Its ``change`` is the log10 of
-    that symbol's probability there, less that in the context's parent.
+    A pair is a context among the sorted ``owners`` and the symbol after it, with the probability
+    ``own`` there and ``shorter`` in the parent. The tokens at ``places`` have these ``pairs``.
     """
 
     parents: np.ndarray
     oldest: np.ndarray
-    totals: np.ndarray
+    followers: np.ndarray
     owners: np.ndarray
-    symbols: np.ndarray
-    changes: np.ndarray
+    counts: np.ndarray
+    own: np.ndarray
+    shorter: np.ndarray
+    places: np.ndarray
+    pairs: np.ndarray
+
+
+class Grown(NamedTuple):
+    """The contexts of the tokens ``seen``. The divergent ones and their suffixes are ``kept``."""
+
+    seen: Histories
+    levels: Sequence[_Level]
+    kept: Sequence[np.ndarray]
+
+    def states(self) -> np.ndarray:
+        """The states that a kept context extends."""
+        return np.unique(self.levels[0].parents[self.kept[0]]).astype(np.int32)
+
+    def changes(self) -> np.ndarray:
+        """Like :meth:`Branches.changes`, for the tokens ``seen`` and without any lookup."""
+        result = np.zeros(len(self.seen.symbols))
+        for level, chosen in zip(self.levels, self.kept):
+            steps = np.log10(np.where(chosen[level.owners], level.own / level.shorter, 1))
+            result[level.places] += steps[level.pairs]
+        return result
 
+    def packet(self) -> bytes:
+        """The kept contexts. Their probabilities follow from counts and those in the states."""
+        columns = []
+        for depth, (level, chosen) in enumerate(zip(self.levels, self.kept)):
+            pairs = np.flatnonzero(chosen[level.owners] & (level.counts > 0))
+            if depth:
+                parents = (np.cumsum(self.kept[depth - 1]) - 1)[level.parents]
+            else:
+                codes, in_states = pd.factorize(level.shorter[pairs])
+                parents, columns = level.parents, [in_states.view(np.uint64), codes]
+            examples = level.places[run_offsets(level.pairs)[pairs]]
+            columns += [column[chosen] for column in (parents, level.oldest, level.followers)]
+            columns += [self.seen.symbols[examples], level.counts[pairs]]
+        return pack(columns)
 
-def grow_branches(
-    seen: Histories, chances: np.ndarray, discount: float, min_divergence: float
-) -> tuple[bytes, np.ndarray]:
-    """A packet of the divergent contexts and their suffixes, and the states that these extend.
 
-    ``chances`` has two rows: each token's probability in its state, and that with itself left out.
+def grow_branches(
+    seen: Histories,
+    pairs: np.ndarray,
+    chances: Sequence[np.ndarray],
+    discount: float,
+    min_divergence: float,
+) -> Grown:
+    """Count and test every context of the tokens ``seen``.
+
+    ``pairs`` numbers each token's pair of state and symbol. ``chances`` has two rows: each such
+    pair's probability, and that with one occurrence left out.
     """
     places, parents, levels, kept = np.arange(len(seen.symbols)), seen.states, [], []
     for column in seen.older:
-        longer = np.flatnonzero(column[places])
-        places, parents = places[longer], parents[longer]
-        oldest, symbols = column[places], seen.symbols[places]
-        nodes, contexts = numbered(parents, oldest)
-        pairs, examples = numbered(nodes, symbols)
-        owners, totals, counts = nodes[examples], np.bincount(nodes), np.bincount(pairs)
-        sizes, shorter = (totals[owners], np.bincount(owners)[owners]), chances[:, longer[examples]]
-        own = np.array([discounted(counts, *sizes, shorter[out], discount, out) for out in (0, 1)])
-        changes, gains = np.log10(own[0] / shorter[0]), counts * np.log(own[1] / shorter[1])
-        levels.append(
-            _Level(parents[contexts], oldest[contexts], totals, owners, symbols[examples], changes)
-        )
-        kept.append(np.bincount(owners, gains) > min_divergence * totals)
-        parents, chances = nodes, own[:, pairs]
+        oldest = column[places]
+        longer = np.flatnonzero(oldest > 0)
+        places, parents, pairs, oldest = (own[longer] for own in (places, parents, pairs, oldest))
+        (nodes, contexts), bits = numbered(parents, oldest), bits_of(pairs)
+        keys, places = sorted_pairs(nodes << bits | pairs, places)
+        offsets, learned = run_offsets(keys), offsets_of(seen.tags[0][places])
+        pairs, counts = owners_of(np.diff(offsets)), np.diff(learned[offsets])
+        distinct = keys[offsets[:-1]]
+        owners, suffixes = distinct >> bits, distinct & (1 << bits) - 1
+        totals = np.bincount(owners, counts)
+        followers = np.bincount(owners, counts > 0).astype(np.intp)
+        sizes, shorter = (totals[owners], followers[owners]), [row[suffixes] for row in chances]
+        chances = [discounted(counts, *sizes, shorter[out], discount, out) for out in (0, 1)]
+        ratios = np.divide(chances[1], shorter[1], out=np.ones(len(counts)), where=counts > 0)
+        of_pairs = owners, counts, chances[0], shorter[0], places, pairs
+        levels.append(_Level(parents[contexts], oldest[contexts], followers, *of_pairs))
+        kept.append(np.bincount(owners, counts * np.log(ratios)) > min_divergence * totals)
+        parents = keys >> bits
 
     for depth in reversed(range(1, len(levels))):
         kept[depth - 1][levels[depth].parents[kept[depth]]] = True
-    columns = []
-    for depth, (level, chosen) in enumerate(zip(levels, kept)):
-        parents = (np.cumsum(kept[depth - 1]) - 1)[level.parents] if depth else level.parents
-        pairs = np.flatnonzero(chosen[level.owners])
-        pairs = pairs[np.argsort(level.owners[pairs], kind="stable")]
-        contexts = parents, level.oldest, level.totals, np.bincount(level.owners)
-        columns += [column[chosen] for column in contexts]
-        columns += [level.symbols[pairs], level.changes[pairs].view(np.uint64)]
-    return pack(columns), np.unique(columns[0])
+    return Grown(seen, levels, kept)
 
 
 class Branches:
-    """The packet that :func:`grow_branches` made, ready for lookups."""
+    """A :meth:`Grown.packet`, ready for lookups."""
 
     def __init__(self, packet: bytes, discount: float):
-        columns, self._levels = unpack(packet), []
+        in_states, codes, *columns = unpack(packet)
+        self._in_states, self._levels = in_states.astype(np.uint64).view(float).take(codes), []
         while columns:
-            parents, oldest, totals, followers, symbols, changes, *columns = columns
-            owners = np.repeat(np.arange(len(parents)), followers.astype(np.intp))
-            contexts, pairs = pd.Index(_keys(parents, oldest)), pd.Index(_keys(owners, symbols))
-            backoffs = np.log10(discount * followers.astype(float) / totals)
-            self._levels.append((contexts, backoffs, pairs, changes.astype(np.uint64).view(float)))
+            parents, oldest, followers, symbols, counts, *columns = columns
+            owners, counts = owners_of(followers.astype(np.intp)), counts.astype(float)
+            totals = np.bincount(owners, counts)
+            contexts = pd.Index(pair_keys(parents, oldest))
+            pairs = pd.Index(pair_keys(owners, symbols))
+            backoffs, shares = followers / totals * discount, np.maximum(counts - discount, 0)
+            self._levels.append((contexts, backoffs, pairs, shares / totals[owners]))
 
     def changes(self, asked: Histories) -> np.ndarray:
         """What each token's longest retained context adds to its log10 probability in its state."""
         places, nodes = np.arange(len(asked.symbols)), asked.states
-        result = np.zeros(len(places))
-        for column, (contexts, backoffs, pairs, changes) in zip(asked.older, self._levels):
-            nodes = contexts.get_indexer(_keys(nodes, column[places]))
-            places, nodes = places[nodes >= 0], nodes[nodes >= 0]
-            found, steps = pairs.get_indexer(_keys(nodes, asked.symbols[places])), backoffs[nodes]
-            steps[found >= 0] = changes[found[found >= 0]]
-            result[places] += steps
-        return result
+        factors, in_states = np.ones(len(places)), np.zeros(len(places))
+        for depth, (contexts, backoffs, pairs, shares) in enumerate(self._levels):
+            nodes = contexts.get_indexer(pair_keys(nodes, asked.older[depth][places]))
+            known = np.flatnonzero(nodes >= 0)
+            places, nodes = places[known], nodes[known]
+            factors[places] *= backoffs[nodes]
+            found = pairs.get_indexer(pair_keys(nodes, asked.symbols[places]))
+            known = np.flatnonzero(found >= 0)
+            seen, found = places[known], found[known]
+            # What was seen in a context was also seen in its suffixes, and so on the first level.
+            if not depth:
+                in_states[seen] = self._in_states[found]
+            factors[seen] += shares[found] / in_states[seen]
+        return np.log10(factors)
 
 
 def numbered(nodes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pair's number among the distinct pairs, and one place of each of those."""
-    codes, distinct = pd.factorize(_keys(nodes, symbols))
+    codes, distinct = pd.factorize(pair_keys(nodes, symbols), size_hint=len(nodes) // 2)
     examples = np.empty(len(distinct), np.intp)
     examples[codes] = np.arange(len(codes))
     return codes, examples
 
 
-def _keys(nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return chain(nodes.astype(np.uint64), symbols.astype(np.uint64, copy=False))
+def _extended(
+    nodes: np.ndarray, oldest: np.ndarray, learned: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and places of the contexts, one symbol longer, learned ``min_count`` times."""
+    codes, _ = pd.factorize(pair_keys(nodes, oldest))
+    often = np.flatnonzero((np.bincount(codes, learned) >= min_count)[codes] & (oldest > 0))
+    return codes[often], often

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from eventweir.llm.arrays import chain, offsets_of, ranges, run_offsets, scramble
+from eventweir.llm.arrays import (
+    bits_of,
+    chain,
+    offsets_of,
+    pair_keys,
+    ranges,
+    run_offsets,
+    scramble,
+    sorted_pairs,
+)
+from eventweir.llm.packets import pack, unpack
 from eventweir.llm.words import BETWEEN_SPACES, split_words
 
 # Follows the last word of a text, and is the context of the first. Like the hash of any word, it
@@ -64,6 +75,18 @@ class Contexts:
         self.places, self.keys = self.places[chosen], self.keys[chosen]
 
 
+class Located(NamedTuple):
+    """The tokens of some texts as symbols, the longest state of each, and the texts' lengths.
+
+    ``tags`` are further columns with a value per text.
+    """
+
+    symbols: np.ndarray
+    states: np.ndarray
+    lengths: np.ndarray
+    tags: Sequence[np.ndarray] = ()
+
+
 @dataclass(frozen=True)
 class States:
     """Contexts by number, with the root first. A parent lacks its child's oldest token.
@@ -80,16 +103,34 @@ class States:
     totals: np.ndarray | None = None
     followers: np.ndarray | None = None
 
-    def locate(self, tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def locate(self, tokens: np.ndarray, counts: np.ndarray) -> Located:
         """Each token's symbol, and the longest suffix of its history that is a state."""
         contexts, states = Contexts(tokens, counts), np.zeros(len(tokens), np.intp)
         for _ in range(self.depths.max()):
             contexts.extend()
             found = self.keys.get_indexer(contexts.keys)
-            states[contexts.places] = np.where(found < 0, states[contexts.places], found)
-            contexts.keep(found >= 0)
-        common = np.roll(self._last_words[states], -1)
-        return np.where(common > 0, common, tokens), states
+            known = found >= 0
+            contexts.keep(known)
+            states[contexts.places] = found.compress(known)
+        common = self._common_words(states)
+        return Located(common + tokens * (common == 0), states, counts)
+
+    def packed(self, tokens: Located) -> bytes:
+        """A packet of ``tokens``. Common words are left out, as the next state tells them."""
+        rare = tokens.symbols.compress(self._common_words(tokens.states) == 0)
+        return pack([rare, tokens.states, tokens.lengths, *tokens.tags])
+
+    def unpacked(self, packet: bytes) -> Located:
+        """The reverse of :meth:`packed`."""
+        rare, states, lengths, *tags = unpack(packet)
+        states = states.astype(np.intp)
+        symbols = self._common_words(states)
+        symbols[np.flatnonzero(symbols == 0)] = rare
+        return Located(symbols, states, lengths.astype(np.intp), tags)
+
+    def _common_words(self, states: np.ndarray) -> np.ndarray:
+        """The symbols of the consecutive tokens that have these states, or 0 for a rare word."""
+        return self._last_words.take(np.roll(states, -1))
 
     def shards_of(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
         """The shard that has a symbol's counts in a state and in all the state's suffixes.
@@ -132,12 +173,12 @@ class Counts:
             np.concatenate(column, dtype=kind, casting="unsafe")
             for column, kind in zip(zip(*map(Counts.columns, parts)), (np.uint64, int, int))
         )
-        codes, distinct = pd.factorize(symbols)
-        pairs = codes << 32 | states
-        order = np.argsort(pairs)
-        starts = run_offsets(pairs[order])[:-1]
-        pairs, sums = pairs[order[starts]], np.add.reduceat(counts[order], starts)
-        return Counts(distinct[pairs >> 32], pairs & 0xFFFFFFFF, sums)
+        codes, distinct = pd.factorize(symbols, size_hint=len(symbols) // 4)
+        bits = bits_of(states)
+        pairs, counts = sorted_pairs(codes << bits | states, counts)
+        lasts = run_offsets(pairs)[1:] - 1
+        pairs, sums = pairs[lasts], np.diff(np.cumsum(counts)[lasts], prepend=0)
+        return Counts(distinct[pairs >> bits], pairs & (1 << bits) - 1, sums)
 
     def columns(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return self.symbols, self.states, self.counts
@@ -145,15 +186,11 @@ class Counts:
     def of(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
         """The counts of these pairs, 0 for those never seen."""
         index, counts = self._lookup
-        return counts[index.get_indexer(_pair_keys(symbols, states))]
+        return counts[index.get_indexer(pair_keys(states, symbols))]
 
     @cached_property
     def _lookup(self) -> tuple[pd.Index, np.ndarray]:
-        return pd.Index(_pair_keys(self.symbols, self.states)), np.append(self.counts, 0.0)
+        return pd.Index(pair_keys(self.states, self.symbols)), np.append(self.counts, 0.0)
 
 
 NO_COUNTS = Counts(*np.zeros((3, 0), np.uint64))
-
-
-def _pair_keys(symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
-    return scramble(symbols.astype(np.uint64)) + states.astype(np.uint64)

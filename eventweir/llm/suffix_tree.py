@@ -12,23 +12,27 @@ travel to them. A token's log probability is that in its state plus what its bra
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import groupby
+from functools import cache, partial
+from itertools import groupby, islice
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.llm.arrays import owners_of, ranges, run_offsets
-from eventweir.llm.frames import Columns, map_batches, map_blocks, store, texts_of
-from eventweir.llm.packets import pack, pack_by, unpack
+from eventweir.filesystem import Location
+from eventweir.llm.arrays import offsets_of, run_offsets
+from eventweir.llm.frames import Columns, map_batches, map_blocks, store, texts_of, write_table
+from eventweir.llm.packets import length_of, pack, pack_by, unpack, unpack_all
 from eventweir.llm.suffix_branches import (
     Branches,
+    Grown,
     Histories,
     branch_shards,
     grow_branches,
@@ -39,16 +43,20 @@ from eventweir.llm.suffix_states import (
     ROOT,
     Contexts,
     Counts,
+    Located,
     States,
     discounted,
     tokens_of,
 )
-from eventweir.operators.merging import add_up
-from eventweir.session import parallelism, setting
+from eventweir.operators.merging import add_up, stack
+from eventweir.session import parallelism, setting, shared_folder
 
 _PACKETS = "shard long, packet binary"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Small packets of requests are answered together, as each lookup also has a fixed cost.
+_PORTION_TOKENS = 1 << 16
+
 
 @dataclass(frozen=True)
 class TreeOptions:
@@ -60,7 +68,7 @@ class TreeOptions:
     ``min_divergence`` is in nats per token. ``discount`` is taken off every count in favour of the
     shorter context. The counts are kept in one shard per ``shard_tokens`` training tokens, and in
     at least ``min_shards``; a task holds one shard at a time. Branches are grown and looked up in
-    ``waves``, each of which reads all texts: more waves take more time and less disk.
+    ``waves``, each of which reads all tokens: more waves take more time and less disk.
     """
 
     max_depth: int = 3
@@ -88,25 +96,33 @@ class Tree:
     scoring_state: np.ndarray | None = None
     branching: np.ndarray | None = None
 
-    def histories(
-        self, tokens: np.ndarray, lengths: np.ndarray, wave: int
-    ) -> tuple[np.ndarray, np.ndarray, Histories]:
-        """The places, shards and histories of the tokens that may lie in a branch of ``wave``."""
-        symbols, longest = self.states.locate(tokens, lengths)
-        depths = self.states.depths[longest]
-        before = np.arange(len(symbols)) - depths - 1
-        left = np.minimum(ranges(1, lengths), self.max_depth) - depths
+    @property
+    def branch_depth(self) -> int:
+        """How many older symbols a token takes to its branch."""
+        return max(self.max_depth, 1)
+
+    def histories(self, tokens: Located, wave: int) -> tuple[np.ndarray, Histories]:
+        """The shards and histories of the tokens that may lie in a branch of ``wave``."""
+        symbols, longest, offsets = tokens.symbols, tokens.states, offsets_of(tokens.lengths)
+        before = np.arange(-1, len(symbols) - 1)
+        before -= self.states.depths.take(longest)
         shards = branch_shards(self.states, longest, symbols.take(before, mode="wrap"))
-        wanted = (left > 0) & (shards % self.waves == wave)
+        in_wave = np.arange(shards.max(initial=0) + 1) % self.waves == wave
+        wanted = in_wave.take(shards)
         if self.branching is not None:
-            wanted &= self.branching[longest]
+            wanted &= self.branching.take(longest)
         places = np.flatnonzero(wanted)
-        before, left = before[places], left[places]
+        depths = places - before[places] - 1
+        starts = np.repeat(offsets[:-1], np.diff(np.searchsorted(places, offsets)))
+        left = np.minimum(places - starts + 1, self.max_depth) - depths
+        places, left = places[left > 0], left[left > 0]
+        before, per_text = before[places], np.diff(np.searchsorted(places, offsets))
         older = [
             symbols.take(before - back, mode="wrap") * (back < left)
-            for back in range(max(self.max_depth, 1))
+            for back in range(self.branch_depth)
         ]
-        return places, shards[places], Histories(symbols[places], longest[places], older)
+        tags = [np.repeat(column, per_text) for column in tokens.tags]
+        return shards[places], Histories(symbols[places], longest[places], older, tags)
 
     def word_counts(self, shard: Counts, symbols: np.ndarray) -> np.ndarray:
         rare = np.flatnonzero(symbols >= len(self.states.keys))
@@ -142,13 +158,26 @@ class Tree:
         return result
 
 
+@dataclass(frozen=True)
+class ScoredCorpus:
+    """The ``scores`` that ``documents`` got while a tree grew, and a way to get its branches."""
+
+    documents: DataFrame
+    scores: DataFrame
+    with_branches: Callable[[], SuffixTreeModel]
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A tree, with tables of one ``packet`` per ``shard``: its counts, and each wave's branches."""
+    """A tree, with tables of one ``packet`` per ``shard``: its counts, and each wave's branches.
+
+    A model that scored its ``corpus`` as it grew stores no branches until other texts need them.
+    """
 
     tree: Tree
     shards: DataFrame
     branches: tuple[DataFrame, ...]
+    corpus: ScoredCorpus | None = None
 
     @property
     def train_tokens(self) -> int:
@@ -161,14 +190,24 @@ class SuffixTreeModel:
         Texts of any length are scored whole; a null or empty one is the end token alone. Rows
         with the same id, or with none, are parts of one document and their figures add up. An
         empty table gives an empty result, and other columns are ignored. ``documents`` is read
-        several times, and the branches are looked up before this returns.
+        twice, and the branches are looked up before this returns.
         """
-        spark = documents.sparkSession
+        if self.corpus and documents is self.corpus.documents:
+            return self.corpus.scores
+        if self.corpus:
+            return self.corpus.with_branches().score(documents)
+        tree = documents.sparkSession.sparkContext.broadcast(self.tree)
+        located = _located(texts_of(documents), self.tree.states)
+        with _stored_briefly(located) as tokens:
+            changes = [self._changes(tokens, tree, wave) for wave in range(self.tree.waves)]
+        return self._scores(located, changes)
+
+    def _scores(self, tokens: DataFrame, changes: Iterable[DataFrame]) -> DataFrame:
+        """Score ``tokens`` in their states, and add the ``changes`` that their branches make."""
+        spark = tokens.sparkSession
         copies = self._copies(parallelism(spark))
         tree = spark.sparkContext.broadcast(self.tree)
-        requests = map_blocks(
-            texts_of(documents), partial(_requests, tree, copies), f"copy int, {_PACKETS}"
-        )
+        requests = _addressed(tokens, partial(_requests, tree, copies), f"copy int, {_PACKETS}")
         last_copy = F.coalesce(
             F.try_element_at(
                 F.map_from_arrays(
@@ -185,17 +224,15 @@ class SuffixTreeModel:
         figures = {"n_tokens": "long", "n_known": "long", "root_score": "double", "score": "double"}
         schema = ", ".join(["doc_id long", *(f"{name} {kind}" for name, kind in figures.items())])
         in_states = map_batches(_meeting(counts, requests, "copy"), partial(_answers, tree), schema)
-        waves = (self._changes(documents, tree, wave) for wave in range(self.tree.waves))
-        changes = reduce(lambda done, more: done.union(more), waves)
-        partial_sums = in_states.unionByName(changes, allowMissingColumns=True)
+        partial_sums = stack([in_states, *changes])
         return partial_sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in figures))
 
-    def _changes(self, documents: DataFrame, tree: Broadcast, wave: int) -> DataFrame:
+    def _changes(self, tokens: DataFrame, tree: Broadcast, wave: int) -> DataFrame:
         """What the branches of one wave add to the ``score`` of each ``doc_id``."""
-        requests = map_blocks(texts_of(documents), partial(_branch_requests, tree, wave), _PACKETS)
+        requests = _addressed(tokens, partial(_histories, tree, wave))
         changes = map_batches(
             _meeting(self.branches[wave], requests),
-            partial(_branch_answers, self.tree.discount),
+            partial(_branch_answers, self.tree.discount, self.tree.branch_depth),
             "doc_id long, score double",
         )
         return _store_step(add_up(changes, ["doc_id"]), "suffix-scores")
@@ -206,19 +243,44 @@ class SuffixTreeModel:
         return dict(self.shards.where(wanted > 1).select("shard", wanted).collect())
 
 
-def fit_suffix_tree(documents: DataFrame, options: TreeOptions = TreeOptions()) -> SuffixTreeModel:
+def fit_suffix_tree(
+    documents: DataFrame, options: TreeOptions = TreeOptions(), learn_from: Column | None = None
+) -> SuffixTreeModel:
     """Count every token of the ``text`` of all ``documents``, and grow the tree.
 
     Tokens are the words between white space, with A to Z lower-cased, and one end per row; a null
     text is empty. Words are told apart by 64-bit hashes. Repeated rows count each time. Without
     any rows, every token is the one unknown word and has probability 1. The model does not depend
     on how the rows are partitioned.
+
+    To score a corpus under a model of its own rows, name those by the condition ``learn_from``.
+    Only they are counted, but all rows are scored as the tree grows, so that no token travels to
+    its branch twice. ``score`` returns the result when it is given the same ``documents``.
     """
-    context = documents.sparkSession.sparkContext
-    texts = documents.select(F.col("text").cast("string"))
-    states = _candidates(texts, options)
+    if learn_from is None:
+        texts = documents.select(F.col("text").cast("string"), F.lit(True).alias("learned"))
+    else:
+        ids, learned = F.col("doc_id").cast("long"), F.coalesce(learn_from, F.lit(False))
+        texts = documents.select(ids, F.col("text").cast("string"), learned.alias("learned"))
+    states = _candidates(texts.where("learned").select("text"), options)
+    with _stored_briefly(_located(texts, states)) as tokens:
+        tree, shards, waves = _fitted(tokens, states, options, scoring=learn_from is not None)
+        if learn_from is None:
+            return SuffixTreeModel(tree, shards, waves)
+        model = SuffixTreeModel(tree, shards, ())
+        changes = [wave.where(F.col("score").isNotNull()) for wave in waves]
+        scores = _store_step(model._scores(tokens, changes), "suffix-scores")
+    with_branches = cache(lambda: fit_suffix_tree(documents.where(learn_from), options))
+    return replace(model, corpus=ScoredCorpus(documents, scores, with_branches))
+
+
+def _fitted(
+    tokens: DataFrame, states: States, options: TreeOptions, scoring: bool
+) -> tuple[Tree, DataFrame, tuple[DataFrame, ...]]:
+    """The tree, the shards of its counts, and each wave's table of :func:`_branches`."""
+    context = tokens.sparkSession.sparkContext
     shared = context.broadcast(states)
-    packets = map_blocks(texts, partial(_transitions, shared), _PACKETS)
+    packets = _addressed(tokens, partial(_transitions, shared))
     shards = _store_step(
         map_batches(
             packets.repartition("shard").sortWithinPartitions("shard"),
@@ -238,13 +300,13 @@ def fit_suffix_tree(documents: DataFrame, options: TreeOptions = TreeOptions())
 
     branches, branching = [], np.zeros(size, bool)
     for wave in range(options.waves):
-        grown = _branches(texts, counted, shards, options, wave)
+        grown = _branches(tokens, counted, shards, options, wave, scoring)
         (extended,) = grown.select(F.explode("states")).distinct().toArrow()
         branching[extended.to_numpy()] = True
         branches.append(grown.drop("states"))
     scoring_state = _longest_suffixes(states, retained | branching)
     tree = replace(tree, scoring_state=scoring_state, branching=branching)
-    return SuffixTreeModel(tree, shards, tuple(branches))
+    return tree, shards, tuple(branches)
 
 
 def _candidates(texts: DataFrame, options: TreeOptions) -> States:
@@ -282,10 +344,36 @@ def _candidates(texts: DataFrame, options: TreeOptions) -> States:
     return States(keys, keys.get_indexer(parent.view(np.uint64)), depth, shards)
 
 
-def _transitions(states: Broadcast, block: pa.RecordBatch) -> Columns:
+def _located(texts: DataFrame, states: States) -> DataFrame:
+    """One ``packet`` of tokens per block, tagged with ``learned`` and ``doc_id`` if it has them."""
+    shared = texts.sparkSession.sparkContext.broadcast(states)
+
+    def locate(block: pa.RecordBatch) -> Columns:
+        tokens, tags = shared.value.locate(*tokens_of(block["text"])), []
+        if "learned" in block.schema.names:
+            tags.append(block["learned"].cast(pa.uint8()).to_numpy())
+        if "doc_id" in block.schema.names:
+            tags.append(block["doc_id"].fill_null(0).to_numpy().view(np.uint64))
+            tags.append(block["doc_id"].is_null().cast(pa.uint8()).to_numpy())
+        return {"packet": [shared.value.packed(tokens._replace(tags=tags))]}
+
+    return map_blocks(texts, locate, "packet binary")
+
+
+def _addressed(
+    tokens: DataFrame, address: Callable[[bytes], Columns], schema: str = _PACKETS
+) -> DataFrame:
+    """The packets for shards that ``address`` makes of each packet of :func:`_located`."""
+    return map_batches(
+        tokens, lambda batches: (address(row["packet"]) for row in _rows(batches)), schema
+    )
+
+
+def _transitions(states: Broadcast, block: bytes) -> Columns:
     """Count a block's pairs of longest state and next symbol, and address them to their shards."""
-    symbols, longest = states.value.locate(*tokens_of(block["text"]))
-    counts = Counts.total([Counts(symbols, longest, np.ones(len(symbols), int))])
+    symbols, longest, lengths, (learned, *_) = states.value.unpacked(block)
+    places = np.flatnonzero(np.repeat(learned > 0, lengths))
+    counts = Counts.total([Counts(symbols[places], longest[places], np.ones(len(places), int))])
     routes = states.value.shards_of(counts.symbols, counts.states)
     shards, packets = pack_by(routes, counts.columns())
     return {"shard": shards, "packet": packets}
@@ -346,38 +434,56 @@ def _gains(tree: Broadcast, shard: Counts) -> list[np.ndarray]:
 
 
 def _branches(
-    texts: DataFrame, tree: Broadcast, shards: DataFrame, options: TreeOptions, wave: int
+    tokens: DataFrame,
+    tree: Broadcast,
+    shards: DataFrame,
+    options: TreeOptions,
+    wave: int,
+    scoring: bool,
 ) -> DataFrame:
-    """Gather each branch in a shard, fetch the counts that it backs off to, and test it there."""
-    packets = map_blocks(texts, partial(_histories, tree, wave), _PACKETS)
-    admitted = map_batches(
+    """Gather each branch in a shard, fetch the counts that it backs off to, and test it there.
+
+    The result holds the retained branches or, if ``scoring``, what they add to the ``score`` of
+    each ``doc_id``. Its column ``states`` lists those that they extend.
+    """
+    packets = _addressed(tokens, partial(_histories, tree, wave))
+    gathered = map_batches(
         packets.repartition("shard").sortWithinPartitions("shard"),
-        partial(_admitted, options.min_count),
+        partial(_admitted, options.min_count, tree.value.branch_depth),
         _PACKETS,
-    ).repartition("shard")
-    needs = map_batches(admitted, partial(_needed_pairs, tree), f"{_PACKETS}, sender long")
-    counts = map_batches(
-        _meeting(shards.drop("tokens"), needs), partial(_needed_counts, tree), _PACKETS
     )
 
     def grow(seen: pa.Table, fetched: pa.Table) -> pa.Table:
-        return _grown(tree.value, options.min_divergence, seen, fetched)
-
-    together = admitted.groupBy("shard").cogroup(counts.groupBy("shard"))
-    grown = together.applyInArrow(grow, f"{_PACKETS}, states array<int>")
-    return _store_step(grown, "suffix-branches")
+        grown = _grown(tree.value, options.min_divergence, seen, fetched)
+        states = {"states": [grown.states()]}
+        if not scoring:
+            return pa.table({"shard": seen["shard"], "packet": [grown.packet()], **states})
+        sums = pa.table(_by_document(grown.seen, grown.changes()))
+        return pa.concat_tables([sums, pa.table(states)], promote_options="default")
+
+    with _stored_briefly(gathered) as admitted:
+        needs = map_batches(admitted, partial(_needed_pairs, tree), f"{_PACKETS}, sender long")
+        counts = map_batches(
+            _meeting(shards.drop("tokens"), needs), partial(_needed_counts, tree), _PACKETS
+        )
+        together = admitted.groupBy("shard").cogroup(counts.groupBy("shard"))
+        if not scoring:
+            branches = together.applyInArrow(grow, f"{_PACKETS}, states array<int>")
+            return _store_step(branches, "suffix-branches")
+        changes = together.applyInArrow(grow, "doc_id long, score double, states array<int>")
+        return _store_step(add_up(changes, ["doc_id", "states"]), "suffix-scores")
 
 
-def _histories(tree: Broadcast, wave: int, block: pa.RecordBatch) -> Columns:
+def _histories(tree: Broadcast, wave: int, block: bytes) -> Columns:
     """Address the tokens whose history goes beyond their state to the shards of their branches."""
-    _, routes, seen = tree.value.histories(*tokens_of(block["text"]), wave)
+    routes, seen = tree.value.histories(tree.value.states.unpacked(block), wave)
     shards, packets = pack_by(routes, seen.columns())
     return {"shard": shards, "packet": packets}
 
 
-def _admitted(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _admitted(min_count: int, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for shard, rows in groupby(_rows(batches), lambda row: row["shard"]):
-        seen = Histories.unpacked(row["packet"] for row in rows).admitted(min_count)
+        seen = Histories.of(unpack_all(row["packet"] for row in rows), depth).admitted(min_count)
         if len(seen.symbols):
             yield {"shard": [shard], "packet": [pack(seen.columns())]}
 
@@ -385,9 +491,9 @@ def _admitted(min_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
 def _needed_pairs(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Ask for the counts of the distinct pairs of state and symbol in each shard of branches."""
     for row in _rows(batches):
-        seen = Histories.unpacked([row["packet"]])
-        _, examples = numbered(seen.states, seen.symbols)
-        pairs = seen.symbols[examples].astype(np.uint64), seen.states[examples]
+        symbols, states = islice(unpack(row["packet"]), 2)
+        _, examples = numbered(states, symbols)
+        pairs = symbols[examples].astype(np.uint64), states[examples]
         shards, packets = pack_by(tree.value.states.shards_of(*pairs), pairs)
         yield {"shard": shards, "packet": packets, "sender": [row["shard"]] * len(shards)}
 
@@ -406,20 +512,17 @@ def _needed_counts(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield {"shard": [row["sender"]], "packet": [packet]}
 
 
-def _grown(model: Tree, min_divergence: float, admitted: pa.Table, fetched: pa.Table) -> pa.Table:
-    """One shard's retained branches, and the ``states`` that they extend."""
+def _grown(model: Tree, min_divergence: float, admitted: pa.Table, fetched: pa.Table) -> Grown:
+    """One shard's branches, tested against the counts ``fetched`` for them."""
     counts = Counts.total([Counts(*unpack(packet)) for packet in fetched["packet"].to_pylist()])
-    seen = Histories.unpacked(admitted["packet"].to_pylist())
+    seen = Histories.of(unpack_all(admitted["packet"].to_pylist()), model.branch_depth)
     pairs, examples = numbered(seen.states, seen.symbols)
     symbols, states = seen.symbols[examples], seen.states[examples].astype(np.intp)
-    word_counts, chances = model.word_counts(counts, symbols), np.empty((2, len(pairs)))
+    word_counts, chances = model.word_counts(counts, symbols), []
     for out in (0, 1):
         at_root = model.root_probabilities(word_counts, out)
-        chances[out] = model.probabilities(counts, symbols, states, at_root, out)[pairs]
-    packet, extended = grow_branches(seen, chances, model.discount, min_divergence)
-    return pa.table(
-        {"shard": admitted["shard"], "packet": [packet], "states": [extended.astype(np.int32)]}
-    )
+        chances.append(model.probabilities(counts, symbols, states, at_root, out))
+    return grow_branches(seen, pairs, chances, model.discount, min_divergence)
 
 
 def _longest_suffixes(states: States, retained: np.ndarray) -> np.ndarray:
@@ -432,14 +535,13 @@ def _longest_suffixes(states: States, retained: np.ndarray) -> np.ndarray:
     return longest
 
 
-def _requests(tree: Broadcast, copies: dict[int, int], block: pa.RecordBatch) -> Columns:
+def _requests(tree: Broadcast, copies: dict[int, int], block: bytes) -> Columns:
     """Address each token of a block, with its state and its document, to its shard."""
     model = tree.value
-    tokens, lengths = tokens_of(block["text"])
-    symbols, longest = model.states.locate(tokens, lengths)
+    symbols, longest, lengths, (*_, doc_ids, unnamed) = model.states.unpacked(block)
+    ids = np.repeat(doc_ids, lengths), np.repeat(unnamed, lengths)
     shards, packets = pack_by(
-        model.states.shards_of(symbols, longest),
-        [symbols, model.scoring_state[longest], *_id_columns(block, owners_of(lengths))],
+        model.states.shards_of(symbols, longest), [symbols, model.scoring_state[longest], *ids]
     )
     task = TaskContext.get().partitionId()
     return {
@@ -451,13 +553,9 @@ def _requests(tree: Broadcast, copies: dict[int, int], block: pa.RecordBatch) ->
 
 def _answers(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Load each shard, then stream its requests past it and sum them up by document."""
-    model, loaded = tree.value, {}
-    for row in _rows(batches):
-        if not row["is_request"]:
-            loaded = {row["shard"]: Counts(*unpack(row["packet"]))}
-            continue
-        shard = loaded.get(row["shard"], NO_COUNTS)
-        symbols, states, ids, unnamed = unpack(row["packet"])
+    model = tree.value
+    for shard, asked in _portions(batches, lambda packet: Counts(*unpack(packet)), NO_COUNTS):
+        symbols, states, ids, unnamed = asked
         word_counts = model.word_counts(shard, symbols)
         at_root = model.root_probabilities(word_counts)
         in_state = model.probabilities(shard, symbols, states.astype(np.intp), at_root)
@@ -472,38 +570,43 @@ def _answers(tree: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         }
 
 
-def _branch_requests(tree: Broadcast, wave: int, block: pa.RecordBatch) -> Columns:
-    """Address each token that may lie in a retained branch, with its document, to that shard."""
-    tokens, lengths = tokens_of(block["text"])
-    places, routes, asked = tree.value.histories(tokens, lengths, wave)
-    ids = _id_columns(block, owners_of(lengths)[places])
-    shards, packets = pack_by(routes, [*ids, *asked.columns()])
-    return {"shard": shards, "packet": packets}
-
-
-def _branch_answers(discount: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _branch_answers(
+    discount: float, depth: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """Load each shard of branches, and sum up by document what it changes for its requests."""
-    loaded = {}
-    for row in _rows(batches):
-        if not row["is_request"]:
-            loaded = {row["shard"]: Branches(row["packet"], discount)}
-        elif row["shard"] in loaded:
-            ids, unnamed, symbols, states, *older = unpack(row["packet"])
-            changes = loaded[row["shard"]].changes(Histories(symbols, states, older))
-            starts = run_offsets(ids, unnamed)[:-1]
-            sums = np.add.reduceat(changes, starts)
-            starts = starts[sums != 0]
-            yield {
-                "doc_id": pa.array(ids[starts].astype(np.int64), mask=unnamed[starts] > 0),
-                "score": sums[sums != 0],
-            }
-
-
-def _id_columns(block: pa.RecordBatch, owners: np.ndarray) -> list[np.ndarray]:
-    """The ``doc_id`` of each of the rows ``owners``, and whether it is null."""
-    ids = block["doc_id"].fill_null(0).to_numpy().view(np.uint64)
-    unnamed = block["doc_id"].is_null().to_numpy(zero_copy_only=False).view(np.uint8)
-    return [ids[owners], unnamed[owners]]
+    for branches, columns in _portions(batches, partial(Branches, discount=discount)):
+        if branches is not None:
+            asked = Histories.of(columns, depth)
+            yield _by_document(asked, branches.changes(asked))
+
+
+def _by_document(tokens: Histories, changes: np.ndarray) -> Columns:
+    """The ``changes`` of some tokens, summed up to a ``score`` for each ``doc_id`` with any."""
+    *_, ids, unnamed = tokens.tags
+    codes, distinct = pd.factorize(ids)
+    sums = np.bincount(2 * codes + unnamed, changes).astype(float, copy=False)
+    changed = np.flatnonzero(sums != 0)
+    doc_ids = pa.array(distinct[changed >> 1].astype(np.int64), mask=changed & 1 > 0)
+    return {"doc_id": doc_ids, "score": sums[changed]}
+
+
+def _portions(
+    batches: Iterator[pa.RecordBatch], load: Callable[[bytes], Any], missing: Any = None
+) -> Iterator[tuple[Any, list[np.ndarray]]]:
+    """The requests of a :func:`_meeting` in portions, each with its loaded shard or ``missing``."""
+    for _, rows in groupby(_rows(batches), lambda row: row["shard"]):
+        shard, waiting, size = missing, [], 0
+        for row in rows:
+            if not row["is_request"]:
+                shard = load(row["packet"])
+                continue
+            waiting.append(row["packet"])
+            size += length_of(row["packet"])
+            if size >= _PORTION_TOKENS:
+                yield shard, unpack_all(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield shard, unpack_all(waiting)
 
 
 def _meeting(held: DataFrame, requests: DataFrame, *spread_by: str) -> DataFrame:
@@ -522,6 +625,16 @@ def _store_step(rows: DataFrame, label: str) -> DataFrame:
         return store(rows, label)
 
 
+@contextmanager
+def _stored_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`_store_step`, for a table that is read only in the block and then removed."""
+    spark = rows.sparkSession
+    with Location(spark, shared_folder(spark)).temporary() as folder:
+        with setting(spark, _RELEASE_SHUFFLES, "true"):
+            table = write_table(rows, (folder / "rows").path)
+        yield table
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows one by one, so that only one large packet at a time becomes a Python object."""
     for batch in batches:

@@ -4,11 +4,16 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from eventweir.llm import jobs
+from eventweir.llm.arrays import sorted_pairs
+from eventweir.llm.packets import length_of, pack_by, unpack
 from eventweir.llm.suffix_tree import TreeOptions, fit_suffix_tree
+from eventweir.session import shared_folder
 from tests.compare import in_order, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, stored_texts, words_of
 
@@ -144,3 +149,52 @@ def test_job_has_the_exact_base_and_beats_it_on_held_out_text(spark, typical_dir
     )
     gains = [score - base for _, is_held_out, *_, base, score in result if is_held_out]
     assert sum(gains) > 0
+
+
+def test_corpus_is_scored_as_the_tree_grows_and_is_read_only_twice(spark):
+    options = TreeOptions(broadcast_share=0.01, min_shards=3)
+    ids = [None, None, 0, -5, 2**62, 7, 7, *range(100, 300)]
+    rows = [(doc_id, patterned(seed)) for seed, doc_id in enumerate(ids)]
+    plain = PlainTree([text for doc_id, text in rows if doc_id and doc_id % 4], options)
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            texts_read.add(batch.num_rows)
+            yield batch
+
+    texts = documents(spark, rows).select("doc_id", "text")
+    corpus = texts.mapInArrow(counted, texts.schema)
+    model = fit_suffix_tree(corpus, options, learn_from=corpus["doc_id"] % 4 != 0)
+    figures = defaultdict(list)
+    for doc_id, text in rows:
+        figures[doc_id].append(plain.figures(text))
+    expected = ((doc_id, *map(sum, zip(*parts))) for doc_id, parts in figures.items())
+    assert_close(rows_of(model.score(corpus)), in_order(expected))
+    assert texts_read.value == 2 * len(rows)
+    assert not list(Path(shared_folder(spark)).glob("temporary-*"))
+
+    others = [(1, "red x y apple"), (2, patterned(999))]
+    scores = rows_of(model.score(documents(spark, others)))
+    assert_close(scores, [(doc_id, *plain.figures(text)) for doc_id, text in others])
+
+
+def test_corpus_with_nothing_to_learn_from_is_still_scored(spark):
+    corpus = documents(spark, [(1, "two words")])
+    model = fit_suffix_tree(corpus, learn_from=corpus["doc_id"] > 1)
+    assert rows_of(model.score(corpus)) == [(1, 3, 0, 0.0, 0.0)]
+
+
+def test_packets_keep_small_numbers_and_hashes_in_their_places():
+    values = np.array([0, 2**64 - 1, 5, 2**32 - 2, 2**32 - 1, 2**32, 0], np.uint64)
+    routes = np.array([3, 3, 1, 3, 3, 8, 3])
+    for route, packet in zip(*pack_by(routes, [values, routes])):
+        own = values[routes == route].tolist()
+        assert [column.tolist() for column in unpack(packet)] == [own, [route] * len(own)]
+        assert length_of(packet) == len(own)
+
+
+@pytest.mark.parametrize("large", [9, 2**62])
+def test_pairs_are_sorted_whether_or_not_they_fit_into_one_integer(large):
+    keys, values = sorted_pairs(np.array([large, 1, large]), np.array([7, 4, 2]))
+    assert list(zip(keys, values)) == [(1, 4), (large, 2), (large, 7)]
