@@ -88,3 +88,11 @@ def test_broker_records_of_one_task_can_be_read_by_many(spark, tmp_path):
     [file] = (pq.read_metadata(path) for path in tmp_path.rglob("*.parquet"))
     sizes = [file.row_group(number).total_byte_size for number in range(file.num_row_groups)]
     assert file.num_rows == 100_000 and max(sizes) < 8 << 20
+
+
+def test_spreading_keeps_repeated_and_null_payloads_as_dead_letters(spark, tmp_path, shares):
+    # Made-up broken payloads, each delivered again and again.
+    broken = [message(1, 1, None), message(2, 2, "not json " * 10)] * 300
+    letters = ingestion.ingest_dead_letters(spark, write_dataset(tmp_path, {"messages": broken}))
+    assert rows_of(letters.groupBy("payload").count()) == [(None, 300), ("not json " * 10, 300)]
+    assert max(shares) <= 250
