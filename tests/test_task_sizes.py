@@ -96,3 +96,10 @@ def test_spreading_keeps_repeated_and_null_payloads_as_dead_letters(spark, tmp_p
     letters = ingestion.ingest_dead_letters(spark, write_dataset(tmp_path, {"messages": broken}))
     assert rows_of(letters.groupBy("payload").count()) == [(None, 300), ("not json " * 10, 300)]
     assert max(shares) <= 250
+
+
+def test_updates_of_one_cell_are_spread_and_the_latest_still_wins(spark, tmp_path, shares):
+    updates = [message(number, number, event(f"name{number}")) for number in range(600)]
+    cells = ingestion.ingest_event_cells(spark, write_dataset(tmp_path, {"messages": updates}))
+    assert rows_of(cells, "value") == [("e",), ("name599",), ("u",)]
+    assert max(shares) <= 250
