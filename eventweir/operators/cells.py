@@ -6,6 +6,7 @@ cell of an update.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable
 
@@ -17,7 +18,7 @@ from eventweir.operators import sequence
 from eventweir.operators.decode import with_pinned
 from eventweir.operators.sequence import Sequenced
 from eventweir.operators.skew import hot_keys, lookup_join
-from eventweir.session import materialize
+from eventweir.session import materialize, parallelism
 
 FAMILY = "events"
 ROW_KEY_FIELD = "uuid"
@@ -30,6 +31,10 @@ _PRECEDENCE = ("written_at", "message_id", "payload")
 # One task sorts so many updates of a row faster than they could be cut into slices.
 _FEW_UPDATES = 10_000
 
+# About how much a task unpivots and sorts in a fold, and what a version counts beside its texts.
+TASK_CELL_BYTES = 128 << 20
+_VERSION_BYTES = 80
+
 # Qualifiers that get a column of their own in the row view.
 _ROW_COLUMNS = {"Name": "event_name", "UserUUID": "user_uuid", "Timestamp": "timestamp_text"}
 
@@ -88,12 +93,16 @@ def fold_by_row(updates: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> D
     """Apply ``fold``, which unpivots updates and aggregates within row keys, with a small shuffle.
 
     Updates travel whole, so that key and time are not repeated for each cell. Those of hot rows
-    stay where they are, for ``fold`` to reduce in every task.
+    stay where they are, for ``fold`` to reduce in every task. The updates are measured first, so
+    that more cells make more tasks instead of larger ones.
     """
-    hot = hot_keys(updates, ["row_key"], more_than=_FEW_UPDATES)
+    size = updates.agg(F.sum(_unpivoted_bytes())).first()[0] or 0
+    tasks = max(parallelism(updates.sparkSession), math.ceil(size / TASK_CELL_BYTES))
+    hot = hot_keys(updates, ["row_key"], more_than=_FEW_UPDATES, tasks=tasks)
     if hot is None:
-        return fold(updates.repartition("row_key"))
-    return fold(updates.where(~hot).repartition("row_key")).unionByName(fold(updates.where(hot)))
+        return fold(updates.repartition(tasks, "row_key"))
+    ordinary = updates.where(~hot).repartition(tasks, "row_key")
+    return fold(ordinary).unionByName(fold(updates.where(hot)))
 
 
 def latest_versions(versions: DataFrame, order: str = "written_at") -> DataFrame:
@@ -155,6 +164,13 @@ def surviving_updates(updates: DataFrame) -> DataFrame:
     return turns.drop("cells").join(survivors, ["row_key", "turn"]).drop("turn")
 
 
+def _unpivoted_bytes() -> Column:
+    """About what the versions of an update take, each of which repeats its key."""
+    key = F.octet_length(F.concat_ws("", "row_key", "family")).cast("long")
+    texts = F.octet_length(F.concat_ws("", F.map_keys("cells"), F.map_values("cells")))
+    return texts + F.greatest(F.size("cells"), F.lit(1)) * (key + _VERSION_BYTES)
+
+
 def _from_message() -> Column:
     return F.col("message_id").isNotNull()
 

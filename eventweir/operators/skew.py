@@ -24,17 +24,20 @@ _COUNTERS_PER_LEADER = 16
 _MOST_COUNTERS = 1_000_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int = 1) -> Column | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], more_than: int = 1, tasks: int | None = None
+) -> Column | None:
     """A condition that holds for the hot keys of ``rows``, or ``None`` if there are none.
 
     Reads the key columns once, and each task sends one heavy-hitter sketch instead of its keys.
     As a key needs a fixed share of all rows to be hot, there are only a few per task, whatever the
     size of the data. A key right at that share may go either way, which changes only the plan.
-    A hot key also has ``more_than`` so many rows.
+    A hot key also has ``more_than`` so many rows. Give ``tasks`` if the rows will be split among
+    more of them than the session's parallelism.
     """
-    tasks = parallelism(rows.sparkSession)
+    tasks = tasks or parallelism(rows.sparkSession)
     share, fingerprint = HOT_FRACTION_OF_TASK / tasks, F.xxhash64(*keys)
-    leaders = math.ceil(2 / share)
+    leaders = min(math.ceil(2 / share), _MOST_COUNTERS)
     counters = min(_COUNTERS_PER_LEADER * leaders, _MOST_COUNTERS)
     top = F.call_function("approx_top_k", fingerprint, F.lit(leaders), F.lit(counters))
     everything = F.struct(F.lit(None).cast("long").alias("item"), F.count("*").alias("count"))

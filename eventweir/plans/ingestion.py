@@ -12,7 +12,7 @@ from eventweir.functions.json_values import as_integer, as_string
 from eventweir.loading.backfill import backfill
 from eventweir.loading.records import CELLS, PROGRESS, RAW, ROLLUPS, LoadOptions, producer_clock
 from eventweir.loading.recovery import announce_missed_files, count_late_records
-from eventweir.operators.cells import CELL_KEY, cell_versions, imported_updates
+from eventweir.operators.cells import CELL_KEY, cell_versions, fold_by_row, imported_updates
 from eventweir.operators.dead_letters import wrapped_text
 from eventweir.operators.decode import EVENT_KEY, with_record
 from eventweir.operators.merging import stack
@@ -37,7 +37,10 @@ def ingest_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(output: str, rows: DataFrame, label: Column, *more: str) -> DataFrame:
         return rows.select(F.lit(output).alias("output"), label.alias("label"), *more)
 
-    cells = cell_versions(warehouse.cells.read()).select(*CELL_KEY).distinct()
+    def distinct_cells(updates: DataFrame) -> DataFrame:
+        return cell_versions(updates).select(*CELL_KEY).distinct()
+
+    cells = fold_by_row(warehouse.cells.read(), distinct_cells)
     tables = [
         labels(RAW, warehouse.raw.read(), F.col("event_name")),
         labels(CELLS, cells, F.col("qualifier")),

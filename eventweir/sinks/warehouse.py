@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir import schemas
-from eventweir.operators.cells import break_ties, leading_versions, surviving_updates
+from eventweir.operators.cells import break_ties, fold_by_row, leading_versions, surviving_updates
 from eventweir.operators.merging import add_up
 from eventweir.operators.rollups import TALLIES
 from eventweir.operators.skew import lookup_join
@@ -31,7 +31,8 @@ class CellTable(KeyedTable):
 
     def current(self) -> DataFrame:
         """Each cell's ``value``, when it was ``written_at``, and its number of ``versions``."""
-        return self._current(self.read())
+        updates = self.read()
+        return break_ties(self._leading(updates), updates)
 
     def row(self, row_key: str) -> DataFrame:
         """The current cells of one row."""
@@ -48,11 +49,13 @@ class CellTable(KeyedTable):
         keys = materialize(keys.select("row_key").dropna().distinct())
         buckets = [row[0] for row in keys.select(self.bucket_of("row_key")).distinct().collect()]
         candidates = self.read(BUCKET).where(F.col(BUCKET).isin(buckets))
-        found = self._current(lookup_join(candidates, keys, ["row_key"], "left_semi"))
-        return keys.join(found, "row_key", "left")
+        updates = lookup_join(candidates, keys, ["row_key"], "left_semi")
+        # A fold reads its updates several times, which must not repeat the join.
+        leading = self._leading(stored(updates.drop("payload"), "updates"))
+        return keys.join(break_ties(leading, updates), "row_key", "left")
 
-    def _current(self, updates: DataFrame) -> DataFrame:
-        return break_ties(stored(leading_versions(updates), "cells"), updates)
+    def _leading(self, updates: DataFrame) -> DataFrame:
+        return stored(fold_by_row(updates, leading_versions), "cells")
 
 
 class Warehouse:

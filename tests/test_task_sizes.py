@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from eventweir import Batch, Ingestion, backfill
 from eventweir.loading import declared, parts, records
+from eventweir.operators.cells import fold_by_row, imported_updates
 from eventweir.plans import ingestion
 from eventweir.plans.records import load_declared_tables
 from eventweir.plans.replay import only
-from eventweir.session import cached, parallelism
+from eventweir.session import cached, parallelism, stored
 from eventweir.transport import StoredBroker
 from tests.compare import rows_of
-from tests.tables import Feed, event, message, write_dataset
+from tests.tables import Feed, at, event, frame, message, write_dataset
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+CELL_LIMIT = "eventweir.operators.cells.TASK_CELL_BYTES"
 TICKS = [message(number, number, event("tick", f"e{number}")) for number in range(600)]
 
 
@@ -38,6 +40,33 @@ def shares(monkeypatch):
     return counts
 
 
+def rows_per_task(rows):
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    return [count for _, count in tasks.groupBy("task").count().collect()]
+
+
+@pytest.fixture
+def merged(monkeypatch):
+    """The cells that each task merges, where a task may take about 40 values of 1,000 bytes."""
+    counts = []
+
+    def watched(rows, label):
+        if label == "cells":
+            counts.extend(rows_per_task(rows))
+        return stored(rows, label)
+
+    monkeypatch.setattr(CELL_LIMIT, 44_000, raising=False)
+    monkeypatch.setattr("eventweir.sinks.warehouse.stored", watched)
+    return counts
+
+
+@pytest.fixture
+def long_cells(spark):
+    """A history of 200 rows per core, each with one made-up value of 1,000 bytes."""
+    keys = range(200 * parallelism(spark))
+    return [(f"e{key}", "events", "Name", "x" * 1000, at(0)) for key in keys]
+
+
 @pytest.fixture
 def many_files(spark, tmp_path):
     """A log of six files per core, with one message each."""
@@ -103,3 +132,33 @@ def test_updates_of_one_cell_are_spread_and_the_latest_still_wins(spark, tmp_pat
     cells = ingestion.ingest_event_cells(spark, write_dataset(tmp_path, {"messages": updates}))
     assert rows_of(cells, "value") == [("e",), ("name599",), ("u",)]
     assert max(shares) <= 250
+
+
+def test_more_cells_are_merged_by_more_tasks(spark, tmp_path, long_cells, merged):
+    tied = [message(1, 0, event(name, "e0", None)) for name in ("a", "b", "a")]
+    tables = {"messages": tied, "cell_history": long_cells}
+    cells = ingestion.ingest_event_cells(spark, write_dataset(tmp_path, tables))
+    expected = {key: value for key, _, _, value, _ in long_cells} | {"e0": "b"}
+    assert rows_of(cells, "row_key", "value") == sorted([*expected.items(), ("e0", "e0")])
+    assert sum(merged) == len(long_cells) + 1 and max(merged) <= 80
+
+
+def test_more_cells_are_looked_up_by_more_tasks(spark, warehouse, long_cells, merged):
+    history = frame(spark, "cell_history", long_cells)
+    warehouse.cells.upsert(imported_updates(history), Batch("history"))
+    found = warehouse.cells.rows(history)
+    assert rows_of(found, "row_key", "value") == rows_of(history, "row_key", "cell_value")
+    assert sum(merged) == len(long_cells) and max(merged) <= 80
+
+
+def test_row_too_large_for_one_of_many_tasks_is_not_gathered(spark, monkeypatch):
+    # A fifth of the updates would not overload the only core, but does overload one small task.
+    monkeypatch.setattr("eventweir.operators.skew.parallelism", lambda spark: 1)
+    monkeypatch.setattr(CELL_LIMIT, 400_000, raising=False)
+    updates = spark.range(60_000, numPartitions=12).select(
+        F.when(F.col("id") % 5 == 0, -1).otherwise(F.col("id")).cast("string").alias("row_key"),
+        F.lit("events").alias("family"),
+        F.create_map(F.lit("Name"), F.lit("tick")).alias("cells"),
+    )
+    counts = rows_per_task(fold_by_row(updates, lambda own: own))
+    assert sum(counts) == 60_000 and max(counts) <= 6_000
